@@ -96,13 +96,15 @@ def closing_records(records: DataFrame) -> DataFrame:
 
 
 def daily_closes(raw: DataFrame) -> DataFrame:
-    """``close`` per ticker and ``trade_date``, the close before it and the ``daily_return``."""
-    return (
-        closing_records(quote_records(raw, ["close"]))
-        .select("ticker", "trade_date", "close")
-        .withColumn("previous_close", F.lag("close").over(by_trade_date()))
-        .withColumn("daily_return", F.col("close") / F.col("previous_close") - 1)
-    )
+    """``close`` per ticker and ``trade_date``, with the close before it and the return."""
+    closes = closing_records(quote_records(raw, ["close"]))
+    return with_returns(closes.select("ticker", "trade_date", "close"))
+
+
+def with_returns(days: DataFrame) -> DataFrame:
+    """Add ``previous_close``, however old it is, and ``daily_return`` to one row per ticker and day."""
+    days = days.withColumn("previous_close", F.lag("close").over(by_trade_date()))
+    return days.withColumn("daily_return", F.col("close") / F.col("previous_close") - 1)
 
 
 def daily_activity(bars: DataFrame) -> DataFrame:
