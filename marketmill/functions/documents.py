@@ -71,6 +71,11 @@ def records(value: str, *keys: str, members: Mapping[str, str]) -> str:
     return member(value, *keys, kind=f"array<{record_type(members)}>")
 
 
+def elements(value: str, *keys: str) -> str:
+    """An array's elements, each still JSON; null for anything but an array."""
+    return member(value, *keys, kind=f"array<{JSON}>")
+
+
 def array_length(value: str, *keys: str) -> str:
     """The number of elements, null for anything but an array."""
     return f"array_size({records(value, *keys, members={})})"

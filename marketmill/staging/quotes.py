@@ -79,13 +79,19 @@ def has_unreadable_member(record: str, fields: Sequence[Field] = FIELDS) -> str:
     return forms.any_unreadable((field.given(record), field.reading(record)) for field in fields)
 
 
+def _is_ill_formed(element: str) -> str:
+    """Whether an element of a document is neither JSON null nor a well-formed record."""
+    record = doc.record(element, members={field.member: field.kind for field in FIELDS})
+    return f"IF({record} IS NULL, NOT is_variant_null({element}), {has_unreadable_member(record)})"
+
+
 FAULTS = tuple(
     replace(fault, suspect=f"NOT {is_plainly_spelled('raw_value')}")
     for fault in (
         NULL_VALUE,
         INVALID_JSON,
         wrong_shape(f"NOT {doc.is_array('document')}"),
-        unreadable_elements(records_of("document"), has_unreadable_member("element")),
+        unreadable_elements(doc.elements("document"), _is_ill_formed("element")),
     )
 )
 
