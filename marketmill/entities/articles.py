@@ -1,57 +1,64 @@
-"""News entries, the articles they describe and the companies they were found for."""
+"""News searches, their entries, the articles these describe and the companies they concern."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from marketmill.entities.loads import LOAD_ORDER, with_load_order
-from marketmill.functions import documents as doc
+from marketmill.entities.loads import LOAD_ORDER, with_members
 from marketmill.functions import forms
-from marketmill.functions.documents import TEXT
+from marketmill.functions.documents import TEXT, record_type, records_type
 from marketmill.operators.ranking import latest
-from marketmill.staging.parsing import with_document
 
-_RELATED = doc.record_type({"url": TEXT, "title": TEXT, "publisher": TEXT})
-_MEMBERS = {
+_ENTRY = {
     "id": TEXT,
     "title": TEXT,
     "link": TEXT,
     "published": TEXT,
-    "source": doc.record_type({"title": TEXT}),
-    "sub_articles": f"array<{_RELATED}>",
+    "source": record_type({"title": TEXT}),
+    "sub_articles": records_type({"url": TEXT, "title": TEXT, "publisher": TEXT}),
 }
+_SEARCH = {"feed": record_type({"link": TEXT}), "entries": records_type(_ENTRY)}
 
-# A search names its company only in the feed's own link, as the first term of the query.
-_COMPANY = rf"regexp_extract({doc.member_text('document', 'feed', 'link')}, r'\?q=([^+&]*)', 1)"
+
+def searches(raw: DataFrame) -> DataFrame:
+    """Every load of a search, with its ``link``, its ``entries`` and the ``company`` searched.
+
+    A search names its company only in the feed's own link, as the first term of the query.
+    """
+    return with_members(raw, _SEARCH, "search").selectExpr(
+        r"nullif(regexp_extract(search.feed.link, r'\?q=([^+&]*)', 1), '') AS company",
+        "search.feed.link",
+        "search.entries",
+        "loaded_at",
+        "raw_uid",
+    )
 
 
 def article_entries(raw: DataFrame) -> DataFrame:
     """Every entry that has an id, in all its loads, with the ``company`` that was searched."""
-    entries = doc.records("document", "entries", members=_MEMBERS)
     return (
-        with_document(with_load_order(raw))
-        .selectExpr("*", f"nullif({_COMPANY}, '') AS company")
-        .selectExpr("*", f"posexplode({entries}) AS (position, entry)")
+        searches(raw)
+        .selectExpr("*", "posexplode(entries) AS (position, entry)")
         .where("entry.id IS NOT NULL")
         .selectExpr(
             "company",
-            "entry.id AS id",
-            "entry.title AS title",
-            "entry.link AS link",
+            "entry.id",
+            "entry.title",
+            "entry.link",
             "entry.source.title AS publisher",
-            "entry.published AS published",
+            "entry.published",
             f"{forms.feed_time('entry.published')} AS published_at",
-            "entry.sub_articles AS sub_articles",
+            "entry.sub_articles",
             *LOAD_ORDER,
         )
     )
 
 
-def current_articles(raw: DataFrame) -> DataFrame:
+def current_articles(entries: DataFrame) -> DataFrame:
     """One row per article, as it was last loaded."""
-    return latest(article_entries(raw), ["id"], LOAD_ORDER).drop("company")
+    return latest(entries, ["id"], LOAD_ORDER).drop("company")
 
 
-def current_mentions(raw: DataFrame) -> DataFrame:
+def current_mentions(entries: DataFrame) -> DataFrame:
     """One row per company and article found for it, as it was last loaded for that company."""
-    return latest(article_entries(raw).where("company IS NOT NULL"), ["company", "id"], LOAD_ORDER)
+    return latest(entries.where("company IS NOT NULL"), ["company", "id"], LOAD_ORDER)

@@ -8,11 +8,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketmill.entities.loads import LOAD_ORDER, with_load_order
-from marketmill.functions import documents as doc
 from marketmill.operators.ranking import latest
-from marketmill.session import configure
-from marketmill.staging import quotes
-from marketmill.staging.quotes import IS_PRICED, NUMBER_FIELDS, TIME_FIELD, Field
+from marketmill.staging.quotes import IS_PRICED, NUMBER_FIELDS, typed_records
 
 BAR_KEY = ("ticker", "datetime")
 BAR_VALUES = tuple(field.column for field in NUMBER_FIELDS)
@@ -23,39 +20,20 @@ def quote_records(
 ) -> DataFrame:
     """Every well-formed record that has a ticker and a time, in all its loads.
 
-    ``values`` are the record's columns to convert and ``carry`` further columns of ``raw`` to keep.
+    ``values`` are the record's columns to convert; ``carry`` names columns of ``raw`` to keep.
     """
-    configure(raw.sparkSession)
     fields = [field for field in NUMBER_FIELDS if field.column in values]
+    records = typed_records("raw_value", fields)
     return (
         with_load_order(raw.where("_ticker IS NOT NULL"))
-        .selectExpr("*", f"posexplode({_well_formed_records(fields)}) AS (position, record)")
-        .selectExpr(
-            "_ticker AS ticker",
-            f"{doc.once(TIME_FIELD.reading('record'))} AS datetime",
-            *[f"{field.given('record')} AS {field.column}" for field in fields],
-            *LOAD_ORDER,
-            *carry,
-        )
+        .selectExpr("*", f"posexplode({records}) AS (position, record)")
+        .selectExpr("_ticker AS ticker", "record.*", *LOAD_ORDER, *carry)
         .where("datetime IS NOT NULL")
     )
 
 
-def _well_formed_records(fields: Sequence[Field]) -> str:
-    """The records of ``raw_value`` with their numbers typed; an ill-formed one is null."""
-    members = {TIME_FIELD.member: doc.TEXT} | {field.member: field.column_type for field in fields}
-    unchecked = f"from_json(raw_value, 'array<{doc.record_type(members)}>')"
-    readings = [TIME_FIELD.given("given"), *[field.reading("given") for field in fields]]
-    named = ", ".join(f"'{member}', {reading}" for member, reading in zip(members, readings))
-    checked = (
-        f"transform({quotes.records_of(doc.parse_json('raw_value'))}, "
-        f"given -> IF({quotes.has_unreadable_member('given')}, NULL, named_struct({named})))"
-    )
-    return f"IF({quotes.is_plainly_spelled('raw_value')}, {unchecked}, {checked})"
-
-
 def without_nan(column: str) -> Column:
-    """``column`` with NaN as null. Spark sorts NaN above every number, which no price test wants."""
+    """``column`` with NaN as null, because Spark would sort NaN above every price."""
     return F.nanvl(column, F.lit(None))
 
 
@@ -79,14 +57,14 @@ def current_bars(records: DataFrame) -> DataFrame:
     return latest(records, BAR_KEY, LOAD_ORDER)
 
 
-def priced_bars(raw: DataFrame) -> DataFrame:
+def priced_bars(records: DataFrame) -> DataFrame:
     """The current bars among the records that have a price or a volume."""
-    return current_bars(quote_records(raw).where(IS_PRICED))
+    return current_bars(records.where(IS_PRICED))
 
 
-def closed_bars(raw: DataFrame, values: Sequence[str] = ()) -> DataFrame:
-    """The current bars among the records with a usable close, with that and further ``values``."""
-    return current_bars(quote_records(raw, ["close", *values]).where(has_close()))
+def closed_bars(records: DataFrame) -> DataFrame:
+    """The current bars among the records that have a usable close."""
+    return current_bars(records.where(has_close()))
 
 
 def closing_records(records: DataFrame) -> DataFrame:
@@ -95,20 +73,19 @@ def closing_records(records: DataFrame) -> DataFrame:
     return latest(dated, ["ticker", "trade_date"], ["datetime", *LOAD_ORDER])
 
 
-def daily_closes(raw: DataFrame) -> DataFrame:
+def daily_closes(records: DataFrame) -> DataFrame:
     """``close`` per ticker and ``trade_date``, with the close before it and the return."""
-    closes = closing_records(quote_records(raw, ["close"]))
-    return with_returns(closes.select("ticker", "trade_date", "close"))
+    return with_returns(closing_records(records).select("ticker", "trade_date", "close"))
 
 
 def with_returns(days: DataFrame) -> DataFrame:
-    """Add ``previous_close``, however old it is, and ``daily_return`` to one row per ticker and day."""
+    """Add ``previous_close``, however old, and ``daily_return`` to one row per ticker and day."""
     days = days.withColumn("previous_close", F.lag("close").over(by_trade_date()))
     return days.withColumn("daily_return", F.col("close") / F.col("previous_close") - 1)
 
 
 def daily_activity(bars: DataFrame) -> DataFrame:
-    """``close`` and ``volume``, the sum of positive volumes or null, per ticker and ``trade_date``."""
+    """``close`` and ``volume``, the sum of positive volumes or null, per ticker and day."""
     volume = F.col("volume").cast("double")
     return bars.groupBy("ticker", trade_date().alias("trade_date")).agg(
         F.max_by("close", "datetime").alias("close"),

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions import forms
+from marketmill.functions.documents import once, parse_record
 from marketmill.functions.times import time_literal
+from marketmill.session import configure
 
 # Later loads win. The text's hash and the place in the document settle ties repeatably.
 LOAD_ORDER = ("loaded_at", "raw_uid", "position")
@@ -21,8 +23,15 @@ def load_time() -> Column:
 
 
 def with_load_order(raw: DataFrame) -> DataFrame:
-    """Add ``loaded_at`` and ``raw_uid``. Done before un-nesting, it hashes each text only once."""
-    return raw.withColumns({"loaded_at": load_time(), "raw_uid": F.md5("raw_value")})
+    """Add ``loaded_at`` and ``raw_uid``, the bytes of the text's MD5, ready for un-nesting."""
+    configure(raw.sparkSession)
+    return raw.withColumns({"loaded_at": load_time(), "raw_uid": F.unhex(F.md5("raw_value"))})
+
+
+def with_members(raw: DataFrame, members: Mapping[str, str], name: str) -> DataFrame:
+    """Add the load order and a struct of the document's ``members``, null if it is no object."""
+    parsed = once(parse_record("raw_value", members))
+    return with_load_order(raw).selectExpr("*", f"{parsed} AS {name}")
 
 
 def split_loads(raw: DataFrame, cuts: Sequence[datetime]) -> list[DataFrame]:

@@ -1,4 +1,4 @@
-"""The entities of a data folder, by name."""
+"""The entities in the input tables, by name."""
 
 from __future__ import annotations
 
@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.entities import articles, bars, transactions
 from marketmill.providers import NEWS, PAYMENTS, QUOTES, Provider
-from marketmill.sources.inputs import read_input, read_raw
+from marketmill.sources.inputs import Inputs, read_input, read_raw
 
 
 @dataclass(frozen=True)
 class Entities:
-    """Lazy DataFrames over the raw tables in ``data_dir``: the input of marts and models."""
+    """Lazy DataFrames over the raw tables in ``data``: the input of marts and models."""
 
     spark: SparkSession
-    data_dir: str
+    data: Inputs
 
     def quote_records(self, *values: str) -> DataFrame:
         """All loads of all quote records, with the named values or all of them."""
@@ -24,11 +24,11 @@ class Entities:
 
     def bars(self, *values: str) -> DataFrame:
         """Current bars with a usable close, and with the further values named."""
-        return bars.closed_bars(self._raw(QUOTES), values)
+        return bars.closed_bars(self.quote_records("close", *values))
 
     def closes(self) -> DataFrame:
         """Close and return per ticker and day."""
-        return bars.daily_closes(self._raw(QUOTES))
+        return bars.daily_closes(self.quote_records("close"))
 
     def transaction_records(self) -> DataFrame:
         """All loads of all transactions."""
@@ -36,7 +36,7 @@ class Entities:
 
     def transactions(self) -> DataFrame:
         """The current version of each transaction."""
-        return transactions.current_transactions(self._raw(PAYMENTS))
+        return transactions.current_transactions(self.transaction_records())
 
     def article_entries(self) -> DataFrame:
         """All loads of all news entries."""
@@ -44,15 +44,15 @@ class Entities:
 
     def articles(self) -> DataFrame:
         """The current version of each article."""
-        return articles.current_articles(self._raw(NEWS))
+        return articles.current_articles(self.article_entries())
 
     def mentions(self) -> DataFrame:
         """The current version of each article per company that it was found for."""
-        return articles.current_mentions(self._raw(NEWS))
+        return articles.current_mentions(self.article_entries())
 
     def watchlist(self) -> DataFrame:
         """The tickers to follow, with their companies."""
-        return read_input(self.spark, self.data_dir, "watchlist")
+        return read_input(self.spark, self.data, "watchlist")
 
     def _raw(self, provider: Provider) -> DataFrame:
-        return read_raw(self.spark, self.data_dir, provider)
+        return read_raw(self.spark, self.data, provider)

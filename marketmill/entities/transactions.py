@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.entities.loads import LOAD_ORDER, with_load_order
+from marketmill.entities.loads import LOAD_ORDER, with_members
 from marketmill.functions import documents as doc
 from marketmill.functions import forms
 from marketmill.operators.ranking import latest
 from marketmill.staging import payments
-from marketmill.staging.parsing import with_document
 
 TRANSACTION_KEY = ("account_number", "transaction_id")
 
@@ -27,20 +28,24 @@ HOLD = "T1110"
 TO_TRANSACTION = "TXN"
 
 _MONEY = doc.record_type({"currency_code": doc.TEXT, "value": doc.JSON})
-_MEMBERS = {
+_TRANSACTION = {
     **{name: kind for name, kind in payments.TRANSACTION_MEMBERS.items() if kind == doc.TEXT},
     "transaction_amount": _MONEY,
     "ending_balance": _MONEY,
 }
 
 
-def account_pages(raw: DataFrame) -> DataFrame:
-    """The well-formed pages that name an account, parsed, in all their loads."""
+def account_pages(raw: DataFrame, transaction: Mapping[str, str] | None = None) -> DataFrame:
+    """Every load of a well-formed ``page`` that names an account.
+
+    Of each element of its ``transaction_details``, the members in ``transaction`` are read.
+    """
+    element = {"transaction_info": doc.record_type(transaction or {})}
+    members = payments.HEADER_MEMBERS | {"transaction_details": doc.records_type(element)}
     return (
-        with_document(with_load_order(raw))
-        .where(f"NOT {payments.UNREADABLE_PAGE.condition}")
-        .withColumn("account_number", F.expr(doc.member_text("document", "account_number")))
-        .where("account_number IS NOT NULL")
+        with_members(raw, members, "page")
+        .where(f"page.account_number IS NOT NULL AND NOT {payments.is_unreadable_page('page')}")
+        .select("page.account_number", "page", "loaded_at", "raw_uid")
     )
 
 
@@ -49,24 +54,28 @@ def transaction_records(raw: DataFrame) -> DataFrame:
 
     ``initiated_at`` and ``updated_at`` are in UTC; ``initiated_on`` is the date as written.
     """
-    details = payments.details_of("document", _MEMBERS)
+    began, updated = (f"info.{name}" for name in payments.TRANSACTION_DATES)
+    written = f"{forms.written_time(began)} AS began, {forms.written_time(updated)} AS updated"
+    is_unreadable = forms.any_unreadable([(began, "written.began"), (updated, "written.updated")])
+    transactions = "page.transaction_details.transaction_info"
     return (
-        account_pages(raw)
-        .selectExpr("*", f"posexplode({details}.transaction_info) AS (position, info)")
-        .where(f"NOT {payments.has_unreadable_date('info')}")
+        account_pages(raw, _TRANSACTION)
+        .selectExpr("*", f"posexplode({transactions}) AS (position, info)")
+        .selectExpr("*", f"{doc.once(f'struct({written})')} AS written")
+        .where(f"NOT {is_unreadable}")
         .selectExpr(
             "account_number",
-            "info.transaction_id AS transaction_id",
+            "info.transaction_id",
             "info.paypal_account_id AS payer",
             "info.paypal_reference_id AS reference_id",
             "info.paypal_reference_id_type AS reference_type",
             "info.transaction_event_code AS event_code",
             "info.transaction_status AS status",
-            "info.invoice_id AS invoice_id",
+            "info.invoice_id",
             "info.protection_eligibility AS protection",
-            f"{forms.written_date('info.transaction_initiation_date')} AS initiated_on",
-            f"{forms.instant('info.transaction_initiation_date')} AS initiated_at",
-            f"{forms.instant('info.transaction_updated_date')} AS updated_at",
+            "date(written.began) AS initiated_on",
+            f"written.began - {forms.utc_offset(began)} AS initiated_at",
+            f"written.updated - {forms.utc_offset(updated)} AS updated_at",
             "info.transaction_amount.currency_code AS currency",
             f"{forms.money('info.transaction_amount.value')} AS amount",
             "info.ending_balance.currency_code AS balance_currency",
@@ -81,14 +90,9 @@ def transaction_versions(raw: DataFrame) -> DataFrame:
     return transaction_records(raw).where("transaction_id IS NOT NULL")
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
-    """The newest of each transaction's versions."""
-    return latest(versions, TRANSACTION_KEY, VERSION_ORDER)
-
-
-def current_transactions(raw: DataFrame) -> DataFrame:
+def current_transactions(records: DataFrame) -> DataFrame:
     """One row per account and transaction, as the provider last reported it."""
-    return winning_versions(transaction_versions(raw))
+    return latest(records.where("transaction_id IS NOT NULL"), TRANSACTION_KEY, VERSION_ORDER)
 
 
 def is_payment() -> Column:

@@ -1,4 +1,4 @@
-"""SQL expressions that parse JSON text into VARIANT values and take them apart."""
+"""SQL expressions that parse JSON text and take the parsed values apart."""
 
 from __future__ import annotations
 
@@ -9,6 +9,12 @@ from collections.abc import Mapping
 TEXT = "string"
 JSON = "variant"
 
+# Options that hold `from_json` to RFC 8259 and make it tell when it gave up.
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    "'columnNameOfCorruptRecord', 'rejected')"
+)
+
 
 def once(expression: str) -> str:
     """A select item that evaluates ``expression`` exactly once per row.
@@ -19,10 +25,15 @@ def once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def let(name: str, value: str, expression: str) -> str:
+    """``expression``, in which ``name`` stands for ``value``, evaluated only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def parse_json(text: str) -> str:
     """The VARIANT value of ``text``, null unless the whole text is one valid JSON value."""
     document = f"IF({_is_sealed('framed', text)}, variant_get(framed, '$[0]'), NULL)"
-    return f"transform(array({_framed(text)}), framed -> {document})[0]"
+    return let("framed", _framed(text), document)
 
 
 def is_valid_json(text: str) -> str:
@@ -40,11 +51,34 @@ def _is_sealed(framed: str, text: str) -> str:
     return f"(try_variant_get({framed}, '$[1]', 'bigint') <=> xxhash64({text}))"
 
 
+def parse_record(text: str, members: Mapping[str, str]) -> str:
+    """The ``record`` of the parsed ``text``, at about a third of the cost.
+
+    ``from_json`` skips what is not asked for, but gives up on a document in which anything has
+    another shape than declared. Only such a document is parsed in full. As in ``parse_json``,
+    hashes around the text show that it was exactly one value.
+    """
+    members = {**members, "_seal": "bigint"}
+    seal = f"""'{{"_seal":', xxhash64({text}), '}}'"""
+    framed = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
+    schema = f"items {records_type(members)}, rejected string"
+    seals = [f"get(quick.items, {place})._seal = xxhash64({text})" for place in (0, 2)]
+    succeeded = " AND ".join(["quick.rejected IS NULL", *seals])
+    in_full = record(parse_json(text), members=members)
+    quick = f"from_json({framed}, '{schema}', {_STRICT})"
+    return let("quick", quick, f"IF({succeeded}, quick.items[1], {in_full})")
+
+
 def record_type(members: Mapping[str, str]) -> str:
     """The struct type that reads the named members of an object, each as the given type."""
     return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
 
 
+def records_type(members: Mapping[str, str]) -> str:
+    """The type that reads an array of such objects."""
+    return f"array<{record_type(members)}>"
+
+
 def json_members(members: Mapping[str, str]) -> tuple[str, ...]:
     """The names of the members that stay JSON."""
     return tuple(name for name, kind in members.items() if kind == JSON)
@@ -68,7 +102,7 @@ def record(value: str, *keys: str, members: Mapping[str, str]) -> str:
 
 def records(value: str, *keys: str, members: Mapping[str, str]) -> str:
     """An array's elements as structs; one that is no object is null."""
-    return member(value, *keys, kind=f"array<{record_type(members)}>")
+    return member(value, *keys, kind=records_type(members))
 
 
 def elements(value: str, *keys: str) -> str:
@@ -107,4 +141,4 @@ def canonical_text(document: str) -> str:
     # Both branches spell alike, but Spark renders an array of objects twice as fast from maps.
     as_maps = member(document, kind=f"array<map<string, {JSON}>>")
     text = f"IF(forall(maps, item -> item IS NOT NULL), to_json(maps), to_json({document}))"
-    return f"transform(array({as_maps}), maps -> {text})[0]"
+    return let("maps", as_maps, text)

@@ -53,17 +53,25 @@ def epoch_time(value: str) -> str:
     )
 
 
+def written_time(text: str) -> str:
+    """The time as written in '2024-02-05T23:00:00-0800', without converting the offset."""
+    return _if_spelled(text, OFFSET_TIME, f"try_cast(left({text}, 19) AS timestamp_ntz)")
+
+
 def written_date(text: str) -> str:
-    """The date as written in '2024-02-05T23:00:00-0800', without converting the offset."""
-    return _if_spelled(text, OFFSET_TIME, f"CAST({_written_time(text)} AS date)")
+    """The date of the written time."""
+    return f"CAST({written_time(text)} AS date)"
+
+
+def utc_offset(text: str) -> str:
+    """The interval by which the written time is ahead of UTC."""
+    offset = f"try_cast(substr({text}, 20, 5) AS int)"
+    return f"(INTERVAL '1' MINUTE * ({offset} DIV 100 * 60 + {offset} % 100))"
 
 
 def instant(text: str) -> str:
     """The UTC time meant by '2024-02-05T23:00:00-0800'."""
-    offset = f"try_cast(right({text}, 5) AS int)"
-    minutes = f"({offset} DIV 100 * 60 + {offset} % 100)"
-    in_utc = f"timestampadd(MINUTE, -{minutes}, {_written_time(text)})"
-    return _if_spelled(text, OFFSET_TIME, in_utc)
+    return f"({written_time(text)} - {utc_offset(text)})"
 
 
 def feed_time(text: str) -> str:
@@ -105,9 +113,10 @@ def any_unreadable(readings: Iterable[tuple[str, str]]) -> str:
     return "(" + " OR ".join(lost) + ")"
 
 
-def _if_spelled(text: str, pattern: str, reading: str) -> str:
-    return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN {reading} END"
+def any_filled(*columns: str) -> str:
+    """Whether not all of ``columns`` are null. Unlike in ``dropna``, NaN counts as a value."""
+    return "(" + " OR ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
-def _written_time(text: str) -> str:
-    return f"try_cast(left({text}, 19) AS timestamp_ntz)"
+def _if_spelled(text: str, pattern: str, reading: str) -> str:
+    return rf"CASE WHEN {text} RLIKE r'\A(?:{pattern})\z' THEN {reading} END"

@@ -25,21 +25,22 @@ class EntriesTable:
 
     def refresh(self, raw_news: DataFrame, load: str, run_time: datetime | None = None) -> None:
         """Add the entries of the raw rows of ``load``, unless that load is processed already."""
-        published_date = F.expr(forms.feed_time("published")).cast("date")
-        entries = news.ENTRIES.build(raw_news, run_time).withColumn("published_date", published_date)
+        day = F.expr(forms.feed_time("published")).cast("date")
+        entries = news.ENTRIES.build(raw_news, run_time).withColumn("published_date", day)
         # Rebalancing gives a quiet date one file and splits a busy one over several tasks.
         self.stored.append(entries.hint("rebalance", "published_date"), load)
 
     def growth(self) -> DataFrame:
-        """Per refresh and published date: the table's rows and articles after it, and those added."""
+        """Per refresh and published date: the rows and articles stored by then, and those added."""
         batches = self.stored.batches()
         rows = union_all(
-            self.stored.read([batch]).withColumn("added_by", F.lit(batch.number)) for batch in batches
+            self.stored.read([batch]).withColumn("added_by", F.lit(batch.number))
+            for batch in batches
         )
         later_refreshes = F.sequence("added_by", F.lit(batches[-1].number))
         is_new = F.col("added_by") == F.col("refresh")
         return (
-            rows.select("published_date", "id", "added_by", F.explode(later_refreshes).alias("refresh"))
+            rows.withColumn("refresh", F.explode(later_refreshes))
             .groupBy("refresh", "published_date")
             .agg(
                 F.count("*").alias("entries"),

@@ -1,4 +1,4 @@
-"""The history tables over a data folder.
+"""The history tables over the input tables.
 
 The raw tables are replayed as three runs, each of which takes the rows loaded since the one
 before. The tables are kept at ``output`` or, without one, in a new place in the shared folder.
@@ -13,97 +13,100 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill.defaults import AS_OF, HISTORY_RUNS, RUN_TIME
 from marketmill.entities.loads import split_loads
 from marketmill.entities.transactions import transaction_versions
-from marketmill.history import snapshots, upserts
+from marketmill.history import snapshots
 from marketmill.history.entries import EntriesTable
 from marketmill.history.statuses import status_history
+from marketmill.history.upserts import ARTICLES, BARS, TRANSACTIONS, Upsert
 from marketmill.providers import NEWS, PAYMENTS, QUOTES, Provider
 from marketmill.session import run_folder
-from marketmill.sources.inputs import read_raw
+from marketmill.sources.inputs import Inputs, read_raw
 from marketmill.sources.tables import store
 
 
-def news_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_snapshot(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The change history of the raw news table."""
-    return _raw_snapshot(spark, data_dir, NEWS, output).history()
+    return _raw_snapshot(spark, data, NEWS, output).history()
 
 
-def payments_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def payments_snapshot(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The change history of the raw payments table."""
-    return _raw_snapshot(spark, data_dir, PAYMENTS, output).history()
+    return _raw_snapshot(spark, data, PAYMENTS, output).history()
 
 
-def quotes_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_snapshot(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The change history of the raw quotes table, keyed by document and ticker."""
-    return _raw_snapshot(spark, data_dir, QUOTES, output).history()
+    return _raw_snapshot(spark, data, QUOTES, output).history()
 
 
 def quotes_snapshot_as_of(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession, data: Inputs, output: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The bars as the stored quotes snapshot knew them at ``as_of``."""
-    return snapshots.bars_as_of(_raw_snapshot(spark, data_dir, QUOTES, output), as_of)
+    return snapshots.bars_as_of(_raw_snapshot(spark, data, QUOTES, output), as_of)
 
 
-def news_article_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_article_history(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The versions of each article's title, link and published text."""
-    root = output or run_folder(spark, "history")
-    for run_time, raw in _runs(spark, data_dir, NEWS):
-        snapshot = snapshots.snapshot_articles(raw, root, run_time)
+    snapshot = snapshots.ArticleSnapshot(spark, output or run_folder(spark, "history"))
+    for run_time, raw in _runs(spark, data, NEWS):
+        snapshot.run(raw, run_time)
     return snapshot.history().drop("scd_id", "updated_at")
 
 
-def quotes_upsert_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_upsert_bars(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """One current row per ticker and bar time, merged from late and revised documents."""
-    return _upserted(spark, data_dir, QUOTES, upserts.BARS, output)
+    return _upserted(spark, data, QUOTES, BARS, output)
 
 
 def payments_upsert_transactions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """One current row per transaction; a page loaded late never undoes a newer status."""
-    return _upserted(spark, data_dir, PAYMENTS, upserts.TRANSACTIONS, output)
+    return _upserted(spark, data, PAYMENTS, TRANSACTIONS, output)
 
 
-def news_upsert_articles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_upsert_articles(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """One current row per article, with when it was first and last loaded."""
-    return _upserted(spark, data_dir, NEWS, upserts.ARTICLES, output)
+    return _upserted(spark, data, NEWS, ARTICLES, output)
 
 
 def news_entries_incremental(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Refresh the stored news entries load by load, and show how the table grew."""
     table = EntriesTable(spark, output or run_folder(spark, "entries"))
-    for run_time, raw in _runs(spark, data_dir, NEWS):
+    for run_time, raw in _runs(spark, data, NEWS):
         table.refresh(raw, load=f"until-{run_time:%Y-%m-%d}", run_time=RUN_TIME)
     return table.growth()
 
 
 def payments_status_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Store and return the versions of each transaction's status and amount."""
-    history = status_history(transaction_versions(read_raw(spark, data_dir, PAYMENTS)))
+    history = status_history(transaction_versions(read_raw(spark, data, PAYMENTS)))
     return store(history, output or run_folder(spark, "status_history"))
 
 
-def _runs(spark: SparkSession, data_dir: str, provider: Provider) -> list[tuple[datetime, DataFrame]]:
-    return list(zip(HISTORY_RUNS, split_loads(read_raw(spark, data_dir, provider), HISTORY_RUNS[:-1])))
+def _runs(
+    spark: SparkSession, data: Inputs, provider: Provider
+) -> list[tuple[datetime, DataFrame]]:
+    return list(zip(HISTORY_RUNS, split_loads(read_raw(spark, data, provider), HISTORY_RUNS[:-1])))
 
 
 def _raw_snapshot(
-    spark: SparkSession, data_dir: str, provider: Provider, output: str | None
-) -> snapshots.Snapshot:
-    root = output or run_folder(spark, "history")
-    for run_time, raw in _runs(spark, data_dir, provider):
-        snapshot = snapshots.snapshot_raw(raw, provider, root, run_time)
+    spark: SparkSession, data: Inputs, provider: Provider, output: str | None
+) -> snapshots.RawSnapshot:
+    snapshot = snapshots.RawSnapshot(spark, output or run_folder(spark, "history"), provider)
+    for run_time, raw in _runs(spark, data, provider):
+        snapshot.run(raw, run_time)
     return snapshot
 
 
 def _upserted(
-    spark: SparkSession, data_dir: str, provider: Provider, upsert: upserts.Upsert, output: str | None
+    spark: SparkSession, data: Inputs, provider: Provider, upsert: Upsert, output: str | None
 ) -> DataFrame:
     path = output or run_folder(spark, f"current_{provider.name}")
-    for _, raw in _runs(spark, data_dir, provider):
+    for _, raw in _runs(spark, data, provider):
         upsert.merge(raw, path)
     return upsert.read(spark, path)

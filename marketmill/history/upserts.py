@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from marketmill.entities.articles import article_entries
 from marketmill.entities.bars import BAR_KEY, BAR_VALUES, current_bars, quote_records
 from marketmill.entities.loads import LOAD_ORDER
-from marketmill.entities.transactions import TRANSACTION_KEY, transaction_versions, winning_versions
+from marketmill.entities.transactions import (
+    TRANSACTION_KEY,
+    current_transactions,
+    transaction_records,
+)
 from marketmill.sources.tables import MergedTable, Transform
 from marketmill.staging.quotes import IS_PRICED
 
@@ -66,8 +70,8 @@ BARS = Upsert(
 )
 
 TRANSACTIONS = Upsert(
-    candidates=transaction_versions,
-    combine=winning_versions,
+    candidates=transaction_records,
+    combine=current_transactions,
     columns=(
         *TRANSACTION_KEY,
         "payer",

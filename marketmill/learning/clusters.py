@@ -32,7 +32,7 @@ def examples(bars: DataFrame) -> DataFrame:
 
 
 def fit(tickers: DataFrame, kinds: int = 4, starts: int = 4) -> PipelineModel:
-    """Standardisation and k-means: the best of several ``starts``, as one may end in a poor optimum."""
+    """Scaling and k-means: the best of several ``starts``, as one may end in a poor optimum."""
     scaling = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="unscaled"),
@@ -42,7 +42,8 @@ def fit(tickers: DataFrame, kinds: int = 4, starts: int = 4) -> PipelineModel:
     scaled = scaling.transform(tickers)
 
     def k_means(seed: int) -> KMeansModel:
-        return KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3).fit(scaled)
+        search = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
+        return search.fit(scaled)
 
     fits = concurrently(tickers.sparkSession, k_means, range(starts))
     return PipelineModel([*scaling.stages, min(fits, key=lambda model: model.summary.trainingCost)])
@@ -50,4 +51,4 @@ def fit(tickers: DataFrame, kinds: int = 4, starts: int = 4) -> PipelineModel:
 
 def score(model: PipelineModel, tickers: DataFrame) -> DataFrame:
     """The ``cluster`` of each ticker, beside its features."""
-    return model.transform(tickers).select("ticker", *FEATURES, F.col("prediction").alias("cluster"))
+    return model.transform(tickers).select("ticker", *FEATURES, "cluster")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def with_prior(training: DataFrame, labels: Sequence[int], neutral: Mapping[str, object]) -> DataFrame:
+def with_prior(
+    training: DataFrame, labels: Sequence[int], neutral: Mapping[str, object]
+) -> DataFrame:
     """``label`` and the features, smoothed by one observation per label with ``neutral`` features.
 
     Among real data these weigh nothing. With no data, or only one class, they make the model

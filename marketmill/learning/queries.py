@@ -1,4 +1,4 @@
-"""The models over a data folder: fit, store the fitted model, and score.
+"""The models over the input tables: fit, store the fitted model, and score.
 
 The model is kept at ``output`` or, without one, in a new place in the shared folder.
 """
@@ -17,48 +17,52 @@ from marketmill.functions.times import time_literal
 from marketmill.learning import clusters, refunds, tone, topics, volume
 from marketmill.learning.store import ModelStore
 from marketmill.session import materialize, run_folder
+from marketmill.sources.inputs import Inputs
 
 
 def quotes_volume_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = MARKET_CUTOFF
+    spark: SparkSession, data: Inputs, output: str | None = None, cutoff: date = MARKET_CUTOFF
 ) -> DataFrame:
-    """Learn from the days before ``cutoff``, and forecast each ticker's log volume on the others."""
-    days = materialize(volume.examples(Entities(spark, data_dir).bars("volume")))
+    """Learn from the days before ``cutoff``, and forecast the log volumes of the others."""
+    days = materialize(volume.examples(Entities(spark, data).bars("volume")))
     is_past = F.col("trade_date") < cutoff
-    return volume.score(_stored(spark, volume.fit(days.where(is_past)), output), days.where(~is_past))
+    model = _stored(spark, volume.fit(days.where(is_past)), output)
+    return volume.score(model, days.where(~is_past))
 
 
 def payments_refund_risk(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = PAYMENTS_CUTOFF
+    spark: SparkSession, data: Inputs, output: str | None = None, cutoff: datetime = PAYMENTS_CUTOFF
 ) -> DataFrame:
     """Learn from what had happened by ``cutoff``, and rate the payments made from then on."""
-    payments = materialize(refunds.examples(Entities(spark, data_dir).transactions()))
+    payments = materialize(refunds.examples(Entities(spark, data).transactions()))
     model = _stored(spark, refunds.fit(refunds.known_before(payments, cutoff)), output)
     return refunds.score(model, payments.where(F.col("initiated_at") >= time_literal(cutoff)))
 
 
 def news_headline_tone(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = MARKET_CUTOFF
+    spark: SparkSession, data: Inputs, output: str | None = None, cutoff: date = MARKET_CUTOFF
 ) -> DataFrame:
     """Learn from the days before ``cutoff``, and rate each ticker's headlines on the others."""
-    data = Entities(spark, data_dir)
-    headlines = materialize(tone.examples(data.closes(), data.mentions(), data.watchlist()))
-    is_past = F.col("day") < cutoff
+    entities = Entities(spark, data)
+    examples = tone.examples(entities.closes(), entities.mentions(), entities.watchlist())
+    headlines, is_past = materialize(examples), F.col("day") < cutoff
     model = _stored(spark, tone.fit(headlines.where(is_past)), output)
     return tone.score(model, headlines.where(~is_past))
 
 
-def quotes_ticker_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_ticker_clusters(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """Group the tickers into four kinds; the stored model holds the scaling and the centres."""
-    tickers = materialize(clusters.examples(Entities(spark, data_dir).bars("volume")))
+    tickers = materialize(clusters.examples(Entities(spark, data).bars("volume")))
     if tickers.isEmpty():
         return tickers.withColumn("cluster", F.lit(0))
     return clusters.score(_stored(spark, clusters.fit(tickers), output), tickers)
 
 
-def news_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_topics(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Learn topics from all titles, and give each company's mix of them week by week."""
-    titles = materialize(topics.examples(Entities(spark, data_dir).mentions()))
+    titles = materialize(topics.examples(Entities(spark, data).mentions()))
     if titles.isEmpty():
         return spark.createDataFrame([], topics.MIX_SCHEMA)
     return topics.score(_stored(spark, topics.fit(titles), output), titles)

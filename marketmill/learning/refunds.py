@@ -33,15 +33,15 @@ def examples(transactions: DataFrame) -> DataFrame:
         .agg(F.min("initiated_at").alias("complained_at"), F.lit(1).alias("label"))
     )
     payments = rows.where(is_payment()).dropna(subset=["log_amount", "initiated_at"])
-    return (
-        payments.drop("referred_id").join(complaints, list(TRANSACTION_KEY), "left").fillna(0, "label")
-    )
+    labelled = payments.join(complaints, list(TRANSACTION_KEY), "left").fillna(0, "label")
+    return labelled.drop("referred_id")
 
 
 def known_before(payments: DataFrame, cutoff: datetime) -> DataFrame:
     """The examples as they stood at ``cutoff``: a later refund has not happened yet."""
     complained = F.when(F.col("complained_at") < time_literal(cutoff), 1).otherwise(0)
-    return payments.where(F.col("initiated_at") < time_literal(cutoff)).withColumn("label", complained)
+    made = payments.where(F.col("initiated_at") < time_literal(cutoff))
+    return made.withColumn("label", complained)
 
 
 def fit(training: DataFrame) -> PipelineModel:

@@ -14,11 +14,11 @@ from marketmill.learning.priors import with_prior
 
 
 def examples(closes: DataFrame, mentions: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """One row per ticker, ``day`` and headline: its ``words``, and ``label`` 1 if the close rose."""
+    """Per ticker, ``day`` and headline: its ``words``, and ``label`` 1 if the close rose."""
     moves = (
         closes.where("previous_close IS NOT NULL")
         .join(watchlist, "ticker")
-        .selectExpr("ticker", "company", "trade_date AS day", "int(close > previous_close) AS label")
+        .selectExpr("*", "trade_date AS day", "int(close > previous_close) AS label")
     )
     headlines = mentions.where("title IS NOT NULL").select(
         "company",
@@ -29,7 +29,7 @@ def examples(closes: DataFrame, mentions: DataFrame, watchlist: DataFrame) -> Da
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Logistic regression on hashed words. Unscaled features keep rare words, mostly names, quiet."""
+    """Logistic regression on hashed words, unscaled so that rare ones, mostly names, stay quiet."""
     stages = [
         HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 16),
         LogisticRegression(regParam=0.02, standardization=False, maxIter=25, tol=1e-4),
@@ -39,7 +39,7 @@ def fit(training: DataFrame) -> PipelineModel:
 
 def score(model: PipelineModel, headlines: DataFrame) -> DataFrame:
     """Per ticker and day, the ``tone``: the chance of a rise, judging by its headlines alone."""
-    # A day's headlines echo one another, so their evidence grows only with the root of their number.
+    # A day's headlines echo one another, so their evidence grows with the root of their number.
     log_odds = F.sum(vector_to_array(F.col("rawPrediction"))[1]) / F.sqrt(F.count("*"))
     return (
         model.transform(headlines)

@@ -21,7 +21,8 @@ MIX_SCHEMA = (
 
 def examples(mentions: DataFrame) -> DataFrame:
     """Per dated mention, the ``words`` of its title besides stop words, company and publisher."""
-    ignored = F.array_append(F.lit(StopWordsRemover.loadDefaultStopWords("english")), F.lower("company"))
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    ignored = F.array_append(stop_words, F.lower("company"))
     return (
         mentions.where("published_at IS NOT NULL")
         .select(
@@ -58,7 +59,7 @@ def labels(model: PipelineModel) -> list[str]:
 
 
 def score(model: PipelineModel, titles: DataFrame) -> DataFrame:
-    """Per company, week and topic: its ``share``, and the ``change`` since the last week with news."""
+    """Per company, week and topic: its ``share`` and ``change`` since the last week with news."""
     mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
     weeks = Window.partitionBy("company", "topic").orderBy("week")
     return (

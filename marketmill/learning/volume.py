@@ -19,7 +19,7 @@ LOOKBACKS = {"two_days": -2, "week": -5, "month": -20, "ever": Window.unboundedP
 
 
 def examples(bars: DataFrame) -> DataFrame:
-    """Per ticker and day with enough history: ``actual``, the previous value as ``baseline``, features."""
+    """Per ticker and day with some history: ``actual``, the last as ``baseline``, features."""
     days = daily_activity(bars).where("volume IS NOT NULL").withColumn("actual", F.log("volume"))
     past = {name: by_trade_date().rowsBetween(start, -1) for name, start in LOOKBACKS.items()}
     baseline = F.lag("actual").over(by_trade_date())

@@ -11,6 +11,7 @@ from marketmill.entities.transactions import (
     PENDING,
     REVERSED,
     SETTLED,
+    TRANSACTION_KEY,
     is_payment,
     is_settled,
     written_month,
@@ -48,12 +49,13 @@ def cash_flow(transactions: DataFrame) -> DataFrame:
 def daily_balances(transactions: DataFrame) -> DataFrame:
     """The closing balance per account, currency and UTC day, carried over quiet days."""
     reported = transactions.dropna(subset=["initiated_at", "balance_currency", "ending_balance"])
+    order = F.struct("initiated_at", "transaction_id")
     active_days = reported.groupBy(
         "account_number",
         F.col("balance_currency").alias("currency"),
         F.col("initiated_at").cast("date").alias("day"),
     ).agg(
-        F.max_by("ending_balance", F.struct("initiated_at", "transaction_id")).alias("closing_balance"),
+        F.max_by("ending_balance", order).alias("closing_balance"),
         F.count("*").alias("transactions"),
     )
     return fill_days(active_days, ACCOUNT_CURRENCY, "day", "balance_date").selectExpr(
@@ -81,6 +83,31 @@ def pending_aging(transactions: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def settlement_times(records: DataFrame) -> DataFrame:
+    """Per account and ``outcome``, the seconds that its transactions spent pending.
+
+    That is the time from a transaction's first report, if it says pending, to its first report
+    with another status, by the provider's clock.
+    """
+    is_pending, updated = F.col("status") == PENDING, F.col("updated_at")
+    seconds = (F.col("decided.updated_at") - F.col("pending_since")).cast("long")
+    return (
+        records.dropna(subset=["transaction_id", "updated_at"])
+        .groupBy(*TRANSACTION_KEY)
+        .agg(
+            F.min(F.when(is_pending, updated)).alias("pending_since"),
+            F.min(F.when(~is_pending, F.struct(updated, "status"))).alias("decided"),
+        )
+        .where(seconds >= 0)
+        .groupBy("account_number", F.col("decided.status").alias("outcome"))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("max_seconds"),
+        )
+    )
+
+
 def amount_quantiles(transactions: DataFrame) -> DataFrame:
     """Typical and extreme settled payments per currency and month, from a mergeable summary."""
     payments = transactions.where(is_payment() & is_settled() & (F.col("amount") > 0))
@@ -99,12 +126,14 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 def payer_cohorts(transactions: DataFrame) -> DataFrame:
     """Of the payers who first paid an account in one month, the share paying in each later one."""
-    payments = transactions.where(is_payment() & is_settled()).dropna(subset=["payer", "initiated_on"])
     cohort = Window.partitionBy("account_number", "cohort_month").orderBy("months_since")
     return (
-        payments.groupBy("account_number", "payer")
-        .agg(F.min(written_month()).alias("cohort_month"), F.collect_set(written_month()).alias("months"))
-        .withColumn("month", F.explode("months"))
+        transactions.where(is_payment() & is_settled())
+        .dropna(subset=["payer", "initiated_on"])
+        .groupBy("account_number", "payer")
+        # However often someone pays, the calendar bounds this set.
+        .agg(F.collect_set(written_month()).alias("months"))
+        .selectExpr("*", "array_min(months) AS cohort_month", "explode(months) AS month")
         .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
         .groupBy("account_number", "cohort_month", "months_since")
         .agg(F.count("*").alias("payers"))
@@ -123,7 +152,7 @@ def daily_payer_sketches(records: DataFrame) -> DataFrame:
 
 
 def distinct_payers(sketches: DataFrame) -> DataFrame:
-    """Estimated payers and exact active days per account, month, both and neither, from sketches."""
+    """Estimated payers and exact active days per account, month, both and neither."""
     # A month's active days are the bits of one number, so they combine as easily as the sketches.
     months = (
         sketches.withColumn("month", F.trunc("day", "month"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from marketmill.entities.bars import BAR_KEY
 from marketmill.operators.sequences import as_of_join
 from marketmill.quality.assertions import require_key
-from marketmill.sources.tables import store
 
 BAR_LENGTH = timedelta(minutes=60)
 MART_KEY = ["ticker", "day"]
@@ -35,13 +34,13 @@ def daily_mart(closes: DataFrame, mentions: DataFrame, watchlist: DataFrame) ->
     )
 
 
-def publish_daily_mart(mart: DataFrame, path: str) -> DataFrame:
-    """Replace the stored mart, but only once the new one is complete and its key holds."""
-    return store(mart, path, audit=lambda written: require_key(written, MART_KEY))
+def check_daily_mart(mart: DataFrame) -> None:
+    """The audit that a newly written mart has to pass before it replaces the stored one."""
+    require_key(mart, MART_KEY)
 
 
 def price_reaction(bars: DataFrame, mentions: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per article and ticker: the move from the last bar that ended before it to the next to start."""
+    """Per article and ticker: the move from the last bar ended before it to the next begun."""
     articles = (
         mentions.where("published_at IS NOT NULL")
         .join(watchlist, "company")

@@ -56,22 +56,21 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
 def max_drawdown(bars: DataFrame) -> DataFrame:
     """Each ticker's deepest fall from an earlier peak, and when it was back at that peak."""
     earliness = time_literal(datetime(1970, 1, 1)) - F.col("datetime")
-    candidate = F.struct("close", earliness.alias("earliness"), "datetime")
-    peaked = with_extremes(bars.select(*BAR_KEY, "close"), ["ticker"], "datetime", {"peak": candidate})
+    peak = F.struct("close", earliness.alias("earliness"), "datetime")
+    peaked = with_extremes(bars.select(*BAR_KEY, "close"), ["ticker"], "datetime", {"peak": peak})
 
     # A fall is over at the first later bar that stands at its own peak: that day or on a later one.
     at_peak = F.when(F.col("close") == F.col("peak.close"), F.col("datetime"))
-    rest_of_day = Window.partitionBy("ticker", "day").orderBy(F.desc("datetime"))
+    others = Window.rowsBetween(Window.unboundedPreceding, -1)
+    rest_of_day = others.partitionBy("ticker", "day").orderBy(F.desc("datetime"))
+    later_days = others.partitionBy("ticker").orderBy(F.desc("day"))
     fall = F.struct(
         (1 - F.col("close") / F.col("peak.close")).alias("depth"),
         earliness.alias("earliness"),
         "peak",
         "datetime",
         "close",
-        F.min(at_peak).over(rest_of_day.rowsBetween(Window.unboundedPreceding, -1)).alias("over_at"),
-    )
-    later_days = (
-        Window.partitionBy("ticker").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+        F.min(at_peak).over(rest_of_day).alias("over_at"),
     )
     days = (
         peaked.withColumn("fall", fall)

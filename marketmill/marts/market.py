@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.marts.prices import LIKELY_SPLIT
 from marketmill.operators.pairs import similar_pairs
 from marketmill.operators.quantiles import quantile, ranked_values
 from marketmill.operators.ranking import top_k
@@ -12,23 +13,19 @@ from marketmill.session import materialize
 
 MIN_RETURNS = 20
 
-# A larger move from one day to the next is more likely a split than a trade.
-LIKELY_SPLIT = 0.25
-
 
 def top_movers(closes: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` biggest gainers and losers; equal moves go by ticker."""
     move = F.col("daily_return")
-    movers = closes.where(move != 0).withColumn("side", F.when(move > 0, "gainer").otherwise("loser"))
+    side = F.when(move > 0, "gainer").otherwise("loser")
+    movers = closes.where(move != 0).withColumn("side", side)
     ranked = top_k(movers, ["trade_date", "side"], [F.abs(move).desc(), "ticker"], count)
     return ranked.select("trade_date", "side", "rank", "ticker", "close", "daily_return")
 
 
 def market_beta(closes: DataFrame) -> DataFrame:
     """How each ticker follows the market, whose return is the exact median of all tickers'."""
-    returns = materialize(
-        closes.where("daily_return IS NOT NULL").selectExpr("ticker", "trade_date", "daily_return AS own")
-    )
+    returns = materialize(closes.selectExpr("ticker", "trade_date", "daily_return AS own").dropna())
     market = (
         ranked_values(returns, ["trade_date"], "own")
         .groupBy("trade_date")
@@ -39,6 +36,7 @@ def market_beta(closes: DataFrame) -> DataFrame:
         return F.when(F.min(column) < F.max(column), F.var_pop(column))
 
     covariance = F.covar_pop("own", "market")
+    deviations = F.sqrt(variance("market") * variance("own"))
     # The market has one row per date, so the calendar bounds the broadcast.
     return (
         returns.join(F.broadcast(market), "trade_date")
@@ -46,20 +44,19 @@ def market_beta(closes: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("days"),
             F.try_divide(covariance, variance("market")).alias("beta"),
-            F.try_divide(covariance, F.sqrt(variance("market") * variance("own"))).alias("correlation"),
+            F.try_divide(covariance, deviations).alias("correlation"),
         )
         .where(F.col("days") >= MIN_RETURNS)
     )
 
 
 def correlated_pairs(closes: DataFrame, threshold: float = 0.9) -> DataFrame:
-    """Pairs of tickers whose daily returns, 0 where there is none, correlate at ``threshold`` or more.
+    """Pairs of tickers whose daily returns, 0 where missing, correlate at ``threshold`` or more.
 
     The correlations are exact. The search is by hashing, and misses at most about one pair in 500.
     """
-    returns = materialize(
-        closes.where(F.abs("daily_return") <= LIKELY_SPLIT).select("ticker", "trade_date", "daily_return")
-    )
+    traded = closes.where(F.abs("daily_return") <= LIKELY_SPLIT)
+    returns = materialize(traded.select("ticker", "trade_date", "daily_return"))
     # The calendar bounds this list, and with it the length of every ticker's series.
     dates = sorted(row.trade_date for row in returns.select("trade_date").distinct().collect())
     zeros = F.map_from_arrays(

@@ -12,6 +12,9 @@ from marketmill.operators.ranking import latest
 from marketmill.operators.sequences import fill_days
 from marketmill.staging.quotes import IS_PRICED
 
+# A larger move from one day to the next is more likely a split than a trade.
+LIKELY_SPLIT = 0.25
+
 
 def daily_candles(bars: DataFrame) -> DataFrame:
     """Roll bars up to days. Null and NaN are skipped; only traded volume weighs in ``vwap``."""
@@ -71,8 +74,30 @@ def adjusted_closes(records: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_jumps(adjusted: DataFrame, bound: float = LIKELY_SPLIT) -> DataFrame:
+    """The days of ``adjusted_closes`` whose return is beyond ``bound`` despite the adjustment.
+
+    ``announced_ratio`` is what splits and dividends since the previous close should have divided
+    the price by, and ``implied_ratio`` what it was divided by. Where the first is 1, a split is
+    probably missing from the loads; where the second is near 1, one was announced in error.
+    """
+    previous = F.lag(F.struct("close", "factor")).over(by_trade_date())
+    return (
+        adjusted.withColumn("previous", previous)
+        .selectExpr(
+            "ticker",
+            "trade_date",
+            "previous.close AS previous_close",
+            "close",
+            "try_divide(factor, previous.factor) AS announced_ratio",
+            "previous.close / close AS implied_ratio",
+        )
+        .where(F.abs(F.try_divide("announced_ratio", "implied_ratio") - 1) > bound)
+    )
+
+
 def filled_calendar(closes: DataFrame) -> DataFrame:
-    """A close on every weekday between a ticker's first and last one, carried forward if need be."""
+    """A close on every weekday from a ticker's first to its last, carried forward if need be."""
     days = closes.selectExpr("ticker", "trade_date AS close_date", "close")
     return (
         fill_days(days, ["ticker"], "close_date", "calendar_date")

@@ -1,4 +1,4 @@
-"""The marts over a data folder.
+"""The marts over the input tables.
 
 Those that are stored go to ``output`` or, without one, to a new place in the shared folder.
 """
@@ -22,175 +22,186 @@ from marketmill.marts import (
     stories,
 )
 from marketmill.session import run_folder
+from marketmill.sources.inputs import Inputs
 from marketmill.sources.tables import store
 
 
-def quotes_daily_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_daily_candles(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store and return open, high, low, close, volume and average price per ticker and day."""
-    candles = prices.daily_candles(Entities(spark, data_dir).bars("open", "high", "low", "volume"))
+    candles = prices.daily_candles(Entities(spark, data).bars("open", "high", "low", "volume"))
     return store(candles, output or run_folder(spark, "daily_candles"))
 
 
-def quotes_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_corporate_actions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Dividends and splits, including those on the unpriced records that staging drops."""
-    return prices.corporate_actions(Entities(spark, data_dir).quote_records())
+    return prices.corporate_actions(Entities(spark, data).quote_records())
 
 
-def quotes_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_adjusted_closes(spark: SparkSession, data: Inputs) -> DataFrame:
     """Daily closes made comparable over time by undoing later splits and dividends."""
-    records = Entities(spark, data_dir).quote_records("close", "dividends", "stock_splits")
+    records = Entities(spark, data).quote_records("close", "dividends", "stock_splits")
     return prices.adjusted_closes(records)
 
 
-def quotes_filled_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_unexplained_jumps(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Price jumps that remain after adjusting: a split that was lost, or announced wrongly."""
+    return prices.unexplained_jumps(quotes_adjusted_closes(spark, data))
+
+
+def quotes_filled_calendar(spark: SparkSession, data: Inputs) -> DataFrame:
     """A close for every ticker on every weekday, carried forward where there is none."""
-    return prices.filled_calendar(Entities(spark, data_dir).closes())
+    return prices.filled_calendar(Entities(spark, data).closes())
 
 
-def quotes_rolling_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_rolling_indicators(spark: SparkSession, data: Inputs) -> DataFrame:
     """Daily returns with the 20-day mean price and volatility."""
-    return indicators.rolling_indicators(Entities(spark, data_dir).closes())
+    return indicators.rolling_indicators(Entities(spark, data).closes())
 
 
-def quotes_macd(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_macd(spark: SparkSession, data: Inputs) -> DataFrame:
     """Exponential moving averages and the MACD trend signal at every bar."""
-    return indicators.macd(Entities(spark, data_dir).bars())
+    return indicators.macd(Entities(spark, data).bars())
 
 
-def quotes_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_max_drawdown(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each ticker's deepest fall from a peak, and its recovery."""
-    return indicators.max_drawdown(Entities(spark, data_dir).bars())
+    return indicators.max_drawdown(Entities(spark, data).bars())
 
 
-def quotes_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_top_movers(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each day's ten biggest gainers and losers."""
-    return market.top_movers(Entities(spark, data_dir).closes())
+    return market.top_movers(Entities(spark, data).closes())
 
 
-def quotes_market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_market_beta(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each ticker's beta and correlation against the median of all tickers."""
-    return market.market_beta(Entities(spark, data_dir).closes())
+    return market.market_beta(Entities(spark, data).closes())
 
 
-def quotes_correlated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_correlated_pairs(spark: SparkSession, data: Inputs) -> DataFrame:
     """The pairs of tickers whose daily returns move almost together."""
-    return market.correlated_pairs(Entities(spark, data_dir).closes())
+    return market.correlated_pairs(Entities(spark, data).closes())
 
 
-def payments_cash_flow(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def payments_cash_flow(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store and return money in and out per account, month and currency, with subtotals."""
-    totals = accounts.cash_flow(Entities(spark, data_dir).transactions())
+    totals = accounts.cash_flow(Entities(spark, data).transactions())
     return store(totals, output or run_folder(spark, "cash_flow"))
 
 
-def payments_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_daily_balances(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each account's closing balance per currency on every day."""
-    return accounts.daily_balances(Entities(spark, data_dir).transactions())
+    return accounts.daily_balances(Entities(spark, data).transactions())
 
 
 def payments_pending_aging(
-    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The money still pending per account, and the age of the oldest transaction."""
-    return accounts.pending_aging(Entities(spark, data_dir).transactions(), run_time.date())
+    return accounts.pending_aging(Entities(spark, data).transactions(), run_time.date())
+
+
+def payments_settlement_times(spark: SparkSession, data: Inputs) -> DataFrame:
+    """How each account's pending transactions ended, and how long that took."""
+    return accounts.settlement_times(Entities(spark, data).transaction_records())
 
 
-def payments_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_amount_quantiles(spark: SparkSession, data: Inputs) -> DataFrame:
     """Estimated median, 90th and 99th percentile of payments per currency and month."""
-    return accounts.amount_quantiles(Entities(spark, data_dir).transactions())
+    return accounts.amount_quantiles(Entities(spark, data).transactions())
 
 
-def payments_payer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_payer_cohorts(spark: SparkSession, data: Inputs) -> DataFrame:
     """How many of each month's new payers come back in later months."""
-    return accounts.payer_cohorts(Entities(spark, data_dir).transactions())
+    return accounts.payer_cohorts(Entities(spark, data).transactions())
 
 
 def payments_distinct_payers(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Store a sketch of the payers per account and day, and estimate distinct payers from those."""
-    sketches = accounts.daily_payer_sketches(Entities(spark, data_dir).transaction_records())
+    sketches = accounts.daily_payer_sketches(Entities(spark, data).transaction_records())
     return accounts.distinct_payers(store(sketches, output or run_folder(spark, "payer_sketches")))
 
 
-def payments_balance_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_balance_breaks(spark: SparkSession, data: Inputs) -> DataFrame:
     """Transactions whose reported balance does not follow from the one before."""
-    return reconciliation.balance_breaks(Entities(spark, data_dir).transactions())
+    return reconciliation.balance_breaks(Entities(spark, data).transactions())
 
 
-def payments_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_refund_matching(spark: SparkSession, data: Inputs) -> DataFrame:
     """Refunds per payment, as partial, full, excessive or without a payment."""
-    return reconciliation.refund_matching(Entities(spark, data_dir).transactions())
+    return reconciliation.refund_matching(Entities(spark, data).transactions())
 
 
-def payments_duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_duplicate_charges(spark: SparkSession, data: Inputs) -> DataFrame:
     """Payers who were charged again for an invoice they had paid."""
-    return reconciliation.duplicate_charges(Entities(spark, data_dir).transactions())
+    return reconciliation.duplicate_charges(Entities(spark, data).transactions())
 
 
-def payments_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_amount_outliers(spark: SparkSession, data: Inputs) -> DataFrame:
     """Payments far larger than is usual for their account."""
-    return reconciliation.amount_outliers(Entities(spark, data_dir).transactions())
+    return reconciliation.amount_outliers(Entities(spark, data).transactions())
 
 
-def payments_reference_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_reference_chains(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each transaction traced back to the one that began its chain of refunds or renewals."""
-    return reconciliation.reference_chains(Entities(spark, data_dir).transactions())
+    return reconciliation.reference_chains(Entities(spark, data).transactions())
 
 
-def news_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_daily_coverage(spark: SparkSession, data: Inputs) -> DataFrame:
     """Articles and publishers per company and day, and the surge over the week before."""
-    return coverage.daily_coverage(Entities(spark, data_dir).mentions())
+    return coverage.daily_coverage(Entities(spark, data).mentions())
 
 
-def news_publisher_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_publisher_share(spark: SparkSession, data: Inputs) -> DataFrame:
     """The five publishers that write most about each company."""
-    return coverage.publisher_share(Entities(spark, data_dir).mentions())
+    return coverage.publisher_share(Entities(spark, data).mentions())
 
 
-def news_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_co_mentions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Pairs of companies whose searches return the same articles."""
-    return coverage.co_mentions(Entities(spark, data_dir).article_entries())
+    return coverage.co_mentions(Entities(spark, data).article_entries())
 
 
-def news_company_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_company_keywords(spark: SparkSession, data: Inputs) -> DataFrame:
     """The ten title words that best set each company's coverage apart."""
-    return coverage.company_keywords(Entities(spark, data_dir).mentions())
+    return coverage.company_keywords(Entities(spark, data).mentions())
 
 
-def news_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_frequent_terms(spark: SparkSession, data: Inputs) -> DataFrame:
     """The words in at least 2% of each week's titles."""
-    return coverage.frequent_terms(Entities(spark, data_dir).articles())
+    return coverage.frequent_terms(Entities(spark, data).articles())
 
 
-def news_sub_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_sub_articles(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each article's related coverage, linked to the articles that are loaded."""
-    return stories.related_coverage(Entities(spark, data_dir).articles())
+    return stories.related_coverage(Entities(spark, data).articles())
 
 
-def news_syndicated_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_syndicated_headlines(spark: SparkSession, data: Inputs) -> DataFrame:
     """Headlines carried by several publishers, and who ran each first."""
-    return stories.syndicated_headlines(Entities(spark, data_dir).articles())
+    return stories.syndicated_headlines(Entities(spark, data).articles())
 
 
-def news_story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_story_clusters(spark: SparkSession, data: Inputs) -> DataFrame:
     """Articles grouped into stories by the related coverage that they list."""
-    return stories.story_clusters(Entities(spark, data_dir).articles())
+    return stories.story_clusters(Entities(spark, data).articles())
 
 
-def news_publisher_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_publisher_rank(spark: SparkSession, data: Inputs) -> DataFrame:
     """Publishers ranked by how often influential ones show them as related coverage."""
-    return stories.publisher_rank(Entities(spark, data_dir).articles())
+    return stories.publisher_rank(Entities(spark, data).articles())
 
 
-def company_daily_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def company_daily_mart(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store, check and return close, return and article count per listed ticker and day."""
-    entities = Entities(spark, data_dir)
+    entities = Entities(spark, data)
     mart = companies.daily_mart(entities.closes(), entities.mentions(), entities.watchlist())
-    return companies.publish_daily_mart(mart, output or run_folder(spark, "company_daily"))
+    return store(mart, output or run_folder(spark, "company_daily"), companies.check_daily_mart)
 
 
-def news_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_price_reaction(spark: SparkSession, data: Inputs) -> DataFrame:
     """The price move of a company's tickers around each article about it."""
-    entities = Entities(spark, data_dir)
+    entities = Entities(spark, data)
     return companies.price_reaction(entities.bars(), entities.mentions(), entities.watchlist())

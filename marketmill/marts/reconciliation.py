@@ -24,7 +24,7 @@ MIN_PAYMENTS = 20
 
 
 def balance_breaks(transactions: DataFrame) -> DataFrame:
-    """Transactions whose balance is not the one before plus their amount: a lost page or an error."""
+    """Transactions whose balance is not the last one plus their amount: a lost page or an error."""
     ledger = transactions.where("currency = balance_currency").dropna(
         subset=["initiated_at", "amount", "ending_balance"]
     )
@@ -57,14 +57,11 @@ def refund_matching(transactions: DataFrame) -> DataFrame:
     so one aggregation does the matching.
     """
     is_refund = (F.col("event_code") == REFUND) & is_settled()
+    roles = {"itself": F.col("transaction_id"), "refund": F.when(is_refund, referred_id())}
     filed = (
         transactions.dropna(subset=["currency", "amount"])
-        .unpivot(
-            [*ACCOUNT_CURRENCY, "amount"],
-            [F.col("transaction_id").alias("itself"), F.when(is_refund, referred_id()).alias("refund")],
-            "role",
-            "payment_id",
-        )
+        .withColumns(roles)
+        .unpivot([*ACCOUNT_CURRENCY, "amount"], list(roles), "role", "payment_id")
         .where("payment_id IS NOT NULL")
     )
     as_refund, amount = F.col("role") == "refund", F.col("amount")
@@ -95,11 +92,8 @@ def duplicate_charges(transactions: DataFrame) -> DataFrame:
         .select(*same, "initiated_at", "transaction_id")
         .dropna()
     )
-    firsts = (
-        charges.groupBy(*same)
-        .agg(F.min(F.struct("initiated_at", "transaction_id")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    first = F.min(F.struct("initiated_at", "transaction_id")).alias("first")
+    firsts = charges.groupBy(*same).agg(first, F.count("*").alias("charges")).where("charges > 1")
     return (
         attach(charges, firsts, same)
         .where("transaction_id <> first.transaction_id")
@@ -165,5 +159,6 @@ def reference_chains(transactions: DataFrame) -> DataFrame:
         chains.withColumns({"node": F.col("root"), "depth": F.lit(0).cast("long")})
         .unionByName(attach(reached, chains, [account, "root"]))
         .unionByName(cyclic.withColumn("state", F.lit("cyclic")), allowMissingColumns=True)
-        .selectExpr(account, "node AS transaction_id", "root AS root_id", "depth", "chain_size", "state")
+        .withColumnsRenamed({"node": "transaction_id", "root": "root_id"})
+        .select(*TRANSACTION_KEY, "root_id", "depth", "chain_size", "state")
     )

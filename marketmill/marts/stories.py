@@ -12,7 +12,7 @@ from marketmill.session import materialize
 
 
 def related_coverage(articles: DataFrame) -> DataFrame:
-    """One row per related item of each article, with the ``linked_id`` of the article at its url."""
+    """One row per related item of an article, with the ``linked_id`` of the article at its url."""
     articles = materialize(articles.select("id", "link", "sub_articles"))
     by_url = (
         articles.where("link IS NOT NULL")

@@ -36,16 +36,15 @@ def overlaps(memberships: DataFrame, item: str, group: str) -> DataFrame:
         .groupBy("size", *names)
         .agg(F.min(group).alias(group), F.count("*").alias("copies"))
     )
-    members = attach(memberships, patterns, [group]).select(
-        F.col(group).alias("bucket"), "size", F.col(item).alias("item"), F.col("copies").alias("load")
-    )
-    return _meetings(members).groupBy("a", "b").agg(F.sum("load").alias("shared"))
+    members = attach(memberships, patterns, [group]).select(group, "size", item, "copies")
+    meetings = _meetings(members.toDF("bucket", "size", "item", "load"))
+    return meetings.groupBy("a", "b").agg(F.sum("load").alias("shared"))
 
 
 def similar_pairs(
     vectors: DataFrame, dimensions: int, threshold: float, miss_rate: float = 0.002, seed: int = 0
 ) -> DataFrame:
-    """Pairs ``a`` < ``b`` of unit vectors (``item``, ``vector``) with a ``cosine`` >= ``threshold``.
+    """Pairs ``a`` < ``b`` of unit vectors (``item``, ``vector``) with ``cosine`` >= ``threshold``.
 
     Random hyperplanes (Charikar, 2002) put similar vectors in the same buckets. The buckets get
     finer as the items get more, and there are enough of them to miss a pair at the threshold

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each key in ``order``, with their ``rank`` from 1."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)

@@ -52,8 +52,8 @@ def with_extremes(
     Both include all rows of the same ``time``. Each day starts from the extremes of the other
     days, and the result stays partitioned by key and ``day``.
     """
-    scans = [(name, value, F.max, F.greatest, F.asc) for name, value in greatest_so_far.items()]
-    scans += [(name, value, F.min, F.least, F.desc) for name, value in (least_to_come or {}).items()]
+    scans = [(*named, F.max, F.greatest, F.asc) for named in greatest_so_far.items()]
+    scans += [(*named, F.min, F.least, F.desc) for named in (least_to_come or {}).items()]
     per_day, carried, running = [], {}, {}
     for name, value, extreme, extreme_of_two, direction in scans:
         days = Window.partitionBy(*keys).orderBy(direction("day"))

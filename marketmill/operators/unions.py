@@ -18,9 +18,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def per_source(
-    raw_tables: Mapping[Provider, DataFrame], job: Callable[[DataFrame, Provider], DataFrame]
+    raw_tables: Mapping[Provider, DataFrame],
+    job: Callable[[DataFrame, Provider], DataFrame] = lambda raw, _: raw,
 ) -> DataFrame:
-    """The results of ``job``, run on all raw tables side by side, with the table as ``source``."""
+    """The raw tables' rows, or what ``job`` makes of each, with the table as ``source``."""
 
     def named_result(provider: Provider) -> DataFrame:
         result = job(raw_tables[provider], provider)

@@ -44,8 +44,9 @@ def load_dates(
         raise ValueError("the range of dates to load is empty")
 
     def load(provider: Provider) -> None:
+        raw = warehouse.raw(provider)
         for first in range(0, len(dates), days_per_step):
-            warehouse.raw(provider).load_files(landing, run_time, dates[first : first + days_per_step])
+            raw.load_files(landing, run_time, dates[first : first + days_per_step])
 
     concurrently(warehouse.spark, load, LANDED_PROVIDERS)
 

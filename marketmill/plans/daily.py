@@ -12,20 +12,22 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from marketmill.plans.warehouse import Warehouse
-from marketmill.providers import NEWS, PAYMENTS, QUOTES, Provider
+from marketmill.providers import PAYMENTS, QUOTES, Provider
 from marketmill.sources.downloads import land_downloads
 
 
-def run_news_job(
+def run_landed_job(
     warehouse: Warehouse,
+    provider: Provider,
     landing: str,
     run_time: datetime,
     dates: Sequence[date] | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """From landed searches, optionally only those of some logical dates, to tested models."""
-    warehouse.raw(NEWS).load_files(landing, run_time, dates)
-    return _transform_and_test(warehouse, NEWS, run_time, strict)
+    """From landed news or quotes, optionally only those of some logical dates, to tested models."""
+    warehouse.raw(provider).load_files(landing, run_time, dates)
+    warehouse.refresh(provider, run_time, strict)
+    return warehouse.test(provider)
 
 
 def run_quotes_job(
@@ -37,22 +39,18 @@ def run_quotes_job(
 ) -> DataFrame:
     """From downloaded bars, through one landed file per ticker and date, to a tested model."""
     land_downloads(fetched_bars, landing)
-    # One row per run, so the calendar bounds what is collected.
-    dates = [row.run_date for row in fetched_bars.select("run_date").distinct().collect()]
-    warehouse.raw(QUOTES).load_files(landing, run_time, dates)
-    return _transform_and_test(warehouse, QUOTES, run_time, strict)
+    return run_landed_job(warehouse, QUOTES, landing, run_time, _run_dates(fetched_bars), strict)
 
 
 def run_payments_job(
     warehouse: Warehouse, responses: DataFrame, run_time: datetime, strict: bool = False
 ) -> DataFrame:
     """From report responses to tested models."""
-    warehouse.raw(PAYMENTS).load_responses(responses, run_time)
-    return _transform_and_test(warehouse, PAYMENTS, run_time, strict)
+    warehouse.raw(PAYMENTS).load_responses(responses, run_time, _run_dates(responses))
+    warehouse.refresh(PAYMENTS, run_time, strict)
+    return warehouse.test(PAYMENTS)
 
 
-def _transform_and_test(
-    warehouse: Warehouse, provider: Provider, run_time: datetime, strict: bool
-) -> DataFrame:
-    warehouse.refresh(provider, run_time, strict)
-    return warehouse.test(provider)
+def _run_dates(fetched: DataFrame) -> list[date]:
+    # One row per date, so the calendar bounds what is collected.
+    return [row.run_date for row in fetched.select("run_date").distinct().collect()]

@@ -38,11 +38,12 @@ def extract(
 
     Files go to ``OUTPUT/landing`` and payment reports to the table ``OUTPUT/payment_responses``.
     """
-    spark, landing = configure(watchlist.sparkSession), f"{output}/landing"
+    spark = configure(watchlist.sparkSession)
+    landing, reports = f"{output}/landing", f"{output}/payment_responses"
     jobs = {
         NEWS: lambda endpoint: extract_news(watchlist, dates, endpoint, landing),
         QUOTES: lambda endpoint: extract_quotes(watchlist, dates, endpoint, landing, run_time),
-        PAYMENTS: lambda endpoint: extract_payments(spark, dates, endpoint, f"{output}/payment_responses"),
+        PAYMENTS: lambda endpoint: extract_payments(spark, dates, endpoint, reports),
     }
     logs = concurrently(spark, lambda provider: jobs[provider](endpoints[provider]), endpoints)
     return store(union_all(logs), f"{output}/extract_log")
@@ -63,10 +64,18 @@ def extract_news(
 
 
 def extract_quotes(
-    watchlist: DataFrame, dates: Sequence[date], endpoint: Endpoint, landing: str, run_time: datetime
+    watchlist: DataFrame,
+    dates: Sequence[date],
+    endpoint: Endpoint,
+    landing: str,
+    run_time: datetime,
 ) -> DataFrame:
-    """Download a chart per ticker and weekday: ``{key}``, and ``{start}`` and ``{end}`` in epoch seconds."""
-    requests = _requests(watchlist.selectExpr("ticker AS key"), dates).where(is_weekday("logical_date"))
+    """Download a chart per ticker and weekday.
+
+    The placeholders are ``{key}``, and ``{start}`` and ``{end}`` in epoch seconds.
+    """
+    tickers = watchlist.selectExpr("ticker AS key")
+    requests = _requests(tickers, dates).where(is_weekday("logical_date"))
     start, end = (
         F.unix_date(day).cast("long") * SECONDS_PER_DAY
         for day in (F.col("logical_date"), next_weekday("logical_date"))
@@ -85,14 +94,13 @@ def extract_quotes(
 def extract_payments(
     spark: SparkSession, dates: Sequence[date], endpoint: Endpoint, output: str
 ) -> DataFrame:
-    """Append all pages of each date's report to the table at ``output``.
+    """Fetch all pages of each date's report, and append the new ones to the table at ``output``.
 
     The placeholders are ``{start}`` and ``{end}``, as times with an offset, and ``{page}``.
     """
     day = F.col("logical_date")
-    start, end = (
-        F.concat(bound.cast("string"), F.lit("T00:00:00+00:00")) for bound in (day, F.date_add(day, 1))
-    )
+    midnight = F.lit("T00:00:00+00:00")
+    start, end = (F.concat(bound.cast("string"), midnight) for bound in (day, F.date_add(day, 1)))
 
     def fetch(pages: DataFrame) -> DataFrame:
         return endpoint.fetch(pages, start=start, end=end, page=F.col("page"))
@@ -101,8 +109,12 @@ def extract_payments(
     announced = F.get_json_object("body", "$.total_pages").try_cast("int")
     further = F.explode(F.when(announced > 1, F.sequence(F.lit(2), announced))).alias("page")
     answers = first.unionByName(fetch(first.select(day, further)))
-    bodies = answers.where("error IS NULL").selectExpr("logical_date AS run_date", "body AS response_text")
-    StoredTable(spark, output).append(bodies)
+    bodies = answers.where("error IS NULL").select(day, "body").toDF("run_date", "response_text")
+    table = StoredTable(spark, output)
+    if table.batches():
+        known = table.read().where(F.col("run_date").isin(list(dates)))
+        bodies = bodies.join(known, bodies.columns, "left_anti")
+    table.append(bodies)
     pages = answers.withColumn("key", F.format_string("page-%d", "page"))
     return _log(PAYMENTS, pages, F.when(~F.expr(is_valid_json("body")), "unreadable"), pages)
 

@@ -29,7 +29,9 @@ def bulk_copy(raw: DataFrame, target: RawTable, csv_folder: str) -> DataFrame:
     return target.read()
 
 
-def compact(spark: SparkSession, raw_tables: Mapping[Provider, DataFrame], output: str) -> DataFrame:
+def compact(
+    spark: SparkSession, raw_tables: Mapping[Provider, DataFrame], output: str
+) -> DataFrame:
     """Store each different text once, with when and how often it was loaded, and read it back.
 
     Every source gets a partition of its own, and all of them are published in one step.
@@ -54,12 +56,12 @@ def recover_epoch_bars(raw_quotes: DataFrame) -> DataFrame:
     """The different bars that staging rejects only because their time is in epoch milliseconds."""
     time = quotes.TIME_FIELD._replace(read=forms.epoch_time, kind=doc.JSON)
     fields = (time, *quotes.NUMBER_FIELDS)
+    records = doc.records("document", members=quotes.members_of(fields))
     return (
-        with_document(raw_quotes.where(f"NOT {quotes.is_plainly_spelled('raw_value')}"))
-        .selectExpr("_ticker", f"explode({quotes.records_of('document', fields)}) AS record")
-        .where(f"{time.reading('record')} IS NOT NULL")
-        .where(f"NOT {quotes.has_unreadable_member('record', quotes.NUMBER_FIELDS)}")
-        .selectExpr("_ticker", *[f"{field.reading('record')} AS {field.column}" for field in fields])
+        with_document(raw_quotes.where(quotes.SOURCE.suspect))
+        .selectExpr("_ticker", f"explode({records}) AS given")
+        .where(f"{time.read(f'given.{time.member}')} IS NOT NULL")
+        .selectExpr("_ticker", f"inline(array({quotes.typed('given', fields)}))")
         .where(quotes.IS_PRICED)
         .distinct()
     )

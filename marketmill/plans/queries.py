@@ -1,4 +1,4 @@
-"""The jobs over a data folder.
+"""The jobs over the input tables.
 
 Each writes below ``output`` or, without one, to a new place in the shared folder. The table
 ``landed_files`` is laid out as a landing folder for the jobs that read files.
@@ -16,55 +16,58 @@ from marketmill import defaults
 from marketmill.defaults import RUN_TIME
 from marketmill.operators.unions import per_source
 from marketmill.plans import backfill, daily, maintenance
+from marketmill.plans.marts import build_marts
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
-from marketmill.session import concurrently, run_folder
+from marketmill.session import concurrently, run_folder, spread
 from marketmill.sources.downloads import describe_landed_quotes, land_downloads
-from marketmill.sources.inputs import read_input, read_raw, read_raw_tables
+from marketmill.sources.inputs import Inputs, read_input, read_raw, read_raw_tables
 from marketmill.sources.landing import logical_dates, write_files
 from marketmill.sources.tables import store
 from marketmill.staging import MODELS, quotes
 
 
 def news_daily_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Inputs, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Run the news job on top of a copy of the raw table, and return its test report."""
-    warehouse = _warehouse_with_history(spark, data_dir, NEWS, output)
-    return daily.run_news_job(warehouse, _laid_out(spark, data_dir, warehouse.root), run_time)
+    warehouse = _warehouse_with_history(spark, data, output, NEWS)
+    return daily.run_landed_job(warehouse, NEWS, _laid_out(spark, data, warehouse.root), run_time)
 
 
 def quotes_daily_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Inputs, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Run the quotes job on top of a copy of the raw table, and return its test report."""
-    warehouse = _warehouse_with_history(spark, data_dir, QUOTES, output)
-    fetched_bars = read_input(spark, data_dir, "fetched_bars")
+    warehouse = _warehouse_with_history(spark, data, output, QUOTES)
+    fetched_bars = read_input(spark, data, "fetched_bars")
     return daily.run_quotes_job(warehouse, fetched_bars, f"{warehouse.root}/landing", run_time)
 
 
 def payments_daily_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Inputs, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Run the payments job on top of a copy of the raw table, and return its test report."""
-    warehouse = _warehouse_with_history(spark, data_dir, PAYMENTS, output)
-    responses = read_input(spark, data_dir, "payment_responses")
+    warehouse = _warehouse_with_history(spark, data, output, PAYMENTS)
+    responses = read_input(spark, data, "payment_responses")
     return daily.run_payments_job(warehouse, responses, run_time)
 
 
-def quotes_land_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_land_downloads(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """Land the downloaded bars as files, and describe each file as it reads back."""
     landing = output or run_folder(spark, "landing")
-    land_downloads(read_input(spark, data_dir, "fetched_bars"), landing)
+    land_downloads(read_input(spark, data, "fetched_bars"), landing)
     return describe_landed_quotes(spark, landing)
 
 
 def landing_backfill(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession, data: Inputs, output: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Backfill empty raw tables, with a stop and a restart, and describe what they then hold."""
     warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
-    landing = _laid_out(spark, data_dir, warehouse.root)
+    landing = _laid_out(spark, data, warehouse.root)
     before_stop = logical_dates(defaults.BACKFILL_START, defaults.BACKFILL_STOP)
     whole_range = logical_dates(defaults.BACKFILL_START, defaults.BACKFILL_END)
     backfill.load_dates(warehouse, landing, before_stop, run_time)
@@ -74,14 +77,14 @@ def landing_backfill(
 
 def warehouse_build(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     providers: Sequence[Provider] = PROVIDERS,
 ) -> DataFrame:
     """Build and publish the providers' models, and describe each as the catalog has it.
 
-    News and payments are views in namespaces of their own; the bars are a table in the default one.
+    News and payments are views in their own namespaces; the bars are a table in the default one.
     """
     warehouse = Warehouse(
         spark,
@@ -91,49 +94,59 @@ def warehouse_build(
     )
 
     def build(provider: Provider) -> None:
-        warehouse.rebuild(provider, read_raw(spark, data_dir, provider), run_time)
+        warehouse.rebuild(provider, read_raw(spark, data, provider), run_time)
 
     concurrently(spark, build, providers)
     return warehouse.describe(model for model in MODELS if model.provider in providers)
 
 
-def raw_csv_bulk_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def marts_build(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+    """Publish the daily marts over a copy of the raw tables, and count each mart's rows."""
+    warehouse = _warehouse_with_history(spark, data, output, *PROVIDERS)
+    return build_marts(warehouse, read_input(spark, data, "watchlist"))
+
+
+def raw_csv_bulk_copy(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Copy the raw tables through CSV, and give the hash and size of each text that arrived."""
     warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
 
     def copy(raw: DataFrame, provider: Provider) -> DataFrame:
         return maintenance.bulk_copy(raw, warehouse.raw(provider), run_folder(spark, "csv"))
 
-    copied = _with_digest(per_source(read_raw_tables(spark, data_dir), copy))
+    copied = _with_digest(per_source(read_raw_tables(spark, data), copy))
     return copied.select("source", "raw_uid", "value_bytes", "_ticker", "_loaded_at")
 
 
-def raw_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def raw_compaction(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store each document of the raw tables once, and describe the stored rows."""
-    raw_tables = {provider: read_input(spark, data_dir, provider.raw_table) for provider in PROVIDERS}
+    raw_tables = {provider: read_input(spark, data, provider.raw_table) for provider in PROVIDERS}
     compacted = maintenance.compact(spark, raw_tables, output or run_folder(spark, "compacted"))
     return _with_digest(compacted).select(
         "source", "raw_uid", "_ticker", "value_bytes", "loads", "first_loaded", "last_loaded"
     )
 
 
-def quotes_epoch_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_epoch_repair(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store and return the bars whose times were landed as epoch milliseconds."""
-    recovered = maintenance.recover_epoch_bars(read_input(spark, data_dir, QUOTES.raw_table))
+    recovered = maintenance.recover_epoch_bars(read_input(spark, data, QUOTES.raw_table))
     return store(recovered, output or run_folder(spark, "epoch_bars"))
 
 
 def _warehouse_with_history(
-    spark: SparkSession, data_dir: str, provider: Provider, output: str | None
+    spark: SparkSession, data: Inputs, output: str | None, *providers: Provider
 ) -> Warehouse:
     warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
-    warehouse.raw(provider).adopt(read_input(spark, data_dir, provider.raw_table))
+
+    def adopt(provider: Provider) -> None:
+        warehouse.raw(provider).adopt(read_input(spark, data, provider.raw_table))
+
+    concurrently(spark, adopt, providers)
     return warehouse
 
 
-def _laid_out(spark: SparkSession, data_dir: str, root: str) -> str:
+def _laid_out(spark: SparkSession, data: Inputs, root: str) -> str:
     landing = f"{root}/landing"
-    write_files(read_input(spark, data_dir, "landed_files"), landing)
+    write_files(spread(read_input(spark, data, "landed_files")), landing)
     return landing
 
 

@@ -8,12 +8,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.operators.unions import union_all
+from marketmill.providers import Provider
+from marketmill.staging import models_of
 
 
 class DataTestError(AssertionError):
     """A table that was about to be published broke one of its rules."""
 
 
+def declared_tests(provider: Provider, raw: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The report on a provider's raw table, and on its models over the ``parsed`` documents."""
+    on_models = (
+        run_tests(model.name, model.select(parsed), model.not_null, model.unique)
+        for model in models_of(provider)
+    )
+    return union_all([run_tests(provider.raw_table, raw, provider.raw_columns), *on_models])
+
+
 def run_tests(
     name: str, frame: DataFrame, not_null: Sequence[str] = (), unique: Sequence[str] = ()
 ) -> DataFrame:
@@ -52,12 +63,9 @@ def _total(column: str) -> Column:
 
 
 def _as_rows(failures: Mapping[tuple[str, str], Column]) -> Column:
-    return F.array(
-        [
-            F.struct(F.lit(column).alias("column_name"), F.lit(test).alias("test"), n.alias("failures"))
-            for (column, test), n in failures.items()
-        ]
-    )
+    rows = [F.struct(F.lit(name), F.lit(test), count) for (name, test), count in failures.items()]
+    row_type = "struct<column_name: string, test: string, failures: bigint>"
+    return F.array([row.cast(row_type) for row in rows])
 
 
 def repeated_values(frame: DataFrame, column: str) -> DataFrame:
@@ -71,4 +79,4 @@ def require_key(frame: DataFrame, columns: Sequence[str]) -> None:
     is_unfilled = F.array_contains(F.array([F.isnull(column) for column in columns]), True)
     offender = frame.groupBy(*columns).count().where(is_unfilled | (F.col("count") > 1)).first()
     if offender:
-        raise DataTestError(f"({', '.join(columns)}) must be filled and unique, but found {offender}")
+        raise DataTestError(f"({', '.join(columns)}) must be filled and unique: {offender}")

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 from marketmill.entities.bars import by_trade_date, has_close, quote_records, trade_date
 from marketmill.entities.loads import load_time
 from marketmill.entities.transactions import account_pages
-from marketmill.functions import documents as doc
 from marketmill.functions import forms
 from marketmill.functions.keys import fingerprint
 from marketmill.functions.times import is_weekday
 from marketmill.operators.joins import attach
 from marketmill.operators.ranking import latest
+from marketmill.operators.sequences import with_extremes
 from marketmill.operators.unions import union_all
 from marketmill.providers import NEWS, QUOTES
 from marketmill.session import materialize
 from marketmill.sources.landing import with_layout
-from marketmill.staging.payments import PAGE_COUNTS, PAGE_READINGS
+from marketmill.staging.payments import PAGE_COUNTS
+
+REPORT = ("account_number", "window_start", "window_end")
 
 
 def missing_days(raw_quotes: DataFrame) -> DataFrame:
@@ -93,30 +95,61 @@ def reconcile_landing(files: DataFrame, raw_news: DataFrame, raw_quotes: DataFra
 
 def page_completeness(raw_payments: DataFrame) -> DataFrame:
     """Per account and report window, the pages and items announced against those loaded."""
-    report = ["account_number", "window_start", "window_end"]
-    pages = account_pages(raw_payments).selectExpr(
-        "account_number",
-        f"{forms.instant(doc.member_text('document', 'start_date'))} AS window_start",
-        f"{forms.instant(doc.member_text('document', 'end_date'))} AS window_end",
-        *[f"{PAGE_READINGS[name]} AS {name}" for name in PAGE_COUNTS],
-        f"coalesce({doc.array_length('document', 'transaction_details')}, 0) AS items",
-        "loaded_at",
-        "raw_uid",
-    )
-    placed = pages.dropna(subset=[*report, "page"])
-    kept = materialize(latest(placed, [*report, "page"], ["loaded_at", "raw_uid"]).drop("raw_uid"))
-    announced = kept.groupBy(*report).agg(F.max("total_pages").alias("total_pages"))
+    numbered = _report_pages(raw_payments).where("page IS NOT NULL")
+    last_loads = latest(numbered, [*REPORT, "page"], ["loaded_at", "raw_uid"])
+    kept = materialize(last_loads.drop("loaded_at", "raw_uid"))
+    announced = kept.groupBy(*REPORT).agg(F.max("total_pages").alias("total_pages"))
 
     pages_due = F.when(F.isnotnull("total_pages"), F.greatest("total_pages", F.lit(0)))
     missing = pages_due - F.count_if(F.col("page").between(1, F.col("total_pages")))
+    is_complete = F.expr("(missing_pages = 0 AND items_loaded = total_items) <=> true")
     return (
-        attach(kept.drop("total_pages"), announced, report)
-        .groupBy(*report, "total_pages")
+        attach(kept.drop("total_pages"), announced, REPORT)
+        .groupBy(*REPORT, "total_pages")
         .agg(
             F.max("total_items").alias("total_items"),
             F.count("*").alias("pages_loaded"),
             F.sum("items").alias("items_loaded"),
             missing.alias("missing_pages"),
         )
-        .withColumn("complete", F.expr("(missing_pages = 0 AND items_loaded = total_items) <=> true"))
+        .withColumn("complete", is_complete)
+    )
+
+
+def missing_windows(raw_payments: DataFrame) -> DataFrame:
+    """The stretches between an account's first and last report that no loaded report covers.
+
+    A report that was lost whole announces no pages, so ``page_completeness`` cannot miss it.
+    Windows may overlap. A gap begins at each end that no window begun by then reaches beyond.
+    """
+    windows = _report_pages(raw_payments).where("window_start < window_end")
+    bounds = (
+        windows.select(*REPORT, F.explode(F.array("window_start", "window_end")).alias("bound"))
+        .groupBy("account_number", "bound")
+        .agg(F.max("window_end").alias("reach"))
+    )
+    bound, reach = F.col("bound"), F.col("reach")
+    timeline = with_extremes(
+        bounds,
+        ["account_number"],
+        "bound",
+        greatest_so_far={"gap_start": reach},
+        least_to_come={"gap_end": F.when(reach > bound, bound)},
+    )
+    return timeline.where("gap_start = bound AND gap_end IS NOT NULL").selectExpr(
+        "account_number", "gap_start", "gap_end", "bigint(gap_end - gap_start) AS missing_seconds"
+    )
+
+
+def _report_pages(raw_payments: DataFrame) -> DataFrame:
+    """Every load of a page that names its account and window, with its counts."""
+    pages = account_pages(raw_payments).selectExpr(
+        "account_number",
+        f"{forms.instant('page.start_date')} AS window_start",
+        f"{forms.instant('page.end_date')} AS window_end",
+        *[f"{forms.count(f'page.{name}')} AS {name}" for name in PAGE_COUNTS],
+        "coalesce(array_size(page.transaction_details), 0) AS items",
+        "loaded_at",
+        "raw_uid",
     )
+    return pages.dropna(subset=REPORT)

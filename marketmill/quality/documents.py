@@ -14,8 +14,8 @@ from marketmill.providers import Provider
 from marketmill.quality.assertions import repeated_values
 from marketmill.session import materialize
 from marketmill.sources.tables import store
-from marketmill.staging import FAULTS, models_of
-from marketmill.staging.parsing import faulty_rows, parse_documents, with_document
+from marketmill.staging import SOURCES, models_of
+from marketmill.staging.parsing import with_document
 
 
 def quarantine_raw_tables(raw_tables: Mapping[Provider, DataFrame], output: str) -> DataFrame:
@@ -24,7 +24,7 @@ def quarantine_raw_tables(raw_tables: Mapping[Provider, DataFrame], output: str)
     The rows go to ``OUTPUT/quarantine``, and each source's numbers of passed and faulty rows
     to ``OUTPUT/quarantine_counts``.
     """
-    found = per_source(raw_tables, lambda raw, provider: faulty_rows(raw, FAULTS[provider]))
+    found = per_source(raw_tables, lambda raw, provider: SOURCES[provider].faulty_rows(raw))
     faulty = store(found, f"{output}/quarantine")
     inputs = per_source(raw_tables, lambda raw, _: raw.agg(F.count("*").alias("input_rows")))
     faulty_count = F.coalesce("count", F.lit(0))
@@ -43,7 +43,7 @@ def uniqueness_failures(raw: DataFrame, provider: Provider) -> DataFrame:
 
     More ``occurrences`` than ``loads`` means a document with several records, not a double load.
     """
-    documents = materialize(parse_documents(raw, provider))
+    documents = materialize(SOURCES[provider].parse(raw))
     loads = documents.groupBy("uid").agg(
         F.min("raw_uid").alias("raw_uid"), F.count("*").alias("loads")
     )

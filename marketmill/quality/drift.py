@@ -29,13 +29,12 @@ def path_inventory(raw: DataFrame) -> DataFrame:
     A member that is new has a late ``first_loaded``, one that vanished an early ``last_loaded``,
     and one that changed its type has two rows.
     """
-    documents = raw.where("raw_value IS NOT NULL").select("raw_value", load_time().alias("loaded_at"))
-    shapes = documents.mapInArrow(
-        _describe,
-        "loaded_at timestamp_ntz, paths array<struct<path: string, json_type: string, count: long>>",
-    )
+    paths = "array<struct<path: string, json_type: string, count: long>>"
     return (
-        shapes.select("loaded_at", F.inline("paths"))
+        raw.where("raw_value IS NOT NULL")
+        .select("raw_value", load_time().alias("loaded_at"))
+        .mapInArrow(_describe, f"loaded_at timestamp_ntz, paths {paths}")
+        .select("loaded_at", F.inline("paths"))
         .groupBy("path", "json_type")
         .agg(
             F.sum("count").alias("occurrences"),

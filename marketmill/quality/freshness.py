@@ -8,11 +8,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.entities.articles import searches
 from marketmill.entities.bars import BAR_KEY, quote_records, trade_date
-from marketmill.entities.loads import load_time
+from marketmill.entities.loads import load_time, with_load_order
+from marketmill.functions import forms
 from marketmill.functions.times import seconds_between, time_literal
 from marketmill.operators.quantiles import quantile, ranked_values
 from marketmill.operators.unions import union_all
+from marketmill.staging.quotes import typed_records
 
 WARN_AFTER = timedelta(days=1)
 
@@ -40,29 +43,50 @@ def source_freshness(
 
 
 def ticker_freshness(
-    raw_quotes: DataFrame, watchlist: DataFrame, run_time: datetime, warn_after: timedelta = WARN_AFTER
+    raw_quotes: DataFrame,
+    watchlist: DataFrame,
+    run_time: datetime,
+    warn_after: timedelta = WARN_AFTER,
 ) -> DataFrame:
     """Freshness per ticker: one that stopped loading hides behind the others in the table's."""
-    facts = union_all(
-        [
-            raw_quotes.where("_ticker IS NOT NULL").select(
-                F.col("_ticker").alias("ticker"), F.lit(1).alias("load"), load_time().alias("loaded_at")
-            ),
-            quote_records(raw_quotes, values=()).select(*BAR_KEY),
-            watchlist.select("ticker", F.lit(1).alias("listing")),
-        ]
+    records = typed_records("raw_value", numbers=())
+    loads = with_load_order(raw_quotes).selectExpr(
+        "_ticker AS ticker", "loaded_at", f"array_max({records}.datetime) AS last_bar"
     )
+    return _key_freshness(loads, watchlist, "ticker", "last_bar", run_time - warn_after)
+
+
+def company_freshness(
+    raw_news: DataFrame,
+    watchlist: DataFrame,
+    run_time: datetime,
+    warn_after: timedelta = WARN_AFTER,
+) -> DataFrame:
+    """Freshness per company. A search too broken to name its company counts for none."""
+    published = f"transform(entries.published, text -> {forms.feed_time('text')})"
+    loads = searches(raw_news).selectExpr(
+        "company", "loaded_at", f"array_max({published}) AS last_published"
+    )
+    return _key_freshness(loads, watchlist, "company", "last_published", run_time - warn_after)
+
+
+def _key_freshness(
+    loads: DataFrame, watchlist: DataFrame, key: str, newest: str, due: datetime
+) -> DataFrame:
+    """Per loaded or listed ``key``: its loads, the greatest ``newest`` in them, and a status."""
+    listings = watchlist.select(key, F.lit(1).alias("listing"))
+    facts = union_all([loads.withColumn("load", F.lit(1)), listings]).where(F.isnotnull(key))
     last_loaded = F.max("loaded_at")
     status = (
         F.when(F.count("listing") == 0, "unlisted")
         .when(last_loaded.isNull(), "never")
-        .when(last_loaded < time_literal(run_time - warn_after), "warn")
+        .when(last_loaded < time_literal(due), "warn")
         .otherwise("pass")
     )
-    return facts.groupBy("ticker").agg(
+    return facts.groupBy(key).agg(
         F.count("load").alias("loads"),
         last_loaded.alias("last_loaded"),
-        F.max("datetime").alias("last_bar"),
+        F.max(newest).alias(newest),
         status.alias("status"),
     )
 

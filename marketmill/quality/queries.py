@@ -1,4 +1,4 @@
-"""The quality checks over a data folder."""
+"""The quality checks over the input tables."""
 
 from __future__ import annotations
 
@@ -7,93 +7,123 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.defaults import RUN_TIME
-from marketmill.entities.bars import priced_bars
+from marketmill.entities.bars import priced_bars, quote_records
 from marketmill.operators.unions import per_source
-from marketmill.providers import NEWS, PAYMENTS, PROVIDERS, QUOTES
-from marketmill.quality import bars, completeness, documents, drift, freshness, profile
-from marketmill.session import run_folder
-from marketmill.sources.inputs import read_input, read_raw, read_raw_tables
+from marketmill.providers import NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
+from marketmill.quality import bars, completeness, documents, drift, freshness, profile, volume
+from marketmill.quality.assertions import declared_tests
+from marketmill.session import materialize, run_folder
+from marketmill.sources.inputs import Inputs, read_input, read_raw, read_raw_tables
 from marketmill.sources.tables import store
-from marketmill.staging import payments
+from marketmill.staging import SOURCES, payments
+
+
+def warehouse_tests(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
+    """Store and return the outcome of every declared test of the raw tables and the models."""
+
+    def test(raw: DataFrame, provider: Provider) -> DataFrame:
+        return declared_tests(provider, raw, materialize(SOURCES[provider].parse(raw)))
+
+    report = per_source(read_raw_tables(spark, data), test).drop("source")
+    return store(report, output or run_folder(spark, "test_report"))
 
 
 def source_freshness(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     output: str | None = None,
     run_time: datetime = RUN_TIME,
     warn_after: timedelta = freshness.WARN_AFTER,
 ) -> DataFrame:
     """Store and return the daily report that warns of a raw table without a recent load."""
-    sources = {p.raw_table: read_input(spark, data_dir, p.raw_table) for p in PROVIDERS}
+    sources = {p.raw_table: read_input(spark, data, p.raw_table) for p in PROVIDERS}
     report = freshness.source_freshness(sources, run_time, warn_after)
     return store(report, output or run_folder(spark, "source_freshness"))
 
 
-def ticker_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def ticker_freshness(spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME) -> DataFrame:
     """Per listed or loaded ticker: whether its loads stopped, never began or are not wanted."""
-    watchlist = read_input(spark, data_dir, "watchlist")
-    return freshness.ticker_freshness(read_raw(spark, data_dir, QUOTES), watchlist, run_time)
+    watchlist = read_input(spark, data, "watchlist")
+    return freshness.ticker_freshness(read_raw(spark, data, QUOTES), watchlist, run_time)
+
 
+def news_company_freshness(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Per listed or searched company: whether its searches stopped, never began or are unwanted."""
+    watchlist = read_input(spark, data, "watchlist")
+    return freshness.company_freshness(read_raw(spark, data, NEWS), watchlist, run_time)
 
-def quotes_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def raw_load_anomalies(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Per raw table and day: whether far fewer or far more rows came than on that weekday."""
+    raw_tables = {provider: read_input(spark, data, provider.raw_table) for provider in PROVIDERS}
+    return volume.load_anomalies(per_source(raw_tables))
+
+
+def quotes_load_lag(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per day, how long its bars took to reach the raw table."""
-    return freshness.load_lag(read_raw(spark, data_dir, QUOTES))
+    return freshness.load_lag(read_raw(spark, data, QUOTES))
 
 
-def quotes_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_missing_days(spark: SparkSession, data: Inputs) -> DataFrame:
     """The stretches of trading days that each ticker lacks: the work list for a backfill."""
-    return completeness.missing_days(read_raw(spark, data_dir, QUOTES))
+    return completeness.missing_days(read_raw(spark, data, QUOTES))
 
 
-def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_reconciliation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per landed file: whether it was loaded once, repeatedly or never, or is empty or a stray."""
     tables = ("landed_files", NEWS.raw_table, QUOTES.raw_table)
-    return completeness.reconcile_landing(*[read_input(spark, data_dir, name) for name in tables])
+    return completeness.reconcile_landing(*[read_input(spark, data, name) for name in tables])
 
 
-def payments_page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_page_completeness(spark: SparkSession, data: Inputs) -> DataFrame:
     """Per payment report: whether all the pages and transactions it announced were loaded."""
-    return completeness.page_completeness(read_raw(spark, data_dir, PAYMENTS))
+    return completeness.page_completeness(read_raw(spark, data, PAYMENTS))
+
+
+def payments_missing_windows(spark: SparkSession, data: Inputs) -> DataFrame:
+    """The stretches of time that none of an account's reports covers: what to fetch again."""
+    return completeness.missing_windows(read_raw(spark, data, PAYMENTS))
 
 
-def quotes_bar_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_bar_validation(spark: SparkSession, data: Inputs) -> DataFrame:
     """Current bars with a missing value, an impossible price or a negative volume."""
-    return bars.rule_violations(priced_bars(read_raw(spark, data_dir, QUOTES)))
+    return bars.rule_violations(priced_bars(quote_records(read_raw(spark, data, QUOTES))))
 
 
-def quotes_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quotes_bar_revisions(spark: SparkSession, data: Inputs) -> DataFrame:
     """Where the provider changed a bar's close or volume from one load to the next."""
-    return bars.revisions(read_raw(spark, data_dir, QUOTES))
+    return bars.revisions(read_raw(spark, data, QUOTES))
 
 
-def raw_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def raw_quarantine(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store and return the faulty rows of all raw tables, each with its reason."""
     output = output or run_folder(spark, "raw_quarantine")
-    faulty = documents.quarantine_raw_tables(read_raw_tables(spark, data_dir), output)
+    faulty = documents.quarantine_raw_tables(read_raw_tables(spark, data), output)
     return faulty.select("source", "reason", *QUOTES.raw_columns)
 
 
-def unique_test_failures(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def unique_test_failures(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store and return the ``uid`` values behind each model's failing uniqueness test."""
-    failures = per_source(read_raw_tables(spark, data_dir), documents.uniqueness_failures)
+    failures = per_source(read_raw_tables(spark, data), documents.uniqueness_failures)
     return store(failures.drop("source"), output or run_folder(spark, "unique_test_failures"))
 
 
-def document_key_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def document_key_map(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Store and return the bridge from snapshot keys to staging keys."""
-    mapping = per_source(read_raw_tables(spark, data_dir), documents.key_map)
+    mapping = per_source(read_raw_tables(spark, data), documents.key_map)
     return store(mapping, output or run_folder(spark, "document_key_map"))
 
 
-def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON path and type that each provider has sent, with when it was first and last seen."""
-    return per_source(read_raw_tables(spark, data_dir), lambda raw, _: drift.path_inventory(raw))
+def document_schema_drift(spark: SparkSession, data: Inputs) -> DataFrame:
+    """Every JSON path and type that a provider has sent, and when it was first and last seen."""
+    return per_source(read_raw_tables(spark, data), lambda raw, _: drift.path_inventory(raw))
 
 
-def payments_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_column_profile(spark: SparkSession, data: Inputs) -> DataFrame:
     """Nulls, range and estimated distinct values of the transaction model's text columns."""
     model = payments.TRANSACTIONS
     other = (*model.json_columns, *payments.TRANSACTION_DATES)
     columns = [name for name in payments.TRANSACTION_MEMBERS if name not in other]
-    return profile.profile_columns(model.build(read_raw(spark, data_dir, PAYMENTS)), columns)
+    return profile.profile_columns(model.build(read_raw(spark, data, PAYMENTS)), columns)

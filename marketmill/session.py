@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.sources.folders import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -33,6 +35,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The folders that `materialize` has made in this process.
+_steps: list[str] = []
+
 # The few functions that run in Python workers travel with their tasks,
 # so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -42,7 +47,12 @@ def build_session(
     name: str = "marketmill", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session in UTC. Without ``master``, the one given to ``spark-submit`` is used."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording each expression's call site takes longer than building the expression.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
@@ -89,9 +99,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = run_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
+    _steps.append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def remove_steps(spark: SparkSession) -> None:
+    """Remove what ``materialize`` wrote in this process, once no result needs it any more."""
+    while _steps:
+        Folder(spark, _steps.pop()).remove()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if it has too few splits to occupy half of them.
+
+    JSON compresses so well that a few splits can hold minutes of parsing. A large table
+    has splits enough and is never shuffled here.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmill.functions import documents as doc
 from marketmill.functions.times import next_weekday
 from marketmill.providers import QUOTES
 from marketmill.sources import landing as landed
@@ -24,7 +23,7 @@ def land_downloads(fetched_bars: DataFrame, landing: str) -> None:
     """Write the last download of each ticker and run that has bars in the run's window.
 
     The window reaches from the run date up to the next weekday. A download without such bars
-    leaves no file. The bytes depend only on the rows, not on their order, so a rerun changes nothing.
+    leaves no file. The bytes do not depend on the rows' order, so a rerun changes nothing.
     """
     bar_time = F.col("bar_time")
     bar_date = bar_time.cast("date")
@@ -56,11 +55,9 @@ def _record_text() -> Column:
 
 def describe_landed_quotes(spark: SparkSession, landing: str) -> DataFrame:
     """Read the quote files back: per file its records, their time span and their volume."""
-    records = quotes.records_of(doc.parse_json("file_text"))
     return (
         landed.readable(landed.read_landing(spark, landing, QUOTES))
-        .selectExpr("*", f"explode({records}) AS record")
-        .withColumn("bar", F.expr(quotes.typed("record")))
+        .selectExpr("*", f"explode({quotes.typed_records('file_text')}) AS bar")
         .groupBy(
             "file_path", F.col("file_key").alias("ticker"), F.col("logical_date").alias("run_date")
         )

@@ -40,6 +40,10 @@ class Folder:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri} to {target.uri}")
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._system.delete(self._path, True)
+
     def write_note(self, name: str, text: str) -> None:
         """Add a small text file."""
         stream = self._system.create(self._new_path(self._path, name), False)

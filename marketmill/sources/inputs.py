@@ -1,11 +1,17 @@
-"""Read the input tables of a data folder, which holds one ``NAME.parquet`` per table."""
+"""The tables that the ready-made queries read."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketmill.providers import PROVIDERS, Provider
-from marketmill.session import configure
+from marketmill.session import configure, spread
+
+# A data folder, which holds one NAME.parquet per table, or the tables themselves by name.
+Inputs = str | Mapping[str, DataFrame]
 
 SCHEMAS = {
     **{provider.raw_table: provider.raw_schema for provider in PROVIDERS},
@@ -20,31 +26,29 @@ SCHEMAS = {
 }
 
 
-def input_path(data_dir: str, name: str) -> str:
+def input_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table, with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path``, with the declared schema of the table ``name``."""
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_raw(spark: SparkSession, data_dir: str, provider: Provider) -> DataFrame:
-    """A provider's raw table, ready to be parsed on all cores."""
-    return spread(read_input(spark, data_dir, provider.raw_table))
+def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
+    """One input table, with its declared columns."""
+    if isinstance(data, Mapping):
+        configure(spark)
+        return data[name].select(StructType.fromDDL(SCHEMAS[name]).names)
+    return read_parquet(spark, input_path(data, name), name)
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str) -> dict[Provider, DataFrame]:
-    """The raw tables of all providers."""
-    return {provider: read_raw(spark, data_dir, provider) for provider in PROVIDERS}
-
+def read_raw(spark: SparkSession, data: Inputs, provider: Provider) -> DataFrame:
+    """A provider's raw table, ready to be parsed on all cores."""
+    return spread(read_input(spark, data, provider.raw_table))
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits to occupy half of them.
 
-    JSON compresses so well that a few splits can hold minutes of parsing. A large table
-    has splits enough and is never shuffled here.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def read_raw_tables(spark: SparkSession, data: Inputs) -> dict[Provider, DataFrame]:
+    """The raw tables of all providers."""
+    return {provider: read_raw(spark, data, provider) for provider in PROVIDERS}

@@ -30,6 +30,12 @@ LAYOUT = rf"\A({_PROVIDER})/({KEY})/({forms.DATE})\.json\z"
 # The largest value that Spark's VARIANT type holds.
 MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
 
+# Spark gives a task only 32 files, however small they are. This many of those shares make one task.
+SPLITS_PER_TASK = 16
+
+# A file stream passes over files that are much older than the newest, unless it is told this.
+ANY_AGE = "36500d"
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -73,8 +79,10 @@ def read_landing(
     if not folder.exists():
         return _in_layout(spark.createDataFrame([], _FILE_SCHEMA), folder, provider)
     names = "*.json" if dates is None else "{" + ",".join(map(str, dates)) + "}.json"
-    reader = spark.read.format("binaryFile").options(**_file_options(names))
-    return _in_layout(reader.load(folder.uri), folder, provider)
+    files = spark.read.format("binaryFile").options(**_file_options(names)).load(folder.uri)
+    tasks = files.rdd.getNumPartitions() // SPLITS_PER_TASK
+    files = files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return _in_layout(files, folder, provider)
 
 
 def watch_landing(
@@ -84,8 +92,8 @@ def watch_landing(
     folder = Folder(configure(spark), landing) / provider.name
     folder.create()
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    options = _file_options("*.json") | {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _in_layout(reader.load(folder.uri, **options), folder, provider)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return _in_layout(reader.load(folder.uri, **_file_options("*.json")), folder, provider)
 
 
 def readable(files: DataFrame) -> DataFrame:

@@ -48,12 +48,15 @@ class RawTable:
 
         def check_count(copy: DataFrame) -> None:
             if expected_rows is not None and (rows := copy.count()) != expected_rows:
-                raise ValueError(f"{self.provider.raw_table}: {rows} of {expected_rows} rows arrived")
+                table = self.provider.raw_table
+                raise ValueError(f"{rows} of {expected_rows} rows arrived in {table}")
 
         unknown = dict.fromkeys(PROVENANCE, F.lit(None))
         self._append(history.withColumns(unknown), "history", check_count)
 
-    def load_files(self, landing: str, run_time: datetime, dates: Sequence[date] | None = None) -> None:
+    def load_files(
+        self, landing: str, run_time: datetime, dates: Sequence[date] | None = None
+    ) -> None:
         """Append the landed files, optionally only for some logical dates, that are new.
 
         A file is new unless the same bytes were loaded from its path before.
@@ -67,17 +70,20 @@ class RawTable:
         batch = self._append(self._rows_of(files, run_time).hint("rebalance"), label)
         self._report_unread(files, self.stored.read([batch]), run_time, label)
 
-    def load_responses(self, responses: DataFrame, run_time: datetime) -> None:
+    def load_responses(
+        self, responses: DataFrame, run_time: datetime, dates: Sequence[date] | None = None
+    ) -> None:
         """Append response bodies (``run_date``, ``response_text``), repeats included.
 
-        A body that an earlier call appended for the same run date is skipped.
+        A body that an earlier call appended for the same run date is skipped. Given the responses'
+        run ``dates``, only that stretch of the table is searched for such bodies.
         """
         documents = responses.select(
             F.nullif("response_text", F.lit("")).alias("raw_value"),
             F.col("run_date").alias("_logical_date"),
             F.concat(F.lit("response/"), F.col("run_date").cast("string")).alias("_origin"),
         )
-        self._append(self._only_new(_stamped(documents, run_time)))
+        self._append(self._only_new(_stamped(documents, run_time), dates))
 
     def _rows_of(self, files: DataFrame, run_time: datetime) -> DataFrame:
         documents = readable(files).select(
@@ -94,7 +100,7 @@ class RawTable:
             loaded = loaded.where(F.col("_logical_date").between(str(min(dates)), str(max(dates))))
         return loaded.select("_origin", "_checksum")
 
-    def _only_new(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
+    def _only_new(self, rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
         new = rows.join(self._loaded(dates), ["_origin", "_checksum"], "left_anti")
         # Many small inputs become few files of a good size.
         return new.hint("rebalance")
@@ -114,7 +120,7 @@ class RawTable:
         )
         if not unread.isEmpty():
             self.unread_files.append(unread, label)
-            logger.warning("some landed files could not be read, see %s", self.unread_files.location)
+            logger.warning("landed files could not be read, see %s", self.unread_files.location)
 
 
 def _stamped(documents: DataFrame, run_time: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.functions import forms
+from marketmill.functions.documents import let
 
 # The parts of an RSS 2.0 feed, and of a price chart response, that are kept.
 _RSS = """
@@ -35,8 +36,10 @@ _RELATED = r'<li><a href="([^"]*)"[^>]*>([^<]*)</a>(?:&nbsp;|\s|<[^/>]*>)*([^<]*
 
 
 def news_document(rss: str) -> Column:
-    """The JSON document (``feed``, ``entries``) for the RSS text in column ``rss``; null if it is none."""
-    related = ", ".join(f"regexp_extract_all(item.description, r'{_RELATED}', {n})" for n in (1, 2, 3))
+    """The JSON document of a search for the RSS text in column ``rss``; null if it is none."""
+    related = ", ".join(
+        f"regexp_extract_all(item.description, r'{_RELATED}', {group})" for group in (1, 2, 3)
+    )
     entry = f"""struct(
         {_described("item.title", "title")}, {_linked("item.link")},
         item.guid._VALUE AS id, item.guid._VALUE <=> item.link AS guidislink,
@@ -57,8 +60,8 @@ def news_document(rss: str) -> Column:
     )"""
     entries = f"coalesce(transform(channel.item, item -> {entry}), array())"
     document = f"to_json(struct({feed} AS feed, {entries} AS entries))"
-    channels = f"array_compact(array(from_xml({rss}, '{_RSS}').channel))"
-    return F.expr(f"get(transform({channels}, channel -> {document}), 0)")
+    channel = f"from_xml({rss}, '{_RSS}').channel"
+    return F.expr(let("channel", channel, f"IF(channel IS NULL, NULL, {document})"))
 
 
 def _described(text: str, name: str, media_type: str = "text/plain") -> str:
@@ -73,8 +76,8 @@ def _linked(url: str) -> str:
 def _dated(text: str, name: str) -> str:
     fields = ("year", "month", "day", "hour", "minute", "second", "weekday", "dayofyear")
     parts = ", ".join(f"{field}(moment)" for field in fields)
-    parsed = f"transform(array_compact(array({forms.feed_time(text)})), moment -> array({parts}, 0))"
-    return f"{text} AS {name}, get({parsed}, 0) AS {name}_parsed"
+    parsed = let("moment", forms.feed_time(text), f"IF(moment IS NULL, NULL, array({parts}, 0))")
+    return f"{text} AS {name}, {parsed} AS {name}_parsed"
 
 
 def chart(body: str) -> Column:
@@ -83,11 +86,12 @@ def chart(body: str) -> Column:
 
 
 def chart_bars(downloads: DataFrame) -> DataFrame:
-    """The rows of ``fetched_bars`` for downloads (``ticker``, ``run_date``, ``fetched_at``, ``chart``)."""
+    """The rows of ``fetched_bars`` in each ``chart`` of a ticker, run date and time of fetching."""
 
     def at_bar(series: str) -> str:
         return f"get(get(chart.indicators.quote, 0).{series}, bar)"
 
+    adjusted = "get(get(chart.indicators.adjclose, 0).adjclose, bar)"
     split = "chart.events.splits[string(second)]"
     return downloads.selectExpr("*", "posexplode(chart.timestamp) AS (bar, second)").selectExpr(
         "ticker",
@@ -95,7 +99,7 @@ def chart_bars(downloads: DataFrame) -> DataFrame:
         "fetched_at",
         "timestampadd(SECOND, second, TIMESTAMP_NTZ '1970-01-01') AS bar_time",
         *[f"{at_bar(price)} AS {price}_price" for price in ("open", "high", "low", "close")],
-        f"coalesce(get(get(chart.indicators.adjclose, 0).adjclose, bar), {at_bar('close')}) AS adj_close",
+        f"coalesce({adjusted}, {at_bar('close')}) AS adj_close",
         f"{at_bar('volume')} AS volume",
         "coalesce(chart.events.dividends[string(second)].amount, 0) AS dividends",
         f"coalesce(try_divide({split}.numerator, {split}.denominator), 0) AS stock_splits",

@@ -18,8 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketmill.session import spread
 from marketmill.sources.folders import Folder
-from marketmill.sources.inputs import spread
 
 Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
@@ -56,9 +56,10 @@ class StoredTable:
         """The folder that holds the current rows."""
         return self._current().uri
 
-    def batches(self) -> list[Batch]:
-        """The current batches, oldest first; none if nothing was written yet."""
-        return [Batch.from_folder_name(name) for name in self._current().names("batch=")]
+    def batches(self, after: int = -1) -> list[Batch]:
+        """The current batches, oldest first; optionally only those ``after`` a batch number."""
+        batches = map(Batch.from_folder_name, self._current().names("batch="))
+        return [batch for batch in batches if batch.number > after]
 
     def find(self, label: str) -> Batch | None:
         """The current batch that was written under ``label``."""
@@ -94,7 +95,7 @@ class StoredTable:
         appended since the previous call are read.
         """
         covered = self._last_number()
-        fresh = [batch for batch in upstream.batches() if batch.number > covered]
+        fresh = upstream.batches(after=covered)
         if fresh:
             publish = self._add if covered else self._start_generation
             publish(transform(spread(upstream.read(fresh))), Batch(fresh[-1].number))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from marketmill.providers import NEWS, PAYMENTS, QUOTES, Provider
+from marketmill.providers import Provider
 from marketmill.staging import news, payments, quotes
 from marketmill.staging.model import Model
 
@@ -17,8 +17,7 @@ MODELS = (
     quotes.BARS,
 )
 
-# Everything that would break or blank one of a provider's models, most basic first.
-FAULTS = {NEWS: news.FAULTS, PAYMENTS: payments.FAULTS, QUOTES: quotes.FAULTS}
+SOURCES = {model.provider: model.source for model in MODELS}
 
 
 def models_of(provider: Provider) -> list[Model]:

@@ -11,7 +11,7 @@ from marketmill.functions.documents import json_text
 from marketmill.functions.times import stamp
 from marketmill.providers import Provider
 from marketmill.sources.tables import StoredTable
-from marketmill.staging.parsing import Fault, faulty_rows, parse_documents
+from marketmill.staging.parsing import Fault, Source
 
 
 @dataclass(frozen=True)
@@ -19,13 +19,13 @@ class Model:
     """A staging model, defined once for use as a DataFrame, a view or a table.
 
     ``steps`` is SQL in pipe syntax over the rows of ``parent`` or, without one, over the parsed
-    documents. ``json_columns`` pass from parent to child as VARIANT and become text only in a
+    ``source``. ``json_columns`` pass from parent to child as VARIANT and become text only in a
     model's own output, so a chain of models parses nothing twice. ``faults`` is the input that
     the model has to leave out. ``not_null`` and ``unique`` declare its data tests.
     """
 
     name: str
-    provider: Provider
+    source: Source
     steps: str
     faults: tuple[Fault, ...]
     not_null: tuple[str, ...]
@@ -33,6 +33,10 @@ class Model:
     json_columns: tuple[str, ...] = ()
     parent: Model | None = None
 
+    @property
+    def provider(self) -> Provider:
+        return self.source.provider
+
     def build(
         self,
         raw: DataFrame,
@@ -45,10 +49,10 @@ class Model:
         Faulty input is left out and written to the table at ``quarantine``, if one is given.
         With ``strict`` it fails the job instead.
         """
+        source = self.source.only(self.faults)
         if quarantine and not strict:
-            StoredTable(raw.sparkSession, quarantine).replace(faulty_rows(raw, self.faults))
-        documents = parse_documents(raw, self.provider, self.faults if strict else ())
-        return self.select(documents, run_time)
+            StoredTable(raw.sparkSession, quarantine).replace(source.faulty_rows(raw))
+        return self.select(source.parse(raw, strict), run_time)
 
     def select(self, documents: DataFrame, run_time: datetime | None = None) -> DataFrame:
         """The model over documents that are parsed already."""

@@ -6,7 +6,7 @@ from marketmill.functions import documents as doc
 from marketmill.functions.documents import JSON, TEXT
 from marketmill.providers import NEWS
 from marketmill.staging.model import Model
-from marketmill.staging.parsing import INVALID_JSON, NULL_VALUE, wrong_shape
+from marketmill.staging.parsing import INVALID_JSON, NULL_VALUE, Source, wrong_shape
 
 # The members of an entry and of a feed header, as the provider names them.
 ENTRY_MEMBERS = {
@@ -43,11 +43,12 @@ FEED_MEMBERS = {
 
 NO_OBJECT = wrong_shape(f"NOT {doc.is_object('document')}")
 ENTRIES_NO_ARRAY = wrong_shape(doc.is_other_than_array("document", "entries"))
-FAULTS = (NULL_VALUE, INVALID_JSON, NO_OBJECT, ENTRIES_NO_ARRAY)
+
+SOURCE = Source(NEWS, faults=(NULL_VALUE, INVALID_JSON, NO_OBJECT, ENTRIES_NO_ARRAY))
 
 DOCUMENTS = Model(
     name="stg_news_documents",
-    provider=NEWS,
+    source=SOURCE,
     steps=f"""
         |> SELECT uid, raw_uid,
                   {doc.member("document", "feed")} AS feed,
@@ -61,7 +62,7 @@ DOCUMENTS = Model(
 
 ENTRIES = Model(
     name="stg_news_entries",
-    provider=NEWS,
+    source=SOURCE,
     parent=DOCUMENTS,
     steps=f"""
         |> SELECT uid, raw_uid,
@@ -75,7 +76,7 @@ ENTRIES = Model(
 
 FEEDS = Model(
     name="stg_news_feeds",
-    provider=NEWS,
+    source=SOURCE,
     parent=DOCUMENTS,
     steps=f"""
         |> SELECT uid, raw_uid, {doc.record("feed", members=FEED_MEMBERS)} AS header

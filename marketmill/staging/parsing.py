@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +18,11 @@ class Fault:
     """Something that can be wrong with a raw row, as SQL over ``raw_value`` and ``document``.
 
     ``positions`` lists the offending array elements if the rest of the document is usable.
-    ``suspect`` is a cheap test of the raw text alone; a row that fails it cannot have the fault.
     """
 
     reason: str
     condition: str
     positions: str = "CAST(NULL AS array<int>)"
-    suspect: str = "true"
 
 
 NULL_VALUE = Fault("null_value", "raw_value IS NULL")
@@ -55,40 +53,56 @@ def with_document(raw: DataFrame) -> DataFrame:
     return raw.selectExpr("*", f"{once(parse_json('raw_value'))} AS document")
 
 
-def parse_documents(raw: DataFrame, provider: Provider, fail_on: Sequence[Fault] = ()) -> DataFrame:
-    """The input of the staging models: every raw row that is null or valid JSON, with its keys.
+@dataclass(frozen=True)
+class Source:
+    """How the staging models read a provider's raw table.
 
-    ``uid`` hashes the content and ``raw_uid`` the exact text. A row with one of the faults in
-    ``fail_on`` fails the job.
+    ``faults`` is what would break or blank a model, most basic first. ``suspect`` is a cheap test
+    of the text alone: a row that fails it has no fault. ``content`` is the select item that the
+    models are built from.
     """
-    rows, raw_uid = with_document(raw), text_key(provider)
-    if fail_on:
-        errors = [
-            f"raise_error(concat('{fault.reason} in {provider.raw_table}, raw_uid ', {raw_uid}))"
-            for fault in fail_on
-        ]
-        checked = once(_by_first_fault(fail_on, errors, otherwise="document"))
-        rows = rows.selectExpr(*provider.raw_columns, f"{checked} AS document")
-    return rows.where(f"NOT ({INVALID_JSON.condition})").selectExpr(
-        f"{content_key(provider, 'document')} AS uid",
-        f"{raw_uid} AS raw_uid",
-        *provider.key_columns,
-        "document",
-    )
-
 
-def faulty_rows(raw: DataFrame, faults: Sequence[Fault]) -> DataFrame:
-    """The raw rows that have a fault, unchanged, with the first one's reason and positions."""
-    suspect = " OR ".join(dict.fromkeys(f"({fault.suspect})" for fault in faults))
-    reason = _by_first_fault(faults, [f"'{fault.reason}'" for fault in faults])
-    positions = _by_first_fault(faults, [fault.positions for fault in faults])
-    return (
-        with_document(raw.where(suspect))
-        .where(f"{reason} IS NOT NULL")
-        .selectExpr(f"{reason} AS reason", f"{positions} AS positions", *raw.columns)
-    )
-
-
-def _by_first_fault(faults: Sequence[Fault], values: Sequence[str], otherwise: str = "NULL") -> str:
-    cases = (f"WHEN {fault.condition} THEN {value}" for fault, value in zip(faults, values))
-    return f"CASE {' '.join(cases)} ELSE {otherwise} END"
+    provider: Provider
+    faults: tuple[Fault, ...]
+    suspect: str = "true"
+    content: str = "document"
+
+    def only(self, faults: Collection[Fault]) -> Source:
+        """The same source, looking for just these of its faults."""
+        return replace(self, faults=tuple(fault for fault in self.faults if fault in faults))
+
+    def parse(self, raw: DataFrame, strict: bool = False) -> DataFrame:
+        """Every raw row that is null or valid JSON, parsed. With ``strict`` a fault fails the job.
+
+        ``uid`` hashes a row's content and ``raw_uid`` its exact text.
+        """
+        rows = with_document(raw)
+        if strict:
+            checked = self._by_first_fault(self._error, otherwise="document")
+            checked = once(f"IF({self.suspect}, {checked}, document)")
+            rows = rows.selectExpr(*self.provider.raw_columns, f"{checked} AS document")
+        return rows.where(f"NOT ({INVALID_JSON.condition})").selectExpr(
+            f"{content_key(self.provider, 'document')} AS uid",
+            f"{text_key(self.provider)} AS raw_uid",
+            *self.provider.key_columns,
+            self.content,
+        )
+
+    def faulty_rows(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that have a fault, unchanged, with the first one's reason and positions."""
+        reason = self._by_first_fault(lambda fault: f"'{fault.reason}'")
+        positions = self._by_first_fault(lambda fault: fault.positions)
+        return (
+            with_document(raw.where(self.suspect))
+            .selectExpr("*", f"{once(reason)} AS reason")
+            .where("reason IS NOT NULL")
+            .selectExpr("reason", f"{positions} AS positions", *raw.columns)
+        )
+
+    def _error(self, fault: Fault) -> str:
+        message = f"{fault.reason} in {self.provider.raw_table}, raw_uid "
+        return f"raise_error(concat('{message}', {text_key(self.provider)}))"
+
+    def _by_first_fault(self, value: Callable[[Fault], str], otherwise: str = "NULL") -> str:
+        cases = (f"WHEN {fault.condition} THEN {value(fault)}" for fault in self.faults)
+        return f"CASE {' '.join(cases)} ELSE {otherwise} END"

@@ -10,6 +10,7 @@ from marketmill.staging.model import Model
 from marketmill.staging.parsing import (
     INVALID_JSON,
     NULL_VALUE,
+    Source,
     unreadable_elements,
     unreadable_field,
     wrong_shape,
@@ -18,6 +19,11 @@ from marketmill.staging.parsing import (
 # The members of a page and of a transaction, as the provider names them.
 PAGE_DATES = ("start_date", "end_date", "last_refreshed_datetime")
 PAGE_COUNTS = ("page", "total_items", "total_pages")
+HEADER_MEMBERS = {
+    "account_number": TEXT,
+    **dict.fromkeys(PAGE_DATES, TEXT),
+    **dict.fromkeys(PAGE_COUNTS, JSON),
+}
 TRANSACTION_DATES = ("transaction_initiation_date", "transaction_updated_date")
 TRANSACTION_MEMBERS = {
     "paypal_account_id": TEXT,
@@ -35,53 +41,61 @@ TRANSACTION_MEMBERS = {
     "protection_eligibility": TEXT,
 }
 
-PAGE_READINGS = {
-    **{name: forms.written_date(doc.member_text("document", name)) for name in PAGE_DATES},
-    **{name: forms.count(doc.member("document", name)) for name in PAGE_COUNTS},
-}
+
+def page_readings(header: str) -> dict[str, str]:
+    """The typed dates and counts of a page's ``header``, by name."""
+    return {
+        **{name: forms.written_date(f"{header}.{name}") for name in PAGE_DATES},
+        **{name: forms.count(f"{header}.{name}") for name in PAGE_COUNTS},
+    }
+
+
+def is_unreadable_page(header: str) -> str:
+    """Whether one of the dates and counts of a page's ``header`` is unreadable."""
+    readings = page_readings(header).items()
+    return forms.any_unreadable((f"string({header}.{name})", read) for name, read in readings)
 
 
 def has_unreadable_date(transaction: str) -> str:
     """Whether one of the two dates of a transaction, read as a struct, is unreadable."""
     dates = [f"{transaction}.{name}" for name in TRANSACTION_DATES]
-    return forms.any_unreadable((date, forms.written_date(date)) for date in dates)
+    return forms.any_unreadable((date, forms.written_time(date)) for date in dates)
 
 
-def details_of(page: str, members: dict[str, str]) -> str:
-    """The elements of a page, each holding ``transaction_info`` with the given members."""
-    element = {"transaction_info": doc.record_type(members)}
-    return doc.records(page, "transaction_details", members=element)
-
+_HEADER = doc.record("document", members=HEADER_MEMBERS)
+_DATED_ELEMENT = {"transaction_info": doc.record_type(dict.fromkeys(TRANSACTION_DATES, TEXT))}
+_PAGE_COLUMNS = ", ".join(f"{read} AS {name}" for name, read in page_readings("header").items())
 
 NO_OBJECT = wrong_shape(f"NOT {doc.is_object('document')}")
 DETAILS_NO_ARRAY = wrong_shape(doc.is_other_than_array("document", "transaction_details"))
-UNREADABLE_PAGE = unreadable_field(
-    forms.any_unreadable(
-        (doc.member_text("document", name), reading) for name, reading in PAGE_READINGS.items()
-    )
-)
+UNREADABLE_PAGE = unreadable_field(doc.let("header", _HEADER, is_unreadable_page("header")))
 UNREADABLE_TRANSACTIONS = unreadable_elements(
-    details_of("document", dict.fromkeys(TRANSACTION_DATES, TEXT)),
+    doc.records("document", "transaction_details", members=_DATED_ELEMENT),
     has_unreadable_date("element.transaction_info"),
 )
-FAULTS = (
-    NULL_VALUE,
-    INVALID_JSON,
-    NO_OBJECT,
-    DETAILS_NO_ARRAY,
-    UNREADABLE_PAGE,
-    UNREADABLE_TRANSACTIONS,
+
+SOURCE = Source(
+    PAYMENTS,
+    faults=(
+        NULL_VALUE,
+        INVALID_JSON,
+        NO_OBJECT,
+        DETAILS_NO_ARRAY,
+        UNREADABLE_PAGE,
+        UNREADABLE_TRANSACTIONS,
+    ),
 )
 
 PAGES = Model(
     name="stg_payment_pages",
-    provider=PAYMENTS,
+    source=SOURCE,
     steps=f"""
-        |> WHERE NOT {UNREADABLE_PAGE.condition}
+        |> SELECT uid, raw_uid, document, {doc.once(_HEADER)} AS header
+        |> WHERE NOT {is_unreadable_page("header")}
         |> SELECT uid, raw_uid,
                   {doc.member("document", "transaction_details")} AS transaction_details,
-                  {doc.member_text("document", "account_number")} AS account_number,
-                  {", ".join(f"{reading} AS {name}" for name, reading in PAGE_READINGS.items())},
+                  header.account_number,
+                  {_PAGE_COLUMNS},
                   {doc.member("document", "links")} AS links
     """,
     json_columns=("transaction_details", "links"),
@@ -91,7 +105,7 @@ PAGES = Model(
 
 DETAILS = Model(
     name="stg_payment_details",
-    provider=PAYMENTS,
+    source=SOURCE,
     parent=PAGES,
     steps=f"""
         |> SELECT uid, raw_uid, posexplode(
@@ -107,7 +121,7 @@ DETAILS = Model(
 
 TRANSACTIONS = Model(
     name="stg_payment_transactions",
-    provider=PAYMENTS,
+    source=SOURCE,
     parent=DETAILS,
     steps=f"""
         |> SELECT uid, raw_uid, position,

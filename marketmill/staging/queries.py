@@ -1,4 +1,4 @@
-"""The staging models over a data folder. What a model cannot read goes to a quarantine table."""
+"""The staging models over the input tables. What a model cannot read is quarantined."""
 
 from __future__ import annotations
 
@@ -8,55 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.defaults import RUN_TIME
 from marketmill.session import run_folder
-from marketmill.sources.inputs import read_raw
+from marketmill.sources.inputs import Inputs, read_raw
 from marketmill.staging import news, payments, quotes
 from marketmill.staging.model import Model
 
 
-def stage(
+def _stage(
     spark: SparkSession,
-    data_dir: str,
+    data: Inputs,
     model: Model,
     run_time: datetime = RUN_TIME,
     quarantine: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Build ``model`` from its raw table in ``data_dir``. The queries below take these options."""
-    raw = read_raw(spark, data_dir, model.provider)
+    """Build ``model`` from its raw table in ``data``. The queries below take these options."""
+    raw = read_raw(spark, data, model.provider)
     quarantine = quarantine or run_folder(spark, f"{model.name}_quarantine")
     return model.build(raw, run_time, quarantine, strict)
 
 
-def stg_news_documents(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_news_documents(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per loaded news search: its feed header and its entries, under a content key."""
-    return stage(spark, data_dir, news.DOCUMENTS, **options)
+    return _stage(spark, data, news.DOCUMENTS, **options)
 
 
-def stg_news_entries(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_news_entries(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per entry of each loaded news search."""
-    return stage(spark, data_dir, news.ENTRIES, **options)
+    return _stage(spark, data, news.ENTRIES, **options)
 
 
-def stg_news_feeds(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_news_feeds(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per loaded news search, with the members of its feed header as columns."""
-    return stage(spark, data_dir, news.FEEDS, **options)
+    return _stage(spark, data, news.FEEDS, **options)
 
 
-def stg_payment_pages(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_payment_pages(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per loaded report page, with its account, dates and counts typed."""
-    return stage(spark, data_dir, payments.PAGES, **options)
+    return _stage(spark, data, payments.PAGES, **options)
 
 
-def stg_payment_details(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_payment_details(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per element of each report page, with the transaction still as JSON."""
-    return stage(spark, data_dir, payments.DETAILS, **options)
+    return _stage(spark, data, payments.DETAILS, **options)
 
 
-def stg_payment_transactions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_payment_transactions(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per transaction on each report page, with its members as columns."""
-    return stage(spark, data_dir, payments.TRANSACTIONS, **options)
+    return _stage(spark, data, payments.TRANSACTIONS, **options)
 
 
-def stg_quote_bars(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stg_quote_bars(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per different priced bar of each different quote document."""
-    return stage(spark, data_dir, quotes.BARS, **options)
+    return _stage(spark, data, quotes.BARS, **options)

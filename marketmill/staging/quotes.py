@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from marketmill.functions import documents as doc
 from marketmill.functions import forms
 from marketmill.providers import QUOTES
 from marketmill.staging.model import Model
-from marketmill.staging.parsing import INVALID_JSON, NULL_VALUE, unreadable_elements, wrong_shape
+from marketmill.staging.parsing import (
+    INVALID_JSON,
+    NULL_VALUE,
+    Source,
+    unreadable_elements,
+    wrong_shape,
+)
 
 
 class Field(NamedTuple):
@@ -22,12 +27,6 @@ class Field(NamedTuple):
     read: Callable[[str], str]
     kind: str = doc.TEXT
 
-    def given(self, record: str) -> str:
-        return f"{record}.`{self.member}`"
-
-    def reading(self, record: str) -> str:
-        return self.read(self.given(record))
-
 
 # The members of a quote record, as the provider names them.
 TIME_FIELD = Field("Datetime", "datetime", "timestamp_ntz", forms.bar_time)
@@ -43,73 +42,78 @@ NUMBER_FIELDS = (
 )
 FIELDS = (TIME_FIELD, *NUMBER_FIELDS)
 
-# A record with none of these is no bar, even if it announces a dividend. NaN is a value.
-IS_PRICED = "(coalesce(open, high, low, close, adj_close) IS NOT NULL OR volume IS NOT NULL)"
+# A record with none of these is no bar, even if it announces a dividend.
+IS_PRICED = forms.any_filled("open", "high", "low", "close", "adj_close", "volume")
+
+
+def members_of(fields: Sequence[Field] = FIELDS) -> dict[str, str]:
+    """How to take a record's members as they are given, before they are read."""
+    return {field.member: field.kind for field in fields}
+
+
+def typed(given: str, fields: Sequence[Field] = FIELDS) -> str:
+    """A ``given`` record as a struct of typed columns; null if it has an unreadable member."""
+    members = [(f"{given}.`{field.member}`", field) for field in fields]
+    readings = ", ".join(f"{field.read(member)} AS {field.column}" for member, field in members)
+    lost = forms.any_unreadable((member, f"bar.{field.column}") for member, field in members)
+    return doc.let("bar", f"struct({readings})", f"IF({given} IS NULL OR {lost}, NULL, bar)")
+
+
+def typed_records(text: str, numbers: Sequence[Field] = NUMBER_FIELDS) -> str:
+    """The time and ``numbers`` of each record in a document's text; an ill-formed one is null."""
+    columns = {field.column: field.column_type for field in (TIME_FIELD, *numbers)}
+    members = {TIME_FIELD.member: doc.TEXT} | {field.member: field.column_type for field in numbers}
+    unchecked = f"from_json({text}, '{doc.records_type(members)}')"
+
+    wanted = ", ".join(f"bar.{column}" for column in columns)
+    given = doc.records(doc.parse_json(text), members=members_of())
+    checked = (
+        f"transform(transform({given}, given -> {typed('given')}), "
+        f"bar -> IF(bar IS NULL, NULL, struct({wanted})))"
+    )
+    result = doc.records_type(columns)
+    return f"IF({is_plainly_spelled(text)}, {unchecked}::{result}, {checked}::{result})"
 
 
 def is_plainly_spelled(text: str) -> str:
     """Whether a document is spelled the usual way, which proves all its records well-formed.
 
-    Usual are the nine members in order, a time that exists in every year, and short bare numbers.
-    Nearly all documents are, and they can skip the member-by-member checks.
+    Usual are the nine members in order, a time that exists, and short bare numbers. Nearly all
+    documents are, and they can skip the member-by-member checks.
     """
     month_day = r"(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-    clock = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    time = rf"[12]\d{{3}}-{month_day}T{clock}{forms.FRACTION}{forms.ZONE}"
+    day = rf"(?:[12]\d\d\d-{month_day}|20(?:[02468][048]|[13579][26])-02-29)"
+    clock = rf"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d{forms.FRACTION}(?:Z|[+-]0\d:[0-5]\d)?"
     number = r"(?:-?+(?:[1-9]\d{0,17}+|0)(?:\.\d{1,18}+)?+|null)"
     numbers = "".join(f',"{field.member}":{number}' for field in NUMBER_FIELDS)
     known = "|".join(field.member for field in FIELDS)
     others = rf'(?:,"(?!(?:{known})")[\w ]++":{number})*+'
-    record = rf'\{{"{TIME_FIELD.member}":"{time}"{numbers}{others}\}}'
+    record = rf'\{{"{TIME_FIELD.member}":"{day}T{clock}"{numbers}{others}\}}'
     return rf"(({text} RLIKE r'\A\[{record}(?:,{record})*+\][ \n]*+\z') <=> true)"
 
 
-def records_of(document: str, fields: Sequence[Field] = FIELDS) -> str:
-    """The records of a parsed document, with their members as given."""
-    return doc.records(document, members={field.member: field.kind for field in fields})
-
-
-def typed(record: str, fields: Sequence[Field] = FIELDS) -> str:
-    """A struct of the record's members as typed columns, null where they are unreadable."""
-    return f"struct({', '.join(f'{field.reading(record)} AS {field.column}' for field in fields)})"
-
-
-def has_unreadable_member(record: str, fields: Sequence[Field] = FIELDS) -> str:
-    """Whether a member of ``record`` is there but cannot be read as its type."""
-    return forms.any_unreadable((field.given(record), field.reading(record)) for field in fields)
+_AS_BAR = doc.let("given", doc.record("element", members=members_of()), typed("given"))
 
-
-def _is_ill_formed(element: str) -> str:
-    """Whether an element of a document is neither JSON null nor a well-formed record."""
-    record = doc.record(element, members={field.member: field.kind for field in FIELDS})
-    return f"IF({record} IS NULL, NOT is_variant_null({element}), {has_unreadable_member(record)})"
-
-
-FAULTS = tuple(
-    replace(fault, suspect=f"NOT {is_plainly_spelled('raw_value')}")
-    for fault in (
-        NULL_VALUE,
-        INVALID_JSON,
-        wrong_shape(f"NOT {doc.is_array('document')}"),
-        unreadable_elements(doc.elements("document"), _is_ill_formed("element")),
-    )
+NO_ARRAY = wrong_shape(f"NOT {doc.is_array('document')}")
+UNREADABLE_RECORDS = unreadable_elements(
+    doc.elements("document"), f"{_AS_BAR} IS NULL AND NOT is_variant_null(element)"
 )
 
-_LOST_IN_READING = forms.any_unreadable(
-    (field.given("record"), f"bar.{field.column}") for field in FIELDS
+SOURCE = Source(
+    QUOTES,
+    faults=(NULL_VALUE, INVALID_JSON, NO_ARRAY, UNREADABLE_RECORDS),
+    suspect=f"NOT {is_plainly_spelled('raw_value')}",
+    content=f"{doc.once(typed_records('raw_value'))} AS records",
 )
 
 BARS = Model(
     name="stg_quote_bars",
-    provider=QUOTES,
+    source=SOURCE,
     steps=f"""
-        |> SELECT uid, _ticker, explode({records_of("document")}) AS record
-        |> SELECT uid, _ticker, record, {doc.once(typed("record"))} AS bar
-        |> WHERE NOT {_LOST_IN_READING}
-        |> SELECT uid, bar.*, _ticker
+        |> SELECT uid, inline(records), _ticker
         |> WHERE {IS_PRICED}
         |> SELECT DISTINCT *
     """,
-    faults=tuple(fault for fault in FAULTS if fault.reason != NULL_VALUE.reason),
+    faults=(INVALID_JSON, NO_ARRAY, UNREADABLE_RECORDS),
     not_null=("uid", "datetime", "_ticker"),
 )

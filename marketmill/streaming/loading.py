@@ -10,9 +10,31 @@ from pyspark.sql import functions as F
 from marketmill.entities.loads import load_time
 from marketmill.functions.documents import is_valid_json
 from marketmill.functions.times import period_number
+from marketmill.plans.warehouse import Warehouse
+from marketmill.providers import LANDED_PROVIDERS
+from marketmill.sources.landing import watch_landing
 from marketmill.sources.raw import RawTable
 from marketmill.sources.tables import StoredTable
-from marketmill.streaming.job import StreamJob
+from marketmill.streaming.job import StatefulJob, StreamJob
+
+
+def load_landing(warehouse: Warehouse, landing: str, interval: str | None = None) -> None:
+    """Load the files that have appeared in ``landing`` since the last call.
+
+    With an ``interval`` it goes on looking for more, until one of the loaders fails.
+    """
+    spark, running = warehouse.spark, []
+    try:
+        for provider in LANDED_PROVIDERS:
+            state = f"{warehouse.root}/streams/{provider.name}"
+            loader = LandingLoader(spark, state, warehouse.raw(provider))
+            running.append(loader.start(watch_landing(spark, landing, provider), interval))
+        # In turns, so that the failure of either is raised while the other still runs.
+        while not all([query.awaitTermination(1) for query in running]):
+            pass
+    finally:
+        for query in running:
+            query.stop()
 
 
 class LandingLoader(StreamJob):
@@ -29,7 +51,7 @@ class LandingLoader(StreamJob):
         return self.raw.read()
 
 
-class LoadRuns(StreamJob):
+class LoadRuns(StatefulJob):
     """Group raw rows, each with its ``source``, into runs of loading and count the broken ones.
 
     A run goes on while each row follows the one before within ``GAP``. Rows in one period of that

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from marketmill.entities.articles import article_entries
 from marketmill.sources.tables import MergedTable
-from marketmill.streaming.job import StreamJob
+from marketmill.streaming.job import StatefulJob, first_arrivals
 
 
-class CoverageWindows(StreamJob):
+class CoverageWindows(StatefulJob):
     """Keep the exact number of different articles per company in sliding windows.
 
     The stream lets an article through once per company and window, so counts simply add up.
@@ -20,19 +20,19 @@ class CoverageWindows(StreamJob):
 
     LENGTH = timedelta(hours=24)
     SLIDE = timedelta(hours=6)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.counts = MergedTable(spark, f"{output}/counts", self._add_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        length, slide = (f"{span.total_seconds():.0f} seconds" for span in (self.LENGTH, self.SLIDE))
-        return (
+        length, slide = (f"{span.total_seconds()} seconds" for span in (self.LENGTH, self.SLIDE))
+        return first_arrivals(
             article_entries(stream)
             .where("company IS NOT NULL")
             .select("company", "id", F.window("published_at", length, slide))
             .selectExpr("company", "id", "window.start AS window_start")
-            .dropDuplicates()
         )
 
     def write(self, batch: DataFrame, label: str) -> None:

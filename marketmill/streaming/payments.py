@@ -17,9 +17,8 @@ from marketmill.entities.transactions import (
 )
 from marketmill.functions.forms import MONEY_TOTAL
 from marketmill.operators.unions import union_all
-from marketmill.session import materialize
-from marketmill.sources.tables import MergedTable, StoredTable
-from marketmill.streaming.job import StreamJob
+from marketmill.sources.tables import Batch, MergedTable, StoredTable
+from marketmill.streaming.job import StatefulJob, StreamJob, computed, first_arrivals
 
 
 class RunningTotals(StreamJob):
@@ -42,7 +41,7 @@ class RunningTotals(StreamJob):
         return transaction_versions(stream).select(*TRANSACTION_KEY, version.alias("new"))
 
     def write(self, batch: DataFrame, label: str) -> None:
-        logged = self.changes.find(label) or self.changes.append(self._winners(batch), label)
+        logged = self.changes.find(label) or self._log_changes(batch, label)
         moves = (
             self.changes.read([logged])
             .selectExpr("account_number", "stack(2, 1L, new, -1L, old) AS (sign, version)")
@@ -62,15 +61,17 @@ class RunningTotals(StreamJob):
         total = "IF(amounts > 0, total, NULL) AS total"
         return self.totals.read().selectExpr(*self.GROUP, "transactions", total)
 
-    def _winners(self, batch: DataFrame) -> DataFrame:
+    def _log_changes(self, batch: DataFrame, label: str) -> Batch:
         key = list(TRANSACTION_KEY)
         arrived = batch.groupBy(key).agg(F.max("new").alias("new"))
         if not self.changes.batches():
-            return arrived.withColumn("old", F.lit(None).cast(arrived.schema["new"].dataType))
-        arrived = materialize(arrived)
-        known = self.changes.read().join(arrived, key, "left_semi")
-        current = known.groupBy(key).agg(F.max("new").alias("old"))
-        return arrived.join(current, key, "left").where("old IS NULL OR new > old")
+            nothing = F.lit(None).cast(arrived.schema["new"].dataType)
+            return self.changes.append(arrived.withColumn("old", nothing), label)
+        with computed(arrived):
+            known = self.changes.read().join(arrived, key, "left_semi")
+            current = known.groupBy(key).agg(F.max("new").alias("old"))
+            winners = arrived.join(current, key, "left").where("old IS NULL OR new > old")
+            return self.changes.append(winners, label)
 
     def _add_up(self, moves: DataFrame) -> DataFrame:
         sums = [F.sum(column).alias(column) for column in ("transactions", "amounts", "total")]
@@ -78,7 +79,7 @@ class RunningTotals(StreamJob):
         return totals.where("transactions <> 0 OR amounts <> 0 OR total <> 0")
 
 
-class RefundPairs(StreamJob):
+class RefundPairs(StatefulJob):
     """Append each pair of a refund and its payment as soon as both have arrived.
 
     Either may come any time after the other, so all have to be remembered. They wait in a table
@@ -86,6 +87,7 @@ class RefundPairs(StreamJob):
     """
 
     MAX_DELAY = timedelta(days=180)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -94,7 +96,7 @@ class RefundPairs(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_refund, own_id = F.col("event_code") == REFUND, F.col("transaction_id")
-        return (
+        return first_arrivals(
             transaction_versions(stream)
             .select(
                 "account_number",
@@ -103,7 +105,6 @@ class RefundPairs(StreamJob):
                 "initiated_at",
             )
             .dropna(subset=["payment_id", "initiated_at"])
-            .dropDuplicates()
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
@@ -120,7 +121,8 @@ class RefundPairs(StreamJob):
 
     def _match(self, refunds: DataFrame, payments: DataFrame) -> DataFrame:
         key = ["account_number", "payment_id"]
-        refunds = refunds.where("refund_id IS NOT NULL").withColumnRenamed("initiated_at", "refunded_at")
+        refunds = refunds.where("refund_id IS NOT NULL")
+        refunds = refunds.withColumnRenamed("initiated_at", "refunded_at")
         payments = payments.where("refund_id IS NULL").selectExpr(*key, "initiated_at AS paid_at")
         delay = F.col("refunded_at") - F.col("paid_at")
         return (

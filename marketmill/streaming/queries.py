@@ -1,10 +1,12 @@
-"""The streaming jobs run to the end over a data folder, whose tables arrive in several batches.
+"""The streaming jobs run to the end over the input tables, which arrive in several batches.
 
 Each job keeps its tables at ``output`` or, without one, in a new place in the shared folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,12 +14,12 @@ from marketmill.functions.times import period_number
 from marketmill.operators.unions import per_source, union_all
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import LANDED_PROVIDERS, NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
-from marketmill.session import concurrently, run_folder
-from marketmill.sources.inputs import input_path, read_input
-from marketmill.sources.landing import watch_landing, with_layout, write_files
+from marketmill.session import concurrently, run_folder, spread
+from marketmill.sources.inputs import Inputs, input_path, read_input
+from marketmill.sources.landing import with_layout, write_files
 from marketmill.sources.tables import StoredTable
 from marketmill.streaming.job import StreamJob, watch_raw
-from marketmill.streaming.loading import LandingLoader, LoadRuns
+from marketmill.streaming.loading import LoadRuns, load_landing
 from marketmill.streaming.news import CoverageWindows
 from marketmill.streaming.payments import RefundPairs, RunningTotals
 from marketmill.streaming.quotes import BarStaging, PriceBoard
@@ -25,60 +27,60 @@ from marketmill.streaming.quotes import BarStaging, PriceBoard
 BATCHES = 3
 
 
-def quotes_stream_staging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quotes_stream_staging(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """The typed bars, staged as their documents arrive; one that comes again adds nothing."""
-    return _run(spark, data_dir, BarStaging, QUOTES, output)
+    return _run(spark, data, BarStaging, QUOTES, output)
 
 
 def quotes_stream_last_price(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """The board of each ticker's last price and its change since the previous day."""
-    return _run(spark, data_dir, PriceBoard, QUOTES, output)
+    return _run(spark, data, PriceBoard, QUOTES, output)
 
 
-def payments_stream_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def payments_stream_totals(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """The running count and sum of transactions per account, currency and status."""
-    return _run(spark, data_dir, RunningTotals, PAYMENTS, output)
+    return _run(spark, data, RunningTotals, PAYMENTS, output)
 
 
 def payments_stream_refund_pairs(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Refunds paired with their payments, whichever arrives first."""
-    return _run(spark, data_dir, RefundPairs, PAYMENTS, output)
+    return _run(spark, data, RefundPairs, PAYMENTS, output)
 
 
-def news_stream_windows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def news_stream_windows(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The different articles per company in 24-hour windows that start every six hours."""
-    return _run(spark, data_dir, CoverageWindows, NEWS, output)
+    return _run(spark, data, CoverageWindows, NEWS, output)
 
 
-def loads_stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def loads_stream_sessions(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
     """The runs in which each raw table was loaded, with their null and invalid documents."""
     job = LoadRuns(spark, output or run_folder(spark, "stream"))
-    streams = concurrently(spark, lambda p: _replay(spark, data_dir, p, job.output), PROVIDERS)
-    job.catch_up(per_source(dict(zip(PROVIDERS, streams)), lambda stream, _: stream))
+    streams = concurrently(spark, lambda p: _replay(spark, data, p, job.output), PROVIDERS)
+    job.catch_up(per_source(dict(zip(PROVIDERS, streams))))
     return job.result()
 
 
-def landing_stream_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def landing_stream_load(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The raw tables after the landed files have appeared in waves, oldest first.
 
     The loaders start anew for each wave, and once more when nothing is left to find.
     """
     warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
     landing = f"{warehouse.root}/landing"
-
-    def load(provider: Provider) -> None:
-        state = f"{warehouse.root}/streams/{provider.name}"
-        loader = LandingLoader(spark, state, warehouse.raw(provider))
-        loader.catch_up(watch_landing(spark, landing, provider))
-
-    for wave in _waves(read_input(spark, data_dir, "landed_files")):
-        write_files(wave, landing)
-        concurrently(spark, load, LANDED_PROVIDERS)
-    concurrently(spark, load, LANDED_PROVIDERS)
+    for wave in _waves(read_input(spark, data, "landed_files")):
+        write_files(spread(wave), landing)
+        load_landing(warehouse, landing)
+    load_landing(warehouse, landing)
 
     loaded = union_all(warehouse.raw(provider).read() for provider in LANDED_PROVIDERS)
     return with_layout(loaded.withColumnRenamed("_origin", "file_path")).select(
@@ -87,21 +89,23 @@ def landing_stream_load(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _run(
-    spark: SparkSession, data_dir: str, kind: type[StreamJob], provider: Provider, output: str | None
+    spark: SparkSession, data: Inputs, kind: type[StreamJob], provider: Provider, output: str | None
 ) -> DataFrame:
     job = kind(spark, output or run_folder(spark, "stream"))
-    job.catch_up(_replay(spark, data_dir, provider, job.output))
+    job.catch_up(_replay(spark, data, provider, job.output))
     return job.result()
 
 
-def _replay(spark: SparkSession, data_dir: str, provider: Provider, output: str) -> DataFrame:
-    """A raw table as a stream. It is read in place unless it has too few files to make batches."""
-    table = read_input(spark, data_dir, provider.raw_table)
-    path, files = input_path(data_dir, provider.raw_table), len(table.inputFiles())
-    if files < BATCHES:
+def _replay(spark: SparkSession, data: Inputs, provider: Provider, output: str) -> DataFrame:
+    """A raw table as a stream: in place, unless it is no folder with files enough for batches."""
+    table = read_input(spark, data, provider.raw_table)
+    if not isinstance(data, Mapping) and len(table.inputFiles()) >= BATCHES:
+        path = input_path(data, provider.raw_table)
+    else:
         copy = StoredTable(spark, f"{output}/{provider.raw_table}")
         copy.append(table.repartition(BATCHES * spark.sparkContext.defaultParallelism), "copy")
-        path, files = copy.location, len(copy.read().inputFiles())
+        path, table = copy.location, copy.read()
+    files = len(table.inputFiles())
     return watch_raw(spark, path, provider, files_per_batch=max(files // BATCHES, 1))
 
 

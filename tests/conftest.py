@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from marketmill.session import build_session
 from tests.support.odd_rows import copy_with_odd_rows
@@ -19,6 +22,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The jobs are too short to profit from the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -48,6 +53,33 @@ def run(spark, data):
 
 
 @pytest.fixture
-def raw(spark):
+def table(spark):
+    """Make a DataFrame from a schema and rows."""
+
+    def make(schema, rows):
+        schema = StructType.fromDDL(schema)
+        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+    return make
+
+
+@pytest.fixture
+def raw(table):
     """Make a provider's raw table from rows."""
-    return lambda provider, *rows: spark.createDataFrame(list(rows), provider.raw_schema)
+    return lambda provider, *rows: table(provider.raw_schema, rows)
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(values):
+        for key, value in values.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)

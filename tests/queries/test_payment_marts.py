@@ -72,7 +72,26 @@ def test_pending_aging(run, data):
         run(queries.payments_pending_aging),
         "account_number string, currency string, pending bigint, pending_amount decimal(38,2), "
         "oldest_id string, oldest_age_days int",
-        [key + aging(own) for key, own in group(pending, lambda t: (t.account, t.currency)).items()],
+        [
+            key + aging(own)
+            for key, own in group(pending, lambda t: (t.account, t.currency)).items()
+        ],
+    )
+
+
+def test_settlement_times(run, data):
+    waits = defaultdict(list)
+    versions = having(data.transaction_records, "id", "updated", "status")
+    for (account, _), own in group(versions, lambda t: (t.account, t.id)).items():
+        first, *later = sorted(own, key=lambda t: (t.updated, t.status != "P", t.status))
+        decided = next((t for t in later if t.status != "P"), None)
+        if first.status == "P" and decided:
+            waits[account, decided.status].append((decided.updated - first.updated).total_seconds())
+    assert_rows(
+        run(queries.payments_settlement_times),
+        "account_number string, outcome string, transactions bigint, mean_seconds double, "
+        "max_seconds bigint",
+        [(*key, len(own), sum(own) / len(own), max(own)) for key, own in waits.items()],
     )
 
 

@@ -1,52 +1,17 @@
 """The daily jobs, builds and maintenance against their plain-Python versions."""
 
 import math
-from collections import Counter
 from datetime import date, datetime, timedelta
 
+from marketmill.marts import queries as marts
 from marketmill.plans import queries
 from tests.support import models, plain
-from tests.support.compare import assert_rows, distinct
+from tests.support.compare import assert_rows, distinct, rows_of
 from tests.support.documents import dumps
+from tests.support.models import REPORT, report
 from tests.support.plain import greatest, group, least, raw_row, total
 
 RUN_STAMP = str(models.RUN_TIME)
-REPORT = (
-    "model string, column_name string, test string, model_rows bigint, failures bigint, "
-    "status string"
-)
-NOT_NULL = {
-    "stg_news_documents": "uid feed entries _loaded_at",
-    "stg_news_entries": "uid title link published source sub_articles _loaded_at",
-    "stg_news_feeds": "uid link _loaded_at",
-    "stg_payment_pages": (
-        "uid transaction_details account_number start_date end_date last_refreshed_datetime "
-        "_loaded_at"
-    ),
-    "stg_payment_details": "uid transaction_info _loaded_at",
-    "stg_payment_transactions": " ".join(
-        models.columns("stg_payment_transactions").keys() - {"raw_uid", "position"}
-    ),
-    "stg_quote_bars": "uid datetime _ticker",
-}
-
-
-def report(source, raw):
-    raw_columns = {"raw_value": "text", "_loaded_at": "stamp"}
-    raw_columns |= {"_ticker": "ticker"} if source == "raw_quotes" else {}
-    results = [
-        (source, column, "not_null", len(raw), sum(getattr(row, field) is None for row in raw))
-        for column, field in raw_columns.items()
-    ]
-    for model in models.MODELS_OF[source]:
-        rows = [dict(zip(models.columns(model), row)) for row in models.rows(model, raw)]
-        repeated = sum(count > 1 for count in Counter(row["uid"] for row in rows).values())
-        results.append((model, "uid", "unique", len(rows), repeated))
-        results += [
-            (model, column, "not_null", len(rows), sum(row[column] is None for row in rows))
-            for column in NOT_NULL[model].split()
-        ]
-    return [(*result, "fail" if result[-1] else "pass") for result in results]
 
 
 def landed_downloads(data):
@@ -143,6 +108,25 @@ def test_warehouse_build(run, data):
     )
 
 
+def test_marts_build(spark, run):
+    from_raw = {
+        "daily_candles": marts.quotes_daily_candles,
+        "rolling_indicators": marts.quotes_rolling_indicators,
+        "top_movers": marts.quotes_top_movers,
+        "cash_flow": marts.payments_cash_flow,
+        "daily_balances": marts.payments_daily_balances,
+        "daily_coverage": marts.news_daily_coverage,
+        "company_daily": marts.company_daily_mart,
+    }
+    counts = dict(rows_of(run(queries.marts_build)))
+    assert counts.keys() == from_raw.keys()
+    for name, query in from_raw.items():
+        expected = run(query)
+        rows = rows_of(expected)
+        assert counts[name] == len(rows)
+        assert_rows(spark.table(f"marts.{name}"), expected.schema.toDDL(), rows)
+
+
 def digest(text):
     return (None, None) if text is None else (plain.md5(text), len(text.encode()))
 

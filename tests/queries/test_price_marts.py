@@ -3,7 +3,7 @@
 import math
 import statistics
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -53,9 +53,10 @@ def test_corporate_actions(run, data):
     )
 
 
-def test_adjusted_closes(run, data):
+def adjusted_closes(data):
     multipliers = defaultdict(list)
-    for (ticker, date), records in group(data.quotes, lambda r: (r.ticker, r.datetime.date())).items():
+    by_date = group(data.quotes, lambda r: (r.ticker, r.datetime.date()))
+    for (ticker, date), records in by_date.items():
         split = greatest(record.stock_splits for record in records)
         dividend = greatest(record.dividends for record in records)
         closes = [day.close for day in data.days.get(ticker, []) if day.day < date]
@@ -68,10 +69,27 @@ def test_adjusted_closes(run, data):
         factor = math.prod(value for date, value in multipliers[ticker] if date > day.day)
         return ticker, day.day, day.close, factor, day.close * factor
 
+    return [adjusted(ticker, day) for ticker, days in data.days.items() for day in days]
+
+
+def test_adjusted_closes(run, data):
     assert_rows(
         run(queries.quotes_adjusted_closes),
         "ticker string, trade_date date, close double, factor double, adjusted_close double",
-        [adjusted(ticker, day) for ticker, days in data.days.items() for day in days],
+        adjusted_closes(data),
+    )
+
+
+def test_unexplained_jumps(run, data):
+    expected = []
+    for before, (ticker, day, close, factor, adjusted) in pairwise(adjusted_closes(data)):
+        if before[0] == ticker and abs(adjusted / before[4] - 1) > 0.25:
+            expected.append((ticker, day, before[2], close, factor / before[3], before[2] / close))
+    assert_rows(
+        run(queries.quotes_unexplained_jumps),
+        "ticker string, trade_date date, previous_close double, close double, "
+        "announced_ratio double, implied_ratio double",
+        expected,
     )
 
 

@@ -13,6 +13,12 @@ from tests.support.models import RUN_TIME, content_key, text_key
 from tests.support.plain import greatest, group, last_of_each, least, present
 
 
+def test_warehouse_tests(run, data):
+    expected = [row for source, raw in data.raw.items() for row in models.report(source, raw)]
+    assert Counter(row[2] for row in expected) == {"not_null": 49, "unique": 7}
+    assert_rows(run(queries.warehouse_tests), models.REPORT, expected)
+
+
 def test_source_freshness(run, data):
     expected = []
     for source, rows in data.raw.items():
@@ -27,20 +33,23 @@ def test_source_freshness(run, data):
     )
 
 
+def status(is_listed, last_loaded):
+    if not is_listed:
+        return "unlisted"
+    if last_loaded is None:
+        return "never"
+    return "warn" if RUN_TIME - last_loaded > timedelta(days=1) else "pass"
+
+
 def test_ticker_freshness(run, data):
     loads = group(data.raw["raw_quotes"], lambda row: row.ticker)
     records = group(data.quotes, lambda record: record.ticker)
     expected = []
     for ticker in (loads.keys() | data.watchlist.keys()) - {None}:
         times = [row.loaded for row in loads.get(ticker, [])]
-        if ticker not in data.watchlist:
-            status = "unlisted"
-        elif greatest(times) is None:
-            status = "never"
-        else:
-            status = "warn" if RUN_TIME - greatest(times) > timedelta(days=1) else "pass"
+        verdict = status(ticker in data.watchlist, greatest(times))
         last_bar = greatest(record.datetime for record in records.get(ticker, []))
-        expected.append((ticker, len(times), greatest(times), last_bar, status))
+        expected.append((ticker, len(times), greatest(times), last_bar, verdict))
     assert_rows(
         run(queries.ticker_freshness),
         "ticker string, loads bigint, last_loaded timestamp_ntz, last_bar timestamp_ntz, "
@@ -49,6 +58,44 @@ def test_ticker_freshness(run, data):
     )
 
 
+def test_company_freshness(run, data):
+    searches = group(data.raw["raw_news"], plain.searched_company)
+    listed = set(data.watchlist.values())
+    expected = []
+    for company in (searches.keys() | listed) - {None}:
+        rows = searches.get(company, [])
+        loaded = greatest(row.loaded for row in rows)
+        entries = [entry for row in rows for entry in plain.elements(row.document, "entries")]
+        published = greatest(plain.read_published(plain.get(e, "published")) for e in entries)
+        expected.append((company, len(rows), loaded, published, status(company in listed, loaded)))
+    assert_rows(
+        run(queries.news_company_freshness),
+        "company string, loads bigint, last_loaded timestamp_ntz, last_published timestamp_ntz, "
+        "status string",
+        expected,
+    )
+
+
+def test_load_anomalies(run, data):
+    expected = []
+    for source, rows in data.raw.items():
+        loads = Counter(row.loaded.date() for row in rows if row.loaded)
+        for number, day in enumerate(plain.days_from(min(loads), max(loads))):
+            usual = np.median([loads[day - timedelta(weeks=weeks)] for weeks in (1, 2, 3, 4)])
+            if number < 28:
+                verdict = None, "unknown"
+            elif loads[day] < usual / 2:
+                verdict = usual, "low"
+            else:
+                verdict = usual, "high" if loads[day] > max(2 * usual, 2) else "usual"
+            expected.append((source, day, loads[day], *verdict))
+    assert_rows(
+        run(queries.raw_load_anomalies),
+        "source string, load_date date, documents bigint, usual_documents double, status string",
+        expected,
+    )
+
+
 def test_load_lag(run, data):
     lags = defaultdict(list)
     stamped = [record for record in data.quotes if record.row.loaded]
@@ -126,6 +173,25 @@ def test_page_completeness(run, data):
     )
 
 
+def test_missing_windows(run, data):
+    pages = plain.payment_pages(data.raw["raw_payments"])
+    timed = [p for p in pages if p.account is not None and p.start and p.end and p.start < p.end]
+    expected = []
+    for account, own in group(sorted(timed, key=lambda p: p.start), lambda p: p.account).items():
+        covered = own[0].start
+        for page in own:
+            if page.start > covered:
+                seconds = int((page.start - covered).total_seconds())
+                expected.append((account, covered, page.start, seconds))
+            covered = max(covered, page.end)
+    assert_rows(
+        run(queries.payments_missing_windows),
+        "account_number string, gap_start timestamp_ntz, gap_end timestamp_ntz, "
+        "missing_seconds bigint",
+        expected,
+    )
+
+
 def test_bar_validation(run, data):
     def broken_rules(bar):
         prices = [bar.open, bar.high, bar.low, bar.close]

@@ -105,3 +105,11 @@ def entry(name, headline="Shares move", publisher="Wire", **members) -> dict:
 def search(company, *entries, **members) -> str:
     feed = {"title": company, "link": f"https://feeds.example/search?q={company}+after:2024&hl=en"}
     return dumps(_members({"feed": feed, "entries": list(entries)} | members))
+
+
+def land(landing, files: dict[str, str]) -> None:
+    """Write documents to their paths below a landing folder."""
+    for name, text in files.items():
+        path = landing / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text)

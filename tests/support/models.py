@@ -5,6 +5,7 @@ A row's ``uid`` is its document's canonical text here, which the real key only h
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 from tests.support import plain
@@ -52,6 +53,25 @@ MODELS_OF = {
     "raw_quotes": list(COLUMNS)[6:],
 }
 
+REPORT = (
+    "model string, column_name string, test string, model_rows bigint, failures bigint, "
+    "status string"
+)
+NOT_NULL = {
+    "stg_news_documents": "uid feed entries _loaded_at",
+    "stg_news_entries": "uid title link published source sub_articles _loaded_at",
+    "stg_news_feeds": "uid link _loaded_at",
+    "stg_payment_pages": (
+        "uid transaction_details account_number start_date end_date last_refreshed_datetime "
+        "_loaded_at"
+    ),
+    "stg_payment_details": "uid transaction_info _loaded_at",
+    "stg_payment_transactions": " ".join(
+        columns("stg_payment_transactions").keys() - {"raw_uid", "position"}
+    ),
+    "stg_quote_bars": "uid datetime _ticker",
+}
+
 
 def columns(model: str) -> dict[str, str]:
     """The model's column types by name."""
@@ -80,6 +100,25 @@ def rows(model: str, raw) -> list[tuple]:
     return result
 
 
+def report(source, raw):
+    """The outcome of the declared tests of a raw table and its models."""
+    raw_columns = {"raw_value": "text", "_loaded_at": "stamp"}
+    raw_columns |= {"_ticker": "ticker"} if source == "raw_quotes" else {}
+    results = [
+        (source, column, "not_null", len(raw), sum(getattr(row, field) is None for row in raw))
+        for column, field in raw_columns.items()
+    ]
+    for model in MODELS_OF[source]:
+        built = [dict(zip(columns(model), row)) for row in rows(model, raw)]
+        repeated = sum(count > 1 for count in Counter(row["uid"] for row in built).values())
+        results.append((model, "uid", "unique", len(built), repeated))
+        results += [
+            (model, column, "not_null", len(built), sum(row[column] is None for row in built))
+            for column in NOT_NULL[model].split()
+        ]
+    return [(*result, "fail" if result[-1] else "pass") for result in results]
+
+
 def content_key(row) -> str:
     return plain.md5(row.content, row.ticker)
 

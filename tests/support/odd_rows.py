@@ -33,7 +33,8 @@ NO_JSON = [
     *("{'a':1}", "{a:1}", '{"a":1', "[] // note", '["\t"]', r'["\x41"]', "[]]", "1,2", "nul"),
     *('<html>\r\n"Bad, gateway" \\N \\" é😀\r</html> ', '"', "\n", "#note", "\\.", '""x'),
 ]
-OTHER_JSON = ["null", "17", '"text"', '""', "true", "[]", " [ ]\r\n", "{}", '{"error":{"code":429}}']
+OTHER_JSON = ["null", "17", '"text"', '""', "true", "[]", " [ ]\r\n", "{}"]
+OTHER_JSON += ['{"error":{"code":429}}']
 STAMPS = [
     *(None, "", "NaT", "2024-02-06", "2024-02-06T00:10:00", "2024-02-30 00:00:00", f" {STAMP}"),
     *(f"{STAMP}\n", f"{STAMP}.1234567", "2024-02-06 24:00:00", "2024-02-06 23:59:60"),
@@ -154,10 +155,16 @@ def raw_payments() -> list[tuple]:
     def update(day, **members):
         return transaction("T", transaction_updated_date=f"2024-02-{day}T10:00:00+0000", **members)
 
+    def window(*days):
+        start, end = (f"2024-02-{day:02}T00:00:00+0000" for day in days)
+        return page(account="windows", start_date=start, end_date=end)
+
+    windows = [(1, 9), (2, 3), (5, 6), (9, 10), (12, 14), (13, 15), (16, 16), (19, 17), (20, 21)]
     chain = [transaction(f"L{n}", refers_to=f"L{n - 1}" if n else "gone") for n in range(70)]
     circles = {"self": "self", "a": "b", "b": "c", "c": "a", "tail": "a", "d": "e", "e": "d"}
     same_invoice = {"invoice_id": "SAME", "paypal_account_id": ""}
     documents = [
+        *[window(*days) for days in windows],
         *[page(transaction(f"S{n}"), account="dates", start_date=v) for n, v in enumerate(DATES)],
         page(*(transaction(f"I{n}", at=at) for n, at in enumerate(DATES)), account="dates"),
         page(*(transaction(f"P{n}", at=at, status="P") for n, at in enumerate(DATES)), account=""),
@@ -171,8 +178,8 @@ def raw_payments() -> list[tuple]:
         *[page(transaction("T"), account=account) for account in (None, ABSENT)],
         *[page(transaction_details=other, links=other) for other in (None, {}, "[]", 5, ABSENT)],
         page(transaction("first", "1.00")).replace('"page":1', '"page":"x","page":2'),
-        page(*chain, *(transaction(n, refers_to=to) for n, to in circles.items()), account="chains"),
-        page(transaction("order", refers_to="L1", paypal_reference_id_type="ODR"), account="chains"),
+        page(*chain, *(transaction(n, refers_to=to) for n, to in circles.items()), account="chain"),
+        page(transaction("order", refers_to="L1", paypal_reference_id_type="ODR"), account="chain"),
         page(
             *(transaction("full"), refund("R1", "full", at="2024-02-05T10:00:00+0000")),
             *(transaction("part"), refund("R2", "part", "-1.00", "2024-08-03T10:00:00+0000")),
@@ -214,7 +221,9 @@ def raw_news() -> list[tuple]:
         "wire": "Rock'n_roll\u00a0😀 e\u0301 ٣",
         "": "",
     }
-    path = [entry(f"path-{n * 37 % 50}", sub_articles=[related(n), related(n + 1)]) for n in range(50)]
+    path = [
+        entry(f"path-{n * 37 % 50}", sub_articles=[related(n), related(n + 1)]) for n in range(50)
+    ]
     odd_items = [None, 5, {}, {"url": ""}, related("twice"), related("twice"), related(1, None)]
     documents = [
         search("oddco", *(entry(f"at-{n}", published=at) for n, at in enumerate(PUBLISHED))),

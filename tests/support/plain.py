@@ -268,6 +268,11 @@ def payment_details(raw):
     ]
 
 
+def searched_company(row):
+    query = (text(row.document, "feed", "link") or "").partition("?q=")[2]
+    return re.split("[+&]", query)[0] or None
+
+
 def layout(path):
     """Provider, key and date of a path in the landing layout; None for a stray."""
     return reader(
@@ -363,13 +368,9 @@ class Tables:
 
     @cached_property
     def entries(self):
-        def company(row):
-            query = (text(row.document, "feed", "link") or "").partition("?q=")[2]
-            return re.split("[+&]", query)[0] or None
-
         return [
             Record(
-                company=company(row),
+                company=searched_company(row),
                 id=text(entry, "id"),
                 title=text(entry, "title"),
                 link=text(entry, "link"),
