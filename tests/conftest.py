@@ -38,11 +38,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data(request, tmp_path_factory):
+def samples(request):
+    """The folder of the sample tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("tables"))
+
+
+@pytest.fixture(scope="session")
+def data(samples, tmp_path_factory):
     """The sample tables with the odd rows added."""
-    source = os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("tables"))
     folder = tmp_path_factory.mktemp("data")
-    copy_with_odd_rows(source, folder)
+    copy_with_odd_rows(samples, folder)
     return Tables(folder)
 
 
