@@ -30,13 +30,13 @@ LAYOUT = rf"\A({_PROVIDER})/({KEY})/({forms.DATE})\.json\z"
 # The largest value that Spark's VARIANT type holds.
 MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
 
-# Spark gives a task only 32 files, however small they are. This many of those shares make one task.
 SPLITS_PER_TASK = 16
 
 # A file stream passes over files that are much older than the newest, unless it is told this.
 ANY_AGE = "36500d"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_FILE_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 
 
 def logical_dates(start: date, end: date) -> list[date]:
@@ -79,21 +79,30 @@ def read_landing(
     if not folder.exists():
         return _in_layout(spark.createDataFrame([], _FILE_SCHEMA), folder, provider)
     names = "*.json" if dates is None else "{" + ",".join(map(str, dates)) + "}.json"
-    files = spark.read.format("binaryFile").options(**_file_options(names)).load(folder.uri)
-    tasks = files.rdd.getNumPartitions() // SPLITS_PER_TASK
-    files = files.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    # A file that fails to open must not stop the others: the loader reports it and tries next time.
+    reader = spark.read.format("binaryFile").options(ignoreCorruptFiles=True, **_FILE_OPTIONS)
+    files = in_fewer_tasks(reader.load(folder.uri, pathGlobFilter=names))
     return _in_layout(files, folder, provider)
 
 
 def watch_landing(
     spark: SparkSession, landing: str, provider: Provider, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Like ``read_landing``, as a stream of the files as they appear, however old they are."""
+    """Like ``read_landing``, as a stream of the files as they appear, however old they are.
+
+    A stream sees each file only once, so one that fails to open fails its batch and is not lost.
+    """
     folder = Folder(configure(spark), landing) / provider.name
     folder.create()
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-    return _in_layout(reader.load(folder.uri, **_file_options("*.json")), folder, provider)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, **_FILE_OPTIONS)
+    return _in_layout(reader.load(folder.uri, pathGlobFilter="*.json"), folder, provider)
+
+
+def in_fewer_tasks(files: DataFrame) -> DataFrame:
+    """Give each task some hundred files. Spark would give it 32, however small they are."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(files.rdd.getNumPartitions() // SPLITS_PER_TASK, cores))
 
 
 def readable(files: DataFrame) -> DataFrame:
@@ -106,16 +115,6 @@ def readable(files: DataFrame) -> DataFrame:
     )
 
 
-def _file_options(names: str) -> dict[str, object]:
-    # A file that fails to open must not stop the others; the loader reports what it did not get.
-    return {
-        "pathGlobFilter": names,
-        "recursiveFileLookup": True,
-        "ignoreCorruptFiles": True,
-        "ignoreMissingFiles": True,
-    }
-
-
 def _in_layout(files: DataFrame, folder: Folder, provider: Provider) -> DataFrame:
     below_folder = F.substr("path", F.lit(len(folder.uri) + 1))
     files = files.where("length > 0").select(

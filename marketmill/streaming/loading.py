@@ -12,7 +12,7 @@ from marketmill.functions.documents import is_valid_json
 from marketmill.functions.times import period_number
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import LANDED_PROVIDERS
-from marketmill.sources.landing import watch_landing
+from marketmill.sources.landing import in_fewer_tasks, watch_landing
 from marketmill.sources.raw import RawTable
 from marketmill.sources.tables import StoredTable
 from marketmill.streaming.job import StatefulJob, StreamJob
@@ -45,7 +45,7 @@ class LandingLoader(StreamJob):
         self.raw = raw
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.raw.load_arrivals(batch, datetime.now(timezone.utc), label)
+        self.raw.load_arrivals(in_fewer_tasks(batch), datetime.now(timezone.utc), label)
 
     def result(self) -> DataFrame:
         return self.raw.read()

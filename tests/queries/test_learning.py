@@ -1,6 +1,7 @@
 """The learned models: their examples against plain Python, their accuracy on held-out days."""
 
 import math
+import random
 import statistics
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -10,8 +11,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketmill.learning import queries
-from tests.support.compare import assert_rows
+from marketmill.entities.reading import Entities
+from marketmill.learning import queries, topics, volume
+from marketmill.learning.store import ModelStore
+from tests.support.compare import assert_rows, rows_of
 
 CUTOFF = date(2024, 4, 15)
 
@@ -39,6 +42,16 @@ def test_volume_forecast(run, data):
     assert error <= 0.95 * naive_error
 
 
+def test_a_stored_model_forecasts_the_same_without_later_days(spark, run, data, tmp_path):
+    is_first = f"trade_date = '{CUTOFF}'"
+    first_day = run(queries.quotes_volume_forecast, output=tmp_path).where(is_first)
+    bars = Entities(spark, data.folder).bars("volume").where(f"date(datetime) <= '{CUTOFF}'")
+    again = volume.score(ModelStore(spark, tmp_path).load(), volume.examples(bars))
+    expected = rows_of(first_day)
+    assert expected
+    assert_rows(again.where(is_first), first_day.schema.toDDL(), expected)
+
+
 def test_refund_risk(run, data):
     complaints = [t for t in data.transactions if t.code in ("T1107", "T1110") and t.refers]
     contested = {(t.account, t.reference) for t in complaints}
@@ -113,3 +126,23 @@ def test_topics(run, data):
     assert counted.sum() >= 0.95 * len(dated)
     assert list(weeks.share.sum()) == pytest.approx([1] * len(counted))
     assert mix.top_words.nunique() == mix.topic.nunique() > 1
+
+
+def test_planted_topics_are_told_apart_in_held_out_titles(table):
+    # Made-up titles: each company's are drawn from a vocabulary of its own.
+    themes = {
+        "court": "judge ruling appeal lawsuit verdict fine".split(),
+        "launch": "product device unveils preview gadget release".split(),
+        "results": "profit revenue quarter margin forecast earnings".split(),
+    }
+    chance = random.Random(0)
+
+    def titles(count):
+        rows = [(name, CUTOFF, chance.sample(themes[name], 4)) for name in [*themes] * count]
+        return table("company string, week date, words array<string>", rows)
+
+    mix = topics.score(topics.fit(titles(200), topics=3), titles(20)).toPandas()
+    leading = mix[mix.share > 0.7]
+    assert {row.company: set(row.top_words.split()) for row in leading.itertuples()} == {
+        name: set(words) for name, words in themes.items()
+    }

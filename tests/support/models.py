@@ -66,8 +66,11 @@ NOT_NULL = {
         "_loaded_at"
     ),
     "stg_payment_details": "uid transaction_info _loaded_at",
-    "stg_payment_transactions": " ".join(
-        columns("stg_payment_transactions").keys() - {"raw_uid", "position"}
+    "stg_payment_transactions": (
+        "uid paypal_account_id transaction_id paypal_reference_id paypal_reference_id_type "
+        "transaction_event_code transaction_initiation_date transaction_updated_date "
+        "transaction_amount transaction_status ending_balance available_balance invoice_id "
+        "protection_eligibility _loaded_at"
     ),
     "stg_quote_bars": "uid datetime _ticker",
 }
