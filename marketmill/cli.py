@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.history import queries as history
 from marketmill.history.snapshots import RawSnapshot
+from marketmill.history.upserts import ARTICLES, BARS, TRANSACTIONS
 from marketmill.learning import queries as learning
 from marketmill.marts import queries as marts
-from marketmill.operators.unions import union_all
+from marketmill.operators.unions import per_source, union_all
 from marketmill.plans import daily
 from marketmill.plans import queries as plans
 from marketmill.plans.backfill import backfill, loaded_by_date
@@ -34,7 +35,11 @@ from marketmill.sources.tables import store
 from marketmill.staging import MODELS
 from marketmill.staging import queries as staging
 from marketmill.streaming import queries as streaming
-from marketmill.streaming.loading import load_landing
+from marketmill.streaming.job import watch_raw
+from marketmill.streaming.loading import LoadRuns, load_landing
+from marketmill.streaming.news import CoverageWindows
+from marketmill.streaming.payments import RefundPairs, RunningTotals
+from marketmill.streaming.quotes import BarStaging, PriceBoard
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -47,6 +52,15 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+STREAMS = {
+    "bars": BarStaging,
+    "prices": PriceBoard,
+    "totals": RunningTotals,
+    "refunds": RefundPairs,
+    "coverage": CoverageWindows,
+    "loads": LoadRuns,
+}
+
 _OPTIONS = {
     "warehouse": {"help": "the warehouse's root folder"},
     "landing": {"help": "the landing folder"},
@@ -56,11 +70,17 @@ _OPTIONS = {
     "watchlist": {"help": "Parquet files of ticker and company"},
     "endpoints": {"type": Path, "help": "a JSON file of each provider's endpoint"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "job": {"choices": STREAMS, "help": "which table to keep up to date"},
     "provider": {"choices": BY_NAME, "help": "only this provider"},
     "date": {"type": date.fromisoformat, "action": "append", "help": "only this logical date"},
     "start": {"type": date.fromisoformat, "help": "the first logical date"},
     "end": {"type": date.fromisoformat, "help": "the logical date after the last"},
-    "table": {"choices": [model.name for model in MODELS], "action": "append", "help": "no view"},
+    "table": {
+        "choices": [model.name for model in MODELS],
+        "action": "append",
+        "metavar": "MODEL",
+        "help": "publish this model as a table, not as a view",
+    },
     "every": {"help": "keep running at an interval such as '5 minutes'"},
     "strict": {"action": "store_true", "help": "fail on input that a model cannot read"},
     "csv": {"action": "store_true", "help": "the input is bulk-copy CSV, not Parquet"},
@@ -147,6 +167,27 @@ def _snapshot(spark: SparkSession, given: Namespace) -> None:
         snapshot.catch_up(warehouse.raw(provider), given.run_time)
 
 
+def _upsert(spark: SparkSession, given: Namespace) -> None:
+    """Merge new loads into the tables of current bars, transactions and articles."""
+    warehouse = _warehouse(spark, given)
+    for upsert in (BARS, TRANSACTIONS, ARTICLES):
+        if upsert.provider in _providers(given):
+            path = f"{warehouse.root}/current/{upsert.provider.name}"
+            upsert.catch_up(warehouse.raw(upsert.provider).stored, path)
+
+
+def _stream(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Follow the raw tables with one of the streaming jobs."""
+    warehouse = _warehouse(spark, given)
+    job = STREAMS[given.job](spark, f"{warehouse.root}/streams/{given.job}")
+    streams = {
+        provider: watch_raw(spark, warehouse.raw(provider).stored.location, provider)
+        for provider in job.providers
+    }
+    job.start(per_source(streams), given.every).awaitTermination()
+    return job.result()
+
+
 def _marts(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rebuild and publish the daily marts."""
     return build_marts(_warehouse(spark, given), read_parquet(spark, given.watchlist, "watchlist"))
@@ -180,6 +221,8 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "test": (_test, "warehouse", "provider"),
     "freshness": (_freshness, "warehouse", ""),
     "snapshot": (_snapshot, "warehouse", "provider"),
+    "upsert": (_upsert, "warehouse", "provider"),
+    "stream": (_stream, "warehouse job", "every"),
     "marts": (_marts, "warehouse watchlist", ""),
     "query": (_query, "name", "data warehouse watchlist output"),
 }

@@ -28,9 +28,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(20,6)")
 
 
-def period_number(time: Column, seconds: int) -> Column:
+def period_number(time: Column, seconds: Column | int) -> Column:
     """The number of the period of ``seconds`` since 1970 into which ``time`` falls."""
-    return F.floor(seconds_between(time_literal(datetime(1970, 1, 1)), time) / seconds).cast("long")
+    elapsed = seconds_between(time_literal(datetime(1970, 1, 1)), time)
+    return F.floor(F.floor(elapsed).cast("long") / seconds)
 
 
 def is_weekday(day: Column | str) -> Column:

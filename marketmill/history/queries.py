@@ -55,19 +55,19 @@ def news_article_history(spark: SparkSession, data: Inputs, output: str | None =
 
 def quotes_upsert_bars(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """One current row per ticker and bar time, merged from late and revised documents."""
-    return _upserted(spark, data, QUOTES, BARS, output)
+    return _upserted(spark, data, BARS, output)
 
 
 def payments_upsert_transactions(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """One current row per transaction; a page loaded late never undoes a newer status."""
-    return _upserted(spark, data, PAYMENTS, TRANSACTIONS, output)
+    return _upserted(spark, data, TRANSACTIONS, output)
 
 
 def news_upsert_articles(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """One current row per article, with when it was first and last loaded."""
-    return _upserted(spark, data, NEWS, ARTICLES, output)
+    return _upserted(spark, data, ARTICLES, output)
 
 
 def news_entries_incremental(
@@ -103,10 +103,8 @@ def _raw_snapshot(
     return snapshot
 
 
-def _upserted(
-    spark: SparkSession, data: Inputs, provider: Provider, upsert: Upsert, output: str | None
-) -> DataFrame:
-    path = output or run_folder(spark, f"current_{provider.name}")
-    for _, raw in _runs(spark, data, provider):
+def _upserted(spark: SparkSession, data: Inputs, upsert: Upsert, output: str | None) -> DataFrame:
+    path = output or run_folder(spark, f"current_{upsert.provider.name}")
+    for _, raw in _runs(spark, data, upsert.provider):
         upsert.merge(raw, path)
     return upsert.read(spark, path)

@@ -2,33 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.entities.loads import LOAD_ORDER
 from marketmill.entities.transactions import TRANSACTION_KEY
 from marketmill.operators.ranking import latest
-from marketmill.operators.sequences import with_previous
+from marketmill.operators.sequences import with_previous, with_succession
 
 TRACKED = ("status", "currency", "amount")
 
 
 def status_history(versions: DataFrame) -> DataFrame:
-    """One row per change of a transaction's status, currency or amount, with its validity.
-
-    Reloads and updates that change nothing are dropped in parallel; only the real changes
-    of a transaction meet to be numbered.
-    """
+    """One row per change of a transaction's status, currency or amount, with its validity."""
     dated = versions.where("updated_at IS NOT NULL")
     states = latest(dated, [*TRANSACTION_KEY, "updated_at"], LOAD_ORDER)
-    changes = with_previous(states, TRANSACTION_KEY, "updated_at", TRACKED).where(
-        ~F.struct(*TRACKED).eqNullSafe(F.col("previous"))
+    changes = (
+        with_previous(states, TRANSACTION_KEY, "updated_at", TRACKED)
+        .where(~F.struct(*TRACKED).eqNullSafe(F.col("previous")))
+        .select(*TRANSACTION_KEY, *TRACKED, "updated_at")
     )
-    in_order = Window.partitionBy(*TRANSACTION_KEY).orderBy("updated_at")
-    return changes.select(
+    return with_succession(changes, TRANSACTION_KEY, "updated_at").selectExpr(
         *TRANSACTION_KEY,
-        F.row_number().over(in_order).alias("version"),
+        "int(number) AS version",
         *TRACKED,
-        F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(in_order).alias("valid_to"),
+        "updated_at AS valid_from",
+        "next_time AS valid_to",
     )

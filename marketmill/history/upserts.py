@@ -20,7 +20,9 @@ from marketmill.entities.transactions import (
     current_transactions,
     transaction_records,
 )
-from marketmill.sources.tables import MergedTable, Transform
+from marketmill.providers import NEWS, PAYMENTS, QUOTES, Provider
+from marketmill.session import spread
+from marketmill.sources.tables import MergedTable, StoredTable, Transform
 from marketmill.staging.quotes import IS_PRICED
 
 
@@ -28,15 +30,23 @@ from marketmill.staging.quotes import IS_PRICED
 class Upsert:
     """How raw rows become ``candidates`` for a table, and how those ``combine`` to one per key."""
 
+    provider: Provider
     candidates: Transform
     combine: Transform
     columns: Sequence[str]
 
-    def merge(self, raw: DataFrame, path: str) -> None:
+    def merge(self, raw: DataFrame, path: str, label: str = "") -> None:
         """Merge a batch of raw rows into the table at ``path``."""
         stored_columns = dict.fromkeys([*self.columns, *LOAD_ORDER])
         changes = self.candidates(raw).select(*stored_columns)
-        MergedTable(raw.sparkSession, path, self.combine).merge(changes)
+        MergedTable(raw.sparkSession, path, self.combine).merge(changes, label)
+
+    def catch_up(self, raw: StoredTable, path: str) -> None:
+        """Merge the batches that a stored raw table has gained since the last call."""
+        merged = [int(batch.label) for batch in StoredTable(raw.spark, path).batches()]
+        fresh = raw.batches(after=max(merged, default=0))
+        if fresh:
+            self.merge(spread(raw.read(fresh)), path, label=str(fresh[-1].number))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows of the table at ``path``."""
@@ -64,12 +74,14 @@ def _combine_articles(entries: DataFrame) -> DataFrame:
 
 
 BARS = Upsert(
+    QUOTES,
     candidates=lambda raw: quote_records(raw).where(IS_PRICED),
     combine=current_bars,
     columns=(*BAR_KEY, *BAR_VALUES, "loaded_at"),
 )
 
 TRANSACTIONS = Upsert(
+    PAYMENTS,
     candidates=transaction_records,
     combine=current_transactions,
     columns=(
@@ -88,6 +100,7 @@ TRANSACTIONS = Upsert(
 )
 
 ARTICLES = Upsert(
+    NEWS,
     candidates=_article_candidates,
     combine=_combine_articles,
     columns=("id", *_ARTICLE_VALUES, "first_loaded", "last_loaded"),

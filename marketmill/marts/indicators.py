@@ -59,26 +59,26 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     peak = F.struct("close", earliness.alias("earliness"), "datetime")
     peaked = with_extremes(bars.select(*BAR_KEY, "close"), ["ticker"], "datetime", {"peak": peak})
 
-    # A fall is over at the first later bar that stands at its own peak: that day or on a later one.
+    # A fall is over at the first later bar that stands at its own peak, in whichever block.
     at_peak = F.when(F.col("close") == F.col("peak.close"), F.col("datetime"))
     others = Window.rowsBetween(Window.unboundedPreceding, -1)
-    rest_of_day = others.partitionBy("ticker", "day").orderBy(F.desc("datetime"))
-    later_days = others.partitionBy("ticker").orderBy(F.desc("day"))
+    rest_of_block = others.partitionBy("ticker", "block").orderBy(F.desc("datetime"))
+    later_blocks = others.partitionBy("ticker").orderBy(F.desc("block"))
     fall = F.struct(
         (1 - F.col("close") / F.col("peak.close")).alias("depth"),
         earliness.alias("earliness"),
         "peak",
         "datetime",
         "close",
-        F.min(at_peak).over(rest_of_day).alias("over_at"),
+        F.min(at_peak).over(rest_of_block).alias("over_at"),
     )
-    days = (
+    blocks = (
         peaked.withColumn("fall", fall)
-        .groupBy("ticker", "day")
+        .groupBy("ticker", "block")
         .agg(F.max("fall").alias("fall"), F.min(at_peak).alias("first_at_peak"))
-        .withColumn("next_at_peak", F.min("first_at_peak").over(later_days))
+        .withColumn("next_at_peak", F.min("first_at_peak").over(later_blocks))
     )
-    return top_k(days, ["ticker"], [F.desc("fall.depth"), "day"], 1).selectExpr(
+    return top_k(blocks, ["ticker"], [F.desc("fall.depth"), "block"], 1).selectExpr(
         "ticker",
         "fall.depth AS max_drawdown",
         "fall.peak.datetime AS peak_at",

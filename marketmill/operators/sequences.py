@@ -1,7 +1,7 @@
 """Look along each key's rows in time order without sending a whole key to one task.
 
-Rows are cut into blocks of an hour or a day. The work within a block runs wherever that block
-is, and only a row or two per block, a number that the calendar bounds, meet per key.
+A large key is cut into blocks of time. The work within a block runs wherever that block is, and
+only a row or two per block, a number that the calendar bounds, meet per key.
 """
 
 from __future__ import annotations
@@ -16,6 +16,28 @@ from marketmill.functions.times import period_number
 from marketmill.operators.joins import attach
 from marketmill.session import materialize
 
+ROWS_PER_BLOCK = 100_000
+LONGEST_BLOCK_SECONDS = 86400
+SHORTEST_BLOCK_SECONDS = 60
+
+
+def in_blocks(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add ``block``, a number that grows with ``time``; null for a key that fits into one block.
+
+    The more rows a key has, the shorter its blocks are, so that they stay small even if all
+    of its rows fall on one day. The result is cheap to read several times.
+    """
+    rows = materialize(frame)
+    size = F.count("*")
+    seconds = F.floor(LONGEST_BLOCK_SECONDS * ROWS_PER_BLOCK / size)
+    length = F.when(size > ROWS_PER_BLOCK, F.greatest(seconds, F.lit(SHORTEST_BLOCK_SECONDS)))
+    large_keys = rows.groupBy(*keys).agg(length.alias("_length")).where("_length IS NOT NULL")
+    return (
+        attach(rows, materialize(large_keys), keys, "left")
+        .withColumn("block", period_number(F.col(time), F.col("_length")))
+        .drop("_length")
+    )
+
 
 def with_previous(
     frame: DataFrame,
@@ -40,6 +62,27 @@ def with_previous(
     return rows.withColumn("previous", previous).drop("_hour", "_is_last")
 
 
+def with_succession(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add each row's ``number`` within its key, from 1, and the ``next_time``; times are unique."""
+    rows = in_blocks(frame, keys, time)
+    blocks = Window.partitionBy(*keys).orderBy("block")
+    in_block = Window.partitionBy(*keys, "block").orderBy(time)
+    around = (
+        rows.where("block IS NOT NULL")
+        .groupBy(*keys, "block")
+        .agg(
+            (F.sum(F.count("*")).over(blocks) - F.count("*")).alias("number"),
+            F.lead(F.min(time)).over(blocks).alias("next_time"),
+        )
+    )
+    return rows.join(around, [*keys, "block"], "left").withColumns(
+        {
+            "number": F.zeroifnull("number") + F.row_number().over(in_block),
+            "next_time": F.coalesce(F.lead(time).over(in_block), "next_time"),
+        }
+    )
+
+
 def with_extremes(
     frame: DataFrame,
     keys: Sequence[str],
@@ -47,23 +90,23 @@ def with_extremes(
     greatest_so_far: Mapping[str, Column],
     least_to_come: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add ``day``, running maxima over a key's past and running minima over its future.
+    """Add ``block``, running maxima over a key's past and running minima over its future.
 
-    Both include all rows of the same ``time``. Each day starts from the extremes of the other
-    days, and the result stays partitioned by key and ``day``.
+    Both include all rows of the same ``time``. Each block starts from the extremes of the other
+    blocks, and the result stays partitioned by key and ``block``.
     """
     scans = [(*named, F.max, F.greatest, F.asc) for named in greatest_so_far.items()]
     scans += [(*named, F.min, F.least, F.desc) for named in (least_to_come or {}).items()]
-    per_day, carried, running = [], {}, {}
+    carried, running = [], {}
     for name, value, extreme, extreme_of_two, direction in scans:
-        days = Window.partitionBy(*keys).orderBy(direction("day"))
-        in_day = Window.partitionBy(*keys, "day").orderBy(direction(time))
-        per_day.append(extreme(value).alias(name))
-        carried[name] = extreme(name).over(days.rowsBetween(Window.unboundedPreceding, -1))
-        running[name] = extreme_of_two(name, extreme(value).over(in_day))
-    rows = materialize(frame).withColumn("day", F.col(time).cast("date"))
-    starts = rows.groupBy(*keys, "day").agg(*per_day).withColumns(carried)
-    return rows.join(starts, [*keys, "day"]).withColumns(running)
+        blocks = Window.partitionBy(*keys).orderBy(direction("block"))
+        passed = blocks.rowsBetween(Window.unboundedPreceding, -1)
+        in_block = Window.partitionBy(*keys, "block").orderBy(direction(time))
+        carried.append(extreme(extreme(value)).over(passed).alias(name))
+        running[name] = extreme_of_two(name, extreme(value).over(in_block))
+    rows = in_blocks(frame, keys, time)
+    starts = rows.where("block IS NOT NULL").groupBy(*keys, "block").agg(*carried)
+    return rows.join(starts, [*keys, "block"], "left").withColumns(running)
 
 
 def as_of_join(

@@ -1,20 +1,29 @@
 """Exponential moving averages over series of any length.
 
-An average is a linear recurrence, so a series can be cut into days. Each day is smoothed on its
-own from a state of zero, the days' end values are chained per key, and every row then adds what
-is left of the state its day really began with. Nothing is truncated.
+An average is a linear recurrence, so a long series can be cut into blocks. What each block adds to
+the average is a weighted sum, and chaining those sums gives the value with which every block
+starts. The blocks are then smoothed side by side. Nothing is truncated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.session import materialize
+from marketmill.operators.sequences import in_blocks
+
+
+class Step(NamedTuple):
+    """A row's value is ``factor`` times the one before, or times ``start``, plus ``term``."""
+
+    start: Column
+    factor: Column
+    term: Column
 
 
 def with_moving_averages(
@@ -25,50 +34,49 @@ def with_moving_averages(
     An average starts at the key's first value, and each later value weighs ``2 / (span + 1)``.
     """
     decays = {name: 1 - 2 / (span + 1) for name, span in spans.items()}
-    step = F.col("_step")
-
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    rows = frame.withColumn("_day", F.col(time).cast("date")).withColumns(
-        {
-            "_step": F.row_number().over(in_day),
-            "_is_last": F.lead(time).over(in_day).isNull(),
-            "_opening": F.first(value).over(in_day),
-        }
-    )
-    from_zero = {
-        name: (F.when(step > 1, decay).otherwise(0.0), (1 - decay) * F.col(value))
+    rows, block = in_blocks(frame, keys, time), [*keys, "block"]
+    starts = _block_starts(rows.where("block IS NOT NULL"), keys, time, value, decays)
+    rows = rows.join(starts, block, "left")
+    steps = {
+        name: Step(F.coalesce(name, value), F.lit(decay), (1 - decay) * F.col(value))
         for name, decay in decays.items()
     }
-    rows = materialize(_recur(rows, [*keys, "_day", time], from_zero))
-
-    # Beginning with the first value is the same as having had that value as the state before it.
-    days = Window.partitionBy(*keys).orderBy("_day")
-    is_first, opening = F.col("_is_first"), F.col("_opening")
-    ends = rows.where("_is_last").withColumn("_is_first", F.row_number().over(days) == 1)
-    remains = {name: F.pow(decay, step) for name, decay in decays.items()}
-    chained = {
-        name: (
-            F.when(is_first, 0.0).otherwise(share),
-            F.col(name) + F.when(is_first, share * opening).otherwise(0.0),
-        )
-        for name, share in remains.items()
-    }
-    states = [F.coalesce(F.lag(name).over(days), opening).alias(name) for name in spans]
-    starts = _recur(ends, [*keys, "_day"], chained).select(
-        *keys, "_day", F.struct(*states).alias("_start")
+    return _recur(rows, block, time, steps).select(*frame.columns, *spans)
+
+
+def _block_starts(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, decays: Mapping[str, float]
+) -> DataFrame:
+    """Per key and block, the averages just before it; null before a key's first block."""
+    newest_first = Window.partitionBy(*keys, "block").orderBy(F.desc(time))
+    added = [
+        F.sum((1 - decay) * F.pow(decay, "_age") * F.col(value)).alias(name)
+        for name, decay in decays.items()
+    ]
+    blocks = (
+        rows.withColumn("_age", F.row_number().over(newest_first) - 1)
+        .groupBy(*keys, "block")
+        .agg(F.count("*").alias("_rows"), F.min_by(value, time).alias("_opening"), *added)
     )
-    return rows.join(starts, [*keys, "_day"]).select(
-        *frame.columns,
-        *[(F.col(name) + remains[name] * F.col("_start")[name]).alias(name) for name in spans],
+    steps = {
+        name: Step(F.col("_opening"), F.pow(decay, "_rows"), F.col(name))
+        for name, decay in decays.items()
+    }
+    in_order = Window.partitionBy(*keys).orderBy("block")
+    return _recur(blocks, keys, "block", steps).select(
+        *keys, "block", *[F.lag(name).over(in_order).alias(name) for name in decays]
     )
 
 
 def _recur(
-    frame: DataFrame, order: Sequence[str], series: Mapping[str, tuple[Column, Column]]
+    frame: DataFrame, keys: Sequence[str], order: str, steps: Mapping[str, Step]
 ) -> DataFrame:
-    """Add ``y = factor * previous y + term`` along every partition; a factor of 0 starts anew."""
-    factors = {f"_factor_{name}": factor for name, (factor, _) in series.items()}
-    terms = {name: term for name, (_, term) in series.items()}
+    """Add the named recurrences along each key's rows."""
+    # A factor of 0 starts anew at a key's first row, so one scan serves all keys of a partition.
+    is_first, factors, terms = F.col("_is_first"), {}, {}
+    for name, step in steps.items():
+        factors[f"_factor_{name}"] = F.when(is_first, 0.0).otherwise(step.factor)
+        terms[name] = step.term + F.when(is_first, step.factor * step.start).otherwise(0.0)
     names = list(zip(terms, factors))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +89,9 @@ def _recur(
                 batch = batch.set_column(index, batch.field(index), pa.array(values))
             yield batch
 
-    ready = frame.sortWithinPartitions(*order).withColumns(factors | terms)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    ready = frame.withColumn("_is_first", place == 1).sortWithinPartitions(*keys, order)
+    ready = ready.withColumns(factors | terms).drop("_is_first")
     return ready.mapInArrow(scan, ready.schema).drop(*factors)
 
 

@@ -19,10 +19,10 @@ from marketmill.plans import backfill, daily, maintenance
 from marketmill.plans.marts import build_marts
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
-from marketmill.session import concurrently, run_folder, spread
+from marketmill.session import concurrently, run_folder
 from marketmill.sources.downloads import describe_landed_quotes, land_downloads
 from marketmill.sources.inputs import Inputs, read_input, read_raw, read_raw_tables
-from marketmill.sources.landing import logical_dates, write_files
+from marketmill.sources.landing import lay_out, logical_dates
 from marketmill.sources.tables import store
 from marketmill.staging import MODELS, quotes
 
@@ -146,7 +146,7 @@ def _warehouse_with_history(
 
 def _laid_out(spark: SparkSession, data: Inputs, root: str) -> str:
     landing = f"{root}/landing"
-    write_files(spread(read_input(spark, data, "landed_files")), landing)
+    lay_out(read_input(spark, data, "landed_files"), landing)
     return landing
 
 

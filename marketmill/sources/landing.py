@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date, timedelta
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marketmill.functions import forms
 from marketmill.providers import LANDED_PROVIDERS, Provider
-from marketmill.session import configure
+from marketmill.session import configure, spread
 from marketmill.sources.folders import Folder
 
 KEY = r"[a-z0-9][a-z0-9.-]*"
@@ -35,6 +36,8 @@ SPLITS_PER_TASK = 16
 # A file stream passes over files that are much older than the newest, unless it is told this.
 ANY_AGE = "36500d"
 
+_ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].json"
+_NO_PLAIN_PATH = r"(^|/)\.{0,2}(/|$)"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 
@@ -78,7 +81,7 @@ def read_landing(
     folder = Folder(configure(spark), landing) / provider.name
     if not folder.exists():
         return _in_layout(spark.createDataFrame([], _FILE_SCHEMA), folder, provider)
-    names = "*.json" if dates is None else "{" + ",".join(map(str, dates)) + "}.json"
+    names = _ANY_DATE if dates is None else "{" + ",".join(map(str, dates)) + "}.json"
     # A file that fails to open must not stop the others: the loader reports it and tries next time.
     reader = spark.read.format("binaryFile").options(ignoreCorruptFiles=True, **_FILE_OPTIONS)
     files = in_fewer_tasks(reader.load(folder.uri, pathGlobFilter=names))
@@ -96,7 +99,7 @@ def watch_landing(
     folder.create()
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, **_FILE_OPTIONS)
-    return _in_layout(reader.load(folder.uri, pathGlobFilter="*.json"), folder, provider)
+    return _in_layout(reader.load(folder.uri, pathGlobFilter=_ANY_DATE), folder, provider)
 
 
 def in_fewer_tasks(files: DataFrame) -> DataFrame:
@@ -128,6 +131,11 @@ def write_files(files: DataFrame, landing: str) -> None:
     _write(files.select("file_path", "file_text"), landing, "", "", "")
 
 
+def lay_out(files: DataFrame, landing: str) -> None:
+    """Restore a landing folder from a table of its files, but for strays that lead out of it."""
+    write_files(spread(files).where(~F.col("file_path").rlike(_NO_PLAIN_PATH)), landing)
+
+
 def write_json_arrays(records: DataFrame, landing: str) -> None:
     """Write the JSON texts in ``record`` as one array per ``file_path``.
 
@@ -163,7 +171,7 @@ def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _replace_file(system: fs.FileSystem, root: str, path: str, texts: Iterable[str]) -> None:
     """Write under a hidden name and rename, so that no reader and no retry meets half a file."""
-    if {"", ".", ".."} & set(path.split("/")):
+    if re.search(_NO_PLAIN_PATH, path):
         raise ValueError(f"{path!r} is not a path inside the landing folder")
     folder = posixpath.dirname(f"{root}/{path}")
     hidden = f"{folder}/.{uuid.uuid4().hex}.writing"

@@ -11,7 +11,7 @@ from marketmill.entities.loads import load_time
 from marketmill.functions.documents import is_valid_json
 from marketmill.functions.times import period_number
 from marketmill.plans.warehouse import Warehouse
-from marketmill.providers import LANDED_PROVIDERS
+from marketmill.providers import LANDED_PROVIDERS, PROVIDERS
 from marketmill.sources.landing import in_fewer_tasks, watch_landing
 from marketmill.sources.raw import RawTable
 from marketmill.sources.tables import StoredTable
@@ -61,6 +61,7 @@ class LoadRuns(StatefulJob):
 
     GAP = timedelta(minutes=30)
     COUNTS = ("documents", "null_documents", "invalid_documents")
+    providers = PROVIDERS
     output_mode = "complete"
 
     def __init__(self, spark: SparkSession, output: str):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.entities.articles import article_entries
+from marketmill.providers import NEWS
 from marketmill.sources.tables import MergedTable
 from marketmill.streaming.job import StatefulJob, first_arrivals
 
@@ -20,6 +21,7 @@ class CoverageWindows(StatefulJob):
 
     LENGTH = timedelta(hours=24)
     SLIDE = timedelta(hours=6)
+    providers = (NEWS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):

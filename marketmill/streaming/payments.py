@@ -17,6 +17,7 @@ from marketmill.entities.transactions import (
 )
 from marketmill.functions.forms import MONEY_TOTAL
 from marketmill.operators.unions import union_all
+from marketmill.providers import PAYMENTS
 from marketmill.sources.tables import Batch, MergedTable, StoredTable
 from marketmill.streaming.job import StatefulJob, StreamJob, computed, first_arrivals
 
@@ -30,6 +31,7 @@ class RunningTotals(StreamJob):
     """
 
     GROUP = ("account_number", "currency", "status")
+    providers = (PAYMENTS,)
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -87,6 +89,7 @@ class RefundPairs(StatefulJob):
     """
 
     MAX_DELAY = timedelta(days=180)
+    providers = (PAYMENTS,)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from marketmill.functions.times import period_number
 from marketmill.operators.unions import per_source, union_all
 from marketmill.plans.warehouse import Warehouse
-from marketmill.providers import LANDED_PROVIDERS, NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
-from marketmill.session import concurrently, run_folder, spread
+from marketmill.providers import LANDED_PROVIDERS, Provider
+from marketmill.session import concurrently, run_folder
 from marketmill.sources.inputs import Inputs, input_path, read_input
-from marketmill.sources.landing import with_layout, write_files
+from marketmill.sources.landing import lay_out, with_layout
 from marketmill.sources.tables import StoredTable
 from marketmill.streaming.job import StreamJob, watch_raw
 from marketmill.streaming.loading import LoadRuns, load_landing
@@ -31,43 +31,40 @@ def quotes_stream_staging(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """The typed bars, staged as their documents arrive; one that comes again adds nothing."""
-    return _run(spark, data, BarStaging, QUOTES, output)
+    return _run(spark, data, BarStaging, output)
 
 
 def quotes_stream_last_price(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """The board of each ticker's last price and its change since the previous day."""
-    return _run(spark, data, PriceBoard, QUOTES, output)
+    return _run(spark, data, PriceBoard, output)
 
 
 def payments_stream_totals(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """The running count and sum of transactions per account, currency and status."""
-    return _run(spark, data, RunningTotals, PAYMENTS, output)
+    return _run(spark, data, RunningTotals, output)
 
 
 def payments_stream_refund_pairs(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """Refunds paired with their payments, whichever arrives first."""
-    return _run(spark, data, RefundPairs, PAYMENTS, output)
+    return _run(spark, data, RefundPairs, output)
 
 
 def news_stream_windows(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """The different articles per company in 24-hour windows that start every six hours."""
-    return _run(spark, data, CoverageWindows, NEWS, output)
+    return _run(spark, data, CoverageWindows, output)
 
 
 def loads_stream_sessions(
     spark: SparkSession, data: Inputs, output: str | None = None
 ) -> DataFrame:
     """The runs in which each raw table was loaded, with their null and invalid documents."""
-    job = LoadRuns(spark, output or run_folder(spark, "stream"))
-    streams = concurrently(spark, lambda p: _replay(spark, data, p, job.output), PROVIDERS)
-    job.catch_up(per_source(dict(zip(PROVIDERS, streams))))
-    return job.result()
+    return _run(spark, data, LoadRuns, output)
 
 
 def landing_stream_load(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
@@ -78,7 +75,7 @@ def landing_stream_load(spark: SparkSession, data: Inputs, output: str | None =
     warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
     landing = f"{warehouse.root}/landing"
     for wave in _waves(read_input(spark, data, "landed_files")):
-        write_files(spread(wave), landing)
+        lay_out(wave, landing)
         load_landing(warehouse, landing)
     load_landing(warehouse, landing)
 
@@ -88,11 +85,10 @@ def landing_stream_load(spark: SparkSession, data: Inputs, output: str | None =
     )
 
 
-def _run(
-    spark: SparkSession, data: Inputs, kind: type[StreamJob], provider: Provider, output: str | None
-) -> DataFrame:
+def _run(spark: SparkSession, data: Inputs, kind: type[StreamJob], output: str | None) -> DataFrame:
     job = kind(spark, output or run_folder(spark, "stream"))
-    job.catch_up(_replay(spark, data, provider, job.output))
+    streams = concurrently(spark, lambda one: _replay(spark, data, one, job.output), job.providers)
+    job.catch_up(per_source(dict(zip(job.providers, streams))))
     return job.result()
 
 

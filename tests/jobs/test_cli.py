@@ -5,6 +5,7 @@ import json
 import pytest
 
 from marketmill import cli
+from marketmill.history.upserts import BARS
 from marketmill.providers import NEWS
 from marketmill.sources.csv_copy import write_csv
 from marketmill.sources.inputs import SCHEMAS
@@ -57,13 +58,22 @@ def test_from_extraction_to_marts(spark, table, raw, command, tmp_path):
     assert rows_of(tickers.select("ticker", "status")) == [("acme", "pass")]
 
 
-def test_a_backfill_skips_what_the_watcher_loaded(command, tmp_path):
-    land(tmp_path, {"landing/quotes/acme/2024-02-05.json": "[]"})
+def test_each_command_takes_up_where_the_last_left_off(spark, command, tmp_path):
+    def follow():
+        command("upsert --warehouse ~/w --provider quotes")
+        return rows_of(command("stream --warehouse ~/w --job prices").select("change"))
+
+    land(tmp_path / "landing", {"quotes/acme/2024-02-05.json": quotes(bar())})
     command("watch --warehouse ~/w --landing ~/landing")
-    land(tmp_path, {"landing/quotes/acme/2024-02-06.json": "[]"})
+    assert follow() == [(None,)]
+
+    risen = quotes(bar("2024-02-06T14:30:00", 15.0))
+    land(tmp_path / "landing", {"quotes/acme/2024-02-06.json": risen})
     days = "--start 2024-02-01 --end 2024-03-01"
     loaded = command(f"backfill --warehouse ~/w --landing ~/landing {days}")
     assert [row.documents for row in loaded.collect()] == [1, 1]
+    assert follow() == [(0.5,)]
+    assert BARS.read(spark, tmp_path / "w/current/quotes").count() == 2
 
 
 @pytest.mark.parametrize("line", ["news", "query --name unknown", "query --name news_topics"])

@@ -8,7 +8,7 @@ from marketmill.history import upserts
 from marketmill.history.entries import EntriesTable
 from marketmill.history.snapshots import RawSnapshot, Snapshot
 from marketmill.plans.warehouse import Warehouse
-from marketmill.providers import NEWS, PAYMENTS, QUOTES
+from marketmill.providers import NEWS, PAYMENTS
 from marketmill.quality.assertions import DataTestError
 from marketmill.sources.inputs import SCHEMAS
 from tests.support import odd_rows
@@ -82,12 +82,9 @@ def test_a_raw_snapshot_catches_up_with_new_loads(spark, table, tmp_path):
     ]
 
 
-@pytest.mark.parametrize(
-    ("provider", "upsert"),
-    [(QUOTES, upserts.BARS), (PAYMENTS, upserts.TRANSACTIONS), (NEWS, upserts.ARTICLES)],
-    ids=["bars", "transactions", "articles"],
-)
-def test_batch_order_and_repeats_do_not_change_an_upsert(spark, raw, tmp_path, provider, upsert):
+@pytest.mark.parametrize("upsert", [upserts.BARS, upserts.TRANSACTIONS, upserts.ARTICLES])
+def test_batch_order_and_repeats_do_not_change_an_upsert(spark, raw, tmp_path, upsert):
+    provider = upsert.provider
     rows = getattr(odd_rows, provider.raw_table)()
     upsert.merge(raw(provider, *rows), tmp_path / "at once")
     for batch in (rows[1::2], rows[::2], rows[1::2]):

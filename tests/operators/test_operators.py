@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from marketmill.operators import graphs, pairs
+from marketmill.operators import graphs, pairs, sequences
 from marketmill.operators.quantiles import quantile, ranked_values
 from marketmill.operators.sequences import as_of_join, with_extremes, with_previous
 from marketmill.operators.smoothing import with_moving_averages
@@ -30,10 +30,38 @@ def series(count: int, seed: int = 0) -> list[tuple]:
     return rows
 
 
+@pytest.fixture(autouse=True)
+def small_blocks(monkeypatch):
+    """Cut the hot key into blocks, and leave the others whole."""
+    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", 50)
+
+
 def by_key(rows):
     return group(rows, lambda row: row[0])
 
 
+def test_blocks_stay_small_when_a_key_has_all_its_rows_on_one_day(table):
+    times = [datetime(2024, 2, 5) + timedelta(seconds=second) for second in range(0, 86400, 20)]
+    rows = [("hot", time, 0.0) for time in times] + [("cold", time, 0.0) for time in times[::100]]
+    blocks = sequences.in_blocks(table(SERIES, rows), ["key"], "time")
+    cold, *hot = rows_of(blocks.groupBy("key", "block").count())
+    assert cold == ("cold", None, 44) and max(size for *_, size in hot) <= 50
+
+
+def test_with_succession(table):
+    rows = series(600)
+    numbered = sequences.with_succession(table(SERIES, rows), ["key"], "time")
+    assert_rows(
+        numbered.select("time", "number", "next_time"),
+        "time timestamp_ntz, number bigint, next_time timestamp_ntz",
+        [
+            (row[1], number, following and following[1])
+            for own in by_key(rows).values()
+            for number, (row, following) in enumerate(zip(own, [*own[1:], None]), 1)
+        ],
+    )
+
+
 def test_with_previous(table):
     rows = series(600)
     assert_rows(

@@ -7,6 +7,9 @@ from marketmill.cli import QUERIES
 from marketmill.crosscheck import plain_sql
 from marketmill.sources.inputs import SCHEMAS, input_path
 from tests.support.compare import assert_rows
+from tests.support.together import run_together
+
+STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
 @pytest.fixture(scope="module")
@@ -17,8 +20,13 @@ def database(samples):
         yield connection
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
-def test_query_agrees_with_sql(spark, samples, database, name):
-    expected, found = database.sql(plain_sql(QUERIES[name])), QUERIES[name](spark, samples)
+@pytest.fixture(scope="module")
+def results(spark, samples):
+    return run_together(spark, samples, STATED)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_agrees_with_sql(database, results, name):
+    expected, found = database.sql(plain_sql(QUERIES[name])), results[name].result()
     assert found.columns == expected.columns
     assert_rows(found, found.schema.toDDL(), expected.fetchall())
