@@ -13,6 +13,10 @@ from marketmill.functions.text import distinct_words, headline
 
 VOCABULARY_SIZE = 1 << 16
 WORDS_PER_LABEL = 6
+
+# Connecting words that headlines are fond of and Spark's English stop list lacks.
+MORE_STOP_WORDS = ("ahead", "amid", "despite", "says", "toward", "via", "without")
+
 MIX_SCHEMA = (
     "company string, week date, topic int, articles bigint, "
     "share double, change double, top_words string"
@@ -21,8 +25,8 @@ MIX_SCHEMA = (
 
 def examples(mentions: DataFrame) -> DataFrame:
     """Per dated mention, the ``words`` of its title besides stop words, company and publisher."""
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    ignored = F.array_append(stop_words, F.lower("company"))
+    stop_words = [*StopWordsRemover.loadDefaultStopWords("english"), *MORE_STOP_WORDS]
+    ignored = F.array_append(F.lit(stop_words), F.lower("company"))
     return (
         mentions.where("published_at IS NOT NULL")
         .select(

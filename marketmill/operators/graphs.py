@@ -11,38 +11,35 @@ from pyspark.sql import functions as F
 from marketmill.operators.joins import attach
 from marketmill.session import materialize
 
+# Each pass over a forest follows this many pointers, all as far as they reached in the pass before.
+JUMPS_PER_PASS = 3
+
 
 def find_roots(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The ``root`` and ``depth`` of every ``node`` that has a ``parent`` and reaches a root.
 
     Nodes in a circle, or leading into one, are left out. Names count within ``scope``. Every
-    pass doubles the distance covered, and a pass that finishes no node proves the rest cyclic.
+    pass multiplies the distance covered, and a pass that finishes no node proves the rest cyclic.
     """
-    walking = links.select(
-        *scope,
-        "node",
-        F.col("parent").alias("root"),
-        F.lit(1).cast("long").alias("depth"),
-        F.lit(False).alias("arrived"),
-    )
-    finished = walking.limit(0)
-    while not walking.isEmpty():
+    walking = links.selectExpr(*scope, "node", "parent AS root", "1L AS depth", "false AS arrived")
+    finished = walking.where("arrived")
+    while True:
         onward = finished.unionByName(walking).select(
             *scope, F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("next")
         )
-        moved = materialize(
-            attach(walking, onward, [*scope, "root"], "left").select(
+        for _ in range(JUMPS_PER_PASS):
+            walking = attach(walking, onward, [*scope, "root"], "left").selectExpr(
                 *scope,
                 "node",
-                F.coalesce("next.root", "root").alias("root"),
-                (F.col("depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-                F.coalesce("next.arrived", F.lit(True)).alias("arrived"),
+                "coalesce(next.root, root) AS root",
+                "depth + coalesce(next.depth, 0) AS depth",
+                "coalesce(next.arrived, true) AS arrived",
             )
-        )
-        if moved.where("arrived").isEmpty():
-            break
-        finished, walking = finished.unionByName(moved.where("arrived")), moved.where("NOT arrived")
-    return finished.drop("arrived")
+        moved = materialize(walking)
+        arrived, walking = moved.where("arrived"), moved.where("NOT arrived")
+        finished = finished.unionByName(arrived)
+        if walking.isEmpty() or arrived.isEmpty():
+            return finished.drop("arrived")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,24 +48,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each node hooks onto its least neighbour, the resulting trees contract into their roots, and
     that repeats on the ever smaller graph. The number of passes is logarithmic in its size.
     """
-    contractions = []
+    placed = edges.selectExpr("a AS node", "b AS root").where("false")
     while True:
         edges = materialize(
             edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
         )
         if edges.isEmpty():
-            break
+            return materialize(placed).withColumnRenamed("root", "component")
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
-        roots = find_roots(materialize(hooks)).select("node", "root")
-        contractions.append(roots)
+        roots = find_roots(hooks).select("node", "root")
+        placed = _rename(placed, "root", roots).unionByName(roots)
         edges = _rename(_rename(edges, "a", roots), "b", roots)
 
-    def compose(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return materialize(_rename(earlier, "root", later).unionByName(later))
-
-    found = reversed(contractions or [edges.toDF("node", "root")])
-    return reduce(compose, found).withColumnRenamed("root", "component")
-
 
 def _rename(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     named = attach(frame, roots.toDF(column, "_new_name"), [column], "left")

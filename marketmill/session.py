@@ -61,10 +61,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere. Readers and parsers call this themselves."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    # By default Spark lists every folder in a task of its own, and there is one folder per key.
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    for key, value in (PREFERRED_SETTINGS | listing).items():
+    for key, value in (PREFERRED_SETTINGS | _task_counts(spark)).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -78,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="marketmill-"))
         folder = context.getCheckpointDir()
@@ -126,3 +123,15 @@ def concurrently(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def _task_counts(spark: SparkSession) -> dict[str, int]:
+    cores = spark.sparkContext.defaultParallelism
+    # Spark would list every folder in a task of its own, and the landing folder has one per key.
+    counts = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": max(2 * cores, 16)}
+    # Adaptive execution cannot merge a stream's 200 partitions, which is felt on one machine.
+    return counts | ({"spark.sql.shuffle.partitions": cores} if _is_local(spark) else {})
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmill.providers import PROVIDERS, Provider
@@ -32,16 +33,17 @@ def input_path(folder: str, name: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at ``path``, with the declared schema of the table ``name``."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(path)
+    """Parquet files from elsewhere as the table ``name``. A missing column is an error."""
+    return read_input(spark, {name: spark.read.parquet(path)}, name)
 
 
 def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
     """One input table, with its declared columns."""
+    configure(spark)
     if isinstance(data, Mapping):
-        configure(spark)
-        return data[name].select(StructType.fromDDL(SCHEMAS[name]).names)
-    return read_parquet(spark, input_path(data, name), name)
+        fields = StructType.fromDDL(SCHEMAS[name])
+        return data[name].select([F.col(field.name).cast(field.dataType) for field in fields])
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data, name))
 
 
 def read_raw(spark: SparkSession, data: Inputs, provider: Provider) -> DataFrame:

@@ -151,9 +151,9 @@ class MergedTable:
     ``combine`` reduces any rows to one per key, and must give the same result however they
     are grouped or ordered: the latest row, a sum, a maximum.
 
-    Changes scatter over all keys, so no partitioning spares a rewrite. Instead, small batches
-    wait beside the table, where ``read`` takes them into account, until they reach a share of
-    its size. A merge then costs in proportion to its batch, not to the table.
+    Changes scatter over all keys, so no partitioning spares a rewrite. Instead, batches wait
+    beside the table, where ``read`` takes them into account. Once they exceed a share of its size,
+    the next merge folds them in. On average a merge thus costs in proportion to its batch.
     """
 
     MAX_WAITING_SHARE = 0.1
@@ -165,10 +165,13 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Merge a batch. Repeating the most recent merge under its label changes nothing."""
-        self.stored.append(self._combine(changes), label)
-        batches = self.stored.batches()
-        if self._rewrite_is_due(batches):
-            self.stored.replace(self.read(), batches[-1].label)
+        if label and self.stored.find(label):
+            return
+        if self._rewrite_is_due():
+            rows = changes.unionByName(self.stored.read(), allowMissingColumns=True)
+            self.stored.replace(self._combine(rows), label)
+        else:
+            self.stored.append(self._combine(changes), label)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -176,11 +179,12 @@ class MergedTable:
         rows = self.stored.read(batches)
         return self._combine(rows) if len(batches) > 1 else rows
 
-    def _rewrite_is_due(self, batches: Sequence[Batch]) -> bool:
+    def _rewrite_is_due(self) -> bool:
         current = Folder(self.stored.spark, self.stored.location)
-        base, *waiting = ((current / batch.folder_name).size() for batch in batches)
+        sizes = [(current / batch.folder_name).size() for batch in self.stored.batches()]
+        base, *waiting = sizes or [0]
         too_large = sum(waiting) > self.MAX_WAITING_SHARE * base
-        return too_large or len(waiting) > self.MAX_WAITING_BATCHES
+        return too_large or len(waiting) >= self.MAX_WAITING_BATCHES
 
 
 def store(frame: DataFrame, path: str, audit: Audit | None = None) -> DataFrame:

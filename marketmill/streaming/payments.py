@@ -18,7 +18,7 @@ from marketmill.entities.transactions import (
 from marketmill.functions.forms import MONEY_TOTAL
 from marketmill.operators.unions import union_all
 from marketmill.providers import PAYMENTS
-from marketmill.sources.tables import Batch, MergedTable, StoredTable
+from marketmill.sources.tables import Batch, StoredTable
 from marketmill.streaming.job import StatefulJob, StreamJob, computed, first_arrivals
 
 
@@ -36,13 +36,15 @@ class RunningTotals(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.changes = StoredTable(spark, f"{output}/changes")
-        self.totals = MergedTable(spark, f"{output}/totals", self._add_up)
+        self.totals = StoredTable(spark, f"{output}/totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         version = F.struct(*VERSION_ORDER, "currency", "status", "amount")
         return transaction_versions(stream).select(*TRANSACTION_KEY, version.alias("new"))
 
     def write(self, batch: DataFrame, label: str) -> None:
+        if self.totals.find(label):
+            return
         logged = self.changes.find(label) or self._log_changes(batch, label)
         moves = (
             self.changes.read([logged])
@@ -57,7 +59,10 @@ class RunningTotals(StreamJob):
                 f"CAST(int(sign) * coalesce(version.amount, 0) AS {MONEY_TOTAL}) AS total",
             )
         )
-        self.totals.merge(moves, label)
+        if self.totals.batches():
+            moves = moves.unionByName(self.totals.read())
+        sums = [F.sum(column).alias(column) for column in ("transactions", "amounts", "total")]
+        self.totals.replace(moves.groupBy(*self.GROUP).agg(*sums).where("transactions > 0"), label)
 
     def result(self) -> DataFrame:
         total = "IF(amounts > 0, total, NULL) AS total"
@@ -75,11 +80,6 @@ class RunningTotals(StreamJob):
             winners = arrived.join(current, key, "left").where("old IS NULL OR new > old")
             return self.changes.append(winners, label)
 
-    def _add_up(self, moves: DataFrame) -> DataFrame:
-        sums = [F.sum(column).alias(column) for column in ("transactions", "amounts", "total")]
-        totals = moves.groupBy(*self.GROUP).agg(*sums)
-        return totals.where("transactions <> 0 OR amounts <> 0 OR total <> 0")
-
 
 class RefundPairs(StatefulJob):
     """Append each pair of a refund and its payment as soon as both have arrived.

@@ -18,7 +18,7 @@ from marketmill.session import concurrently, run_folder
 from marketmill.sources.inputs import Inputs, input_path, read_input
 from marketmill.sources.landing import lay_out, with_layout
 from marketmill.sources.tables import StoredTable
-from marketmill.streaming.job import StreamJob, watch_raw
+from marketmill.streaming.job import FILES_PER_BATCH, StreamJob, watch_raw
 from marketmill.streaming.loading import LoadRuns, load_landing
 from marketmill.streaming.news import CoverageWindows
 from marketmill.streaming.payments import RefundPairs, RunningTotals
@@ -101,8 +101,8 @@ def _replay(spark: SparkSession, data: Inputs, provider: Provider, output: str)
         copy = StoredTable(spark, f"{output}/{provider.raw_table}")
         copy.append(table.repartition(BATCHES * spark.sparkContext.defaultParallelism), "copy")
         path, table = copy.location, copy.read()
-    files = len(table.inputFiles())
-    return watch_raw(spark, path, provider, files_per_batch=max(files // BATCHES, 1))
+    share = max(len(table.inputFiles()) // BATCHES, 1)
+    return watch_raw(spark, path, provider, files_per_batch=min(share, FILES_PER_BATCH))
 
 
 def _waves(files: DataFrame) -> list[DataFrame]:

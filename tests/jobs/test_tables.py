@@ -60,14 +60,14 @@ def test_a_follower_transforms_each_batch_once(spark, tmp_path):
     assert ids(follower) == [10, 11, 102]
 
 
-def test_small_merges_wait_and_large_ones_rewrite(spark, tmp_path):
+def test_merges_wait_until_they_are_worth_a_rewrite(spark, tmp_path):
     table = MergedTable(spark, tmp_path, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     batches = []
-    for size, label in [(50_000, "a"), (1, "b"), (1, "b"), (20_000, "c"), (20_000, "c")]:
+    for size, label in [(50_000, "a"), (1, "b"), (1, "b"), (20_000, "c"), (3, "d"), (3, "d")]:
         table.merge(spark.range(size).withColumn("n", F.lit(1)), label)
         batches.append(len(table.stored.batches()))
-    assert batches == [1, 2, 2, 1, 1]
-    assert rows_of(table.read().groupBy("n").count()) == [(1, 30_000), (2, 19_999), (3, 1)]
+    assert batches == [1, 2, 2, 3, 1, 1]
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 30_000), (2, 19_997), (3, 2), (4, 1)]
 
 
 def test_steps_lie_in_the_shared_folder_until_they_are_removed(spark, monkeypatch):
