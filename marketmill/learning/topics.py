@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketmill.functions.text import distinct_words, headline
 
 VOCABULARY_SIZE = 1 << 16
+MIN_TITLES_PER_STEP = 1000
 WORDS_PER_LABEL = 6
 
 # Connecting words that headlines are fond of and Spark's English stop list lacks.
@@ -39,13 +40,14 @@ def examples(mentions: DataFrame) -> DataFrame:
 
 
 def fit(titles: DataFrame, topics: int = 8, steps: int = 20) -> PipelineModel:
-    """Latent Dirichlet allocation, learned online so that each title is seen about four times."""
+    """Latent Dirichlet allocation, learned online in one pass, or several if titles are few."""
+    share_per_step = min(max(1 / steps, MIN_TITLES_PER_STEP / titles.count()), 1.0)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
         LDA(
             k=topics,
             maxIter=steps,
-            subsamplingRate=min(4 / steps, 1.0),
+            subsamplingRate=share_per_step,
             learningOffset=1.0,
             optimizeDocConcentration=False,
             seed=0,

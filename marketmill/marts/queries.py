@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.defaults import RUN_TIME
 from marketmill.entities.reading import Entities
+from marketmill.functions.times import as_utc
 from marketmill.marts import (
     accounts,
     companies,
@@ -98,7 +99,7 @@ def payments_pending_aging(
     spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """The money still pending per account, and the age of the oldest transaction."""
-    return accounts.pending_aging(Entities(spark, data).transactions(), run_time.date())
+    return accounts.pending_aging(Entities(spark, data).transactions(), as_utc(run_time).date())
 
 
 def payments_settlement_times(spark: SparkSession, data: Inputs) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.entities.bars import by_trade_date, has_close, quote_records, trade_date
@@ -10,7 +10,7 @@ from marketmill.entities.loads import load_time
 from marketmill.entities.transactions import account_pages
 from marketmill.functions import forms
 from marketmill.functions.keys import fingerprint
-from marketmill.functions.times import is_weekday
+from marketmill.functions.times import is_weekday, next_weekday
 from marketmill.operators.joins import attach
 from marketmill.operators.ranking import latest
 from marketmill.operators.sequences import with_extremes
@@ -34,24 +34,21 @@ def missing_days(raw_quotes: DataFrame) -> DataFrame:
         .select("ticker", trade_date().alias("trade_date"))
         .distinct()
     )
-    # One row per date: the calendar bounds this window and the broadcast.
-    in_order = Window.orderBy("trade_date")
-    place = F.struct(
-        F.row_number().over(in_order).alias("number"),
-        F.lag("trade_date").over(in_order).alias("day_before"),
-        F.lead("trade_date").over(in_order).alias("day_after"),
-    )
-    calendar = covered.select("trade_date").distinct().withColumn("place", place)
+    # One row per date, so the calendar bounds the broadcast.
+    trading_days = F.broadcast(covered.selectExpr("trade_date AS day").distinct())
+    skipped = F.sequence(F.date_add("trade_date", 1), F.date_sub("next_date", 1))
     return (
-        covered.join(F.broadcast(calendar), "trade_date")
-        .withColumn("previous", F.lag("place").over(by_trade_date()))
-        .selectExpr(
-            "ticker",
-            "previous.day_after AS gap_start",
-            "place.day_before AS gap_end",
-            "bigint(place.number - previous.number - 1) AS missing_days",
+        covered.withColumn("next_date", F.lead("trade_date").over(by_trade_date()))
+        .where(F.col("next_date") > next_weekday("trade_date"))
+        .withColumn("day", F.explode(skipped))
+        .join(trading_days, "day")
+        .groupBy("ticker", "trade_date")
+        .agg(
+            F.min("day").alias("gap_start"),
+            F.max("day").alias("gap_end"),
+            F.count("*").alias("missing_days"),
         )
-        .where("missing_days > 0")
+        .drop("trade_date")
     )
 
 

@@ -25,7 +25,7 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the direct children that start with ``prefix``."""
         children = self._system.listStatus(self._path) if self.exists() else []
         names = (child.getPath().getName() for child in children)

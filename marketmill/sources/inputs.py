@@ -41,6 +41,8 @@ def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
     """One input table, with its declared columns."""
     configure(spark)
     if isinstance(data, Mapping):
+        if name not in data:
+            raise ValueError(f"the table {name} is needed, but only these are given: {list(data)}")
         fields = StructType.fromDDL(SCHEMAS[name])
         return data[name].select([F.col(field.name).cast(field.dataType) for field in fields])
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data, name))

@@ -3,7 +3,7 @@
     TABLE/generation=00000001/batch=00000001/part-....parquet
     TABLE/generation=00000001/batch=00000002.LABEL/part-....parquet
 
-Spark writes a batch under a hidden name, and one rename publishes it. Readers see the batches
+Spark writes a batch into a hidden folder, and one rename publishes it. Readers see the batches
 of the newest generation. Published files are never changed or removed, so a stopped job leaves
 the previous state readable. A table has one writer at a time.
 """
@@ -24,6 +24,7 @@ from marketmill.sources.folders import Folder
 Transform = Callable[[DataFrame], DataFrame]
 Audit = Callable[[DataFrame], None]
 
+PENDING = "_pending"
 SCHEMA_NOTE = "_schema.json"
 
 
@@ -102,7 +103,8 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """Older generations and leftovers of stopped writes, for a retention job to remove."""
-        names = self._root.names("generation=")[:-1] + self._root.names("_pending-")
+        stopped = [f"{PENDING}/{name}" for name in (self._root / PENDING).names()]
+        names = self._root.names("generation=")[:-1] + stopped
         return [f"{self._root.uri}/{name}" for name in names]
 
     def _last_number(self) -> int:
@@ -119,7 +121,7 @@ class StoredTable:
         return self._generation(self._last_generation())
 
     def _pending(self) -> Folder:
-        return self._root / f"_pending-{uuid.uuid4().hex}"
+        return self._root / f"{PENDING}/{uuid.uuid4().hex}"
 
     def _add(self, frame: DataFrame, batch: Batch, audit: Audit | None = None) -> Batch:
         pending, current = self._pending(), self._current()

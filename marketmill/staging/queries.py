@@ -1,4 +1,8 @@
-"""The staging models over the input tables. What a model cannot read is quarantined."""
+"""The staging models over the input tables.
+
+What a model cannot read goes to the table at the option ``quarantine`` or, without one, to a new
+place in the shared folder. With the option ``strict=True`` it fails the job instead.
+"""
 
 from __future__ import annotations
 
@@ -13,50 +17,63 @@ from marketmill.staging import news, payments, quotes
 from marketmill.staging.model import Model
 
 
-def _stage(
-    spark: SparkSession,
-    data: Inputs,
-    model: Model,
-    run_time: datetime = RUN_TIME,
-    quarantine: str | None = None,
-    strict: bool = False,
+def stg_news_documents(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
 ) -> DataFrame:
-    """Build ``model`` from its raw table in ``data``. The queries below take these options."""
-    raw = read_raw(spark, data, model.provider)
-    quarantine = quarantine or run_folder(spark, f"{model.name}_quarantine")
-    return model.build(raw, run_time, quarantine, strict)
-
-
-def stg_news_documents(spark: SparkSession, data: Inputs, **options) -> DataFrame:
     """One row per loaded news search: its feed header and its entries, under a content key."""
-    return _stage(spark, data, news.DOCUMENTS, **options)
+    return _stage(spark, data, news.DOCUMENTS, run_time, **options)
 
 
-def stg_news_entries(spark: SparkSession, data: Inputs, **options) -> DataFrame:
+def stg_news_entries(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
+) -> DataFrame:
     """One row per entry of each loaded news search."""
-    return _stage(spark, data, news.ENTRIES, **options)
+    return _stage(spark, data, news.ENTRIES, run_time, **options)
 
 
-def stg_news_feeds(spark: SparkSession, data: Inputs, **options) -> DataFrame:
+def stg_news_feeds(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
+) -> DataFrame:
     """One row per loaded news search, with the members of its feed header as columns."""
-    return _stage(spark, data, news.FEEDS, **options)
+    return _stage(spark, data, news.FEEDS, run_time, **options)
 
 
-def stg_payment_pages(spark: SparkSession, data: Inputs, **options) -> DataFrame:
+def stg_payment_pages(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
+) -> DataFrame:
     """One row per loaded report page, with its account, dates and counts typed."""
-    return _stage(spark, data, payments.PAGES, **options)
+    return _stage(spark, data, payments.PAGES, run_time, **options)
 
 
-def stg_payment_details(spark: SparkSession, data: Inputs, **options) -> DataFrame:
+def stg_payment_details(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
+) -> DataFrame:
     """One row per element of each report page, with the transaction still as JSON."""
-    return _stage(spark, data, payments.DETAILS, **options)
+    return _stage(spark, data, payments.DETAILS, run_time, **options)
 
 
-def stg_payment_transactions(spark: SparkSession, data: Inputs, **options) -> DataFrame:
+def stg_payment_transactions(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
+) -> DataFrame:
     """One row per transaction on each report page, with its members as columns."""
-    return _stage(spark, data, payments.TRANSACTIONS, **options)
+    return _stage(spark, data, payments.TRANSACTIONS, run_time, **options)
 
 
-def stg_quote_bars(spark: SparkSession, data: Inputs, **options) -> DataFrame:
+def stg_quote_bars(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME, **options
+) -> DataFrame:
     """One row per different priced bar of each different quote document."""
-    return _stage(spark, data, quotes.BARS, **options)
+    return _stage(spark, data, quotes.BARS, run_time, **options)
+
+
+def _stage(
+    spark: SparkSession,
+    data: Inputs,
+    model: Model,
+    run_time: datetime,
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    raw = read_raw(spark, data, model.provider)
+    quarantine = quarantine or run_folder(spark, f"{model.name}_quarantine")
+    return model.build(raw, run_time, quarantine, strict)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketmill.operators import sequences
 from marketmill.session import build_session
 from tests.support.odd_rows import copy_with_odd_rows
 from tests.support.plain import Tables
@@ -52,13 +51,6 @@ def data(samples, tmp_path_factory):
     return Tables(folder)
 
 
-@pytest.fixture
-def run(spark, data, monkeypatch):
-    """Run a query over the data folder, with blocks so small that its busiest keys are cut."""
-    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", 500)
-    return lambda query, **options: query(spark, data.folder, **options)
-
-
 @pytest.fixture
 def table(spark):
     """Make a DataFrame from a schema and rows."""

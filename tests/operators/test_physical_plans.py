@@ -25,26 +25,26 @@ def plan(capsys, settings):
 
 
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.name)
-def test_only_the_bars_need_a_shuffle(spark, data, plan, model):
-    explained = plan(model.build(read_input(spark, data.folder, model.provider.raw_table)))
+def test_only_the_bars_need_a_shuffle(spark, samples, plan, model):
+    explained = plan(model.build(read_input(spark, samples, model.provider.raw_table)))
     assert explained.count("Exchange") == (model is quotes.BARS)
     assert explained.count("from_json") <= 1
     assert "Python" not in explained
 
 
-def test_a_chain_of_models_parses_each_document_once(spark, data, plan):
+def test_a_chain_of_models_parses_each_document_once(spark, samples, plan):
     last = next(model for model in MODELS if model.name == "stg_payment_transactions")
-    built = last.build(read_input(spark, data.folder, PAYMENTS.raw_table))
+    built = last.build(read_input(spark, samples, PAYMENTS.raw_table))
     assert plan(built.where("transaction_status = 'S'")).count("parseJson") == 1
 
 
-def test_load_monitoring_reads_only_the_stamps(run, plan):
-    scanned = re.findall(r"ReadSchema: (\S+)", plan(run(quality.raw_load_anomalies)))
-    assert scanned == ["struct<_loaded_at:string>"] * 3
+def test_load_monitoring_reads_only_the_stamps(spark, samples, plan):
+    explained = plan(quality.raw_load_anomalies(spark, samples))
+    assert re.findall(r"ReadSchema: (\S+)", explained) == ["struct<_loaded_at:string>"] * 3
 
 
-def test_copies_are_dropped_before_the_shuffle(run, plan):
-    explained = plan(run(marts.payments_daily_balances))
+def test_copies_are_dropped_before_the_shuffle(spark, samples, plan):
+    explained = plan(marts.payments_daily_balances(spark, samples))
     limit_below_shuffle = r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* 1, Partial"
     assert re.search(limit_below_shuffle, explained)
 
