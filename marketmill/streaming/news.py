@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from marketmill.entities.articles import article_entries
 from marketmill.providers import NEWS
 from marketmill.sources.tables import MergedTable
-from marketmill.streaming.job import StatefulJob, first_arrivals
+from marketmill.streaming.job import StreamJob, drain_replay, first_arrivals
 
 
-class CoverageWindows(StatefulJob):
+class CoverageWindows(StreamJob):
     """Keep the exact number of different articles per company in sliding windows.
 
     The stream lets an article through once per company and window, so counts simply add up.
@@ -38,6 +38,7 @@ class CoverageWindows(StatefulJob):
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
+        drain_replay(batch, self.counts.stored, label)
         self.counts.merge(batch.withColumn("articles", F.lit(1)), label)
 
     def result(self) -> DataFrame:

@@ -19,7 +19,7 @@ from marketmill.functions.forms import MONEY_TOTAL
 from marketmill.operators.unions import union_all
 from marketmill.providers import PAYMENTS
 from marketmill.sources.tables import Batch, StoredTable
-from marketmill.streaming.job import StatefulJob, StreamJob, computed, first_arrivals
+from marketmill.streaming.job import StreamJob, computed, drain_replay, first_arrivals
 
 
 class RunningTotals(StreamJob):
@@ -81,7 +81,7 @@ class RunningTotals(StreamJob):
             return self.changes.append(winners, label)
 
 
-class RefundPairs(StatefulJob):
+class RefundPairs(StreamJob):
     """Append each pair of a refund and its payment as soon as both have arrived.
 
     Either may come any time after the other, so all have to be remembered. They wait in a table
@@ -111,6 +111,7 @@ class RefundPairs(StatefulJob):
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
+        drain_replay(batch, self.sides, label)
         stored = self.sides.append(batch, label)
         earlier = [other for other in self.sides.batches() if other.number < stored.number]
         new = self.sides.read([stored])
