@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketmill.operators.joins import attach
 from marketmill.session import materialize
 
-# Each pass over a forest follows this many pointers, all as far as they reached in the pass before.
+# More jumps in a pass mean more joins in it, but fewer passes to write out.
 JUMPS_PER_PASS = 3
 
 

@@ -16,7 +16,7 @@ from marketmill.functions.times import period_number
 from marketmill.operators.joins import attach
 from marketmill.session import materialize
 
-ROWS_PER_BLOCK = 100_000
+ROWS_PER_BLOCK = 10_000
 LONGEST_BLOCK_SECONDS = 86400
 SHORTEST_BLOCK_SECONDS = 60
 
