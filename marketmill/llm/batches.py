@@ -38,6 +38,38 @@ def lower_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, numbers[filled], per_text)
 
 
+def lower_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the ``lower_words``, and their number per text.
+
+    It sums over a word's blocks of eight bytes, each scrambled with the bytes that remain.
+    """
+    spaced = pc.binary_join_element_wise("", pc.ascii_lower(texts), " " * 8, " ")
+    data, offsets = contents(spaced)
+    in_word = (data != 0x20) & (data - np.uint8(0x09) > 4)
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    blocks = (ends - starts + 7) >> 3
+    at = np.repeat(starts, blocks) + 8 * places_in(blocks)
+    remaining = np.repeat(ends, blocks) - at
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    own = eight_bytes[at] << (64 - 8 * np.minimum(remaining, 8)).view(np.uint64)
+    mixed = scramble(scramble(own) + remaining.view(np.uint64))
+    sums = np.append(np.uint64(0), np.cumsum(mixed))[offsets_of(blocks)]
+    return np.diff(sums), np.diff(np.searchsorted(starts, offsets))
+
+
+def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of non-null strings or byte strings, and the offsets of the values in them."""
+    offsets = offsets_of(pc.binary_length(values).to_numpy())
+    data = pa.concat_arrays([values]).buffers()[2] or b""
+    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
+
+
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of consecutive runs of numbers, which Spark moves far faster than arrays."""
+    offsets = pa.array(offsets_of(sizes) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
+
+
 def strings(values: pa.Array) -> np.ndarray:
     """The values as Python objects, made in bulk."""
     return values.to_numpy(zero_copy_only=False)

@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketmill.llm.batches import in_batches, strings
+from marketmill.llm.batches import contents, in_batches, strings
 from marketmill.llm.frames import whole_text, with_fields
 from marketmill.llm.tokens import (
+    CHUNKED_BYTES,
     ID_TYPE,
     LETTER_OF_BYTE,
-    contents,
     encode_by_chunks,
     pack_ids,
     token_bytes,
@@ -63,7 +63,8 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 
         return encode_batch
 
-    return with_fields(docs, in_batches(whole_text(), "ids binary, n_tokens long", prepare))
+    encoded = in_batches(whole_text(), "ids binary, n_tokens long", prepare, CHUNKED_BYTES)
+    return with_fields(docs, encoded)
 
 
 def decode(rows: DataFrame, definition: str, readable: bool = False) -> DataFrame:

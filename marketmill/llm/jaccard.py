@@ -26,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.llm.batches import in_batches, slices
+from marketmill.llm.batches import in_batches, packed, slices
 from marketmill.llm.frames import document_key, releasing_shuffles, whole_text, with_fields
-from marketmill.llm.shingles import Similarity
+from marketmill.llm.sharing import count_shared
+from marketmill.llm.shingles import Entries, Similarity
 from marketmill.operators.graphs import connected_components
 from marketmill.operators.joins import attach
 from marketmill.session import materialize
@@ -37,7 +38,7 @@ from marketmill.session import materialize
 PACK_BYTES, PACK_TEXTS = 512 << 10, 512
 
 # Shingling needs some twenty times a text's size, so it takes small slices.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 512 << 10
 
 
 class Joined(NamedTuple):
@@ -73,15 +74,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with releasing_shuffles(docs.sparkSession):
         members, texts = _screen(docs, similarity)
         components = connected_components(_links(texts, similarity, every_pair=False))
-    texts = texts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "doc_id", "text_md5", F.coalesce("component", "id").alias("component")
+    linked = texts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "text_md5", F.coalesce("component", "id").cast("string").alias("component")
     )
     own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_md5")
-    leaders = texts.groupBy("component").agg(F.min(own).alias("leader"))
-    led = attach(texts, leaders, ["component"]).select("text_md5", "leader")
-    leader = F.coalesce("leader", own)
-    return members.join(led, "text_md5", "left").select(
-        *members.columns, leader["doc_id"].alias("component_id"), (leader == own).alias("first")
+    worded = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_md5"))
+    grouped = members.join(linked, "text_md5", "left").withColumn(
+        "component", F.coalesce(worded, document_key(F.col("text_md5")))
+    )
+    leaders = grouped.groupBy("component").agg(F.min(own).alias("leader"))
+    return attach(grouped, leaders, ["component"]).select(
+        *members.columns,
+        F.col("leader.doc_id").alias("component_id"),
+        (F.col("leader") == own).alias("first"),
     )
 
 
@@ -104,71 +109,50 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """All rows with their set sizes, and the distinct texts that may have a link or a copy."""
-
-    def measure(texts: pa.Array):
-        sizes = similarity.sets(texts).sizes
-        return sizes, similarity.needed(sizes, 0), similarity.needed(sizes, 1)
-
-    docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    schema = "n_shingles long, needed_even long, needed_odd long"
-    counted = docs.join(_lone_subsets(docs, similarity).hint("shuffle_hash"), "doc_id", "left")
-    rows = materialize(
-        with_fields(counted, in_batches(F.col("text"), schema, lambda: measure, SLICE_BYTES))
-        .fillna(0, ["lone_even", "lone_odd"])
-        .selectExpr(
-            "doc_id",
-            "md5(text) AS text_md5",
-            "n_shingles",
-            "lone_even + lone_odd AS lone",
-            "IF(lone_even < needed_even OR lone_odd < needed_odd, text, NULL) AS text",
-        )
+    """All rows with their set sizes, and the distinct texts that may link with another text."""
+
+    def sign(texts: pa.Array):
+        sets = similarity.sets(texts)
+        signatures, per_text, slack = similarity.subsets(sets)
+        return sets.sizes, packed(signatures, per_text), *slack
+
+    docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).withColumns(
+        {"text_md5": F.md5("text"), "holder": F.xxhash64("text")}
     )
+    schema = "n_shingles long, signatures binary, slack_even long, slack_odd long"
+    signed = in_batches(F.col("text"), schema, lambda: sign, SLICE_BYTES)
+    rows = materialize(with_fields(docs, signed).drop("text"))
+
     # The high bits of an id put texts with few subsets of their own, and many copies, first.
-    oddness = F.least(F.min("lone") + 40 - F.floor(F.log2(F.count("*"))), F.lit(255))
+    lone = F.expr("subsets - shared_even - shared_odd")
+    oddness = lone + 40 - F.floor(F.log2("copies"))
+    crowded = (
+        rows.groupBy("text_md5", "holder", "slack_even", "slack_odd")
+        .agg(F.count("*").alias("copies"), F.expr("max(length(signatures)) DIV 8 AS subsets"))
+        .join(count_shared(rows.select("holder", "signatures")), "holder", "left")
+        .fillna(0)
+        .where("shared_even > slack_even OR shared_odd > slack_odd")
+        .select("text_md5", F.greatest(F.least(oddness, F.lit(255)), F.lit(0)).alias("oddness"))
+    )
     texts = (
-        rows.where("text IS NOT NULL")
-        .groupBy("text_md5", "text")
-        .agg(F.min("doc_id").alias("doc_id"), oddness.alias("oddness"))
+        docs.join(materialize(crowded).hint("shuffle_hash"), "text_md5")
+        .select("text", "oddness")
+        .distinct()
+        .withColumn("text_md5", F.md5("text"))
         .withColumn("id", F.shiftleft("oddness", 55) + F.monotonically_increasing_id())
     )
     return rows.select("doc_id", "text_md5", "n_shingles"), materialize(texts)
 
 
-def _lone_subsets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``doc_id`` that names one row, how many of its subsets no other row has, by side."""
-
-    def subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, entries in _entries(batches, similarity, complete=False):
-            yield pa.record_batch({"doc_id": ids, "signature": entries.signature})
-
-    odd = F.col("signature").bitwiseAND(1) == 1
-    return materialize(
-        docs.mapInArrow(subsets, "doc_id long, signature long")
-        .groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"))
-        .where("holders = 1")
-        .groupBy("doc_id")
-        .agg(F.count_if(~odd).alias("lone_even"), F.count_if(odd).alias("lone_odd"))
-        .join(docs.groupBy("doc_id").count().where("count = 1"), "doc_id", "left_semi")
-    )
-
-
-def _entries(batches: Iterator[pa.RecordBatch], similarity: Similarity, complete: bool):
-    """The index entries of batches of (id, text), each beside the id of its text."""
-    for batch in batches:
-        ids, texts = batch.columns
-        for part in slices(texts, SLICE_BYTES):
-            for entries in similarity.entries(similarity.sets(texts[part]), complete):
-                yield ids[part].take(entries.owner), entries
-
-
 def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The index entries that match another, with the lengths of their signature's two lists."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, entries in _entries(batches, similarity, complete=True):
-            yield pa.record_batch([ids, *entries[1:]], ["id", *entries._fields[1:]])
+        for batch in batches:
+            for part in slices(batch["text"], SLICE_BYTES):
+                for owner, *rest in similarity.entries(similarity.sets(batch["text"][part])):
+                    ids = batch["id"][part].take(owner)
+                    yield pa.record_batch([ids, *rest], ["id", *Entries._fields[1:]])
 
     schema = "id long, signature long, segment long, deleted boolean, spare long"
     entries = texts.select("id", "text").mapInArrow(index, schema)
@@ -221,7 +205,7 @@ def _links(texts: DataFrame, similarity: Similarity, every_pair: bool) -> DataFr
     linked = probing.join(spokes.selectExpr("a AS id", "b"), "id", "left").withColumn(
         "settled", F.lit(not every_pair) & F.expr("id = pivot OR b IS NOT NULL")
     )
-    placed = _in_packs(linked.select("id", "pivot", "settled", F.octet_length("text").alias("size")))
+    placed = _in_packs(linked.selectExpr("id", "pivot", "settled", "octet_length(text) AS size"))
     packs = placed.join(texts, "id").groupBy("pack").agg(F.collect_list(F.struct("id", "text")))
     pairs = _open_pack_pairs(placed, probes, postings)
     for end in ("left", "right"):

@@ -27,7 +27,13 @@ from pyspark.sql.types import StructType
 
 from marketmill.llm.batches import slices, strings
 from marketmill.llm.frames import whole_text
-from marketmill.llm.tokens import ID_TYPE, byte_level_encoder, encode_by_chunks, pack_ids
+from marketmill.llm.tokens import (
+    CHUNKED_BYTES,
+    ID_TYPE,
+    byte_level_encoder,
+    encode_by_chunks,
+    pack_ids,
+)
 
 WINDOWS = "shard long, shuffle long, doc_id long, start long, doc_tokens long, ids binary"
 PIECES = (
@@ -91,7 +97,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen = byte_level_encoder(definition), Counter()
         for batch in batches:
-            for part in slices(batch["text"], 32 << 20):
+            for part in slices(batch["text"], CHUNKED_BYTES):
                 doc_ids, texts, keys = batch[part].columns
                 rows, encoded = [], strings(encode_by_chunks(texts, encode))
                 for doc_id, key, ids in zip(doc_ids.to_pylist(), keys.to_pylist(), encoded):

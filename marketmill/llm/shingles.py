@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from marketmill.llm.batches import (
-    hashes_of,
+    lower_word_hashes,
     lower_words,
     offsets_of,
     owners_of,
@@ -26,20 +27,21 @@ COLUMNS_AT_ONCE = 4096
 
 
 class ShingleSets(NamedTuple):
-    """One entry per text (``owners``) and distinct shingle, which is a row of word numbers."""
+    """The hashes of each text's distinct shingles, text after text, and how many each has."""
 
-    owners: np.ndarray
-    shingles: np.ndarray
+    hashes: np.ndarray
     sizes: np.ndarray
-    vocabulary: pa.Array
 
-    def hashes(self) -> np.ndarray:
-        """A hash of each entry's shingle that is the same in every batch."""
-        of_word = np.append(hashes_of(self.vocabulary), np.uint64(0))
-        total = np.zeros(len(self.owners), np.uint64)
-        for column in self.shingles.T:
-            total = total * np.uint64(0xD6E8FEB86659FD93) + of_word[column]
-        return scramble(total)
+
+class Subsets(NamedTuple):
+    """The signatures of each text's non-empty subsets, text after text, and how many each has.
+
+    A text links with nothing unless others share more of its subsets than its ``slack`` on a side.
+    """
+
+    signatures: np.ndarray
+    per_text: np.ndarray
+    slack: list[np.ndarray]
 
 
 class Entries(NamedTuple):
@@ -69,95 +71,111 @@ class Similarity:
             raise ValueError("width must be positive, and percent between 1 and 100")
 
     def sets(self, texts: pa.Array) -> ShingleSets:
-        """The distinct shingles of each text. A text of too few words is a single shingle."""
-        words = lower_words(texts)
-        counts = np.maximum(words.per_text - self.width + 1, np.minimum(words.per_text, 1))
-        gaps = (self.width - 1) * np.arange(len(texts))
-        padded = np.full(len(words.numbers) + self.width * (len(texts) + 1), -1, np.int32)
-        padded[np.arange(len(words.numbers)) + np.repeat(gaps, words.per_text)] = words.numbers
-        starts = np.repeat(offsets_of(words.per_text)[:-1] + gaps, counts) + places_in(counts)
-
-        rows = np.empty((len(starts), self.width + 1), np.int32)
-        rows[:, 0] = owners_of(counts)
-        rows[:, 1:] = np.lib.stride_tricks.sliding_window_view(padded, self.width)[starts]
-        distinct = _as_values(rows).unique()
-        if len(distinct) < len(rows):
-            rows = np.frombuffer(distinct.buffers()[1], np.int32, len(distinct) * rows.shape[1])
-            rows = rows.reshape(len(distinct), -1)
-        sizes = np.bincount(rows[:, 0], minlength=len(texts))
-        return ShingleSets(rows[:, 0], rows[:, 1:], sizes, words.distinct)
-
-    def needed(self, sizes: np.ndarray, side: int) -> np.ndarray:
-        """How many differences rule out every partner in the band on that side; 0 without one."""
-        limits = self._band_limits()
-        bands, present = self._bands(sizes, side)
-        return np.where(present, self._most_differences(sizes, limits[bands]) + 1, 0)
-
-    def entries(self, sets: ShingleSets, complete: bool) -> list[Entries]:
-        """The non-empty segment subsets; if ``complete`` also empty ones and one-deletion ones."""
-        limits, all_hashes, found = self._band_limits(), sets.hashes(), []
-        fewest = self._most_differences(limits, limits) + 1
-        band_segments = np.ceil(fewest * (1 + SPARE_SHARE)).astype(np.int64) + SPARE_SEGMENTS
+        """The distinct shingles of each text."""
+        padded, starts, owners = self._windows(*lower_word_hashes(texts))
+        rolling = np.zeros(len(padded) - self.width, np.uint64)
+        for step in range(self.width):
+            rolling = rolling * np.uint64(0xD6E8FEB86659FD93) + padded[step : step - self.width]
+        hashes = scramble(rolling[starts])
+        distinct = _firsts(pa.array(hashes + owners.view(np.uint64)))
+        return ShingleSets(hashes[distinct], np.bincount(owners[distinct], minlength=len(texts)))
+
+    def subsets(self, sets: ShingleSets) -> Subsets:
+        """What it takes to tell the texts that have no candidates."""
+        owners, signatures, slack = [], [], []
+        for side in (0, 1):
+            whole, slot_of, needed = self._partition(sets, side)
+            filled = np.bincount(slot_of, minlength=len(whole.owner)) > 0
+            owners.append(whole.owner[filled])
+            signatures.append(whole.signature[filled])
+            slack.append(np.bincount(owners[-1], minlength=len(needed)) - needed)
+        owners = np.concatenate(owners)
+        by_text = np.concatenate(signatures)[np.argsort(owners, kind="stable")]
+        return Subsets(by_text, np.bincount(owners, minlength=len(sets.sizes)), slack)
+
+    def entries(self, sets: ShingleSets) -> Iterator[Entries]:
+        """For each side all subsets, empty ones too, and then their one-deletion neighbours."""
         for side in (0, 1):
-            bands, present = self._bands(sets.sizes, side)
-            counts, sizes = band_segments[bands] * present, sets.sizes * present
-            hashes = all_hashes[np.repeat(present, sets.sizes)]
-            segment_of = (hashes >> np.uint64(33)).view(np.int64) * np.repeat(counts, sizes) >> 31
-            slot_of = np.repeat(offsets_of(counts)[:-1], sizes) + segment_of
-
-            owners, segments = owners_of(counts), places_in(counts)
-            empty = scramble(bands[owners] << 32 | segments)
-            whole = empty.copy()
-            np.add.at(whole, slot_of, hashes)
-            listed = np.flatnonzero((whole != empty) | complete)
-            subsets = [(listed, whole[listed], False)]
-            if complete:
-                subsets.append((slot_of, whole[slot_of] - hashes, True))
-
-            spare = 2 * counts - self.needed(sets.sizes, side)
-            for slots, sums, deleted in subsets:
-                owner, signature = owners[slots], sums.view(np.int64) & -2 | side
-                flags = np.full(len(slots), deleted)
-                found.append(Entries(owner, signature, segments[slots], flags, spare[owner]))
-        return found
+            whole, slot_of, needed = self._partition(sets, side)
+            around = Entries(*(column[slot_of] for column in whole))
+            deleted = sets.hashes[np.repeat(needed > 0, sets.sizes)].view(np.int64) << 1
+            yield whole
+            yield around._replace(signature=around.signature - deleted, deleted=~around.deleted)
 
     def compare(self, left: pa.Array, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Whether each left text links with each right one, and their Jaccard similarity.
 
         Shingles are compared by their words, not by a hash.
         """
-        sets, split = self.sets(pa.concat_arrays([left, right])), len(left)
-        columns = _as_values(sets.shingles).dictionary_encode().indices.to_numpy()
+        words, split = lower_words(pa.concat_arrays([left, right])), len(left)
+        padded, starts, owners = self._windows(words.numbers + 1, words.per_text)
+        shingles = _as_values(padded[starts[:, None] + np.arange(self.width)])
+        columns = shingles.dictionary_encode().indices.to_numpy()
+        distinct = _firsts(pa.array(owners << 32 | columns))
+        sizes = np.bincount(owners[distinct], minlength=len(words.per_text))
         seen = np.zeros((2, len(columns)), bool)
-        seen[(sets.owners >= split).astype(int), columns] = True
+        seen[(owners >= split).astype(int), columns] = True
         on_both = seen.all(axis=0)
-        owners = sets.owners[on_both[columns]]
-        columns = offsets_of(on_both)[columns[on_both[columns]]]
+        owners, columns = owners[on_both[columns]], offsets_of(on_both)[columns[on_both[columns]]]
 
         shared, count = np.zeros((split, len(right)), np.int64), int(on_both.sum())
         for start in range(0, count, COLUMNS_AT_ONCE):
-            held = np.zeros((len(sets.sizes), min(COLUMNS_AT_ONCE, count - start)), np.float32)
+            held = np.zeros((len(sizes), min(COLUMNS_AT_ONCE, count - start)), np.float32)
             here = (columns >= start) & (columns < start + COLUMNS_AT_ONCE)
             held[owners[here], columns[here] - start] = 1
             shared += (held[:split] @ held[split:].T).astype(np.int64)
-        union = sets.sizes[:split, None] + sets.sizes[split:] - shared
+        union = sizes[:split, None] + sizes[split:] - shared
         return (100 * shared >= self.percent * union) & (union > 0), shared / np.maximum(union, 1)
 
+    def _windows(self, words: np.ndarray, per_text: np.ndarray):
+        """The words with zeros after each text, where each shingle starts there, and its text.
+
+        A text of too few words thus has one shingle, which runs on into the zeros.
+        """
+        counts = np.maximum(per_text - self.width + 1, np.minimum(per_text, 1))
+        padded = np.zeros(len(words) + self.width * len(per_text), words.dtype)
+        padded[np.arange(len(words)) + self.width * owners_of(per_text)] = words
+        firsts = offsets_of(per_text + self.width)[:-1]
+        return padded, np.repeat(firsts, counts) + places_in(counts), owners_of(counts)
+
+    def _partition(self, sets: ShingleSets, side: int) -> tuple[Entries, np.ndarray, np.ndarray]:
+        """The whole subsets on one side, and which of them each shingle there is in.
+
+        Also, per text, the differences needed to rule out every partner there; 0 if it is absent.
+        """
+        limits = self._band_limits()
+        largest_partner = sets.sizes * 100 // self.percent
+        own = np.searchsorted(limits, sets.sizes)
+        bands = own + (own + side) % 2
+        present = (sets.sizes > 0) & (bands <= np.searchsorted(limits, largest_partner))
+        limits, sizes = limits[bands], sets.sizes * present
+        needed = (self._most_differences(sizes, np.minimum(limits, largest_partner)) + 1) * present
+        fewest = self._most_differences(limits, limits) + 1
+        counts = (np.ceil(fewest * (1 + SPARE_SHARE)).astype(np.int64) + SPARE_SEGMENTS) * present
+
+        hashes = sets.hashes[np.repeat(present, sets.sizes)]
+        segment_of = (hashes >> np.uint64(33)).view(np.int64) * np.repeat(counts, sizes) >> 31
+        slot_of = np.repeat(offsets_of(counts)[:-1], sizes) + segment_of
+        owners, segments = owners_of(counts), places_in(counts)
+        signatures = scramble(bands[owners] << 32 | segments).view(np.int64) << 1 | side
+        np.add.at(signatures, slot_of, hashes.view(np.int64) << 1)
+        deleted, spare = np.zeros(len(owners), bool), (2 * counts - needed)[owners]
+        return Entries(owners, signatures, segments, deleted, spare), slot_of, needed
+
     def _band_limits(self) -> np.ndarray:
         limits = [1]
         while limits[-1] < 1 << 31:
             limits.append(math.ceil(limits[-1] * max(1.5, 100 / self.percent)))
         return np.array(limits)
 
-    def _bands(self, sizes: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
-        limits = self._band_limits()
-        own = np.searchsorted(limits, sizes)
-        bands = own + (own + side) % 2
-        return bands, (sizes > 0) & (bands <= np.searchsorted(limits, sizes * 100 // self.percent))
+    def _most_differences(self, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        return (sizes + other_sizes) * (100 - self.percent) // (100 + self.percent)
+
 
-    def _most_differences(self, sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        largest_partner = np.minimum(limits, sizes * 100 // self.percent)
-        return (sizes + largest_partner) * (100 - self.percent) // (100 + self.percent)
+def _firsts(values: pa.Array) -> np.ndarray:
+    """Whether each value is the first of its kind."""
+    numbers = values.dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
 
 
 def _as_values(rows: np.ndarray) -> pa.Array:

@@ -19,10 +19,13 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from marketmill.llm.batches import offsets_of, strings
+from marketmill.llm.batches import contents, strings
 
 ID_TYPE = np.dtype("<u4")
 
+# Text is encoded in large slices, since more of their chunks are repeats.
+CHUNKED_BYTES = 32 << 20
+
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = [byte for byte in range(0x100) if byte not in _VISIBLE]
 
@@ -46,13 +49,6 @@ def token_bytes(token: str) -> bytes:
     return token.translate(BYTE_OF_LETTER).encode("latin-1")
 
 
-def contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of non-null strings or byte strings, and the offsets of the values in them."""
-    offsets = offsets_of(pc.binary_length(values).to_numpy())
-    data = pa.concat_arrays([values]).buffers()[2] or b""
-    return np.frombuffer(data, np.uint8, offsets[-1]), offsets
-
-
 def encode_by_chunks(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
     """The packed ids of each text, calling ``encode`` once for each different chunk in the batch.
 
