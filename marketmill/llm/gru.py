@@ -32,9 +32,9 @@ class Network:
     Gradients flow back through ``window`` steps; the state itself is carried on without limit.
     """
 
-    hidden: int = 16
-    classes: int = 32
-    members: int = 32
+    hidden: int = 12
+    classes: int = 20
+    members: int = 20
     window: int = 20
 
     @property

@@ -31,7 +31,6 @@ from marketmill.llm.batches import (
 )
 from marketmill.llm.frames import releasing_shuffles, whole_text, with_fields
 from marketmill.llm.gru import Network, Trainer
-from marketmill.operators.joins import attach
 from marketmill.session import materialize
 
 # No word is empty, so this can stand for a document's end.
@@ -40,9 +39,9 @@ END_WORD = ""
 # Added to every count, also to that of a word never seen.
 PSEUDO_COUNT = 0.1
 
-# Counts of common words travel with the tasks; all others are joined. At most 2 ** 20 words can
+# Counts of common words travel with the tasks; all others are joined. At most 2 ** 21 words can
 # each have this share of the tokens, and with their length that bounds what is broadcast.
-COMMON_SHARE, COMMON_BYTES = 2.0**-20, 48
+COMMON_SHARE, COMMON_BYTES = 2.0**-21, 32
 
 # Words without a slot of their own share one by this many last characters.
 ENDING = 2
@@ -131,8 +130,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id())
     )
     count_log = F.log10(F.coalesce("count", F.lit(0)) + PSEUDO_COUNT)
+    words = scored.select("row", F.explode("rare").alias("word"))
     rare = (
-        attach(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "left")
+        words.join(model.counts.hint("shuffle_hash"), "word", "left")
         .groupBy("row")
         .agg(F.count("count").alias("rare_known"), F.sum(count_log).alias("rare_logs"))
     )
