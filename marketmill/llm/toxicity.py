@@ -83,15 +83,16 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    landmarks: int = 192,
+    landmarks: int = 160,
     max_texts: int = 3000,
-    max_bytes: int = 6 << 20,
+    max_bytes: int = 3 << 20,
 ) -> ToxicityModel:
     """Fit a model to the ``docs`` (``doc_id``, ``text``) in ``labels`` (``doc_id``, ``toxic``).
 
     The fit sees a sample, drawn by hash, of at most ``max_texts`` whole texts and ``max_bytes``
-    per class. Rows with a null id or label are ignored, equal texts count once, and of
-    conflicting labels the toxic one holds. Without both classes, every text gets their prior.
+    per class. Short texts, whose labels say more about each sentence, are likelier to be in it.
+    Rows with a null id or label are ignored, equal texts count once, and of conflicting labels
+    the toxic one holds. Without both classes, every text gets their prior.
     """
     known = materialize(
         labels.where("toxic IS NOT NULL")
@@ -104,7 +105,8 @@ def train_toxicity(
         known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id")).limit(max_texts)
         for toxic in (False, True)
     ]
-    by_draw = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
+    draw = F.pmod(F.xxhash64("text"), 1 << 20) * F.octet_length("text")
+    by_draw = Window.partitionBy("toxic").orderBy(draw, "text")
     sample = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
@@ -150,7 +152,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> Tox
     scales, axes = np.linalg.eigh(kernel.values(pa.array(chosen)).astype(float))
     nystrom = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
 
-    parts = [split_sentences(texts[part]) for part in slices(texts, 1 << 18)]
+    parts = [split_sentences(texts[part]) for part in slices(texts, 1 << 20)]
     per_text = np.concatenate([part.per_text for part in parts])
     features, filled = np.ones((per_text.sum(), nystrom.shape[1] + 1), np.float32), 0
     for part in parts:
