@@ -27,6 +27,13 @@ def document_key(digest: Column | None = None) -> Column:
     return F.concat_ws(":", "doc_id", F.md5(whole_text()) if digest is None else digest)
 
 
+def split_at(text: Column, separators: str = "\t\n\v\f\r") -> Column:
+    """The non-empty runs between spaces and ``separators``. A pattern would take twice as long."""
+    for separator in separators:
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even where ``use`` reads it inside a loop."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

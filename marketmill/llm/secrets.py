@@ -16,11 +16,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import let, whole_text, with_fields
+from marketmill.llm.frames import let, split_at, whole_text, with_fields
 from marketmill.llm.secret_examples import CODE_WORDS
 from marketmill.session import materialize, run_folder
 
-CANDIDATE = "|".join(
+_SHAPES = "|".join(
     [
         # A private key in PEM form.
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
@@ -33,6 +33,7 @@ CANDIDATE = "|".join(
         r"[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?![\w\"']))?",
     ]
 )
+CANDIDATE = f"(?<![a-z])(?:{_SHAPES})"
 
 # The publicly documented beginnings of access keys, tokens and key files.
 KNOWN_PREFIX = (
@@ -87,9 +88,11 @@ class SecretModel:
 
 def count_words(docs: DataFrame) -> DataFrame:
     """The ``count`` of every ``word`` of 3 to 20 small ASCII letters in all texts."""
-    words = docs.select(F.explode(F.split(whole_text(), r"[\s.,]")).alias("word"))
-    plain = words.where(F.col("word").rlike("^[a-z]{3,20}$"))
-    return materialize(plain.groupBy("word").count())
+    word = F.col("word")
+    words = docs.select(F.explode(split_at(whole_text(), "\n.,")).alias("word"))
+    is_ascii = F.octet_length(word).between(3, 20) & (F.length(word) == F.octet_length(word))
+    counted = materialize(words.where(is_ascii).groupBy(word).count())
+    return counted.where(word.rlike(r"^[a-z]+\z"))
 
 
 def learn_dictionary(vocabulary: DataFrame) -> frozenset[str]:
