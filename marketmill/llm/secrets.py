@@ -170,7 +170,9 @@ def scan_secrets(
     text, values, gaps, chances = map(F.col, ("text", "values", "gaps", "chances"))
 
     def chance(value: Column, at: Column) -> Column:
-        sides = F.array(F.right(gaps[at], F.lit(CONTEXT)), F.left(gaps[at + 1], F.lit(CONTEXT)))
+        # A long variable name is a candidate itself, and still the neighbour of its value.
+        before = F.concat_ws("", F.get(values, at - 1), gaps[at])
+        sides = F.array(F.right(before, F.lit(CONTEXT)), F.left(gaps[at + 1], F.lit(CONTEXT)))
         return let(sides, lambda near: model.probability(value, near[0], near[1], F.col("path")))
 
     def finding(end: Column, at: Column) -> Column:
