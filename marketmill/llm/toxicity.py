@@ -44,9 +44,12 @@ SPELLED_OUT = r"(?:^|\s)\pL(?: \pL){3,}(?:$|\PL)"
 # The machine's penalty on margin errors, and how often the toxic sentences are chosen anew.
 PENALTY, REFITS = 10.0, 3
 
+# A landmark that proves toxic on its own is also taught with a character slipped in, so often.
+MISSPELLINGS = 3
+
 
 class Sentences(NamedTuple):
-    """Which of the ``distinct`` ``words`` stand in which ``sentences``, and those in which texts."""
+    """Which ``distinct`` ``words`` stand in which ``sentences``, and how many each text has."""
 
     distinct: pa.Array
     words: np.ndarray
@@ -149,27 +152,33 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> Tox
     if not chosen:
         return ToxicityModel((), np.zeros(0), 0.0, np.array([0, 0, 0, _logit(prior)]))
     kernel = SubsequenceKernel(chosen)
-    scales, axes = np.linalg.eigh(kernel.values(pa.array(chosen)).astype(float))
+    among_landmarks = kernel.values(pa.array(chosen)).astype(float)
+    scales, axes = np.linalg.eigh(among_landmarks)
     nystrom = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
 
+    # The last rows are misspelled landmarks, each as a sentence of its own.
+    misspelled = _misspellings(chosen)
     parts = [split_sentences(texts[part]) for part in slices(texts, 1 << 20)]
     per_text = np.concatenate([part.per_text for part in parts])
-    features, filled = np.ones((per_text.sum(), nystrom.shape[1] + 1), np.float32), 0
+    features = np.ones((per_text.sum() + len(misspelled), nystrom.shape[1] + 1), np.float32)
+    features[per_text.sum() :, :-1], filled = kernel.values(misspelled) @ nystrom, 0
     for part in parts:
         of_word = kernel.values(part.distinct) @ nystrom.astype(np.float32)
         sums = _sums(of_word, part.words, np.bincount(part.sentences))
         features[filled : filled + len(sums), :-1] = sums
         filled += len(sums)
 
-    in_toxic = np.repeat(toxic, per_text)
+    in_toxic, insults = np.repeat(toxic, per_text), np.zeros(len(chosen), bool)
     direction = np.append(nystrom.sum(axis=0), 0.0)
     for _ in range(REFITS):
-        ranks = _ranks(features @ direction.astype(np.float32), per_text)
+        ranks = _ranks(features[:filled] @ direction.astype(np.float32), per_text)
         signs = np.where(in_toxic, ranks <= np.repeat(per_text // 16, per_text), -1)
+        signs = np.append(signs, np.repeat(insults, MISSPELLINGS))
         direction = _support_vector_machine(features, signs)
+        insults = among_landmarks @ nystrom @ direction[:-1] + direction[-1] > 0.5
 
     worded = per_text > 0
-    evidence = _evidence(features @ direction.astype(np.float32), per_text)
+    evidence = _evidence(features[:filled] @ direction.astype(np.float32), per_text)
     calibration = _calibrate(evidence[worded], toxic[worded], prior)
     return ToxicityModel(tuple(chosen), nystrom @ direction[:-1], direction[-1], calibration)
 
@@ -233,6 +242,13 @@ def _choose_landmarks(texts: pa.Array, toxic: np.ndarray, count: int) -> list[st
     return chosen
 
 
+def _misspellings(words: list[str]) -> pa.Array:
+    """Each word with a character that no word has, at evenly spaced places in turn."""
+    steps = range(1, MISSPELLINGS + 1)
+    cuts = [(word, len(word) * step // (MISSPELLINGS + 1)) for word in words for step in steps]
+    return pa.array([f"{word[:cut]}?{word[cut:]}" for word, cut in cuts])
+
+
 def _sums(of_word: np.ndarray, words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Add up the rows of consecutive runs of words, one place of all runs at a time."""
     sums, starts = np.zeros((len(sizes), of_word.shape[1]), of_word.dtype), offsets_of(sizes)[:-1]
