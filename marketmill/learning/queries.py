@@ -16,7 +16,7 @@ from marketmill.entities.reading import Entities
 from marketmill.functions.times import time_literal
 from marketmill.learning import clusters, refunds, tone, topics, volume
 from marketmill.learning.store import ModelStore
-from marketmill.session import materialize, run_folder
+from marketmill.session import materialize, run_folder, spread
 from marketmill.sources.inputs import Inputs
 
 
@@ -65,7 +65,7 @@ def news_topics(spark: SparkSession, data: Inputs, output: str | None = None) ->
     titles = materialize(topics.examples(Entities(spark, data).mentions()))
     if titles.isEmpty():
         return spark.createDataFrame([], topics.MIX_SCHEMA)
-    return topics.score(_stored(spark, topics.fit(titles), output), titles)
+    return topics.score(_stored(spark, topics.fit(spread(titles)), output), titles)
 
 
 def _stored(spark: SparkSession, model: PipelineModel, output: str | None) -> PipelineModel:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions.text import distinct_words, headline
+from marketmill.operators.ranking import top_k
 
-VOCABULARY_SIZE = 1 << 16
-MIN_TITLES_PER_STEP = 1000
+# Words are hashed into so many buckets, so the model has a fixed size and leaves no word out.
+BUCKETS = 1 << 14
 WORDS_PER_LABEL = 6
 
 # Connecting words that headlines are fond of and Spark's English stop list lacks.
@@ -39,29 +40,36 @@ def examples(mentions: DataFrame) -> DataFrame:
     )
 
 
-def fit(titles: DataFrame, topics: int = 8, steps: int = 20) -> PipelineModel:
-    """Latent Dirichlet allocation, learned online in one pass, or several if titles are few."""
-    share_per_step = min(max(1 / steps, MIN_TITLES_PER_STEP / titles.count()), 1.0)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        LDA(
-            k=topics,
-            maxIter=steps,
-            subsamplingRate=share_per_step,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=0,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(titles)
+def fit(titles: DataFrame, topics: int = 8, passes: int = 12) -> PipelineModel:
+    """Latent Dirichlet allocation, learned in several passes over all titles."""
+    allocation = LDA(
+        k=topics,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        # Empty buckets must weigh little, or a topic could take on more words at no cost. So the
+        # first pass replaces the random start entirely, and the prior per bucket is small.
+        learningOffset=1e-9,
+        topicConcentration=0.01,
+        docConcentration=[0.6],
+        optimizeDocConcentration=False,
+        seed=0,
+    )
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=BUCKETS)
+    return Pipeline(stages=[hashing, allocation]).fit(titles)
 
 
-def labels(model: PipelineModel) -> list[str]:
-    """The heaviest words of each topic, in the order of the topics."""
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    described = sorted(allocation.describeTopics(WORDS_PER_LABEL).collect())
-    return [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+def labels(model: PipelineModel, titles: DataFrame) -> list[str]:
+    """Per topic, its heaviest buckets, each named by the commonest of the titles' words in it."""
+    heaviest = model.stages[-1].describeTopics(WORDS_PER_LABEL)
+    heaviest = heaviest.select("topic", F.posexplode("termIndices").alias("place", "bucket"))
+    counts = titles.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = model.stages[0].transform(counts.withColumn("words", F.array("word")))
+    bucketed = hashed.withColumn("bucket", F.unwrap_udt("features")["indices"][0])
+    commonest = [F.desc("count"), "word"]
+    named = top_k(bucketed.join(heaviest, "bucket"), ["topic", "place"], commonest, 1)
+    words = sorted(named.select("topic", "place", "word").collect())
+    topics = range(model.stages[-1].getK())
+    return [" ".join(row.word for row in words if row.topic == topic) for topic in topics]
 
 
 def score(model: PipelineModel, titles: DataFrame) -> DataFrame:
@@ -74,5 +82,5 @@ def score(model: PipelineModel, titles: DataFrame) -> DataFrame:
         .groupBy("company", "week", "topic")
         .agg(F.count("*").alias("articles"), F.avg("weight").alias("share"))
         .withColumn("change", F.col("share") - F.lag("share").over(weeks))
-        .withColumn("top_words", F.lit(labels(model))[F.col("topic")])
+        .withColumn("top_words", F.lit(labels(model, titles))[F.col("topic")])
     )
