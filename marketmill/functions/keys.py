@@ -25,3 +25,9 @@ def content_key(provider: Provider, document: str) -> str:
 def fingerprint(*values: str) -> str:
     """A hash for change detection. Unlike a surrogate key it tells null from empty text."""
     return surrogate_key(*(f"md5(CAST({value} AS string))" for value in values))
+
+
+def table_digest(*values: str) -> str:
+    """Aggregate: a hash of all rows' values, whatever their order. Repeated rows count."""
+    number = f"CAST(conv(left({fingerprint(*values)}, 16), 16, 10) AS decimal(38, 0))"
+    return surrogate_key("count(*)", f"sum({number})")

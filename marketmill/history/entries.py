@@ -21,7 +21,7 @@ class EntriesTable:
 
     def processed_loads(self) -> list[str]:
         """The names of the loads that the table holds, in the order of their refreshes."""
-        return [batch.label for batch in self.stored.batches()]
+        return self.stored.labels()
 
     def refresh(self, raw_news: DataFrame, load: str, run_time: datetime | None = None) -> None:
         """Add the entries of the raw rows of ``load``, unless that load is processed already."""

@@ -37,21 +37,29 @@ class Upsert:
 
     def merge(self, raw: DataFrame, path: str, label: str = "") -> None:
         """Merge a batch of raw rows into the table at ``path``."""
-        stored_columns = dict.fromkeys([*self.columns, *LOAD_ORDER])
-        changes = self.candidates(raw).select(*stored_columns)
-        MergedTable(raw.sparkSession, path, self.combine).merge(changes, label)
+        MergedTable(raw.sparkSession, path, self.combine).merge(self._changes(raw), label)
 
     def catch_up(self, raw: StoredTable, path: str) -> None:
-        """Merge the batches that a stored raw table has gained since the last call."""
-        merged = [int(batch.label) for batch in StoredTable(raw.spark, path).batches()]
-        fresh = raw.batches(after=max(merged, default=0))
-        if fresh:
-            self.merge(spread(raw.read(fresh)), path, label=str(fresh[-1].number))
+        """Merge what a stored raw table has gained since the last call, or follow its rewrite."""
+        table = StoredTable(raw.spark, path)
+        if changes := raw.changes(max(map(int, table.labels()), default=0)):
+            rows, label = spread(changes.rows), str(changes.position)
+            if changes.is_whole:
+                table.replace(self.combine(self._changes(rows)), label)
+            else:
+                self.merge(rows, path, label)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The current rows of the table at ``path``."""
         return MergedTable(spark, path, self.combine).read().select(*self.columns)
 
+    def path_in(self, warehouse_root: str) -> str:
+        """Where a warehouse keeps the table."""
+        return f"{warehouse_root}/current/{self.provider.name}"
+
+    def _changes(self, raw: DataFrame) -> DataFrame:
+        return self.candidates(raw).select(*dict.fromkeys([*self.columns, *LOAD_ORDER]))
+
 
 _ARTICLE_VALUES = ("title", "link", "publisher", "published_at")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -73,14 +76,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a folder that lasts as long as it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not _is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="marketmill-"))
+        own = tempfile.mkdtemp(prefix="marketmill-")
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
+        context.setCheckpointDir(own)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -103,6 +108,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def computed(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute all of ``batch`` and keep it while the block lasts. Its size is then known."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def remove_steps(spark: SparkSession) -> None:
     """Remove what ``materialize`` wrote in this process, once no result needs it any more."""
     while _steps:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from marketmill.sources.folders import Folder
 from marketmill.sources.tables import StoredTable
@@ -15,13 +19,23 @@ def resolve_namespace(configured: str | None, default: str = DEFAULT_NAMESPACE)
     return (configured or "").strip() or default
 
 
+class Description(NamedTuple):
+    """What one row of a table or view is, and what each of its ``columns`` means."""
+
+    text: str | None = None
+    columns: Mapping[str, str] = {}
+
+
 class Namespace:
-    """A catalog namespace, created below ``root`` when something is first published in it."""
+    """A catalog namespace, created when something is first published in it.
+
+    Its tables lie below ``root``, in ``folder`` or else in a folder of the namespace's name.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, root: str, folder: str | None = None):
         self.spark = spark
         self.name = name
-        self.location = (Folder(spark, root) / name).uri
+        self.location = (Folder(spark, root) / (folder or name)).uri
 
     def qualified(self, name: str) -> str:
         """``name`` within this namespace, quoted for SQL."""
@@ -36,20 +50,39 @@ class Namespace:
         entry_type = self._entry_type(name)
         return entry_type and ("view" if entry_type == "VIEW" else "table")
 
-    def publish_table(self, name: str) -> None:
-        """Point the catalog at the current rows of the stored table ``name``."""
-        table = self.table(name)
-        schema = table.read(table.batches()[-1:]).schema
-        self._free(name)
-        self.spark.catalog.createTable(
-            self.qualified(name), table.location, "parquet", schema, recursiveFileLookup="true"
-        )
-
-    def publish_view(self, name: str, query: str) -> None:
-        """Define ``name`` as a view, in place of any earlier view or table."""
+    def columns(self, name: str) -> list[tuple[str, str, str | None]]:
+        """The name, type and comment of each column, as the catalog has them."""
+        return list(map(tuple, self.spark.sql(f"DESCRIBE {self.qualified(name)}").collect()))
+
+    def publish_table(self, name: str, description: Description = Description()) -> None:
+        """Point the catalog at the current rows of the stored table ``name``.
+
+        The name stays readable throughout, unless it was a view or had other columns.
+        """
+        table, qualified, schema = self.table(name), self.qualified(name), StructType()
+        for field in table.schema():
+            comment = description.columns.get(field.name)
+            schema.add(field.name, field.dataType, metadata=comment and {"comment": comment})
+        columns = [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in schema]
+        if self._entry_type(name) == "EXTERNAL" and self.columns(name) == columns:
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_literal(table.location)}")
+            self.spark.catalog.refreshTable(qualified)
+        else:
+            self._free(name)
+            options = {"description": description.text, "recursiveFileLookup": "true"}
+            self.spark.catalog.createTable(qualified, table.location, "parquet", schema, **options)
+
+    def publish_view(self, name: str, query: str, description: Description = Description()) -> None:
+        """Define ``name`` as a view, in place of any earlier view or table.
+
+        If its columns are described, then all of them, in order.
+        """
         if self._entry_type(name) != "VIEW":
             self._free(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+        commented = description.columns.items()
+        columns = ", ".join(f"{_identifier(c)} COMMENT {_literal(text)}" for c, text in commented)
+        comments = f"({columns}) COMMENT {_literal(description.text)}" if columns else ""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} {comments} AS {query}")
 
     def _entry_type(self, name: str) -> str | None:
         catalog, qualified = self.spark.catalog, self.qualified(name)

@@ -27,10 +27,21 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the direct children that start with ``prefix``."""
-        children = self._system.listStatus(self._path) if self.exists() else []
-        names = (child.getPath().getName() for child in children)
+        if not self.exists():
+            return []
+        # All children come from the JVM in one call, as "{URI/a,URI/b}".
+        jvm, listed = self._spark._jvm, self._system.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{joined[1:-1]}".split(f",{self.uri.removesuffix('/')}/")[1:]
+        if len(names) != len(listed):
+            raise OSError(f"the children of {self.uri} are listed under another path")
         return sorted(name for name in names if name.startswith(prefix))
 
+    def file_count(self) -> int:
+        """The number of files below the folder."""
+        return self._system.getContentSummary(self._path).getFileCount()
+
     def size(self) -> int:
         """The bytes held by all files below the folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 
 from marketmill.providers import PROVIDERS, Provider
 from marketmill.session import configure, spread
+from marketmill.sources.tables import StoredTable
 
 # A data folder, which holds one NAME.parquet per table, or the tables themselves by name.
-Inputs = str | Mapping[str, DataFrame]
+Inputs = str | Mapping[str, DataFrame | StoredTable]
 
 SCHEMAS = {
     **{provider.raw_table: provider.raw_schema for provider in PROVIDERS},
@@ -24,6 +25,14 @@ SCHEMAS = {
     ),
     "payment_responses": "run_date date, response_text string",
     "watchlist": "ticker string, company string",
+    "corrections": (
+        "source string, slot_key string, logical_date date, issued_at timestamp_ntz, "
+        "raw_value string"
+    ),
+    "erasure_requests": "request_id bigint, payer string, requested_at timestamp_ntz",
+    "exchange_rates": (
+        "currency string, rate_date date, usd_rate decimal(18,8), published_at timestamp_ntz"
+    ),
 }
 
 
@@ -44,7 +53,8 @@ def read_input(spark: SparkSession, data: Inputs, name: str) -> DataFrame:
         if name not in data:
             raise ValueError(f"the table {name} is needed, but only these are given: {list(data)}")
         fields = StructType.fromDDL(SCHEMAS[name])
-        return data[name].select([F.col(field.name).cast(field.dataType) for field in fields])
+        table = data[name].read() if isinstance(data[name], StoredTable) else data[name]
+        return table.select([F.col(field.name).cast(field.dataType) for field in fields])
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data, name))
 
 

@@ -4,8 +4,8 @@
     TABLE/generation=00000001/batch=00000002.LABEL/part-....parquet
 
 Spark writes a batch into a hidden folder, and one rename publishes it. Readers see the batches
-of the newest generation. Published files are never changed or removed, so a stopped job leaves
-the previous state readable. A table has one writer at a time.
+of the newest generation. Its files are never changed or removed, so a stopped job leaves the
+previous state readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketmill.session import spread
 from marketmill.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -26,6 +25,16 @@ Audit = Callable[[DataFrame], None]
 
 PENDING = "_pending"
 SCHEMA_NOTE = "_schema.json"
+LABELS_NOTE = "_labels.json"
+
+# Compaction aims at files of this size, and is worth it once they average under a quarter of it.
+FILE_BYTES = 128 << 20
+
+# A running stream compacts a table at so many batches, and spares so many generations for readers.
+TIDY_BATCHES, SPARED_GENERATIONS = 64, 2
+
+# The folders that this process has written. It removes no others.
+_made: set[str] = set()
 
 
 class Batch(NamedTuple):
@@ -44,6 +53,14 @@ class Batch(NamedTuple):
         return cls(int(number), label)
 
 
+class Changes(NamedTuple):
+    """What a reader has not seen yet. If that ``is_whole`` table, the reader has to start anew."""
+
+    rows: DataFrame
+    position: int
+    is_whole: bool
+
+
 class StoredTable:
     """A table that grows by batches or is replaced as a whole."""
 
@@ -57,83 +74,130 @@ class StoredTable:
         """The folder that holds the current rows."""
         return self._current().uri
 
-    def batches(self, after: int = -1) -> list[Batch]:
-        """The current batches, oldest first; optionally only those ``after`` a batch number."""
-        batches = map(Batch.from_folder_name, self._current().names("batch="))
-        return [batch for batch in batches if batch.number > after]
+    @property
+    def generation(self) -> int:
+        """A number that grows whenever the table is written anew."""
+        names = self._root.names("generation=")
+        return int(names[-1].removeprefix("generation=")) if names else 0
+
+    def batches(self) -> list[Batch]:
+        """The current batches, oldest first."""
+        return [Batch.from_folder_name(name) for name in self._current().names("batch=")]
 
-    def find(self, label: str) -> Batch | None:
-        """The current batch that was written under ``label``."""
-        return next((batch for batch in self.batches() if batch.label == label), None)
+    def labels(self) -> list[str]:
+        """The labels of all writes that the table holds, also of those it has since merged."""
+        current = self._current()
+        merged = json.loads(current.read_note(LABELS_NOTE)) if current.names(LABELS_NOTE) else []
+        labels = merged + [batch.label for batch in self.batches()]
+        return [label for label in dict.fromkeys(labels) if label]
+
+    def changes(self, position: int) -> Changes | None:
+        """The rows after the batch numbered ``position``, if there are such batches."""
+        batches = self.batches()
+        fresh = [batch for batch in batches if batch.number > position]
+        return Changes(self.read(fresh), fresh[-1].number, fresh == batches) if fresh else None
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all. Later writes do not change the result."""
         current = self._current()
         batches = self.batches() if batches is None else batches
-        if not batches:
-            raise FileNotFoundError(f"nothing to read from {self._root.uri}")
-        note = (current / batches[-1].folder_name).read_note(SCHEMA_NOTE)
-        return self._scan(current, batches, StructType.fromJson(json.loads(note)))
+        return self._scan(current, batches, self._schema(current, batches))
+
+    def schema(self) -> StructType:
+        """The columns of the newest batch."""
+        return self._schema(self._current(), self.batches())
 
-    def append(self, frame: DataFrame, label: str = "", audit: Audit | None = None) -> Batch:
-        """Add ``frame``, unless a batch with this label is there already.
+    def append(self, frame: DataFrame, label: str = "", audit: Audit | None = None) -> None:
+        """Add ``frame``, unless the table already holds a write with this label.
 
         ``audit`` gets the written rows before anyone else sees them, and may raise to
         keep them from being published.
         """
-        done = self.find(label) if label else None
-        return done or self._add(frame, Batch(self._last_number() + 1, label), audit)
+        if not label or label not in self.labels():
+            self._add(frame, Batch(self._last_number() + 1, label), audit)
 
     def replace(self, frame: DataFrame, label: str = "", audit: Audit | None = None) -> DataFrame:
         """Make ``frame``, which may read this table, its whole content, and read it back."""
         self._start_generation(frame, Batch(0, label), audit)
         return self.read()
 
+    def rewrite(self, frame: DataFrame, label: str = "", audit: Audit | None = None) -> None:
+        """Replace a table that grows by batches. It keeps its labels, and followers start anew."""
+        self._start_generation(frame, Batch(self._last_number() + 1, label), audit, self.labels())
+
+    def compact(self) -> None:
+        """Merge batches of small files into one. A follower that is up to date stays so."""
+        current, batches = self._current(), self.batches()
+        if len(batches) > 1 and 4 * current.size() < FILE_BYTES * current.file_count():
+            merged = self.read().coalesce(current.size() // FILE_BYTES + 1)
+            self._start_generation(merged, batches[-1], labels=self.labels())
+
     def follow(self, upstream: StoredTable, transform: Transform) -> None:
-        """Keep this table equal to a row-by-row ``transform`` of an append-only table.
+        """Keep this table equal to a row-by-row ``transform`` of a table that grows by batches.
 
         Each batch takes the number of the last upstream batch that it covers, so only rows
         appended since the previous call are read.
         """
-        covered = self._last_number()
-        fresh = upstream.batches(after=covered)
-        if fresh:
-            publish = self._add if covered else self._start_generation
-            publish(transform(spread(upstream.read(fresh))), Batch(fresh[-1].number))
+        if changes := upstream.changes(self._last_number()):
+            publish = self._start_generation if changes.is_whole else self._add
+            publish(transform(changes.rows), Batch(changes.position))
 
     def superseded(self) -> list[str]:
-        """Older generations and leftovers of stopped writes, for a retention job to remove."""
+        """The leftovers of stopped writes, and then the older generations from the oldest on."""
         stopped = [f"{PENDING}/{name}" for name in (self._root / PENDING).names()]
-        names = self._root.names("generation=")[:-1] + stopped
+        names = stopped + self._root.names("generation=")[:-1]
         return [f"{self._root.uri}/{name}" for name in names]
 
+    def remove_superseded(self, spare: int = 0) -> None:
+        """Remove the superseded folders that this process wrote, but for the last ``spare``.
+
+        What other runs wrote stays listed in ``superseded``, for the store's owner to remove.
+        """
+        for uri in self.superseded()[: -spare or None]:
+            if uri in _made:
+                folder = Folder(self.spark, uri)
+                if all(f"{uri}/{name}" in _made for name in folder.names("batch=")):
+                    folder.remove()
+
+    def tidy(self) -> None:
+        """Keep a table that is written again and again from piling up files."""
+        if len(self.batches()) >= TIDY_BATCHES:
+            self.compact()
+        self.remove_superseded(SPARED_GENERATIONS)
+
     def _last_number(self) -> int:
         return max((batch.number for batch in self.batches()), default=0)
 
-    def _last_generation(self) -> int:
-        names = self._root.names("generation=")
-        return int(names[-1].removeprefix("generation=")) if names else 0
-
     def _generation(self, number: int) -> Folder:
         return self._root / f"generation={number:08d}"
 
     def _current(self) -> Folder:
-        return self._generation(self._last_generation())
+        return self._generation(self.generation)
 
     def _pending(self) -> Folder:
-        return self._root / f"{PENDING}/{uuid.uuid4().hex}"
+        pending = self._root / f"{PENDING}/{uuid.uuid4().hex}"
+        _made.add(pending.uri)
+        return pending
 
-    def _add(self, frame: DataFrame, batch: Batch, audit: Audit | None = None) -> Batch:
+    def _add(self, frame: DataFrame, batch: Batch, audit: Audit | None = None) -> None:
         pending, current = self._pending(), self._current()
         self._write(frame, pending, audit)
-        current.create()
+        if not current.exists():
+            current.create()
+            _made.add(current.uri)
         pending.rename(current / batch.folder_name)
-        return batch
+        _made.add(f"{current.uri}/{batch.folder_name}")
 
-    def _start_generation(self, frame: DataFrame, batch: Batch, audit: Audit | None = None) -> None:
-        pending, generation = self._pending(), self._generation(self._last_generation() + 1)
+    def _start_generation(
+        self, frame: DataFrame, batch: Batch, audit: Audit | None = None, labels: Sequence[str] = ()
+    ) -> None:
+        pending, generation = self._pending(), self._generation(self.generation + 1)
+        _made.add(f"{pending.uri}/{batch.folder_name}")
         self._write(frame, pending / batch.folder_name, audit)
+        if labels:
+            pending.write_note(LABELS_NOTE, json.dumps(labels))
         pending.rename(generation)
+        _made.update([generation.uri, f"{generation.uri}/{batch.folder_name}"])
 
     def _write(self, frame: DataFrame, folder: Folder, audit: Audit | None) -> None:
         frame.write.parquet(folder.uri, partitionBy=self._partition_by or None)
@@ -141,6 +205,12 @@ class StoredTable:
         if audit:
             audit(self.spark.read.schema(frame.schema).parquet(folder.uri))
 
+    def _schema(self, generation: Folder, batches: Sequence[Batch]) -> StructType:
+        if not batches:
+            raise FileNotFoundError(f"nothing to read from {self._root.uri}")
+        note = generation.read_note(f"{batches[-1].folder_name}/{SCHEMA_NOTE}")
+        return StructType.fromJson(json.loads(note))
+
     def _scan(self, generation: Folder, batches: Sequence[Batch], schema: StructType) -> DataFrame:
         paths = [f"{generation.uri}/{batch.folder_name}" for batch in batches]
         reader = self.spark.read.schema(schema).option("basePath", generation.uri)
@@ -167,7 +237,7 @@ class MergedTable:
 
     def merge(self, changes: DataFrame, label: str = "") -> None:
         """Merge a batch. Repeating the most recent merge under its label changes nothing."""
-        if label and self.stored.find(label):
+        if label and label in self.stored.labels():
             return
         if self._rewrite_is_due():
             rows = changes.unionByName(self.stored.read(), allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmill import session
 from marketmill.quality.assertions import DataTestError, require_key
+from marketmill.sources import tables
 from marketmill.sources.tables import MergedTable, StoredTable
 from tests.support.compare import rows_of
 
@@ -60,6 +61,35 @@ def test_a_follower_transforms_each_batch_once(spark, tmp_path):
     assert ids(follower) == [10, 11, 102]
 
 
+def test_compaction_keeps_labels_and_followers_but_a_rewrite_restarts_them(spark, tmp_path):
+    upstream, current, behind = (StoredTable(spark, tmp_path / name) for name in "abc")
+    upstream.append(spark.range(1), "monday")
+    behind.follow(upstream, lambda rows: rows)
+    upstream.append(spark.range(1, 2), "tuesday")
+    current.follow(upstream, lambda rows: rows)
+    upstream.compact()
+    for label in ("monday", "wednesday"):
+        upstream.append(spark.range(2, 3), label)
+    for follower in (current, behind):
+        follower.follow(upstream, lambda rows: rows.selectExpr("id + 10 AS id"))
+    assert (len(upstream.batches()), ids(current), ids(behind)) == (2, [0, 1, 12], [10, 11, 12])
+
+    upstream.rewrite(upstream.read().where("id > 0"))
+    current.follow(upstream, lambda rows: rows)
+    assert (ids(current), upstream.labels()) == ([1, 2], ["monday", "tuesday", "wednesday"])
+
+
+def test_only_what_this_process_wrote_is_removed(spark, tmp_path, monkeypatch):
+    table = StoredTable(spark, tmp_path)
+    table.replace(spark.range(1))
+    of_earlier_run = table.location
+    monkeypatch.setattr(tables, "_made", set())
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    table.remove_superseded()
+    assert (table.superseded(), ids(table)) == ([of_earlier_run], [0, 1, 2])
+
+
 def test_merges_wait_until_they_are_worth_a_rewrite(spark, tmp_path):
     table = MergedTable(spark, tmp_path, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
     batches = []
