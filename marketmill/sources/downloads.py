@@ -56,7 +56,7 @@ def _record_text() -> Column:
 def describe_landed_quotes(spark: SparkSession, landing: str) -> DataFrame:
     """Read the quote files back: per file its records, their time span and their volume."""
     return (
-        landed.readable(landed.read_landing(spark, landing, QUOTES))
+        landed.opened(landed.list_landing(spark, landing, QUOTES))
         .selectExpr("*", f"explode({quotes.typed_records('file_text')}) AS bar")
         .groupBy(
             "file_path", F.col("file_key").alias("ticker"), F.col("logical_date").alias("run_date")

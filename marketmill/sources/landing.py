@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketmill.functions import forms
 from marketmill.providers import LANDED_PROVIDERS, Provider
@@ -28,10 +29,11 @@ KEY = r"[a-z0-9][a-z0-9.-]*"
 _PROVIDER = "|".join(provider.name for provider in LANDED_PROVIDERS)
 LAYOUT = rf"\A({_PROVIDER})/({KEY})/({forms.DATE})\.json\z"
 
-# The largest value that Spark's VARIANT type holds.
-MAX_DOCUMENT_BYTES = 128 * 1024 * 1024
+# For up to so many dates, a key's files are looked up by name instead of listing its folder.
+DATES_LOOKED_UP = 7
 
-SPLITS_PER_TASK = 16
+# A task hands over the files that it has read whenever they reach this size.
+BATCH_BYTES = 16 << 20
 
 # A file stream passes over files that are much older than the newest, unless it is told this.
 ANY_AGE = "36500d"
@@ -39,6 +41,7 @@ ANY_AGE = "36500d"
 _ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].json"
 _NO_PLAIN_PATH = r"(^|/)\.{0,2}(/|$)"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING = pa.schema({"file_path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
 _FILE_OPTIONS = {"recursiveFileLookup": True, "ignoreMissingFiles": True}
 
 
@@ -71,59 +74,95 @@ def with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def read_landing(
+def list_landing(
     spark: SparkSession, landing: str, provider: Provider, dates: Sequence[date] | None = None
 ) -> DataFrame:
     """A provider's non-empty files in the layout, for all keys; optionally only for some dates.
 
-    Files are opened only if their ``content`` is used; pass the result to ``readable`` for that.
+    The executors list the keys' folders, and no file is opened. A file's ``version`` stands for
+    its length and the time at which it was written.
     """
-    folder = Folder(configure(spark), landing) / provider.name
-    if not folder.exists():
-        return _in_layout(spark.createDataFrame([], _FILE_SCHEMA), folder, provider)
-    names = _ANY_DATE if dates is None else "{" + ",".join(map(str, dates)) + "}.json"
-    # A file that fails to open must not stop the others: the loader reports it and tries next time.
-    reader = spark.read.format("binaryFile").options(ignoreCorruptFiles=True, **_FILE_OPTIONS)
-    files = in_fewer_tasks(reader.load(folder.uri, pathGlobFilter=names))
-    return _in_layout(files, folder, provider)
+    root = Folder(configure(spark), landing)
+    keys = [key for key in (root / provider.name).names() if re.fullmatch(KEY, key)]
+    root_uri, names = root.uri, None if dates is None else {f"{day}.json" for day in dates}
+
+    def files_in(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+        if names is not None and len(names) <= DATES_LOOKED_UP:
+            return system.get_file_info([f"{folder}/{name}" for name in names])
+        if system.get_file_info(folder).type != fs.FileType.Directory:
+            return []
+        listed = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        return [file for file in listed if names is None or file.base_name in names]
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = _file_system(root_uri)
+        for batch in batches:
+            rows = [
+                (f"{provider.name}/{key}/{file.base_name}", file.size, file.mtime_ns // 10**6)
+                for key in batch["key"].to_pylist()
+                for file in files_in(system, f"{top}/{provider.name}/{key}")
+                if file.is_file
+            ]
+            if rows:
+                yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
+
+    folders = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
+    files = folders.mapInArrow(list_keys, "file_path string, length long, modified long")
+    return _in_layout(files, root)
 
 
 def watch_landing(
     spark: SparkSession, landing: str, provider: Provider, files_per_batch: int = 100_000
 ) -> DataFrame:
-    """Like ``read_landing``, as a stream of the files as they appear, however old they are.
-
-    A stream sees each file only once, so one that fails to open fails its batch and is not lost.
-    """
-    folder = Folder(configure(spark), landing) / provider.name
+    """Like ``list_landing``, as a stream of the files as they appear, however old they are."""
+    root = Folder(configure(spark), landing)
+    folder = root / provider.name
     folder.create()
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, **_FILE_OPTIONS)
-    return _in_layout(reader.load(folder.uri, pathGlobFilter=_ANY_DATE), folder, provider)
-
-
-def in_fewer_tasks(files: DataFrame) -> DataFrame:
-    """Give each task some hundred files. Spark would give it 32, however small they are."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.coalesce(max(files.rdd.getNumPartitions() // SPLITS_PER_TASK, cores))
+    files = reader.load(folder.uri, pathGlobFilter=_ANY_DATE).select(
+        F.substr("path", F.lit(len(root.uri) + 2)).alias("file_path"),
+        "length",
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+    return _in_layout(files, root)
 
 
-def readable(files: DataFrame) -> DataFrame:
-    """The files that can be read as one document each, with the whole text as ``file_text``."""
-    return (
-        files.where(F.col("length") <= MAX_DOCUMENT_BYTES)
-        .withColumn("file_text", F.col("content").cast("string"))
-        .where(F.is_valid_utf8("file_text"))
-        .drop("content")
-    )
+def opened(files: DataFrame, must_open: bool = False) -> DataFrame:
+    """Add each listed file's whole text as ``file_text``.
 
+    It is null if the file is no UTF-8 or is gone. So it is if the file fails to open for another
+    reason, unless ``must_open`` makes that fail the job.
+    """
 
-def _in_layout(files: DataFrame, folder: Folder, provider: Provider) -> DataFrame:
-    below_folder = F.substr("path", F.lit(len(folder.uri) + 1))
-    files = files.where("length > 0").select(
-        F.concat(F.lit(provider.name), below_folder).alias("file_path"), "length", "content"
-    )
-    return with_layout(files).where("logical_date IS NOT NULL")
+    def content(system: fs.FileSystem, path: str) -> bytes | None:
+        try:
+            with system.open_input_file(path) as file:
+                return file.read()
+        except FileNotFoundError if must_open else OSError:
+            return None
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            system, top = _file_system(batch["landing"][0].as_py())
+            contents, size = [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+                contents.append(content(system, f"{top}/{path}"))
+                size += len(contents[-1] or b"")
+                if size >= BATCH_BYTES or end == len(batch):
+                    rows = batch[end - len(contents) : end]
+                    yield rows.append_column("file_text", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+    schema = StructType(list(files.schema)).add("file_text", "binary")
+    text = F.try_validate_utf8(F.col("file_text").cast("string"))
+    return files.mapInArrow(read, schema).withColumn("file_text", text)
+
+
+def _in_layout(files: DataFrame, root: Folder) -> DataFrame:
+    version = F.concat_ws("@", "length", "modified").alias("version")
+    files = files.select("file_path", "length", version, F.lit(root.uri).alias("landing"))
+    return with_layout(files).where("length > 0 AND logical_date IS NOT NULL")
 
 
 def write_files(files: DataFrame, landing: str) -> None:

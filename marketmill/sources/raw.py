@@ -1,4 +1,4 @@
-"""The append-only, all-text raw tables, and loading documents into them exactly once."""
+"""The all-text raw tables, and loading documents into them exactly once."""
 
 from __future__ import annotations
 
@@ -9,26 +9,45 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.functions.keys import surrogate_key
+from marketmill.functions.keys import surrogate_key, table_digest
 from marketmill.functions.times import stamp
 from marketmill.providers import Provider
-from marketmill.sources.catalog import Namespace
-from marketmill.sources.landing import read_landing, readable
-from marketmill.sources.tables import Audit, Batch
+from marketmill.session import materialize
+from marketmill.sources.catalog import Description, Namespace
+from marketmill.sources.landing import list_landing, opened
+from marketmill.sources.tables import Audit
 
 # Where each row came from. The record of what is loaded is thus written with the rows
 # themselves, and the two cannot disagree after a stop.
-PROVENANCE = ("_logical_date", "_origin", "_checksum")
+PROVENANCE = ("_logical_date", "_origin", "_version", "_checksum")
+
+# A task opens files of about this total size, each counted as at least the second.
+TASK_BYTES, FILE_COST_BYTES = 256 << 20, 64 << 10
+
+COLUMN_DESCRIPTIONS = {
+    "raw_value": "The document exactly as the provider sent it, whether or not it is valid JSON.",
+    "_ticker": "The ticker that was asked for, which the document itself does not name.",
+    "_loaded_at": "When the row was loaded, as text in UTC.",
+    "_logical_date": "The day that the loading run was for; null in rows from a dump.",
+    "_origin": "The landed file or the run that the row came from.",
+    "_version": "The length and modification time that the landed file had.",
+    "_checksum": "The MD5 of the text as it was loaded.",
+}
 
 logger = logging.getLogger(__name__)
 
 
 class RawTable:
-    """A provider's raw table: one row per load of one document, with every column as text."""
+    """A provider's raw table: one row per load of one document, with every column as text.
+
+    ``passed`` completes the record of what is loaded with inputs that have no row of their own:
+    files written again with the same bytes, and loads that a correction has replaced.
+    """
 
     def __init__(self, namespace: Namespace, provider: Provider):
         self.provider = provider
         self.stored = namespace.table(provider.raw_table)
+        self.passed = namespace.table(f"passed_{provider.name}_inputs")
         self.unread_files = namespace.table(f"unread_{provider.name}_files")
         self._namespace = namespace
         self._columns = (*provider.raw_columns, *PROVENANCE)
@@ -37,38 +56,59 @@ class RawTable:
         """All rows, with their provenance; none before the first load."""
         if self.stored.batches():
             return self.stored.read()
-        schema = ", ".join(f"{column} string" for column in self._columns)
-        return self.stored.spark.createDataFrame([], schema).limit(0)
-
-    def adopt(self, history: DataFrame, expected_rows: int | None = None) -> None:
-        """Copy in the rows of a raw table that was kept elsewhere. Only the first call counts.
+        return self._as_texts(self.stored.spark.range(0)).limit(0)
+
+    def publish(self) -> None:
+        """Point the catalog at the current rows. Before the first load, create the table empty."""
+        if not self.stored.batches():
+            self.stored.append(self.read())
+        text = f"One row per load of one {self.provider.name} document, with every column as text."
+        name = self.provider.raw_table
+        self._namespace.publish_table(name, Description(text, COLUMN_DESCRIPTIONS))
+
+    def adopt(
+        self, dump: DataFrame, expected_rows: int | None = None, label: str | None = None
+    ) -> None:
+        """Append rows that were kept elsewhere, unless that dump was appended before.
 
-        With ``expected_rows``, a copy that has more or fewer rows is not published.
+        A dump is known by its ``label`` or, without one, by its rows in any order. It is not
+        published if more or fewer rows arrive than were counted or than are expected.
         """
+        dump = dump.select(*self.provider.raw_columns)
+        if label is None:
+            counted, digest = dump.agg(F.count("*"), F.expr(table_digest(*dump.columns))).first()
+            label = f"dump-{digest}"
+            expected_rows = counted if expected_rows is None else expected_rows
 
         def check_count(copy: DataFrame) -> None:
             if expected_rows is not None and (rows := copy.count()) != expected_rows:
                 table = self.provider.raw_table
                 raise ValueError(f"{rows} of {expected_rows} rows arrived in {table}")
 
-        unknown = dict.fromkeys(PROVENANCE, F.lit(None))
-        self._append(history.withColumns(unknown), "history", check_count)
+        self._append(dump, label, check_count)
 
     def load_files(
         self, landing: str, run_time: datetime, dates: Sequence[date] | None = None
     ) -> None:
         """Append the landed files, optionally only for some logical dates, that are new.
 
-        A file is new unless the same bytes were loaded from its path before.
+        A file is new unless the same bytes were loaded from its path before, and is not even
+        opened if it has not been written since. One that cannot be read is noted in
+        ``unread_files`` and tried again the next time.
         """
-        files = read_landing(self.stored.spark, landing, self.provider, dates)
-        self._append(self._only_new(self._rows_of(files, run_time), dates))
-        self._report_unread(files, self._loaded(dates), run_time)
+        files = list_landing(self.stored.spark, landing, self.provider, dates)
+        self._load(files, run_time, dates, must_open=False)
 
-    def load_arrivals(self, files: DataFrame, run_time: datetime, label: str) -> None:
-        """Append a batch of ``watch_landing`` files, unless its label was appended before."""
-        batch = self._append(self._rows_of(files, run_time).hint("rebalance"), label)
-        self._report_unread(files, self.stored.read([batch]), run_time, label)
+    def load_arrivals(self, files: DataFrame, run_time: datetime) -> None:
+        """Like ``load_files``, for a batch of ``watch_landing``.
+
+        A stream sees each file only once, so one that fails to open fails the batch.
+        """
+        # Spark would give each task 32 file names.
+        files = files.coalesce(self.stored.spark.sparkContext.defaultParallelism)
+        dates = files.agg(F.min("logical_date"), F.max("logical_date")).first()
+        if all(dates):
+            self._load(files, run_time, dates, must_open=True)
 
     def load_responses(
         self, responses: DataFrame, run_time: datetime, dates: Sequence[date] | None = None
@@ -83,45 +123,77 @@ class RawTable:
             F.col("run_date").alias("_logical_date"),
             F.concat(F.lit("response/"), F.col("run_date").cast("string")).alias("_origin"),
         )
-        self._append(self._only_new(_stamped(documents, run_time), dates))
-
-    def _rows_of(self, files: DataFrame, run_time: datetime) -> DataFrame:
-        documents = readable(files).select(
-            F.col("file_text").alias("raw_value"),
-            *[F.col("file_key").alias(column) for column in self.provider.key_columns],
-            F.col("logical_date").alias("_logical_date"),
-            F.col("file_path").alias("_origin"),
-        )
-        return _stamped(documents, run_time)
-
-    def _loaded(self, dates: Sequence[date] | None) -> DataFrame:
-        loaded = self.read().where("_origin IS NOT NULL")
-        if dates:
-            loaded = loaded.where(F.col("_logical_date").between(str(min(dates)), str(max(dates))))
-        return loaded.select("_origin", "_checksum")
-
-    def _only_new(self, rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
-        new = rows.join(self._loaded(dates), ["_origin", "_checksum"], "left_anti")
+        known = self._loaded(dates)
+        new = _stamped(documents, run_time).join(known, ["_origin", "_checksum"], "left_anti")
         # Many small inputs become few files of a good size.
-        return new.hint("rebalance")
+        self._append(new.hint("rebalance"))
 
-    def _append(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> Batch:
-        texts = [F.col(name).cast("string") for name in self._columns]
-        batch = self.stored.append(rows.select(texts), label, audit)
-        self._namespace.publish_table(self.provider.raw_table)
-        return batch
+    def rewrite(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> None:
+        """Make ``rows`` the whole table. All that is derived from it is then built anew."""
+        self.stored.rewrite(self._as_texts(rows), label, audit)
+        self.publish()
 
-    def _report_unread(
-        self, files: DataFrame, loaded: DataFrame, run_time: datetime, label: str = ""
+    def _load(
+        self, files: DataFrame, run_time: datetime, dates: Sequence[date] | None, must_open: bool
     ) -> None:
-        """Note the files that did not open, are too large or are no UTF-8."""
-        unread = files.join(loaded, F.col("file_path") == F.col("_origin"), "left_anti").select(
-            "file_path", "length", F.lit(stamp(run_time)).alias("reported_at")
+        known = self._loaded(dates).groupBy(F.col("_origin").alias("file_path"))
+        known = known.agg(*(F.collect_set(name).alias(f"{name}s") for name in PROVENANCE[2:]))
+        unseen = materialize(
+            files.join(known, "file_path", "left").where(
+                "NOT array_contains(_versions, version) <=> true"
+            )
+        )
+        cost = F.sum(F.greatest("length", F.lit(FILE_COST_BYTES)))
+        count, size = unseen.agg(F.count("*"), F.zeroifnull(cost)).first()
+        cores = self.stored.spark.sparkContext.defaultParallelism
+        tasks = max(size // TASK_BYTES, min(cores, size // (16 * FILE_COST_BYTES)), 1)
+
+        def rows_of(some: DataFrame) -> DataFrame:
+            documents = opened(some.repartition(tasks, "file_path"), must_open).withColumnsRenamed(
+                {
+                    "file_text": "raw_value",
+                    "logical_date": "_logical_date",
+                    "file_path": "_origin",
+                    "version": "_version",
+                    **{"file_key": column for column in self.provider.key_columns},
+                }
+            )
+            is_known = F.expr("array_contains(_checksums, _checksum) <=> true")
+            return _stamped(documents, run_time).withColumn("is_known", is_known)
+
+        self._append(rows_of(unseen).where("raw_value IS NOT NULL AND NOT is_known"))
+        loaded = self.stored.read(self.stored.batches()[-1:]).selectExpr("_origin AS file_path")
+        if loaded.count() < count:
+            self._note_skipped(rows_of(unseen.join(loaded, "file_path", "left_anti")))
+
+    def _note_skipped(self, rows: DataFrame) -> None:
+        """Record the files that were unchanged, and report those that could not be read."""
+        rows = materialize(rows.withColumn("is_unread", F.isnull("raw_value")).drop("raw_value"))
+        self.passed.append(self._as_texts(rows.where("is_known")).select(*PROVENANCE))
+        unread = rows.where("is_unread").selectExpr(
+            "_origin AS file_path", "length", "_loaded_at AS reported_at"
         )
         if not unread.isEmpty():
-            self.unread_files.append(unread, label)
+            self.unread_files.append(unread)
             logger.warning("landed files could not be read, see %s", self.unread_files.location)
 
+    def _loaded(self, dates: Sequence[date] | None) -> DataFrame:
+        loaded = self.read().select(*PROVENANCE)
+        if self.passed.batches():
+            loaded = loaded.unionByName(self.passed.read())
+        if dates:
+            loaded = loaded.where(F.col("_logical_date").between(str(min(dates)), str(max(dates))))
+        return loaded.where("_origin IS NOT NULL")
+
+    def _append(self, rows: DataFrame, label: str = "", audit: Audit | None = None) -> None:
+        self.stored.append(self._as_texts(rows), label, audit)
+        self.publish()
+
+    def _as_texts(self, rows: DataFrame) -> DataFrame:
+        given = rows.columns
+        texts = [f"string({name if name in given else 'NULL'}) AS {name}" for name in self._columns]
+        return rows.selectExpr(*texts)
+
 
 def _stamped(documents: DataFrame, run_time: datetime) -> DataFrame:
     return documents.withColumns(
