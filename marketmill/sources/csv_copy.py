@@ -1,34 +1,121 @@
-"""Move raw tables in and out as the CSV that database bulk loaders speak.
+"""Move raw tables in and out as database dumps: Parquet, or the CSV that bulk loaders speak.
 
-That is UTF-8 without a header, with double quotes around the fields that need them, inner quotes
-doubled and no backslash escapes. Empty text cannot be told from null and arrives as null.
+That CSV is UTF-8, with double quotes around the fields that need them, inner quotes doubled and no
+backslash escapes. Empty text cannot be told from null and arrives as null. Spark's own CSV source
+cannot split a file whose fields span lines, and it rewrites their line breaks. So files are read as
+lines here, and the quotes before a line tell whether it starts a record or continues one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from marketmill.functions.documents import once
 from marketmill.providers import Provider
+from marketmill.session import materialize
 
-_DIALECT = {
-    "encoding": "UTF-8",
-    "header": False,
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\n",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# What the source database calls the raw tables' columns, where it differs.
+SOURCE_NAMES = {"VALUE": "raw_value"}
+
+# A byte order mark at the start of a file would be dropped, so it is quoted too.
+_NEEDS_QUOTES = r'[",\r\n]|\A\x{FEFF}'
+_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
 
 def write_csv(raw: DataFrame, provider: Provider, path: str) -> None:
-    """Write a raw table as CSV files into a folder that does not exist yet."""
-    raw.select(*provider.raw_columns).write.options(**_DIALECT).csv(path)
+    """Write a raw table as CSV files without a header, into a folder that does not exist yet."""
+    raw.select(csv_line(*provider.raw_columns)).write.text(path)
+
+
+def csv_line(*columns: str) -> Column:
+    """The named text columns as one record, without its line end."""
+
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(_NEEDS_QUOTES), quoted).otherwise(F.coalesce(value, F.lit("")))
+
+    return F.concat_ws(",", *(field(F.col(column)) for column in columns))
+
+
+def read_parquet_dump(spark: SparkSession, provider: Provider, path: str) -> DataFrame:
+    """Parquet files as a raw table. Columns match by their own or their source's names."""
+    dump = spark.read.parquet(path).withColumnsRenamed(SOURCE_NAMES)
+    return dump.select([F.col(column).cast("string") for column in provider.raw_columns])
+
+
+def read_csv(spark: SparkSession, provider: Provider, path: str, header: bool = False) -> DataFrame:
+    """CSV files with LF or CRLF line ends as a raw table. A malformed record fails the job.
+
+    With a ``header`` in each file, columns match by name; otherwise by their order.
+    """
+    columns = provider.raw_columns
+    names = _fields(F.col("header")) if header else F.lit(list(columns))
+    records = _records(spark, path).where(~(F.lit(header) & F.col("is_first")))
+    fields = F.col("fields")
+    rejoined = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(_bare(F.col("record")))
+    checked = F.when(rejoined & (F.size(fields) == F.size("names")), fields).otherwise(
+        F.raise_error(F.concat(F.lit("malformed CSV record in "), "file"))
+    )
+
+    def value(column: str) -> Column:
+        spellings = [column, *(name for name, own in SOURCE_NAMES.items() if own == column)]
+        lowered = F.transform("names", lambda name: F.lower(_unquoted(name)))
+        places = (F.array_position(lowered, spelling.lower()) for spelling in spellings)
+        missing = F.raise_error(F.concat(F.lit(f"no column {column} in "), "file"))
+        place = F.coalesce(*map(F.nullifzero, places), missing).cast("int")
+        return _unquoted(F.element_at(fields, place)).alias(column)
+
+    return (
+        records.withColumns({"names": names, "fields": _fields(F.col("record"))})
+        .withColumn("fields", F.expr(once("fields")))
+        .withColumn("fields", F.explode(F.array(checked)))
+        .select([value(column) for column in columns])
+    )
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` with its ``file``, that file's first line, and whether it ``is_first``."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(path, lineSep="\n").select(
+        line,
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        (quotes % 2).alias("flip"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    blocks = lines.groupBy("file", "block").agg(
+        (F.sum(F.sum("flip")).over(in_file) - F.sum("flip")).alias("flips_before"),
+        F.first(F.min_by(F.left(line, F.lit(1000)), "line")).over(in_file).alias("header"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    flips = F.col("flips_before") + F.sum("flip").over(in_block)
+    # The lines of one record lie from an odd flip up to the next, which is even.
+    spanning = F.when((flips % 2 == 1) | (F.col("flip") == 1), F.ceil(flips / 2))
+    placed = lines.join(materialize(blocks), ["file", "block"]).withColumns(
+        {"span": spanning, "is_first": (F.col("block") == 0) & (F.row_number().over(in_block) == 1)}
+    )
+    pieces = F.sort_array(F.collect_list(F.struct("line", line)))["value"]
+    joined = (
+        placed.where("span IS NOT NULL")
+        .groupBy("file", "header", "span")
+        .agg(F.max("is_first").alias("is_first"), F.array_join(pieces, "\n").alias("record"))
+        .drop("span")
+    )
+    return placed.where("span IS NULL").withColumn("record", line)[joined.columns].union(joined)
+
+
+def _bare(record: Column) -> Column:
+    """A record without the carriage return of its line end."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(_bare(record), F.lit(",")), F.lit(_FIELD), 1)
 
 
-def read_csv(spark: SparkSession, provider: Provider, path: str) -> DataFrame:
-    """Read such files with the provider's all-text schema. A malformed line fails the job."""
-    options = _DIALECT | {"multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(provider.raw_schema).options(**options).csv(path)
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
