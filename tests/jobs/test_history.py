@@ -10,10 +10,12 @@ from marketmill.history.snapshots import RawSnapshot, Snapshot
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PAYMENTS
 from marketmill.quality.assertions import DataTestError
+from marketmill.sources.catalog import Namespace
 from marketmill.sources.inputs import SCHEMAS
 from tests.support import odd_rows
 from tests.support.compare import assert_rows, rows_of
 from tests.support.documents import STAMP, entry, search
+from tests.support.stops import Stop, stopping
 
 FIRST, SECOND, THIRD = (datetime(2024, 3, day) for day in (1, 2, 3))
 
@@ -82,6 +84,34 @@ def test_a_raw_snapshot_catches_up_with_new_loads(spark, table, tmp_path):
     ]
 
 
+def test_an_older_copy_that_arrives_late_closes_no_version(spark, raw, tmp_path):
+    stored = Warehouse(spark, str(tmp_path)).raw(NEWS)
+    snapshot = RawSnapshot(spark, str(tmp_path), NEWS)
+    for time, stamp in [(FIRST, STAMP), (SECOND, "2024-01-01 00:00:00"), (THIRD, None)]:
+        stored.adopt(raw(NEWS, ("{}", stamp)))
+        snapshot.catch_up(stored, time)
+    found = snapshot.history().select("_loaded_at", "valid_from", "valid_to")
+    assert rows_of(found) == [(STAMP, FIRST, None)]
+
+
+def test_a_key_may_leave_a_complete_source_and_return(snapshot, names):
+    for time, rows in [(FIRST, [(1, "a")]), (SECOND, []), (THIRD, [(1, "a")])]:
+        snapshot.run(names(*rows), time, complete=True)
+    assert versions(snapshot.history()) == [(1, FIRST, SECOND, "a"), (1, THIRD, None, "a")]
+    snapshot.expire(SECOND)
+    assert versions(snapshot.history()) == [(1, THIRD, None, "a")]
+
+
+def test_a_stop_while_publishing_shows_the_previous_history(spark, snapshot, names):
+    snapshot.run(names((1, "a")), FIRST)
+    with stopping(Namespace, "publish_table", lambda _, name: name.endswith("closings")):
+        with pytest.raises(Stop):
+            snapshot.run(names((1, "b")), SECOND)
+    assert versions(spark.table("snapshots.names_history")) == [(1, FIRST, None, "a")]
+    snapshot.run(names((1, "b")), SECOND)
+    assert len(versions(spark.table("snapshots.names_history"))) == 2
+
+
 @pytest.mark.parametrize("upsert", [upserts.BARS, upserts.TRANSACTIONS, upserts.ARTICLES])
 def test_batch_order_and_repeats_do_not_change_an_upsert(spark, raw, tmp_path, upsert):
     provider = upsert.provider
