@@ -15,6 +15,13 @@ _STRICT = (
     "'columnNameOfCorruptRecord', 'rejected')"
 )
 
+# The limits of Spark's JSON parser. A parsed value can be several times as large as its text.
+MAX_DEPTH, MAX_NUMBER_LENGTH, MAX_KEY_LENGTH, MAX_STRING_LENGTH = 1000, 1000, 50_000, 20_000_000
+MAX_VARIANT_BYTES = 128 << 20
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_DEEPER = "struct(depth AS depth, greatest(depth, at.deepest) AS deepest)"
+
 
 def once(expression: str) -> str:
     """A select item that evaluates ``expression`` exactly once per row.
@@ -41,6 +48,25 @@ def is_valid_json(text: str) -> str:
     return _is_sealed(_framed(text), text)
 
 
+def exceeds_parser_limits(text: str) -> str:
+    """Whether ``text``, which did not parse, has balanced brackets and is beyond Spark's parser."""
+    strings = rf"""regexp_extract_all({text}, r'{_STRING}\s*+:?', 0)"""
+    most = f"IF(endswith(quoted, ':'), {MAX_KEY_LENGTH}, {MAX_STRING_LENGTH})"
+    walked = let("depth", "IF(bracket IN ('[', '{'), 1, -1) + at.depth", _DEEPER)
+    nesting = (
+        r"aggregate(regexp_extract_all(bare, r'[\[\]{}]', 0), struct(0 AS depth, 0 AS deepest), "
+        f"(at, bracket) -> {walked})"
+    )
+    beyond = (
+        f"nesting.depth = 0 AND (nesting.deepest >= {MAX_DEPTH} "
+        f"OR octet_length({text}) > {MAX_VARIANT_BYTES // 4} "
+        rf"OR bare RLIKE r'(?<![\d.])[\d.]{{{MAX_NUMBER_LENGTH}}}' "
+        f"OR exists({strings}, quoted -> octet_length(quoted) > {most}))"
+    )
+    bare = f"regexp_replace({text}, r'{_STRING}', '')"
+    return let("bare", bare, let("nesting", nesting, beyond))
+
+
 def _framed(text: str) -> str:
     # Spark stops reading after the first value and so accepts '{} junk'. Inside
     # [text, hash of text] the hash comes second only if the text was exactly one value.

@@ -1,6 +1,6 @@
 """Publish the daily marts as tables, from records that are parsed only once.
 
-    ROOT/NAMESPACE/records_PROVIDER    every load of every bar, transaction or news entry, typed
+    ROOT/PROVIDER/records_PROVIDER     every load of every bar, transaction or news entry, typed
     ROOT/marts/NAME                    the marts, published as ``marts.NAME``
 """
 
@@ -16,8 +16,9 @@ from marketmill.marts import accounts, companies, coverage, indicators, market,
 from marketmill.operators.unions import union_all
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PAYMENTS, QUOTES, Provider
-from marketmill.session import concurrently, materialize
+from marketmill.session import concurrently, materialize, spread
 from marketmill.sources.catalog import Namespace
+from marketmill.sources.tables import StoredTable
 
 NAMESPACE = "marts"
 
@@ -60,8 +61,18 @@ def build_marts(warehouse: Warehouse, watchlist: DataFrame) -> DataFrame:
     return union_all(concurrently(spark, publish, marts))
 
 
+def records_table(warehouse: Warehouse, provider: Provider) -> StoredTable:
+    """The table of a provider's typed records."""
+    return warehouse.namespace(provider).table(f"records_{provider.name}")
+
+
+def follow_records(warehouse: Warehouse, provider: Provider) -> None:
+    """Bring that table up to date with the raw table."""
+    raw, to_records = warehouse.raw(provider), _ENTITIES[provider][0]
+    raw.publish()
+    records_table(warehouse, provider).follow(raw.stored, lambda rows: to_records(spread(rows)))
+
+
 def _current(warehouse: Warehouse, provider: Provider) -> DataFrame:
-    to_records, to_current = _ENTITIES[provider]
-    records = warehouse.namespace(provider).table(f"records_{provider.name}")
-    records.follow(warehouse.raw(provider).stored, to_records)
-    return materialize(to_current(records.read()))
+    follow_records(warehouse, provider)
+    return materialize(_ENTITIES[provider][1](records_table(warehouse, provider).read()))

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from marketmill.functions.documents import once, parse_json
+from marketmill.functions.documents import exceeds_parser_limits, once, parse_json
 from marketmill.functions.keys import content_key, text_key
 from marketmill.providers import Provider
 from marketmill.session import configure
@@ -27,6 +27,12 @@ class Fault:
 
 NULL_VALUE = Fault("null_value", "raw_value IS NULL")
 INVALID_JSON = Fault("invalid_json", "raw_value IS NOT NULL AND document IS NULL")
+PARSER_LIMIT = "parser_limit"
+
+PARSED_ROWS = "|> WHERE is_parsed"
+FAULTY_ROWS = "|> WHERE fault IS NOT NULL |> SELECT fault.*, faulty_row.*"
+
+_IS_PARSED = f"NOT ({INVALID_JSON.condition})"
 
 
 def wrong_shape(condition: str) -> Fault:
@@ -76,33 +82,65 @@ class Source:
 
         ``uid`` hashes a row's content and ``raw_uid`` its exact text.
         """
-        rows = with_document(raw)
-        if strict:
-            checked = self._by_first_fault(self._error, otherwise="document")
-            checked = once(f"IF({self.suspect}, {checked}, document)")
-            rows = rows.selectExpr(*self.provider.raw_columns, f"{checked} AS document")
-        return rows.where(f"NOT ({INVALID_JSON.condition})").selectExpr(
-            f"{content_key(self.provider, 'document')} AS uid",
-            f"{text_key(self.provider)} AS raw_uid",
-            *self.provider.key_columns,
-            self.content,
+        return self._documents(raw, strict).where(_IS_PARSED).selectExpr(*self._parsed_columns())
+
+    def examine(self, raw: DataFrame, fatal: Collection[Fault] = ()) -> DataFrame:
+        """Both ``parse`` and ``faulty_rows`` from one pass, in which ``fatal`` faults fail the job.
+
+        ``PARSED_ROWS`` and ``FAULTY_ROWS`` are the steps that take the result apart again.
+        """
+        first = self._by_first_fault(
+            lambda fault: f"struct({_reason(fault)} AS reason, {fault.positions} AS positions)"
+        )
+        columns = ", ".join(raw.columns)
+        return (
+            self.only(fatal)
+            ._documents(raw, strict=bool(fatal))
+            .selectExpr("*", f"{once(f'IF({self.suspect}, {first}, NULL)')} AS fault")
+            .selectExpr(
+                *self._parsed_columns(),
+                f"{_IS_PARSED} AS is_parsed",
+                "fault",
+                f"IF(fault IS NULL, NULL, struct({columns})) AS faulty_row",
+            )
         )
 
     def faulty_rows(self, raw: DataFrame) -> DataFrame:
         """The raw rows that have a fault, unchanged, with the first one's reason and positions."""
-        reason = self._by_first_fault(lambda fault: f"'{fault.reason}'")
         positions = self._by_first_fault(lambda fault: fault.positions)
         return (
             with_document(raw.where(self.suspect))
-            .selectExpr("*", f"{once(reason)} AS reason")
+            .selectExpr("*", f"{once(self._by_first_fault(_reason))} AS reason")
             .where("reason IS NOT NULL")
             .selectExpr("reason", f"{positions} AS positions", *raw.columns)
         )
 
+    def _documents(self, raw: DataFrame, strict: bool) -> DataFrame:
+        if not strict:
+            return with_document(raw)
+        checked = self._by_first_fault(self._error, otherwise="document")
+        checked = once(f"IF({self.suspect}, {checked}, document)")
+        return with_document(raw).selectExpr(*raw.columns, f"{checked} AS document")
+
+    def _parsed_columns(self) -> list[str]:
+        return [
+            f"{content_key(self.provider, 'document')} AS uid",
+            f"{text_key(self.provider)} AS raw_uid",
+            *self.provider.key_columns,
+            self.content,
+        ]
+
     def _error(self, fault: Fault) -> str:
-        message = f"{fault.reason} in {self.provider.raw_table}, raw_uid "
-        return f"raise_error(concat('{message}', {text_key(self.provider)}))"
+        place = f"' in {self.provider.raw_table}, raw_uid ', {text_key(self.provider)}"
+        return f"raise_error(concat({_reason(fault)}, {place}))"
 
     def _by_first_fault(self, value: Callable[[Fault], str], otherwise: str = "NULL") -> str:
         cases = (f"WHEN {fault.condition} THEN {value(fault)}" for fault in self.faults)
         return f"CASE {' '.join(cases)} ELSE {otherwise} END"
+
+
+def _reason(fault: Fault) -> str:
+    """Text that may well be valid, but that the parser refuses, is not blamed on the provider."""
+    if fault != INVALID_JSON:
+        return f"'{fault.reason}'"
+    return f"IF({exceeds_parser_limits('raw_value')}, '{PARSER_LIMIT}', '{fault.reason}')"

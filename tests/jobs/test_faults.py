@@ -18,6 +18,9 @@ GOOD = {
 CASES = [
     (news.DOCUMENTS, '{"feed": {}} junk', "invalid_json", None, 0),
     (news.FEEDS, "", "invalid_json", None, 0),
+    (news.FEEDS, "[" * 1100, "invalid_json", None, 0),
+    (news.FEEDS, "[" * 1100 + "]" * 1100, "parser_limit", None, 0),
+    (news.DOCUMENTS, f'["{"x" * 21_000_000}"]', "parser_limit", None, 0),
     (news.ENTRIES, search("acme", entries=None), "wrong_shape", None, 0),
     (payments.PAGES, page(total_items="12.5"), "unreadable_field", None, 0),
     (payments.DETAILS, page(transaction_details={}), "wrong_shape", None, 0),

@@ -1,19 +1,22 @@
 """Landing, loading and publishing, with stops and restarts."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 
 from marketmill.plans import backfill, daily
+from marketmill.plans.settings import Settings
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PAYMENTS, QUOTES
-from marketmill.sources.catalog import resolve_namespace
+from marketmill.sources.catalog import Namespace, resolve_namespace
 from marketmill.sources.downloads import land_downloads
 from marketmill.sources.inputs import SCHEMAS
 from marketmill.sources.landing import logical_dates, write_files
 from marketmill.sources.raw import RawTable
 from marketmill.staging import news
 from marketmill.staging.quotes import BARS
+from marketmill.streaming.loading import load_landing
 from tests.support.compare import rows_of
 from tests.support.documents import STAMP, bar, entry, land, page, quotes, search, transaction
 from tests.support.stops import Stop, stopping
@@ -76,6 +79,55 @@ def test_landing_again_gives_the_same_bytes_and_loads_nothing(table, warehouse,
     assert contents == texts(warehouse.raw(QUOTES)) * 2
 
 
+def test_daily_job_stream_and_backfill_share_one_record_of_loaded_files(warehouse, landing):
+    raw = warehouse.raw(NEWS)
+    land(landing, {"news/acme/2024-02-05.json": "1"})
+    raw.load_files(landing, RUN_TIME)
+    land(landing, {"news/acme/2024-02-06.json": "2"})
+    load_landing(warehouse, landing)
+    land(landing, {"news/acme/2024-02-04.json": "3", "news/readme.txt": "a stray"})
+    dates = logical_dates(date(2024, 1, 1), RUN_TIME.date())
+    backfill.load_dates(warehouse, landing, dates, RUN_TIME)
+    assert texts(raw) == ["1", "2", "3"]
+
+
+def test_a_file_is_opened_only_if_it_was_written_since(warehouse, landing):
+    raw, file = warehouse.raw(NEWS), landing / "news/acme/2024-02-05.json"
+    file.parent.mkdir(parents=True)
+
+    def write_and_load(content, second):
+        file.write_bytes(content)
+        os.utime(file, (second, second))
+        raw.load_files(landing, RUN_TIME)
+
+    # Other bytes under a length and time that are known show whether the file is opened.
+    for content, second in [(b"1", 100), (b"2", 100), (b"1", 200), (b"3", 200)]:
+        write_and_load(content, second)
+    assert texts(raw) == ["1"] and not raw.unread_files.batches()
+    # A made-up byte that is no UTF-8.
+    write_and_load(b"\xff", 300)
+    assert texts(raw) == ["1"] and raw.unread_files.read().count() == 1
+
+
+def test_a_file_of_any_size_is_loaded(warehouse, landing):
+    size = 129 << 20
+    land(landing, {f"{name}/acme/2024-02-05.json": " " * size for name in ("news", "quotes")})
+    warehouse.raw(NEWS).load_files(landing, RUN_TIME)
+    load_landing(warehouse, landing)
+    for provider in (NEWS, QUOTES):
+        sizes = warehouse.raw(provider).read().selectExpr("octet_length(raw_value)")
+        assert rows_of(sizes) == [(size,)]
+
+
+def test_publishing_again_never_drops_a_name(spark, raw, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), Settings(tables=[news.ENTRIES.name]))
+    warehouse.refresh(NEWS, RUN_TIME)
+    with stopping(Namespace, "_free"):
+        warehouse.append(NEWS, raw(NEWS, (search("acme", entry("a")), STAMP)))
+        warehouse.refresh(NEWS, RUN_TIME)
+    assert warehouse.read(news.ENTRIES).count() == spark.table("news.raw_news").count() == 1
+
+
 def test_no_file_is_written_outside_the_landing_folder(table, landing):
     with pytest.raises(Exception, match="inside the landing folder"):
         write_files(table("file_path string, file_text string", [("../out.json", "[]")]), landing)
@@ -112,10 +164,12 @@ def test_a_strict_refresh_that_fails_changes_no_model(warehouse, landing):
 def test_a_build_replaces_views_and_tables_alike(spark, raw, tmp_path):
     for number, kind in enumerate(["view", "table", "table", "view"], 1):
         tables = [news.ENTRIES.name] if kind == "table" else []
-        warehouse = Warehouse(spark, str(tmp_path), {"news": " press "}, tables)
+        warehouse = Warehouse(spark, str(tmp_path), Settings({"news": " press "}, tables))
         warehouse.rebuild(NEWS, raw(NEWS, *[(search("acme", entry("a")), STAMP)] * number), None)
         assert warehouse.namespace(NEWS).kind(news.ENTRIES.name) == kind
         assert spark.table("press.stg_news_entries").count() == number
+        assert spark.catalog.getTable("press.stg_news_entries").description
+        assert all(column[2] for column in warehouse.namespace(NEWS).columns(news.ENTRIES.name))
 
 
 def test_a_copy_with_another_row_count_is_not_published(raw, warehouse):
