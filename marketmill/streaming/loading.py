@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from marketmill.functions.documents import is_valid_json
 from marketmill.functions.times import period_number
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import LANDED_PROVIDERS, PROVIDERS
-from marketmill.sources.landing import in_fewer_tasks, watch_landing
+from marketmill.sources.landing import watch_landing
 from marketmill.sources.raw import RawTable
 from marketmill.sources.tables import StoredTable
 from marketmill.streaming.job import StreamJob
@@ -27,7 +29,8 @@ def load_landing(warehouse: Warehouse, landing: str, interval: str | None = None
     try:
         for provider in LANDED_PROVIDERS:
             state = f"{warehouse.root}/streams/{provider.name}"
-            loader = LandingLoader(spark, state, warehouse.raw(provider))
+            extend_views = partial(warehouse.extend_views, provider)
+            loader = LandingLoader(spark, state, warehouse.raw(provider), extend_views)
             running.append(loader.start(watch_landing(spark, landing, provider), interval))
         # In turns, so that the failure of either is raised while the other still runs.
         while not all([query.awaitTermination(1) for query in running]):
@@ -38,14 +41,18 @@ def load_landing(warehouse: Warehouse, landing: str, interval: str | None = None
 
 
 class LandingLoader(StreamJob):
-    """Append each file of a ``watch_landing`` stream to its raw table, exactly once."""
+    """Append each file of a ``watch_landing`` stream to its raw table, unless any job did."""
 
-    def __init__(self, spark: SparkSession, output: str, raw: RawTable):
+    def __init__(
+        self, spark: SparkSession, output: str, raw: RawTable, after_load: Callable = lambda: None
+    ):
         super().__init__(spark, output)
         self.raw = raw
+        self._after_load = after_load
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.raw.load_arrivals(in_fewer_tasks(batch), datetime.now(timezone.utc), label)
+        self.raw.load_arrivals(batch, datetime.now(timezone.utc))
+        self._after_load()
 
     def result(self) -> DataFrame:
         return self.raw.read()
@@ -97,6 +104,7 @@ class LoadRuns(StreamJob):
             )
         )
         self.runs.replace(runs.drop("run"), label)
+        self.runs.tidy()
 
     def result(self) -> DataFrame:
         return self.runs.read()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketmill.entities.articles import article_entries
 from marketmill.providers import NEWS
-from marketmill.sources.tables import MergedTable
+from marketmill.sources.tables import SPARED_GENERATIONS, MergedTable
 from marketmill.streaming.job import StreamJob, drain_replay, first_arrivals
 
 
@@ -40,6 +40,7 @@ class CoverageWindows(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         drain_replay(batch, self.counts.stored, label)
         self.counts.merge(batch.withColumn("articles", F.lit(1)), label)
+        self.counts.stored.remove_superseded(SPARED_GENERATIONS)
 
     def result(self) -> DataFrame:
         window_end = (F.col("window_start") + F.lit(self.LENGTH)).alias("window_end")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.entities.transactions import (
@@ -18,67 +18,87 @@ from marketmill.entities.transactions import (
 from marketmill.functions.forms import MONEY_TOTAL
 from marketmill.operators.unions import union_all
 from marketmill.providers import PAYMENTS
-from marketmill.sources.tables import Batch, StoredTable
-from marketmill.streaming.job import StreamJob, computed, drain_replay, first_arrivals
+from marketmill.session import computed
+from marketmill.sources.tables import StoredTable
+from marketmill.streaming.job import StreamJob, first_arrivals
 
 
 class RunningTotals(StreamJob):
     """Keep the count and sum of transactions per account, currency and status.
 
-    A version that beats a transaction's current one is appended to a change log together with the
-    version it displaces. The totals then add the one and take back the other, so they are never
-    recomputed from all transactions.
+    The stream's keyed state holds each transaction's winning version and when it was first seen,
+    and lets through only versions that win. Those are logged under the time of their batch. The
+    totals add them and take back what they displace, for which the log is read no further back
+    than to the first arrival of the oldest transaction that has changed.
     """
 
     GROUP = ("account_number", "currency", "status")
     providers = (PAYMENTS,)
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.changes = StoredTable(spark, f"{output}/changes")
+        self.winners = StoredTable(spark, f"{output}/winners")
         self.totals = StoredTable(spark, f"{output}/totals")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        version = F.struct(*VERSION_ORDER, "currency", "status", "amount")
-        return transaction_versions(stream).select(*TRANSACTION_KEY, version.alias("new"))
-
-    def write(self, batch: DataFrame, label: str) -> None:
-        if self.totals.find(label):
-            return
-        logged = self.changes.find(label) or self._log_changes(batch, label)
-        moves = (
-            self.changes.read([logged])
-            .selectExpr("account_number", "stack(2, 1L, new, -1L, old) AS (sign, version)")
-            .where("version IS NOT NULL")
-            .selectExpr(
-                "account_number",
-                "version.currency",
-                "version.status",
-                "sign AS transactions",
-                "IF(version.amount IS NULL, 0L, sign) AS amounts",
-                f"CAST(int(sign) * coalesce(version.amount, 0) AS {MONEY_TOTAL}) AS total",
+        version = F.struct(*VERSION_ORDER, "currency", "status", "amount").alias("version")
+        return (
+            transaction_versions(stream)
+            .withColumn("arrival", F.unix_millis(F.current_timestamp()))
+            .groupBy(*TRANSACTION_KEY)
+            .agg(
+                F.max(F.struct(version, (-F.col("arrival")).alias("seniority"))).alias("winner"),
+                F.min("arrival").alias("first_seen"),
+                F.max("arrival").alias("won_at"),
             )
+            .where("winner.seniority = -won_at")
+            .select(*TRANSACTION_KEY, "winner.version", "first_seen", "won_at")
         )
-        if self.totals.batches():
-            moves = moves.unionByName(self.totals.read())
-        sums = [F.sum(column).alias(column) for column in ("transactions", "amounts", "total")]
-        self.totals.replace(moves.groupBy(*self.GROUP).agg(*sums).where("transactions > 0"), label)
+
+    def write(self, batch: DataFrame, label: str) -> None:
+        with computed(batch):
+            if label not in self.totals.labels():
+                self.totals.replace(self._totals_after(self._moves(batch)), label)
+        self.winners.tidy()
+        self.totals.tidy()
 
     def result(self) -> DataFrame:
         total = "IF(amounts > 0, total, NULL) AS total"
         return self.totals.read().selectExpr(*self.GROUP, "transactions", total)
 
-    def _log_changes(self, batch: DataFrame, label: str) -> Batch:
+    def _moves(self, batch: DataFrame) -> DataFrame:
+        """Log the batch, and give its versions with ``sign`` 1 and those they displace with -1."""
         key = list(TRANSACTION_KEY)
-        arrived = batch.groupBy(key).agg(F.max("new").alias("new"))
-        if not self.changes.batches():
-            nothing = F.lit(None).cast(arrived.schema["new"].dataType)
-            return self.changes.append(arrived.withColumn("old", nothing), label)
-        with computed(arrived):
-            known = self.changes.read().join(arrived, key, "left_semi")
-            current = known.groupBy(key).agg(F.max("new").alias("old"))
-            winners = arrived.join(current, key, "left").where("old IS NULL OR new > old")
-            return self.changes.append(winners, label)
+        since, now = batch.agg(F.min("first_seen"), F.max("won_at")).first()
+        added = batch.select(*key, "version", F.lit(1).alias("sign"))
+        if now:
+            self.winners.append(batch, str(now))
+        if since == now:
+            return added
+        recent = [logged for logged in self.winners.batches() if int(logged.label) >= since]
+        displaced = (
+            self.winners.read(recent)
+            .where(F.col("won_at").between(since, now - 1))
+            .join(batch.where("first_seen < won_at"), key, "left_semi")
+            .groupBy(key)
+            .agg(F.max("version").alias("version"), F.lit(-1).alias("sign"))
+        )
+        return added.unionByName(displaced)
+
+    def _totals_after(self, moves: DataFrame) -> DataFrame:
+        moves = moves.selectExpr(
+            "account_number",
+            "version.currency",
+            "version.status",
+            "sign AS transactions",
+            "IF(version.amount IS NULL, 0, sign) AS amounts",
+            f"CAST(sign * coalesce(version.amount, 0) AS {MONEY_TOTAL}) AS total",
+        )
+        if self.totals.batches():
+            moves = moves.unionByName(self.totals.read())
+        sums = [F.sum(column).alias(column) for column in ("transactions", "amounts", "total")]
+        return moves.groupBy(*self.GROUP).agg(*sums).where("transactions > 0")
 
 
 class RefundPairs(StreamJob):
@@ -86,6 +106,7 @@ class RefundPairs(StreamJob):
 
     Either may come any time after the other, so all have to be remembered. They wait in a table
     rather than in a stream-to-stream join, whose state could not split a much-refunded payment.
+    The table has a folder per month, and a batch reads only the months that it can pair with.
     """
 
     MAX_DELAY = timedelta(days=180)
@@ -94,7 +115,7 @@ class RefundPairs(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.sides = StoredTable(spark, f"{output}/sides")
+        self.sides = StoredTable(spark, f"{output}/sides", partition_by=["month"])
         self.pairs = StoredTable(spark, f"{output}/pairs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -111,18 +132,29 @@ class RefundPairs(StreamJob):
         )
 
     def write(self, batch: DataFrame, label: str) -> None:
-        drain_replay(batch, self.sides, label)
-        stored = self.sides.append(batch, label)
-        earlier = [other for other in self.sides.batches() if other.number < stored.number]
-        new = self.sides.read([stored])
-        found = [self._match(refunds=new, payments=self.sides.read([*earlier, stored]))]
-        if earlier:
-            found.append(self._match(refunds=self.sides.read(earlier), payments=new))
-        self.pairs.append(union_all(found), label)
+        day = F.col("initiated_at").cast("date")
+        with computed(batch):
+            if label not in self.pairs.labels():
+                stamped = batch.withColumns({"month": F.trunc(day, "month"), "load": F.lit(label)})
+                self.sides.append(stamped.hint("rebalance", "month"), label)
+                # One row per day, so the calendar bounds what is collected.
+                days = [row[0] for row in batch.select(F.unix_date(day)).distinct().collect()]
+                near = self.sides.read().where(self._is_near(days))
+                earlier = near.where(F.col("load") != label)
+                found = [self._match(batch, payments=near), self._match(earlier, payments=batch)]
+                self.pairs.append(union_all(found), label)
+        self.sides.tidy()
+        self.pairs.tidy()
 
     def result(self) -> DataFrame:
         return self.pairs.read()
 
+    def _is_near(self, days: list[int]) -> Column:
+        """Whether a ``month`` may have a day within the delay of one of these days since 1970."""
+        reach = self.MAX_DELAY.days // 30 + 2
+        periods = {day // 30 + step for day in days for step in range(-reach, reach)}
+        return F.floor(F.unix_date("month") / 30).isin(list(periods))
+
     def _match(self, refunds: DataFrame, payments: DataFrame) -> DataFrame:
         key = ["account_number", "payment_id"]
         refunds = refunds.where("refund_id IS NOT NULL")

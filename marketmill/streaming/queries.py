@@ -93,9 +93,14 @@ def _run(spark: SparkSession, data: Inputs, kind: type[StreamJob], output: str |
 
 
 def _replay(spark: SparkSession, data: Inputs, provider: Provider, output: str) -> DataFrame:
-    """A raw table as a stream: in place, unless it is no folder with files enough for batches."""
+    """A raw table as a stream, in place.
+
+    Only rows without files of their own, or with too few for several batches, are copied first.
+    """
     table = read_input(spark, data, provider.raw_table)
-    if not isinstance(data, Mapping) and len(table.inputFiles()) >= BATCHES:
+    if isinstance(data, Mapping) and isinstance(data[provider.raw_table], StoredTable):
+        path = data[provider.raw_table].location
+    elif not isinstance(data, Mapping) and len(table.inputFiles()) >= BATCHES:
         path = input_path(data, provider.raw_table)
     else:
         copy = StoredTable(spark, f"{output}/{provider.raw_table}")
