@@ -17,3 +17,14 @@ BACKFILL_END = date(2024, 5, 1)
 # Models learn from what lies before these and score the rest.
 MARKET_CUTOFF = date(2024, 4, 15)
 PAYMENTS_CUTOFF = datetime(2024, 4, 1)
+
+# No news search is due for an earlier day.
+FIRST_SEARCH_DATE = date(2019, 1, 1)
+
+# The logical dates that a restatement covers, the second excluded, and when it runs.
+RESTATEMENT_START = date(2024, 4, 8)
+RESTATEMENT_END = date(2024, 4, 30)
+RESTATEMENT_TIME = datetime(2024, 5, 3)
+
+# Snapshot versions that were closed by this time expire.
+RETENTION_CUTOFF = datetime(2024, 4, 15)

@@ -20,13 +20,21 @@ _ENTRY = {
 _SEARCH = {"feed": record_type({"link": TEXT}), "entries": records_type(_ENTRY)}
 
 
-def searches(raw: DataFrame) -> DataFrame:
-    """Every load of a search, with its ``link``, its ``entries`` and the ``company`` searched.
+def searched_company(link: str) -> str:
+    """A search names its company only in the feed's own link, as the first term of the query."""
+    return rf"nullif(regexp_extract({link}, r'\?q=([^+&]*)', 1), '')"
+
+
+def searched_date(link: str) -> str:
+    """The logical date that follows the link's first ``+after:``, if there is one."""
+    written = rf"regexp_extract({link}, r'\+after:({forms.DATE})?', 1)"
+    return f"try_cast({written} AS date)"
 
-    A search names its company only in the feed's own link, as the first term of the query.
-    """
+
+def searches(raw: DataFrame) -> DataFrame:
+    """Every load of a search, with its ``link``, its ``entries`` and the ``company`` searched."""
     return with_members(raw, _SEARCH, "search").selectExpr(
-        r"nullif(regexp_extract(search.feed.link, r'\?q=([^+&]*)', 1), '') AS company",
+        f"{searched_company('search.feed.link')} AS company",
         "search.feed.link",
         "search.entries",
         "loaded_at",

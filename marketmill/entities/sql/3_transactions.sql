@@ -36,6 +36,8 @@ page_elements AS (
            max(instant) FILTER (name = 'transaction_initiation_date') AS initiated_at,
            try_cast(max(text[:7]) FILTER (name = 'transaction_initiation_date') || '-01' AS date)
                AS month,
+           try_cast(max(text[:10]) FILTER (name = 'transaction_initiation_date') AS date)
+               AS initiated_on,
            max(instant) FILTER (name = 'transaction_updated_date') AS updated_at,
            max(text) FILTER (name = 'transaction_amount.currency_code') AS currency,
            max(money) FILTER (name = 'transaction_amount.value') AS amount,

@@ -7,7 +7,7 @@ only a row or two per block, a number that the calendar bounds, meet per key.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,18 +48,20 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``columns`` of the key's row before, by ``time`` and then ``ties``.
 
-    Rows first look back within their hour. Then the first and last rows of all hours meet, which
-    hands every first row the last one of the hour before.
+    All rows are cut into ranges of about equal size by key, time and ties, so even a burst within
+    one second is split. Rows first look back within their range. Then the first and last rows of
+    a key's ranges meet, which hands every first row the last one of the range before.
     """
     values = F.struct(*columns)
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time, *ties)
-    rows = frame.withColumn("_hour", period_number(F.col(time), 3600)).withColumns(
-        {"previous": F.lag(values).over(in_hour), "_is_last": F.lead(time).over(in_hour).isNull()}
+    ranged = frame.repartitionByRange(*keys, time, *ties)
+    in_part = Window.partitionBy(*keys, "_part").orderBy(time, *ties)
+    rows = ranged.withColumn("_part", F.spark_partition_id()).withColumns(
+        {"previous": F.lag(values).over(in_part), "_is_last": F.lead(time).over(in_part).isNull()}
     )
     is_inner = F.col("previous").isNotNull() & ~F.col("_is_last")
-    across_hours = Window.partitionBy(*keys, F.when(is_inner, F.col("_hour"))).orderBy(time, *ties)
-    previous = F.coalesce("previous", F.lag(values).over(across_hours))
-    return rows.withColumn("previous", previous).drop("_hour", "_is_last")
+    across_parts = Window.partitionBy(*keys, F.when(is_inner, F.col("_part"))).orderBy(time, *ties)
+    previous = F.coalesce("previous", F.lag(values).over(across_parts))
+    return rows.withColumn("previous", previous).drop("_part", "_is_last")
 
 
 def with_succession(frame: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
@@ -149,11 +151,17 @@ def as_of_join(
     return attach(probes, nearest, [*keys, probe_time], "left")
 
 
-def fill_days(daily: DataFrame, keys: Sequence[str], day: str, calendar_day: str) -> DataFrame:
-    """Repeat each row of a one-row-per-day series for every ``calendar_day`` until the next row."""
+def fill_days(
+    daily: DataFrame, keys: Sequence[str], day: str, calendar_day: str, until: date | None = None
+) -> DataFrame:
+    """Repeat each row of a one-row-per-day series for every ``calendar_day`` before the next row.
+
+    The last row stands for its own day only, or for all up to ``until``.
+    """
     next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
+    last_day = F.greatest(day, F.lit(until).cast("date"))
     return (
-        daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
+        daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), last_day))
         .withColumn(calendar_day, F.explode(F.sequence(day, "_until")))
         .drop("_until")
     )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.entities.articles import searched_date, searches
 from marketmill.entities.bars import by_trade_date, has_close, quote_records, trade_date
 from marketmill.entities.loads import load_time
 from marketmill.entities.transactions import account_pages
 from marketmill.functions import forms
+from marketmill.functions.documents import is_array, parse_json
 from marketmill.functions.keys import fingerprint
 from marketmill.functions.times import is_weekday, next_weekday
 from marketmill.operators.joins import attach
@@ -52,6 +56,49 @@ def missing_days(raw_quotes: DataFrame) -> DataFrame:
     )
 
 
+def owed_searches(
+    raw_news: DataFrame, files: DataFrame, watchlist: DataFrame, first: date, last: date
+) -> DataFrame:
+    """The days without a usable search, per listed company, and whether to 'load' or 'fetch' them.
+
+    Searches are due daily from a company's earliest loaded or landed one, but from ``first`` at
+    the earliest, up to ``last``. One is usable if its entries are an array, even an empty one.
+    """
+    loaded = searches(raw_news).selectExpr(
+        "company", f"{searched_date('link')} AS logical_date", "entries IS NOT NULL AS loaded"
+    )
+    usable = F.expr(is_array(parse_json("file_text"), "entries")).alias("landed")
+    landed = (
+        with_layout(files)
+        .where(F.col("provider") == NEWS.name)
+        .select(F.col("file_key").alias("company"), "logical_date", usable)
+    )
+    day = ["company", "logical_date"]
+    known = materialize(
+        union_all([loaded, landed])
+        .groupBy(day)
+        .agg(F.max("loaded").alias("loaded"), F.max("landed").alias("landed"))
+        .join(watchlist, "company", "left_semi")
+    ).where("logical_date IS NOT NULL")
+    in_order = Window.partitionBy("company").orderBy("logical_date")
+    gap = Window.partitionBy("company", "gap")
+    return (
+        known.groupBy("company")
+        .agg(F.greatest(F.min("logical_date"), F.lit(first)).alias("since"))
+        .where(F.col("since") <= last)
+        .select("company", F.explode(F.sequence("since", F.lit(last))).alias("logical_date"))
+        .join(known, day, "left")
+        .where("NOT loaded <=> true")
+        .withColumn("gap", F.date_sub("logical_date", F.row_number().over(in_order)))
+        .select(
+            *day,
+            F.when(F.col("landed"), "load").otherwise("fetch").alias("action"),
+            F.min("logical_date").over(gap).alias("gap_start"),
+            F.count("*").over(gap).alias("gap_days"),
+        )
+    )
+
+
 def reconcile_landing(files: DataFrame, raw_news: DataFrame, raw_quotes: DataFrame) -> DataFrame:
     """Per landed file (``file_path``, ``file_text``), how often exactly its text was loaded.
 

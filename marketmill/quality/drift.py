@@ -2,72 +2,66 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.entities.loads import load_time
+from marketmill.functions import documents as doc
+from marketmill.staging.parsing import PARSER_LIMIT, with_document
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_PATHS = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string(), "count": pa.int64()}))
+_OPENED = (
+    f"transform(walk.level, node -> struct(node.path AS path, node.value AS value, "
+    f"{doc.member('node.value', kind='map<string, variant>')} AS members, "
+    f"{doc.elements('node.value')} AS items))"
+)
+_CHILDREN = """coalesce(
+    transform(map_entries(node.members),
+              member -> struct(concat(node.path, '.', member.key) AS path, member.value AS value)),
+    transform(node.items, item -> struct(concat(node.path, '[]') AS path, item AS value)))"""
+_TYPE = """CASE
+    WHEN node.members IS NOT NULL THEN 'object'
+    WHEN node.items IS NOT NULL THEN 'array'
+    ELSE coalesce(try_element_at(map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null'),
+                                 schema_of_variant(node.value)), 'number') END"""
+_NEXT_LEVEL = doc.let(
+    "nodes",
+    _OPENED,
+    f"struct(flatten(array_compact(transform(nodes, node -> {_CHILDREN}))) AS level, "
+    f"concat(walk.seen, transform(nodes, node -> concat({_TYPE}, ':', node.path))) AS seen)",
+)
+# TYPE:PATH of every value, level by level. No document has more levels than opening brackets.
+_VALUES = rf"""aggregate(
+    sequence(0, regexp_count(raw_value, r'[\[{{]')),
+    struct(array(struct('$' AS path, document AS value)) AS level, array()::array<string> AS seen),
+    (walk, depth) -> IF(size(walk.level) = 0, walk, {_NEXT_LEVEL}),
+    walk -> walk.seen)"""
+_SEEN = f"""CASE
+    WHEN document IS NOT NULL THEN {_VALUES}
+    WHEN {doc.exceeds_parser_limits("raw_value")} THEN array('{PARSER_LIMIT}:$') END"""
 
 
 def path_inventory(raw: DataFrame) -> DataFrame:
     """Per path and JSON type: its values, the valid documents holding one, and their load times.
 
     A member that is new has a late ``first_loaded``, one that vanished an early ``last_loaded``,
-    and one that changed its type has two rows.
+    and one that changed its type has two rows. Documents that are too large or too deep for the
+    parser are counted at the path ``$`` with the type 'parser_limit'.
     """
-    paths = "array<struct<path: string, json_type: string, count: long>>"
     return (
-        raw.where("raw_value IS NOT NULL")
-        .select("raw_value", load_time().alias("loaded_at"))
-        .mapInArrow(_describe, f"loaded_at timestamp_ntz, paths {paths}")
-        .select("loaded_at", F.inline("paths"))
-        .groupBy("path", "json_type")
+        with_document(raw)
+        .select(load_time().alias("loaded_at"), F.expr(doc.once(_SEEN)).alias("seen"))
+        .selectExpr("*", "stack(2, false, seen, true, array_distinct(seen)) AS (once, counted)")
+        .select("loaded_at", "once", F.explode("counted").alias("value"))
+        .groupBy("value")
         .agg(
-            F.sum("count").alias("occurrences"),
-            F.count("*").alias("documents"),
+            F.count_if(~F.col("once")).alias("occurrences"),
+            F.count_if("once").alias("documents"),
             F.min("loaded_at").alias("first_loaded"),
             F.max("loaded_at").alias("last_loaded"),
         )
+        .selectExpr(
+            "substr(value, instr(value, ':') + 1) AS path",
+            "substring_index(value, ':', 1) AS json_type",
+            "* EXCEPT (value)",
+        )
     )
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        paths = pa.array([_paths(text.as_py()) for text in batch["raw_value"]], _PATHS)
-        yield pa.record_batch({"loaded_at": batch["loaded_at"], "paths": paths})
-
-
-def _paths(text: str) -> list[tuple[bytes, str, int]]:
-    """One document's paths. No built-in expression descends to a depth that is not known."""
-    try:
-        waiting = [("$", json.loads(text, parse_int=float, parse_constant=_reject))]
-    except (ValueError, RecursionError):
-        return []
-    for path, value in waiting:
-        if type(value) is dict:
-            waiting += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif type(value) is list:
-            waiting += [(f"{path}[]", element) for element in value]
-    counts = Counter([(path, type(value)) for path, value in waiting])
-    return [
-        (path.encode(errors="replace"), _JSON_TYPES[kind], count)
-        for (path, kind), count in counts.items()
-    ]
-
-
-def _reject(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -6,8 +6,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketmill.defaults import RUN_TIME
+from marketmill.defaults import FIRST_SEARCH_DATE, RUN_TIME
 from marketmill.entities.bars import priced_bars, quote_records
+from marketmill.functions.times import as_utc
 from marketmill.operators.unions import per_source
 from marketmill.providers import NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
 from marketmill.quality import bars, completeness, documents, drift, freshness, profile, volume
@@ -55,10 +56,21 @@ def news_company_freshness(
     return freshness.company_freshness(read_raw(spark, data, NEWS), watchlist, run_time)
 
 
-def raw_load_anomalies(spark: SparkSession, data: Inputs) -> DataFrame:
+def raw_load_anomalies(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Per raw table and day: whether far fewer or far more rows came than on that weekday."""
     raw_tables = {provider: read_input(spark, data, provider.raw_table) for provider in PROVIDERS}
-    return volume.load_anomalies(per_source(raw_tables))
+    return volume.load_anomalies(per_source(raw_tables), run_time)
+
+
+def news_catchup_plan(
+    spark: SparkSession, data: Inputs, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The daily searches that each company is still owed, and whether they have landed already."""
+    files, watchlist = (read_input(spark, data, name) for name in ("landed_files", "watchlist"))
+    days = FIRST_SEARCH_DATE, as_utc(run_time).date()
+    return completeness.owed_searches(read_raw(spark, data, NEWS), files, watchlist, *days)
 
 
 def quotes_load_lag(spark: SparkSession, data: Inputs) -> DataFrame:

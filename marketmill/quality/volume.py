@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.entities.loads import load_time
+from marketmill.functions.times import as_utc
 from marketmill.operators.sequences import fill_days
 
 
-def load_anomalies(loads: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def load_anomalies(
+    loads: DataFrame, run_time: datetime, weeks: int = 4, factor: float = 2.0
+) -> DataFrame:
     """The raw rows loaded per ``source`` and calendar day, against what is usual for the weekday.
 
     Usual is the median of the same weekday in the ``weeks`` before, once there are that many.
     A day is 'low' or 'high' if it is off by more than ``factor``. The freshness check cannot see
-    this, since a single load keeps a table fresh.
+    this, since a single load keeps a table fresh. The days reach up to the last one that is
+    complete at ``run_time``, so a source that has gone silent is 'low' until it loads again.
     """
-    dated = loads.select("source", load_time().cast("date").alias("day")).where("day IS NOT NULL")
-    days = fill_days(dated.groupBy("source", "day").count(), ["source"], "day", "load_date")
+    last_day, day = as_utc(run_time).date() - timedelta(days=1), load_time().cast("date")
+    counts = loads.where(day <= last_day).groupBy("source", day.alias("day")).count()
+    days = fill_days(counts, ["source"], "day", "load_date", until=last_day)
     weeks_before = (
         Window.partitionBy("source", F.weekday("load_date"))
         .orderBy("load_date")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from marketmill.marts import queries as marts
 from marketmill.operators.joins import attach
-from marketmill.providers import PAYMENTS
+from marketmill.providers import NEWS, PAYMENTS
 from marketmill.quality import queries as quality
 from marketmill.sources.inputs import read_input
-from marketmill.staging import MODELS, quotes
+from marketmill.staging import MODELS, SOURCES, quotes
 
 
 @pytest.fixture
@@ -38,6 +38,16 @@ def test_a_chain_of_models_parses_each_document_once(spark, samples, plan):
     assert plan(built.where("transaction_status = 'S'")).count("parseJson") == 1
 
 
+@pytest.mark.parametrize("provider", [NEWS, PAYMENTS], ids=lambda provider: provider.name)
+def test_models_and_quarantine_share_one_parse(spark, samples, plan, provider):
+    examined = SOURCES[provider].examine(read_input(spark, samples, provider.raw_table))
+    assert plan(examined).count("parseJson") == 1
+
+
+def test_schema_drift_stays_in_the_jvm(spark, samples, plan):
+    assert not re.search("Python|Arrow", plan(quality.document_schema_drift(spark, samples)))
+
+
 def test_load_monitoring_reads_only_the_stamps(spark, samples, plan):
     explained = plan(quality.raw_load_anomalies(spark, samples))
     assert re.findall(r"ReadSchema: (\S+)", explained) == ["struct<_loaded_at:string>"] * 3

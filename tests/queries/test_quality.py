@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import groupby, pairwise
 
 import numpy as np
+import pytest
 
 from marketmill.quality import queries
 from tests.support import models, plain
@@ -76,11 +77,13 @@ def test_company_freshness(run, data):
     )
 
 
-def test_load_anomalies(run, data):
-    expected = []
+@pytest.mark.parametrize("silent_days", [0, 15])
+def test_load_anomalies(run, data, silent_days):
+    run_time = RUN_TIME + timedelta(silent_days)
+    expected, last_day = [], run_time.date() - timedelta(1)
     for source, rows in data.raw.items():
         loads = Counter(row.loaded.date() for row in rows if row.loaded)
-        for number, day in enumerate(plain.days_from(min(loads), max(loads))):
+        for number, day in enumerate(plain.days_from(min(loads), last_day)):
             usual = np.median([loads[day - timedelta(weeks=weeks)] for weeks in (1, 2, 3, 4)])
             if number < 28:
                 verdict = None, "unknown"
@@ -89,8 +92,9 @@ def test_load_anomalies(run, data):
             else:
                 verdict = usual, "high" if loads[day] > max(2 * usual, 2) else "usual"
             expected.append((source, day, loads[day], *verdict))
+    assert not silent_days or "low" in {row[-1] for row in expected[-silent_days:]}
     assert_rows(
-        run(queries.raw_load_anomalies),
+        run(queries.raw_load_anomalies, run_time=run_time),
         "source string, load_date date, documents bigint, usual_documents double, status string",
         expected,
     )
