@@ -18,9 +18,12 @@ from marketmill.entities.transactions import (
 )
 from marketmill.functions.forms import MONEY_TOTAL
 from marketmill.functions.sketches import distinct_sketch
+from marketmill.operators.ranking import latest
 from marketmill.operators.sequences import fill_days
+from marketmill.session import materialize
 
 ACCOUNT_CURRENCY = ("account_number", "currency")
+REPORTING_CURRENCY = "USD"
 
 # Quantile estimates are off by at most one part in this many of the rank.
 QUANTILE_ACCURACY = 1000
@@ -29,12 +32,9 @@ QUANTILE_ACCURACY = 1000
 def cash_flow(transactions: DataFrame) -> DataFrame:
     """Money in and out per currency, account and month, with subtotals per account and currency."""
     amount = F.col("amount").cast(MONEY_TOTAL)
-    moved = transactions.where(F.col("status").isin(SETTLED, REVERSED)).dropna(
-        subset=["initiated_on", "currency", "amount"]
-    )
     levels = [["currency", "account_number", "month"], ["currency", "account_number"], ["currency"]]
     totals = (
-        moved.withColumn("month", written_month())
+        _moved(transactions)
         .groupingSets(levels, *levels[0])
         .agg(
             F.count("*").alias("transactions"),
@@ -46,6 +46,40 @@ def cash_flow(transactions: DataFrame) -> DataFrame:
     return totals.select(_level(without_either="currency"), "*")
 
 
+def converted_cash_flow(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """Money in and out per account and month in US dollars, with subtotals per account and all.
+
+    Each amount takes the last published positive rate of its day, or else of the latest day
+    before (``carried``), and is rounded to cents. Without any such rate it is ``unconverted``.
+    """
+    usable = rates.where((F.col("usd_rate") > 0) & (F.col("currency") != REPORTING_CURRENCY))
+    daily = latest(usable, ["currency", "rate_date"], ["published_at", "usd_rate"])
+    calendar = materialize(fill_days(daily, ["currency"], "rate_date", "day"))
+    last_days = calendar.groupBy("currency").agg(F.max("day").alias("last_day"))
+
+    converted = F.round(F.col("amount") * F.col("usd_rate"), 2)
+    value = F.when(F.col("currency") == REPORTING_CURRENCY, F.col("amount")).otherwise(converted)
+    inflow, outflow = (
+        F.sum(bound(value.cast(MONEY_TOTAL), F.lit(0))) for bound in (F.greatest, F.least)
+    )
+    totals = (
+        _moved(transactions)
+        .join(last_days, "currency", "left")
+        .withColumn("day", F.least("initiated_on", "last_day"))
+        .join(calendar, ["currency", "day"], "left")
+        .rollup("account_number", "month")
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(value.isNull()).alias("unconverted"),
+            F.count_if(F.col("rate_date") < F.col("initiated_on")).alias("carried"),
+            inflow.alias("inflow"),
+            outflow.alias("outflow"),
+            F.sum(F.zeroifnull(value).cast(MONEY_TOTAL)).alias("net"),
+        )
+    )
+    return totals.select(_level(without_either="all"), "*")
+
+
 def daily_balances(transactions: DataFrame) -> DataFrame:
     """The closing balance per account, currency and UTC day, carried over quiet days."""
     reported = transactions.dropna(subset=["initiated_at", "balance_currency", "ending_balance"])
@@ -171,6 +205,15 @@ def distinct_payers(sketches: DataFrame) -> DataFrame:
     return totals.select(_level(without_either="all"), "*")
 
 
+def _moved(transactions: DataFrame) -> DataFrame:
+    """The transactions by which a known amount has moved, with their ``month``."""
+    return (
+        transactions.where(F.col("status").isin(SETTLED, REVERSED))
+        .dropna(subset=["initiated_on", "currency", "amount"])
+        .withColumn("month", written_month())
+    )
+
+
 def _level(without_either: str) -> Column:
     has_account, has_month = F.isnotnull("account_number"), F.isnotnull("month")
     return (

@@ -18,12 +18,13 @@ from marketmill.marts import (
     coverage,
     indicators,
     market,
+    portfolios,
     prices,
     reconciliation,
     stories,
 )
-from marketmill.session import run_folder
-from marketmill.sources.inputs import Inputs
+from marketmill.session import materialize, run_folder
+from marketmill.sources.inputs import Inputs, read_input
 from marketmill.sources.tables import store
 
 
@@ -44,6 +45,15 @@ def quotes_adjusted_closes(spark: SparkSession, data: Inputs) -> DataFrame:
     return prices.adjusted_closes(records)
 
 
+def quotes_momentum_backtest(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
+    """Store each week's strongest tickers, and compare holding them with holding all."""
+    positions = materialize(portfolios.momentum_positions(quotes_adjusted_closes(spark, data)))
+    store(positions.where("held").drop("held"), output or run_folder(spark, "holdings"))
+    return portfolios.backtest(positions)
+
+
 def quotes_unexplained_jumps(spark: SparkSession, data: Inputs) -> DataFrame:
     """Price jumps that remain after adjusting: a split that was lost, or announced wrongly."""
     return prices.unexplained_jumps(quotes_adjusted_closes(spark, data))
@@ -90,6 +100,15 @@ def payments_cash_flow(spark: SparkSession, data: Inputs, output: str | None = N
     return store(totals, output or run_folder(spark, "cash_flow"))
 
 
+def payments_cash_flow_converted(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
+    """Store and return money in and out per account and month, in dollars at each day's rate."""
+    rates = read_input(spark, data, "exchange_rates")
+    totals = accounts.converted_cash_flow(Entities(spark, data).transactions(), rates)
+    return store(totals, output or run_folder(spark, "converted_cash_flow"))
+
+
 def payments_daily_balances(spark: SparkSession, data: Inputs) -> DataFrame:
     """Each account's closing balance per currency on every day."""
     return accounts.daily_balances(Entities(spark, data).transactions())

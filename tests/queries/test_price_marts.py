@@ -214,3 +214,35 @@ def test_correlated_pairs(run, data):
     assert len({(a, b) for a, b, _ in found}) == len(found) >= 0.95 * len(expected) > 0
     for a, b, correlation in found:
         assert correlation == pytest.approx(expected[a, b], abs=1e-9)
+
+
+def test_momentum_backtest(run):
+    prices = {
+        ticker: {row.trade_date: row.adjusted_close for row in rows}
+        for ticker, rows in plain.group(
+            run(queries.quotes_adjusted_closes).collect(), lambda row: row.ticker
+        ).items()
+    }
+    traded = {day for own in prices.values() for day in own}
+    dates = sorted(map(max, plain.group(traded, lambda day: day.isocalendar()[:2]).values()))
+    expected, before, equity = [], set(), 1.0
+    for past, start, end in zip(dates, dates[4:], dates[5:]):
+        candidates = {name: own for name, own in prices.items() if past in own and start in own}
+        if not candidates:
+            continue
+        ranked = sorted((-round(own[start] / own[past], 6), n) for n, own in candidates.items())
+        held = {name for _, name in ranked[: -(-len(ranked) // 10)]}
+        growth = {
+            name: own[max(day for day in own if day <= end)] / own[start]
+            for name, own in candidates.items()
+        }
+        means = [sum(growth[name] for name in some) / len(some) for some in (held, growth)]
+        equity *= means[0]
+        expected.append((start, end, len(ranked), len(held), len(held - before), *means, equity))
+        before = held
+    assert_rows(
+        run(queries.quotes_momentum_backtest),
+        "period_start date, period_end date, candidates bigint, holdings bigint, entered bigint, "
+        "portfolio_growth double, benchmark_growth double, equity double",
+        expected,
+    )
