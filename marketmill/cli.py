@@ -7,6 +7,7 @@ import json
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -21,13 +22,18 @@ from marketmill.operators.unions import per_source, union_all
 from marketmill.plans import daily
 from marketmill.plans import queries as plans
 from marketmill.plans.backfill import backfill, loaded_by_date
+from marketmill.plans.documentation import document
+from marketmill.plans.erasure import erase_payers
 from marketmill.plans.extraction import extract
 from marketmill.plans.marts import build_marts
+from marketmill.plans.restatement import restate
+from marketmill.plans.retention import maintain
+from marketmill.plans.settings import Settings
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PROVIDERS, QUOTES, Provider
 from marketmill.quality import queries as quality
 from marketmill.session import build_session, concurrently, remove_steps
-from marketmill.sources.csv_copy import read_csv
+from marketmill.sources.csv_copy import read_csv, read_parquet_dump
 from marketmill.sources.http import Endpoint
 from marketmill.sources.inputs import read_parquet
 from marketmill.sources.landing import logical_dates
@@ -61,6 +67,8 @@ STREAMS = {
     "loads": LoadRuns,
 }
 
+_MODELS = {"choices": [model.name for model in MODELS], "action": "append", "metavar": "MODEL"}
+
 _OPTIONS = {
     "warehouse": {"help": "the warehouse's root folder"},
     "landing": {"help": "the landing folder"},
@@ -75,12 +83,23 @@ _OPTIONS = {
     "date": {"type": date.fromisoformat, "action": "append", "help": "only this logical date"},
     "start": {"type": date.fromisoformat, "help": "the first logical date"},
     "end": {"type": date.fromisoformat, "help": "the logical date after the last"},
-    "table": {
-        "choices": [model.name for model in MODELS],
+    "table": _MODELS | {"help": "from now on, publish this model as a table"},
+    "view": _MODELS | {"help": "from now on, publish this model as a view"},
+    "namespace": {
+        "nargs": 2,
+        "action": "append",
+        "metavar": ("PROVIDER", "NAME"),
+        "help": "publish the provider's tables there; an empty name stands for the default",
+    },
+    "warn-after": {
+        "nargs": 2,
         "action": "append",
-        "metavar": "MODEL",
-        "help": "publish this model as a table, not as a view",
+        "metavar": ("PROVIDER", "SECONDS"),
+        "help": "how long the provider's raw table may go without a load",
     },
+    "cut-off": {"type": datetime.fromisoformat, "help": "expire versions closed by this time"},
+    "payer": {"action": "append", "help": "a payer to erase"},
+    "header": {"action": "store_true", "help": "each CSV file starts with its column names"},
     "every": {"help": "keep running at an interval such as '5 minutes'"},
     "strict": {"action": "store_true", "help": "fail on input that a model cannot read"},
     "csv": {"action": "store_true", "help": "the input is bulk-copy CSV, not Parquet"},
@@ -132,13 +151,18 @@ def _watch(spark: SparkSession, given: Namespace) -> None:
 
 
 def _adopt(spark: SparkSession, given: Namespace) -> None:
-    """Copy in a raw table that was kept elsewhere."""
+    """Append a dump of a raw table that was kept elsewhere, unless it was appended before."""
     provider = BY_NAME[given.provider]
     if given.csv:
-        rows = read_csv(spark, provider, given.input)
+        rows = read_csv(spark, provider, given.input, given.header)
     else:
-        rows = read_parquet(spark, given.input, provider.raw_table)
-    _warehouse(spark, given).raw(provider).adopt(rows)
+        rows = read_parquet_dump(spark, provider, given.input)
+    _warehouse(spark, given).append(provider, rows)
+
+
+def _settings(spark: SparkSession, given: Namespace) -> None:
+    """Change the warehouse's stored settings, if any are given, and show them."""
+    print(json.dumps(asdict(_warehouse(spark, given).settings), indent=2))
 
 
 def _build(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -154,9 +178,37 @@ def _test(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def _freshness(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Warn of raw tables that have had no load for over a day."""
-    tables, output = _warehouse(spark, given).raw_tables(), f"{given.warehouse}/freshness"
-    return quality.source_freshness(spark, tables, output, given.run_time)
+    """Warn of raw tables that have had no load for longer than their settings allow."""
+    return _warehouse(spark, given).freshness(given.run_time)
+
+
+def _docs(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Publish the raw tables and models, and store the documentation of their columns."""
+    warehouse = _warehouse(spark, given)
+    concurrently(spark, lambda provider: warehouse.refresh(provider, given.run_time), PROVIDERS)
+    return document(warehouse)
+
+
+def _restate(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Replace the loads of a range of dates by the providers' corrections."""
+    corrections = read_parquet(spark, given.input, "corrections")
+    return restate(_warehouse(spark, given), corrections, given.start, given.end, given.run_time)
+
+
+def _erase(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Remove the transactions of the named payers, or of those in a table of requests."""
+    if bool(given.payer) == bool(given.input):
+        raise SystemExit("marketmill erase: give either --payer or --input")
+    if given.input:
+        payers = spark.read.parquet(given.input)
+    else:
+        payers = spark.createDataFrame(zip(given.payer), "payer string")
+    return erase_payers(_warehouse(spark, given), payers).report
+
+
+def _maintain(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Merge small batches, expire old snapshot versions, and list what can be deleted."""
+    return maintain(_warehouse(spark, given), given.cut_off)
 
 
 def _snapshot(spark: SparkSession, given: Namespace) -> None:
@@ -172,18 +224,19 @@ def _upsert(spark: SparkSession, given: Namespace) -> None:
     warehouse = _warehouse(spark, given)
     for upsert in (BARS, TRANSACTIONS, ARTICLES):
         if upsert.provider in _providers(given):
-            path = f"{warehouse.root}/current/{upsert.provider.name}"
-            upsert.catch_up(warehouse.raw(upsert.provider).stored, path)
+            upsert.catch_up(warehouse.raw(upsert.provider).stored, upsert.path_in(warehouse.root))
 
 
 def _stream(spark: SparkSession, given: Namespace) -> DataFrame:
     """Follow the raw tables with one of the streaming jobs."""
-    warehouse = _warehouse(spark, given)
-    job = STREAMS[given.job](spark, f"{warehouse.root}/streams/{given.job}")
-    streams = {
-        provider: watch_raw(spark, warehouse.raw(provider).stored.location, provider)
-        for provider in job.providers
-    }
+    warehouse, kind = _warehouse(spark, given), STREAMS[given.job]
+    tables = [warehouse.raw(provider) for provider in kind.providers]
+    for raw in tables:
+        raw.publish()
+    # A raw table that was written anew is read from its start, by a job with a state of its own.
+    generations = "-".join(str(raw.stored.generation) for raw in tables)
+    job = kind(spark, f"{warehouse.root}/streams/{given.job}/{generations}")
+    streams = {raw.provider: watch_raw(spark, raw.stored.location, raw.provider) for raw in tables}
     job.start(per_source(streams), given.every).awaitTermination()
     return job.result()
 
@@ -216,7 +269,8 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "payments": (_payments, "warehouse input", "table strict"),
     "backfill": (_backfill, "warehouse landing start end", "table"),
     "watch": (_watch, "warehouse landing", "every"),
-    "adopt": (_adopt, "warehouse provider input", "csv"),
+    "adopt": (_adopt, "warehouse provider input", "csv header"),
+    "settings": (_settings, "warehouse", "namespace table view warn-after"),
     "build": (_build, "warehouse", "provider table strict"),
     "test": (_test, "warehouse", "provider"),
     "freshness": (_freshness, "warehouse", ""),
@@ -224,6 +278,10 @@ _COMMANDS: dict[str, tuple[Command, str, str]] = {
     "upsert": (_upsert, "warehouse", "provider"),
     "stream": (_stream, "warehouse job", "every"),
     "marts": (_marts, "warehouse watchlist", ""),
+    "docs": (_docs, "warehouse", ""),
+    "restate": (_restate, "warehouse input start end", ""),
+    "erase": (_erase, "warehouse", "payer input"),
+    "maintain": (_maintain, "warehouse", "cut-off"),
     "query": (_query, "name", "data warehouse watchlist output"),
 }
 
@@ -236,7 +294,8 @@ def parse(arguments: Sequence[str] | None = None) -> Namespace:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in [*needed.split(), *optional.split(), "run-time"]:
             own.add_argument(f"--{option}", required=option in needed.split(), **_OPTIONS[option])
-        own.set_defaults(command=command, table=[], run_time=datetime.now(timezone.utc))
+        own.set_defaults(command=command, run_time=datetime.now(timezone.utc))
+        own.set_defaults(table=[], view=[], namespace=[], warn_after=[])
     return parser.parse_args(arguments)
 
 
@@ -253,7 +312,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
-    return Warehouse(spark, given.warehouse, tables=given.table)
+    """The warehouse, after storing any settings that the command was given."""
+    if given.table or given.view or given.namespace or given.warn_after:
+        stored = Settings.load(spark, given.warehouse)
+        bounds = {name: int(seconds) for name, seconds in given.warn_after}
+        replace(
+            stored,
+            namespaces=stored.namespaces | dict(given.namespace),
+            tables=sorted({*stored.tables, *given.table} - {*given.view}),
+            warn_after_seconds=stored.warn_after_seconds | bounds,
+        ).save(spark, given.warehouse)
+    return Warehouse(spark, given.warehouse)
 
 
 def _providers(given: Namespace) -> Sequence[Provider]:

@@ -7,24 +7,29 @@ Each writes below ``output`` or, without one, to a new place in the shared folde
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill import defaults
 from marketmill.defaults import RUN_TIME
-from marketmill.operators.unions import per_source
-from marketmill.plans import backfill, daily, maintenance
+from marketmill.entities.loads import load_time, split_loads
+from marketmill.functions.times import time_literal
+from marketmill.history.snapshots import RawSnapshot
+from marketmill.operators.unions import per_source, union_all
+from marketmill.plans import backfill, daily, erasure, maintenance, restatement, retention
+from marketmill.plans.documentation import document
 from marketmill.plans.marts import build_marts
+from marketmill.plans.settings import Settings
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS, PAYMENTS, PROVIDERS, QUOTES, Provider
-from marketmill.session import concurrently, run_folder
+from marketmill.session import concurrently, materialize, run_folder
 from marketmill.sources.downloads import describe_landed_quotes, land_downloads
 from marketmill.sources.inputs import Inputs, read_input, read_raw, read_raw_tables
 from marketmill.sources.landing import lay_out, logical_dates
 from marketmill.sources.tables import store
-from marketmill.staging import MODELS, quotes
+from marketmill.staging import MODELS, news, quotes
 
 
 def news_daily_job(
@@ -86,12 +91,8 @@ def warehouse_build(
 
     News and payments are views in their own namespaces; the bars are a table in the default one.
     """
-    warehouse = Warehouse(
-        spark,
-        output or run_folder(spark, "warehouse"),
-        namespaces={NEWS.name: " news ", PAYMENTS.name: "payments"},
-        tables=[quotes.BARS.name],
-    )
+    settings = Settings({NEWS.name: " news ", PAYMENTS.name: "payments"}, [quotes.BARS.name])
+    warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"), settings)
 
     def build(provider: Provider) -> None:
         warehouse.rebuild(provider, read_raw(spark, data, provider), run_time)
@@ -100,6 +101,107 @@ def warehouse_build(
     return warehouse.describe(model for model in MODELS if model.provider in providers)
 
 
+def warehouse_stored_settings(
+    spark: SparkSession, data: Inputs, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Store settings once, and describe the models after a build, a load and another build.
+
+    No later step is given a setting. After the load, views show its rows and tables do not.
+    """
+    root = output or run_folder(spark, "warehouse")
+    Settings(
+        namespaces={NEWS.name: "press", PAYMENTS.name: " ledger "},
+        tables=[news.ENTRIES.name, quotes.BARS.name],
+        warn_after_seconds={NEWS.name: 3600, PAYMENTS.name: 2 * 86400},
+    ).save(spark, root)
+    sources = F.create_map([F.lit(part) for m in MODELS for part in (m.name, m.provider.raw_table)])
+
+    def stage(number: int, load: int | None, build: bool) -> DataFrame:
+        warehouse = Warehouse(spark, root)
+
+        def step(provider: Provider) -> None:
+            if load is not None:
+                raw = read_input(spark, data, provider.raw_table)
+                warehouse.append(provider, split_loads(raw, defaults.HISTORY_RUNS[1:2])[load])
+            if build:
+                warehouse.refresh(provider, run_time)
+
+        concurrently(spark, step, PROVIDERS)
+        models = warehouse.describe(MODELS).withColumn("source", sources[F.col("model")])
+        return materialize(
+            models.join(warehouse.freshness(run_time), "source").select(
+                F.lit(number).alias("stage"),
+                *["model", "namespace", "kind", "row_count", "warn_after_seconds"],
+                F.col("status").alias("freshness"),
+            )
+        )
+
+    return union_all([stage(1, 0, True), stage(2, 1, False), stage(3, None, True)])
+
+
+def warehouse_catalog(
+    spark: SparkSession, data: Inputs, output: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Publish copies of the raw tables and their models, and document every column."""
+    warehouse = _warehouse_with_history(spark, data, output, *PROVIDERS)
+    concurrently(spark, lambda provider: warehouse.refresh(provider, run_time), PROVIDERS)
+    return document(warehouse)
+
+
+def warehouse_maintenance(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    cut_off: datetime = defaults.RETENTION_CUTOFF,
+) -> DataFrame:
+    """Maintain a warehouse of three loads, offer the first again, and count what each day holds."""
+    warehouse = _warehouse_with_snapshots(spark, data, output, *PROVIDERS)
+
+    def stores() -> DataFrame:
+        def both(raw: DataFrame, provider: Provider) -> DataFrame:
+            history = RawSnapshot(spark, warehouse.root, provider).history()
+            named = {"raw": raw, "snapshot": history}
+            return union_all(rows.withColumn("store", F.lit(name)) for name, rows in named.items())
+
+        rows = per_source({p: warehouse.raw(p).read() for p in PROVIDERS}, both)
+        return rows.withColumn("load_date", load_time().cast("date"))
+
+    day = ["source", "store", "load_date"]
+    expiring = F.count_if(F.col("valid_to") <= time_literal(cut_off)).alias("expired")
+    before = materialize(stores().groupBy(day).agg(expiring))
+    retention.maintain(warehouse, cut_off)
+    concurrently(spark, lambda p: warehouse.append(p, _loads(spark, data, p)[0]), PROVIDERS)
+
+    after = stores().selectExpr(*day, "1 AS row_count", "octet_length(raw_value) AS value_bytes")
+    counts = ("expired", "row_count", "value_bytes")
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    return union_all([before, after]).groupBy(day).agg(*totals)
+
+
+def raw_restatement(
+    spark: SparkSession,
+    data: Inputs,
+    output: str | None = None,
+    start: date = defaults.RESTATEMENT_START,
+    end: date = defaults.RESTATEMENT_END,
+    run_time: datetime = defaults.RESTATEMENT_TIME,
+) -> DataFrame:
+    """Apply the corrections to copies of the raw tables, and count the effect per logical date."""
+    warehouse = _warehouse_with_snapshots(spark, data, output, *PROVIDERS)
+    corrections = read_input(spark, data, "corrections")
+    changed = restatement.restate(warehouse, corrections, start, end, run_time)
+    return restatement.by_logical_date(warehouse, changed)
+
+
+def payments_payer_erasure(
+    spark: SparkSession, data: Inputs, output: str | None = None
+) -> DataFrame:
+    """Erase the requesting payers from a copy of the payments, and show every stored page."""
+    warehouse = _warehouse_with_snapshots(spark, data, output, PAYMENTS)
+    erased = erasure.erase_payers(warehouse, read_input(spark, data, "erasure_requests"))
+    return erasure.stored_pages(warehouse, erased.changes)
+
+
 def marts_build(spark: SparkSession, data: Inputs, output: str | None = None) -> DataFrame:
     """Publish the daily marts over a copy of the raw tables, and count each mart's rows."""
     warehouse = _warehouse_with_history(spark, data, output, *PROVIDERS)
@@ -138,12 +240,31 @@ def _warehouse_with_history(
     warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
 
     def adopt(provider: Provider) -> None:
-        warehouse.raw(provider).adopt(read_input(spark, data, provider.raw_table))
+        warehouse.raw(provider).adopt(read_input(spark, data, provider.raw_table), label="history")
 
     concurrently(spark, adopt, providers)
     return warehouse
 
 
+def _warehouse_with_snapshots(
+    spark: SparkSession, data: Inputs, output: str | None, *providers: Provider
+) -> Warehouse:
+    warehouse = Warehouse(spark, output or run_folder(spark, "warehouse"))
+
+    def replay(provider: Provider) -> None:
+        raw, snapshot = warehouse.raw(provider), RawSnapshot(spark, warehouse.root, provider)
+        for run_time, rows in zip(defaults.HISTORY_RUNS, _loads(spark, data, provider)):
+            raw.adopt(rows)
+            snapshot.catch_up(raw, run_time)
+
+    concurrently(spark, replay, providers)
+    return warehouse
+
+
+def _loads(spark: SparkSession, data: Inputs, provider: Provider) -> list[DataFrame]:
+    return split_loads(read_input(spark, data, provider.raw_table), defaults.HISTORY_RUNS[:-1])
+
+
 def _laid_out(spark: SparkSession, data: Inputs, root: str) -> str:
     landing = f"{root}/landing"
     lay_out(read_input(spark, data, "landed_files"), landing)

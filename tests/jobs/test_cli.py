@@ -76,6 +76,23 @@ def test_each_command_takes_up_where_the_last_left_off(spark, command, tmp_path)
     assert BARS.read(spark, tmp_path / "w/current/quotes").count() == 2
 
 
+def test_settings_last_and_providers_without_a_load_do_no_harm(spark, table, command, tmp_path):
+    table(SCHEMAS["watchlist"], []).write.parquet(f"{tmp_path}/watchlist")
+    dump = table("_loaded_at string, VALUE string", [(STAMP, page(transaction("T")))])
+    dump.write.parquet(f"{tmp_path}/dump")
+    changes = "--namespace payments books --warn-after payments 60 --table stg_payment_pages"
+    command(f"settings --warehouse ~/w {changes}")
+    command("adopt --warehouse ~/w --provider payments --input ~/dump")
+    built = rows_of(command("build --warehouse ~/w"))
+    assert ("stg_payment_pages", "books", "table", 1, 1) in built and len(built) == 7
+    assert {row.status for row in command("freshness --warehouse ~/w").collect()} == {"warn"}
+    assert command("marts --warehouse ~/w --watchlist ~/watchlist").count() == 7
+
+    assert all(row.passed for row in command("erase --warehouse ~/w --payer PAYER").collect())
+    assert command("maintain --warehouse ~/w").where("size(left_to_delete) > 0").isEmpty()
+    assert spark.table("books.stg_payment_pages").first().transaction_details == "[]"
+
+
 @pytest.mark.parametrize("line", ["news", "query --name unknown", "query --name news_topics"])
 def test_incomplete_commands_are_refused(command, line):
     with pytest.raises(SystemExit):

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -304,10 +305,34 @@ def watchlist() -> list[tuple]:
     return [*((ticker, "oddco") for ticker in listed), *((ticker, None) for ticker in unsearched)]
 
 
+def corrections():
+    day, early, late = date(2024, 4, 9), datetime(2024, 5, 1), datetime(2024, 5, 2)
+    own, other = quotes(bar("2024-04-09T14:30:00")), quotes(bar("2024-04-10T14:30:00"))
+    return [
+        *[("raw_quotes", "twice", day, early, text) for text in (own, own, None, f" {own}")],
+        *[("raw_quotes", "spoiled", day, *issue) for issue in ((early, own), (late, other))],
+        *[("raw_quotes", "mended", day, *issue) for issue in ((early, ""), (late, own))],
+        ("raw_quotes", "never loaded", day, early, None),
+        ("raw_other", "unknown", day, early, None),
+        ("raw_news", "no date", day, early, search("no date")),
+    ]
+
+
+def erasure_requests():
+    payers = ["PAYER", "PAYER", "payer", "", None, "Bad, gateway"]
+    return [(-number, payer, datetime(2024, 5, 1)) for number, payer in enumerate(payers, 1)]
+
+
+def exchange_rates():
+    day, time = date(2024, 2, 4), datetime(2024, 6, 1)
+    rates = [("EUR", "1.0005"), ("EUR", "1"), ("EUR", "-2"), ("USD", "3"), ("eur", "9")]
+    return [(currency, day, Decimal(rate), time) for currency, rate in rates]
+
+
 def copy_with_odd_rows(source, target) -> None:
     """Copy the input tables of the data folder ``source`` to ``target`` and add the odd rows."""
     builders = (raw_quotes, raw_payments, raw_news, landed_files, fetched_bars, payment_responses)
-    for build in (*builders, watchlist):
+    for build in (*builders, watchlist, corrections, erasure_requests, exchange_rates):
         table = pq.read_table(f"{source}/{build.__name__}.parquet")
         odd = pa.table(list(map(list, zip(*build(), strict=True))), schema=table.schema)
         pq.write_table(pa.concat_tables([table, odd]), f"{target}/{build.__name__}.parquet")

@@ -273,6 +273,22 @@ def searched_company(row):
     return re.split("[+&]", query)[0] or None
 
 
+def slot(source, row):
+    """The key and logical date that a raw row's document shows, if it shows both."""
+    if source == "raw_quotes":
+        days = {record.datetime.date() for record in quote_records([row]) if record.datetime}
+        found = row.ticker, days.pop() if len(days) == 1 else None
+    elif source == "raw_news":
+        written = (text(row.document, "feed", "link") or "").partition("+after:")[2][:10]
+        read = reader(r"\d{4}-\d\d-\d\d", lambda m: date.fromisoformat(m[0]))
+        found = searched_company(row), read(written)
+    elif pages := payment_pages([row]):
+        found = pages[0].account, written_date(row.document, "start_date")
+    else:
+        return None
+    return None if None in found else found
+
+
 def layout(path):
     """Provider, key and date of a path in the landing layout; None for a stray."""
     return reader(

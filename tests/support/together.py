@@ -1,5 +1,6 @@
 """Run many queries side by side, since most of a small query's time is spent on one core."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from marketmill.cli import QUERIES
@@ -13,13 +14,11 @@ def run_together(spark, folder, names) -> dict[str, Future]:
         return spark.createDataFrame(result.toArrow(), result.schema)
 
     def pool(name):
-        if ".plans." in QUERIES[name].__module__ or name == "landing_stream_load":
-            return warehouse
-        return snapshots if ".history." in QUERIES[name].__module__ else others
-
-    with (
-        ThreadPoolExecutor(1) as warehouse,
-        ThreadPoolExecutor(1) as snapshots,
-        ThreadPoolExecutor(3) as others,
-    ):
+        publishes = re.search(r"\.plans\.|landing_stream|snapshot|article_history", full_name(name))
+        return in_turns if publishes else others
+
+    def full_name(name):
+        return f"{QUERIES[name].__module__}.{name}"
+
+    with ThreadPoolExecutor(1) as in_turns, ThreadPoolExecutor(3) as others:
         return {name: pool(name).submit(compute, name) for name in names}
