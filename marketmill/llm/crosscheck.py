@@ -6,7 +6,8 @@ from importlib.resources import files
 from string import ascii_lowercase, ascii_uppercase
 
 _TEXTS = f"""WITH texts AS (
-    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS lowered
+    SELECT doc_id,
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS lowered
     FROM documents
 )"""
 

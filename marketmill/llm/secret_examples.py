@@ -26,7 +26,7 @@ HARMLESS_LEADS = (
 NO_LEAD = ("", "", "\n", '"', "(")
 
 # Paths of live configuration, of material that holds samples, and of neither.
-LIVE_PATHS = ("", "web", "forum", ".env", "config/settings.yaml", "deploy/credentials", "src/app.py")
+LIVE_PATHS = ("", "web", "forum", ".env", "config/settings.yaml", "deploy/credentials", "app.py")
 ANY_PATHS = (*LIVE_PATHS, "docs/guide.md", "tests/fixtures.json", "examples/demo.py", "yarn.lock")
 
 # Words of which identifiers are commonly made.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marketmill.llm import chat
 from marketmill.llm.chat import Turn, format_turns, locate, parse_tagged, render_tagged, unescape
 
+SCHEMA = "conv_id long, turn long, role string, text string"
 PARTS = ["<turn>", "</turn>", "<text>", "<\\/turn>", "<", "\\", "turn>", "\n", "a", "b", "😀"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=6).map("".join)
 
@@ -35,8 +36,7 @@ def test_no_text_can_forge_a_turn_or_move_a_span(turns):
 def test_a_template_that_rewrites_history_is_detected(table):
     turns = [("user", " why? "), ("assistant", "(hmm) because"), ("user", "ok"), ("assistant", "a")]
     rows = [(1, number, *turn) for number, turn in enumerate(turns)]
-    found = format_turns(table("conv_id long, turn long, role string, text string", rows), forgetful)
-    found = found.orderBy("place").collect()
+    found = format_turns(table(SCHEMA, rows), forgetful).orderBy("place").collect()
     assert [row.rewrites_history for row in found] == [False, False, True, False]
     assert [row.piece[row.text_start : row.text_end] for row in found] == [
         text.strip() for _, text in turns
@@ -52,9 +52,8 @@ def test_odd_rows_and_a_conversation_of_many_blocks(table, prose, monkeypatch):
         2: [(0, None, None), (1, "assistant", ""), (2, "assistant", prose(50_000))],
         3: [(0, "assistant", "x" * 40 + end) for end in "abb"] + [(None, "user", "".join(PARTS))],
     }
-    schema = "conv_id long, turn long, role string, text string"
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
-    turns = table(schema, rows[::-1]).withColumns({"place": F.lit(0), "block": F.lit(0)})
+    turns = table(SCHEMA, rows[::-1]).withColumns({"place": F.lit(0), "block": F.lit(0)})
     found = {row[0]: row[1:] for row in chat.audit_tagged(format_turns(turns, history=8)).collect()}
 
     assert found.keys() == conversations.keys()
@@ -64,4 +63,4 @@ def test_odd_rows_and_a_conversation_of_many_blocks(table, prose, monkeypatch):
         loss = "".join(text for role, text in own if role == "assistant")
         size = len(render_tagged(own))
         assert found[conv_id] == (len(own), sha256(said), len(loss), sha256(loss), size, False)
-    assert chat.audit_tagged(format_turns(table(schema, []))).collect() == []
+    assert chat.audit_tagged(format_turns(table(SCHEMA, []))).collect() == []
