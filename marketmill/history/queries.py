@@ -49,7 +49,8 @@ def news_article_history(spark: SparkSession, data: Inputs, output: str | None =
     """The versions of each article's title, link and published text."""
     snapshot = snapshots.ArticleSnapshot(spark, output or run_folder(spark, "history"))
     for run_time, raw in _runs(spark, data, NEWS):
-        snapshot.run(raw, run_time)
+        snapshot.record(raw, run_time)
+    snapshot.publish()
     return snapshot.history().drop("scd_id", "updated_at")
 
 
@@ -99,7 +100,8 @@ def _raw_snapshot(
 ) -> snapshots.RawSnapshot:
     snapshot = snapshots.RawSnapshot(spark, output or run_folder(spark, "history"), provider)
     for run_time, raw in _runs(spark, data, provider):
-        snapshot.run(raw, run_time)
+        snapshot.record(raw, run_time)
+    snapshot.publish()
     return snapshot
 
 

@@ -255,7 +255,9 @@ def _warehouse_with_snapshots(
         raw, snapshot = warehouse.raw(provider), RawSnapshot(spark, warehouse.root, provider)
         for run_time, rows in zip(defaults.HISTORY_RUNS, _loads(spark, data, provider)):
             raw.adopt(rows)
-            snapshot.catch_up(raw, run_time)
+            if changes := raw.stored.changes(snapshot.position()):
+                snapshot.record(changes.rows, run_time, changes.position)
+        snapshot.publish()
 
     concurrently(spark, replay, providers)
     return warehouse

@@ -78,12 +78,18 @@ def test_with_previous(table):
 
 
 def test_with_previous_splits_a_burst(spark, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
     burst = spark.range(20_000).selectExpr("'hot' key", "TIMESTAMP_NTZ '2024-02-05' time", "id")
     rows = with_previous(burst, ["key"], "time", ["id"], ["id"])
     rows = rows.select("id", "previous.id", F.spark_partition_id()).collect()
     assert sorted(row[:2] for row in rows) == [(n, n - 1 if n else None) for n in range(20_000)]
-    assert max(map(len, group(rows, lambda row: row[2]).values())) < 0.6 * len(rows)
+    assert max(map(len, group(rows, lambda row: row[2]).values())) < 0.25 * len(rows)
 
 
 def test_with_extremes(table):
