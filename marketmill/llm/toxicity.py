@@ -38,6 +38,9 @@ from marketmill.session import materialize
 # Longer sentences and words are read in several parts of this size.
 SENTENCE_WORDS, WORD_LETTERS = 32, 32
 
+# Scoring a slice of text takes some fifteen times its size in memory.
+SLICE_BYTES = 6 << 20
+
 # Four or more single letters in a row, as in "s p e l l e d", which are read as one word.
 SPELLED_OUT = r"(?:^|\s)\pL(?: \pL){3,}(?:$|\PL)"
 
@@ -137,7 +140,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         score = model.scorer()
         return lambda texts: [score(texts)]
 
-    return with_fields(docs, in_batches(whole_text(), "score double", prepare))
+    return with_fields(docs, in_batches(whole_text(), "score double", prepare, SLICE_BYTES))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
