@@ -46,7 +46,7 @@ def count_shared(rows: DataFrame) -> DataFrame:
             columns = [numbers, packed(signatures[order], sizes), packed(holders[order], sizes)]
             yield pa.record_batch(columns, ["shard", "signatures", "holders"])
 
-    def count(shard: pa.Table) -> pa.Table:
+    def keep_shared(shard: pa.Table) -> pa.Table:
         signatures, holders = (
             contents(shard[name].combine_chunks())[0].view(np.int64)
             for name in ("signatures", "holders")
@@ -55,14 +55,13 @@ def count_shared(rows: DataFrame) -> DataFrame:
         signatures, holders = signatures[distinct], holders[distinct]
         _, kinds, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
         shared = (sizes[kinds] > 1) | (signatures & KNOWN > 0)
-        holders, owners = np.unique(holders[shared], return_inverse=True)
-        counts = np.bincount(2 * owners + (signatures[shared] & 1), minlength=2 * len(holders))
-        return pa.table({"holder": holders, "even": counts[::2], "odd": counts[1::2]})
+        return pa.table({"holder": holders[shared], "odd": signatures[shared] & 1 == 1})
 
+    odd = F.col("odd")
     return (
         rows.mapInArrow(deal, "shard long, signatures binary, holders binary")
         .groupBy("shard")
-        .applyInArrow(count, "holder long, even long, odd long")
+        .applyInArrow(keep_shared, "holder long, odd boolean")
         .groupBy("holder")
-        .agg(F.sum("even").alias("shared_even"), F.sum("odd").alias("shared_odd"))
+        .agg(F.count_if(~odd).alias("shared_even"), F.count_if(odd).alias("shared_odd"))
     )
