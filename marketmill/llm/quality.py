@@ -8,13 +8,14 @@ clean group. Sketches can be stored, and those of several runs combined by a pla
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import let, whole_text, with_fields
+from marketmill.llm.frames import let, split_at, whole_text, with_fields
 from marketmill.operators.joins import attach
 from marketmill.session import materialize
 
@@ -81,9 +82,8 @@ def measure(docs: DataFrame) -> DataFrame:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    all_words = F.array_remove(F.split(text, f"[{BLANKS}]"), "")
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    record = let(all_words, lambda words: let(all_lines, lambda lines: counts(words, lines)))
+    record = let(split_at(text), lambda words: let(all_lines, lambda lines: counts(words, lines)))
     return with_fields(docs, record)
 
 
@@ -169,28 +169,35 @@ def _outside(signal: Signal, quartiles: Column, reach: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Hashes clear most texts quickly; only the others have their windows compared and sorted."""
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
+    """Sorting hashes finds the windows that may repeat, and sorting those the ones that do."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+    def widen(hashes: Column, step: Column) -> Column:
+        return F.transform(hashes, lambda own, at: F.hash(own, F.get(hashes, at + step)))
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
-            return (one["words"] == before["words"]) | (one["words"] == after["words"])
-
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def window(keyed: Column) -> Column:
+        start = keyed.bitwiseAND(0x7FFFFFFF).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
 
-    def covered(found: Column) -> Column:
+    def covered(starts: Column) -> Column:
         most = F.lit(REPEAT_WINDOW)
-        gains = F.transform(found, lambda start, at: F.least(start - F.get(found, at - 1), most))
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), most))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    placed = F.transform(starts, lambda at: F.struct(window(at).alias("words"), at.alias("start")))
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(F.size(F.array_distinct(hashes)) == F.size(words) - REPEAT_WINDOW + 1, 0)
-        .otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
-    )
+    # Hashes of one word widen to two, four and eight. The last, shorter windows equal no other.
+    hashes = F.aggregate(F.lit([1, 2, 4]), F.transform(words, lambda word: F.hash(word)), widen)
+    keyed = F.transform(hashes, lambda own, at: F.shiftleft(own.cast("long"), 32) + at)
+    suspects = F.transform(_with_twins(keyed, lambda one: F.shiftright(one, 32)), window)
+    return let(F.sort_array(_with_twins(suspects, lambda one: one["text"])["start"]), covered)
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, which must be the part that they sort by first."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return key(one).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), twins)
