@@ -48,7 +48,7 @@ SPELLED_OUT = r"(?:^|\s)\pL(?: \pL){3,}(?:$|\PL)"
 PENALTY, REFITS = 10.0, 3
 
 # A landmark that proves toxic on its own is also taught with a character slipped in, so often.
-MISSPELLINGS = 3
+MISSPELLINGS = 8
 
 
 class Sentences(NamedTuple):
@@ -159,7 +159,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> Tox
     scales, axes = np.linalg.eigh(among_landmarks)
     nystrom = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
 
-    # The last rows are misspelled landmarks, each as a sentence of its own.
+    # The last rows are misspelled landmarks, each set into one of the clean sentences.
     misspelled = _misspellings(chosen)
     parts = [split_sentences(texts[part]) for part in slices(texts, 1 << 20)]
     per_text = np.concatenate([part.per_text for part in parts])
@@ -172,6 +172,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> Tox
         filled += len(sums)
 
     in_toxic, insults = np.repeat(toxic, per_text), np.zeros(len(chosen), bool)
+    settings = np.resize(np.flatnonzero(~in_toxic), len(misspelled))
+    features[filled:, :-1] += features[settings, :-1]
     direction = np.append(nystrom.sum(axis=0), 0.0)
     for _ in range(REFITS):
         ranks = _ranks(features[:filled] @ direction.astype(np.float32), per_text)
