@@ -11,6 +11,7 @@ import os
 import re
 import struct
 from collections.abc import Callable, Sequence
+from functools import cache, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +24,11 @@ from marketmill.llm.batches import contents, strings
 
 ID_TYPE = np.dtype("<u4")
 
-# Text is encoded in large slices, since more of their chunks are repeats.
-CHUNKED_BYTES = 32 << 20
+# Encoding a slice of text takes over ten times its size in memory.
+CHUNKED_BYTES = 4 << 20
+
+# A task remembers the ids of so many short chunks from one slice to the next.
+CHUNKS_REMEMBERED, LONGEST_REMEMBERED = 1 << 17, 32
 
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = [byte for byte in range(0x100) if byte not in _VISIBLE]
@@ -83,14 +87,15 @@ def byte_level_encoder(definition: str) -> Callable[[str], bytes]:
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     ranks = {token_bytes(token): rank for token, rank in parsed["model"]["vocab"].items()}
     fast = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    library = Tokenizer.from_str(definition)
+    library = cache(lambda: Tokenizer.from_str(definition))
     added = [re.escape(token["content"]) for token in parsed["added_tokens"]]
     # Beyond the European alphabets, the two libraries may follow different Unicode versions.
     unusual = re.compile("|".join([*added, f"[^\\x00-{chr(0x52F)}]"])).search
 
     def encode(text: str) -> bytes:
         if unusual(text):
-            return pack_ids(library.encode(text, add_special_tokens=False).ids)
+            return pack_ids(library().encode(text, add_special_tokens=False).ids)
         return pack_ids(fast.encode_ordinary(text))
 
-    return encode
+    remembered = lru_cache(CHUNKS_REMEMBERED)(encode)
+    return lambda text: remembered(text) if len(text) <= LONGEST_REMEMBERED else encode(text)
