@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import ahocorasick
 import pyarrow as pa
@@ -21,17 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketmill.llm.batches import contents, in_batches, strings
+from marketmill.llm.batches import BatchFunction, contents, in_batches, strings
 from marketmill.llm.frames import whole_text, with_fields
 from marketmill.llm.tokens import (
     CHUNKED_BYTES,
     ID_TYPE,
     LETTER_OF_BYTE,
+    LONGEST_REMEMBERED,
     encode_by_chunks,
     pack_ids,
     token_bytes,
 )
 
+ENCODED, DECODED = "ids binary, n_tokens long", "decoded string"
+
 # Stands for the vocabulary's word-end suffix. Byte-level words never hold a plain space.
 WORD_END = " "
 
@@ -53,17 +56,7 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
     ``definition`` is a tokenizers JSON of a BPE over bytes, with or without word ends. The ids are
     that library's, without added start or end tokens. A null text is empty and has no ids.
     """
-
-    def prepare():
-        encoder = Encoder(definition)
-
-        def encode_batch(texts: pa.Array):
-            ids = encode_by_chunks(texts, encoder.encode)
-            return ids, pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize
-
-        return encode_batch
-
-    encoded = in_batches(whole_text(), "ids binary, n_tokens long", prepare, CHUNKED_BYTES)
+    encoded = in_batches(whole_text(), ENCODED, lambda: _encoding(definition), CHUNKED_BYTES)
     return with_fields(docs, encoded)
 
 
@@ -74,28 +67,54 @@ def decode(rows: DataFrame, definition: str, readable: bool = False) -> DataFram
     spaces. So does this, unless ``readable`` asks for their bytes and a space at each word's end.
     An id outside the vocabulary is an error.
     """
+    ids, prepare = F.coalesce("ids", F.lit(b"")), partial(_decoding, definition, readable)
+    return with_fields(rows, in_batches(ids, DECODED, prepare, CHUNKED_BYTES))
+
+
+def round_trip(docs: DataFrame, definition: str) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker per task instead of two."""
+
+    def prepare() -> BatchFunction:
+        to_ids, to_text = _encoding(definition), _decoding(definition, readable=False)
+
+        def both(texts: pa.Array):
+            ids, counts = to_ids(texts)
+            return ids, counts, *to_text(ids)
+
+        return both
+
+    schema = f"{ENCODED}, {DECODED}"
+    return with_fields(docs, in_batches(whole_text(), schema, prepare, CHUNKED_BYTES))
+
+
+def _encoding(definition: str) -> BatchFunction:
+    encoder = Encoder(definition)
+
+    def encode_batch(texts: pa.Array):
+        ids = encode_by_chunks(texts, encoder.encode)
+        return ids, pc.binary_length(ids).to_numpy() // ID_TYPE.itemsize
+
+    return encode_batch
 
-    def prepare():
-        parsed = json.loads(definition)
-        as_bytes = readable or parsed["decoder"] is not None
-        spelled = {
-            number: token_bytes(_marked(token, parsed["model"])) if as_bytes else token.encode()
-            for token, number in parsed["model"]["vocab"].items()
-        }
-        spelled |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
-        table = pa.array([spelled[number] for number in range(len(spelled))])
 
-        def decode_batch(packed: pa.Array):
-            data, offsets = contents(packed)
-            tokens = table.take(data.view(ID_TYPE))
-            per_text = pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, tokens)
-            joined = pc.binary_join(per_text, b"" if as_bytes else b" ")
-            return ([text.decode(errors="replace") for text in strings(joined)],)
+def _decoding(definition: str, readable: bool) -> BatchFunction:
+    parsed = json.loads(definition)
+    as_bytes = readable or parsed["decoder"] is not None
+    spelled = {
+        number: token_bytes(_marked(token, parsed["model"])) if as_bytes else token.encode()
+        for token, number in parsed["model"]["vocab"].items()
+    }
+    spelled |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
+    table = pa.array([spelled[number] for number in range(len(spelled))])
 
-        return decode_batch
+    def decode_batch(packed: pa.Array):
+        data, offsets = contents(packed)
+        tokens = table.take(data.view(ID_TYPE))
+        per_text = pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, tokens)
+        joined = pc.binary_join(per_text, b"" if as_bytes else b" ")
+        return ([text.decode(errors="replace") for text in strings(joined)],)
 
-    ids = F.coalesce("ids", F.lit(b""))
-    return with_fields(rows, in_batches(ids, "decoded string", prepare))
+    return decode_batch
 
 
 class Encoder:
@@ -141,7 +160,8 @@ class Encoder:
         for spelling, packed in self._added.items():
             if spelling in text:
                 return packed.join(map(self.encode, text.split(spelling)))
-        return b"".join(map(self._word_ids, self._words(text)))
+        word_ids = self._word_ids if len(text) <= LONGEST_REMEMBERED else self._encode_word
+        return b"".join(map(word_ids, self._words(text)))
 
     def _words(self, text: str) -> list[str]:
         """The normalized words of a text, with one letter for each of their bytes."""

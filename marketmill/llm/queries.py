@@ -91,9 +91,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of word-level tokens, with digests of the ids and their decoding."""
-    definition = read_tokenizer(WORD_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), definition)
-    return bpe.decode(encoded, definition).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.round_trip(docs, read_tokenizer(WORD_TOKENIZER)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
