@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -42,6 +43,7 @@ PREFERRED_SETTINGS = {
 
 # The folders that `materialize` has made in this process.
 _steps: list[str] = []
+_steps_in_block: ContextVar[list[str]] = ContextVar("steps_in_block")
 
 # The few functions that run in Python workers travel with their tasks,
 # so executors need no copy of this package.
@@ -104,10 +106,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = run_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
-    _steps.append(path)
+    _steps_in_block.get(_steps).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def condensed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize(compute())``, but the steps that ``compute`` wrote are removed again."""
+    passing: list[str] = []
+    try:
+        outer = _steps_in_block.set(passing)
+        try:
+            frame = compute()
+        finally:
+            _steps_in_block.reset(outer)
+        return materialize(frame)
+    finally:
+        for path in passing:
+            Folder(spark, path).remove()
+
+
 @contextmanager
 def computed(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute all of ``batch`` and keep it while the block lasts. Its size is then known."""
