@@ -32,7 +32,7 @@ from marketmill.llm.sharing import count_shared
 from marketmill.llm.shingles import Entries, Similarity
 from marketmill.operators.graphs import connected_components
 from marketmill.operators.joins import attach
-from marketmill.session import materialize
+from marketmill.session import condensed, materialize
 
 # A pack holds about this much text, or this many texts.
 PACK_BYTES, PACK_TEXTS = 512 << 10, 512
@@ -72,22 +72,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     by ``doc_id`` (nulls last) and then by ``text_md5``.
     """
     with releasing_shuffles(docs.sparkSession):
-        members, texts = _screen(docs, similarity)
-        components = connected_components(_links(texts, similarity, every_pair=False))
-    linked = texts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-        "text_md5", F.coalesce("component", "id").cast("string").alias("component")
-    )
-    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_md5")
-    worded = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_md5"))
-    grouped = members.join(linked, "text_md5", "left").withColumn(
-        "component", F.coalesce(worded, document_key(F.col("text_md5")))
-    )
-    leaders = grouped.groupBy("component").agg(F.min(own).alias("leader"))
-    return attach(grouped, leaders, ["component"]).select(
-        *members.columns,
-        F.col("leader.doc_id").alias("component_id"),
-        (F.col("leader") == own).alias("first"),
-    )
+        return condensed(docs.sparkSession, lambda: _groups(docs, similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -108,6 +93,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    members, texts = _screen(docs, similarity)
+    components = connected_components(_links(texts, similarity, every_pair=False))
+    linked = texts.join(components.withColumnRenamed("node", "id"), "id", "left").select(
+        "text_md5", F.coalesce("component", "id").cast("string").alias("component")
+    )
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_md5")
+    worded = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_md5"))
+    grouped = members.join(linked, "text_md5", "left").withColumn(
+        "component", F.coalesce(worded, document_key(F.col("text_md5")))
+    )
+    leaders = grouped.groupBy("component").agg(F.min(own).alias("leader"))
+    return attach(grouped, leaders, ["component"]).select(
+        *members.columns,
+        F.col("leader.doc_id").alias("component_id"),
+        (F.col("leader") == own).alias("first"),
+    )
+
+
 def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """All rows with their set sizes, and the distinct texts that may link with another text."""
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from marketmill.llm.batches import (
     in_batches,
@@ -50,6 +51,16 @@ PENALTY, REFITS = 10.0, 3
 # A landmark that proves toxic on its own is also taught with a character slipped in, so often.
 MISSPELLINGS = 8
 
+_NUMBERS = pa.list_(pa.float64())
+_MODEL = pa.schema(
+    {
+        "landmarks": pa.list_(pa.string()),
+        "weights": _NUMBERS,
+        "bias": pa.float64(),
+        "calibration": _NUMBERS,
+    }
+)
+
 
 class Sentences(NamedTuple):
     """Which ``distinct`` ``words`` stand in which ``sentences``, and how many each text has."""
@@ -123,11 +134,19 @@ def train_toxicity(
         .where(F.col("number") <= max_texts)
         .withColumn("bytes", F.sum(F.octet_length("text")).over(by_draw))
         .where(F.col("bytes") <= max_bytes)
-        .toArrow()
-        .sort_by("text")
     )
     prior = (totals.get(True, 0) + 0.25) / (sum(totals.values()) + 1)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), prior, landmarks)
+
+    def fit_sample(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("text")
+        model = fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), prior, landmarks)
+        return pa.Table.from_pylist([vars(model)], _MODEL)
+
+    fitted = sample.groupBy().applyInArrow(fit_sample, from_arrow_schema(_MODEL)).collect()
+    if not fitted:
+        return _constant(prior)
+    chosen, weights, bias, calibration = fitted[0]
+    return ToxicityModel(tuple(chosen), np.array(weights), bias, np.array(calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -153,7 +172,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> Tox
     """Fit a model to labelled texts, drawn from a corpus whose share ``prior`` is toxic."""
     chosen = _choose_landmarks(texts, toxic, landmarks) if 0 < toxic.sum() < len(toxic) else []
     if not chosen:
-        return ToxicityModel((), np.zeros(0), 0.0, np.array([0, 0, 0, _logit(prior)]))
+        return _constant(prior)
     kernel = SubsequenceKernel(chosen)
     among_landmarks = kernel.values(pa.array(chosen)).astype(float)
     scales, axes = np.linalg.eigh(among_landmarks)
@@ -211,6 +230,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
     return Sentences(coded.dictionary, words, sentences, per_text)
 
 
+def _constant(prior: float) -> ToxicityModel:
+    return ToxicityModel((), np.zeros(0), 0.0, np.array([0, 0, 0, _logit(prior)]))
+
+
 def _respaced(lines: pa.Array) -> pa.Array:
     """Join spelled-out words and cut overlong ones, in the few lines that have either."""
     overlong = rf"\S{{{WORD_LETTERS}}}"
