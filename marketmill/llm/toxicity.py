@@ -170,7 +170,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> ToxicityModel:
     """Fit a model to labelled texts, drawn from a corpus whose share ``prior`` is toxic."""
-    chosen = _choose_landmarks(texts, toxic, landmarks) if 0 < toxic.sum() < len(toxic) else []
+    purities = _choose_landmarks(texts, toxic, landmarks) if 0 < toxic.sum() < len(toxic) else {}
+    chosen = list(purities)
     if not chosen:
         return _constant(prior)
     kernel = SubsequenceKernel(chosen)
@@ -193,7 +194,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, prior: float, landmarks: int) -> Tox
     in_toxic, insults = np.repeat(toxic, per_text), np.zeros(len(chosen), bool)
     settings = np.resize(np.flatnonzero(~in_toxic), len(misspelled))
     features[filled:, :-1] += features[settings, :-1]
-    direction = np.append(nystrom.sum(axis=0), 0.0)
+    direction = np.append(list(purities.values()) @ nystrom, 0.0)
     for _ in range(REFITS):
         ranks = _ranks(features[:filled] @ direction.astype(np.float32), per_text)
         signs = np.where(in_toxic, ranks <= np.repeat(per_text // 16, per_text), -1)
@@ -247,8 +248,11 @@ def _respaced(lines: pa.Array) -> pa.Array:
     return pc.replace_with_mask(lines, affected, pa.array(mended, lines.type))
 
 
-def _choose_landmarks(texts: pa.Array, toxic: np.ndarray, count: int) -> list[str]:
-    """Greedily, the words that best explain the toxic texts that earlier choices explain least."""
+def _choose_landmarks(texts: pa.Array, toxic: np.ndarray, count: int) -> dict[str, float]:
+    """Greedily, the words that best explain the toxic texts that earlier choices explain least.
+
+    Each comes with its purity: how surely, from 0 to 1, it stands in toxic texts only.
+    """
     found = split_sentences(texts)
     size = len(found.distinct)
     holders, words = np.divmod(
@@ -260,13 +264,13 @@ def _choose_landmarks(texts: pa.Array, toxic: np.ndarray, count: int) -> list[st
     purity = np.clip((in_toxic - in_clean) / (in_toxic + in_clean + 4), 0, None) ** 3
     purity *= pc.binary_length(found.distinct).to_numpy() > 0
 
-    chosen, unexplained = [], np.ones(len(texts))
+    chosen, unexplained = {}, np.ones(len(texts))
     holders, words = holders[purity[words] > 0], words[purity[words] > 0]
-    while len(chosen) < count and purity.any():
+    # With more landmarks than toxic texts, the machine could learn those by heart.
+    while len(chosen) < min(count, toxic.sum()) and purity.any():
         best = np.argmax(np.bincount(words, unexplained[holders], size) * purity)
         unexplained[holders[words == best]] *= 0.8
-        purity[best] = 0
-        chosen.append(found.distinct[best].as_py())
+        chosen[found.distinct[best].as_py()], purity[best] = purity[best], 0
     return chosen
 
 
