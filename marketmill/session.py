@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from threading import get_ident
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -41,9 +41,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# The folders that `materialize` has made in this process.
-_steps: list[str] = []
-_steps_in_block: ContextVar[list[str]] = ContextVar("steps_in_block")
+# The folders that `materialize` has made in this process, each with the thread that asked.
+_steps: list[tuple[str, int]] = []
 
 # The few functions that run in Python workers travel with their tasks,
 # so executors need no copy of this package.
@@ -106,23 +105,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     path = run_folder(frame.sparkSession, "step")
     frame.write.parquet(path)
-    _steps_in_block.get(_steps).append(path)
+    _steps.append((path, get_ident()))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def condensed(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Like ``materialize(compute())``, but the steps that ``compute`` wrote are removed again."""
-    passing: list[str] = []
-    try:
-        outer = _steps_in_block.set(passing)
-        try:
-            frame = compute()
-        finally:
-            _steps_in_block.reset(outer)
-        return materialize(frame)
-    finally:
-        for path in passing:
-            Folder(spark, path).remove()
+    earlier = set(_steps)
+    frame = compute()
+    passing = [step for step in set(_steps) - earlier if step[1] == get_ident()]
+    result = materialize(frame)
+    for step in passing:
+        _steps.remove(step)
+        Folder(spark, step[0]).remove()
+    return result
 
 
 @contextmanager
@@ -138,7 +134,7 @@ def computed(batch: DataFrame) -> Iterator[DataFrame]:
 def remove_steps(spark: SparkSession) -> None:
     """Remove what ``materialize`` wrote in this process, once no result needs it any more."""
     while _steps:
-        Folder(spark, _steps.pop()).remove()
+        Folder(spark, _steps.pop()[0]).remove()
 
 
 def spread(scan: DataFrame) -> DataFrame:

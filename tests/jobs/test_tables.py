@@ -110,6 +110,13 @@ def test_steps_lie_in_the_shared_folder_until_they_are_removed(spark, monkeypatc
     assert not file.exists() and ids(kept) == [0]
 
 
+def test_a_condensed_result_outlives_its_steps(spark, monkeypatch):
+    monkeypatch.setattr(session, "_steps", [])
+    earlier = session.materialize(spark.range(2))
+    result = session.condensed(spark, lambda: session.materialize(earlier).where("id = 1"))
+    assert (len(session._steps), rows_of(result), earlier.count()) == (2, [(1,)], 2)
+
+
 def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
