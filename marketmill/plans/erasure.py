@@ -14,6 +14,7 @@ from marketmill.history import upserts
 from marketmill.history.snapshots import RawSnapshot
 from marketmill.operators.unions import union_all
 from marketmill.plans import marts
+from marketmill.plans.restatement import REJECTED_REPORT
 from marketmill.plans.retention import sweep
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import PAYMENTS
@@ -50,7 +51,7 @@ class _Store(NamedTuple):
 
 
 def erase_payers(warehouse: Warehouse, payers: DataFrame) -> Erased:
-    """Take each ``payer``'s transactions out of the raw payments, their snapshot and the models.
+    """Take each ``payer``'s transactions out of the raw payments and all that is kept of them.
 
     A page keeps all its other content. A text that is no valid JSON is blanked if any piece of it
     between double quotes is such a payer. No row or version is added or dropped. A rewritten table
@@ -61,12 +62,17 @@ def erase_payers(warehouse: Warehouse, payers: DataFrame) -> Erased:
     """
     spark, raw = warehouse.spark, warehouse.raw(PAYMENTS)
     payers = materialize(payers.select("payer").where("payer <> ''").distinct())
-    identified = raw.read().withColumn("_checksum", F.coalesce("_checksum", F.expr(_TEXT_MD5)))
+    checksum = F.expr(_TEXT_MD5)
+    identified = raw.read().withColumn("_checksum", F.coalesce("_checksum", checksum))
     stores = [_Store("raw", identified, "_checksum", raw.rewrite)]
     snapshot = RawSnapshot(spark, warehouse.root, PAYMENTS)
     if snapshot.last_run():
         versions = snapshot.versions
         stores.append(_Store("snapshot", versions.read(), "uid", versions.rewrite))
+    rejected = warehouse.report(REJECTED_REPORT)
+    if rejected.batches():
+        corrections = rejected.read().withColumn("_checksum", checksum)
+        stores.append(_Store(REJECTED_REPORT, corrections, "_checksum", rejected.replace))
     changes, checks = zip(*concurrently(spark, lambda store: _clean(store, payers), stores))
 
     if snapshot.last_run():
@@ -78,8 +84,9 @@ def erase_payers(warehouse: Warehouse, payers: DataFrame) -> Erased:
     if StoredTable(spark, current).batches():
         upserts.TRANSACTIONS.catch_up(raw.stored, current)
 
-    left = sum(len(paths) for name, paths in sweep(warehouse).items() if "payment" in name)
-    rows = [*sum(checks, []), ("warehouse", "superseded_files_removed", left == 0)]
+    left = [name for name, paths in sweep(warehouse).items() if paths]
+    is_swept = not any("payment" in name or REJECTED_REPORT in name for name in left)
+    rows = [*sum(checks, []), ("warehouse", "superseded_files_removed", is_swept)]
     report = spark.createDataFrame(rows, "store string, check string, passed boolean")
     return Erased(warehouse.report("erasure").replace(report), union_all(changes))
 
