@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.batches import contents, packed, scramble
+from marketmill.llm.batches import contents, packed, scramble, slices
 
+# The signatures in a shard, and those that a task deals at a time; that takes ten times as much.
 SHARD_BYTES = 4 << 20
 
 # The bit that marks a signature as known to be shared. The bit below it tells even from odd.
@@ -30,7 +31,8 @@ def count_shared(rows: DataFrame) -> DataFrame:
     shards = (rows.agg(F.sum(F.length("signatures"))).first()[0] or 0) // SHARD_BYTES + 1
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (big[part] for big in batches for part in slices(big["signatures"], SHARD_BYTES))
+        for batch in parts:
             holders, firsts = np.unique(batch["holder"].to_numpy(), return_index=True)
             data, offsets = contents(batch["signatures"].take(firsts))
             signatures = data.view(np.int64) & ~KNOWN
