@@ -41,6 +41,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark cuts no smaller splits from a file.
+SMALLEST_SPLIT = 4 << 20
+
 # The folders that `materialize` has made in this process, each with the thread that asked.
 _steps: list[tuple[str, int]] = []
 
@@ -138,13 +141,16 @@ def remove_steps(spark: SparkSession) -> None:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few splits to occupy half of them.
+    """Deal a file scan out to all cores if its splits would not occupy half of them.
 
-    JSON compresses so well that a few splits can hold minutes of parsing. A large table
+    JSON compresses so well that a few splits can hold minutes of parsing. Small files beside
+    them make more splits but no more work, so the scan's bytes count as well. A large table
     has splits enough and is never shuffled here.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    few = 2 * (size // SMALLEST_SPLIT) <= cores or 2 * scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if few else scan
 
 
 def concurrently(

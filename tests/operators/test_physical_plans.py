@@ -9,6 +9,7 @@ from marketmill.marts import queries as marts
 from marketmill.operators.joins import attach
 from marketmill.providers import NEWS, PAYMENTS
 from marketmill.quality import queries as quality
+from marketmill.session import spread
 from marketmill.sources.inputs import read_input
 from marketmill.staging import MODELS, SOURCES, quotes
 
@@ -59,6 +60,21 @@ def test_copies_are_dropped_before_the_shuffle(spark, samples, plan):
     assert re.search(limit_below_shuffle, explained)
 
 
+def test_small_files_do_not_hide_that_one_split_has_all_the_work(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 1000 * cores, 1, 1).write.parquet(f"{tmp_path}/history")
+    spark.range(0, cores, 1, cores).write.parquet(f"{tmp_path}/today")
+    scan = spark.read.parquet(f"{tmp_path}/history", f"{tmp_path}/today")
+    assert 2 * scan.rdd.getNumPartitions() > cores
+    loads = spread(scan).groupBy(F.spark_partition_id()).count()
+    assert loads.agg(F.max("count")).first()[0] < 1100
+
+
+def test_a_large_input_is_not_dealt_out_again(spark):
+    large = spark.range(0, 10**9, 1, 64)
+    assert spread(large) is large
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark, settings, plan):
     settings(
         {
