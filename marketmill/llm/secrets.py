@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from marketmill.llm.frames import let, split_at, whole_text, with_fields
 from marketmill.llm.secret_examples import CODE_WORDS
 from marketmill.session import materialize, run_folder
+from marketmill.sources.folders import Folder
 
+_ARMOUR = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
 _SHAPES = "|".join(
     [
-        # A private key in PEM form.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        # An armoured private key, also with header lines or with its line breaks escaped.
+        rf"-----BEGIN {_ARMOUR}-----(?:[\w+/=\s\\:,.()]++|-(?!----))++-----END {_ARMOUR}-----",
         # The password in a URL.
         r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s:/@]{4,}+(?=@)",
         # A value after "=" or ":", which is no URL and does not take a sentence's full stop.
@@ -140,6 +142,7 @@ def train_secret_model(
     folder = run_folder(spark, "forest")
     forest.save(folder)
     stored = sorted(spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").collect())
+    Folder(spark, folder).remove()
     place = {(node.treeID, node.id): number for number, node in enumerate(stored)}
     nodes = [
         {

@@ -49,6 +49,25 @@ def test_secrets_are_told_from_lookalikes(documents, model):
         assert row.redacted == form.format("[SECRET]" if real else value)
 
 
+@pytest.mark.parametrize(
+    ("label", "headers", "line_break"),
+    [
+        ("OPENSSH PRIVATE KEY", [], "\n"),
+        ("PRIVATE KEY", [], r"\n"),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""], "\r\n"),
+        ("PGP PRIVATE KEY BLOCK", ["Version: Tool 2.1 (Linux)", ""], "\n"),
+    ],
+)
+def test_a_private_key_is_redacted_whole(documents, model, label, headers, line_break):
+    draw, letters = random.Random(5), string.ascii_letters + string.digits + "+/"
+    body = ["".join(draw.choices(letters, k=64)) for _ in range(25)]
+    key = line_break.join([f"-----BEGIN {label}-----", *headers, *body, f"-----END {label}-----"])
+    unclosed = f"-----BEGIN {label}-----" + " a -" * 50_000
+    docs = documents([(1, f'{{"first": "{key}"}} and {key} too'), (2, unclosed)])
+    found = [row.text for row in secrets.redact_secrets(docs, model).collect()]
+    assert found == ['{"first": "[SECRET]"} and [SECRET] too', unclosed]
+
+
 def test_odd_rows(documents, model, prose):
     leak, long = "😀 password=9f3c1e7ab2d84c05 ", prose(50_000)
     hidden = "😀 password=[SECRET] "
