@@ -10,6 +10,7 @@ never repeats an earlier stage. All stages but the last keep the columns that th
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,7 @@ from marketmill.llm.quality import drop_low_quality
 from marketmill.llm.secrets import redact_secrets
 from marketmill.llm.tokens import read_tokenizer
 from marketmill.llm.toxicity import drop_toxic
-from marketmill.session import build_session, configure, materialize, remove_steps
+from marketmill.session import build_session, condensed, configure, remove_steps
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. A stage's own steps go once it is written."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = condensed(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

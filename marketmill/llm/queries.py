@@ -14,7 +14,7 @@ from marketmill.llm.licenses import scan_licenses
 from marketmill.llm.packing import pack_documents
 from marketmill.llm.secret_examples import example_findings
 from marketmill.llm.tokens import read_tokenizer
-from marketmill.session import configure
+from marketmill.session import SMALLEST_SPLIT, configure
 from marketmill.sources.folders import Folder
 from marketmill.sources.inputs import input_path
 
@@ -26,9 +26,6 @@ DOCUMENT_END_ID = 1
 # One document in so many is held out from learning, by the checksum of its id.
 LANGUAGE_MODEL_FOLDS, TOXICITY_FOLDS = 10, 5
 
-# Spark cuts no smaller splits from a file.
-SMALLEST_SPLIT = 4 << 20
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the folder; if it is too small to give each core a split, dealt out to all."""

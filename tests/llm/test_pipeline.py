@@ -1,11 +1,14 @@
 """The pipeline's stages, each on its own input and all in a row."""
 
+import posixpath
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from marketmill.session import run_folder
+from marketmill.sources.folders import Folder
 
 STAGES = dict(corpus_pipeline.STAGES)
 CLASHING = ["row", "key", "score", "kept", "document", "path", "copy", "shard", "odd.name"]
@@ -38,7 +41,10 @@ def test_a_stage_keeps_the_columns_of_odd_rows(spark, samples, documents, prose,
 
 
 def test_all_decisions_take_effect(spark, samples, sample_rows):
+    scratch = Folder(spark, posixpath.dirname(run_folder(spark, "any")))
+    earlier = len(scratch.names())
     packed = {row.doc_id for row in corpus_pipeline.run(spark, samples).select("doc_id").collect()}
+    assert len(scratch.names()) == earlier + len(STAGES)
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed)
 
