@@ -113,6 +113,11 @@ def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in zip(cuts, cuts[1:])]
 
 
+def release_memory() -> None:
+    """Hand freed buffers back to the system. A worker would keep them while it waits for a task."""
+    pa.default_memory_pool().release_unused()
+
+
 def in_batches(
     values: Column, schema: str, prepare: Callable[[], BatchFunction], max_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -132,5 +137,6 @@ def in_batches(
                 columns = zip(compute(batch[part]), fields, strict=True)
                 arrays = [pa.array(column, field.type) for column, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        release_memory()
 
     return computed(values)

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.llm.batches import in_batches, packed, slices
+from marketmill.llm.batches import in_batches, packed, release_memory, slices
 from marketmill.llm.frames import document_key, releasing_shuffles, whole_text, with_fields
 from marketmill.llm.sharing import count_shared
 from marketmill.llm.shingles import Entries, Similarity
@@ -157,6 +157,7 @@ def _postings(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 for owner, *rest in similarity.entries(similarity.sets(batch["text"][part])):
                     ids = batch["id"][part].take(owner)
                     yield pa.record_batch([ids, *rest], ["id", *Entries._fields[1:]])
+        release_memory()
 
     schema = "id long, signature long, segment long, deleted boolean, spare long"
     entries = texts.select("id", "text").mapInArrow(index, schema)
@@ -272,6 +273,7 @@ def _verify(pairs: DataFrame, similarity: Similarity, every_pair: bool) -> DataF
                 if len(rows):
                     found = [left[rows], right[columns], jaccard[rows, columns]]
                     yield pa.record_batch(found, ["a", "b", "jaccard"])
+        release_memory()
 
     schema = "a long, b long, jaccard double"
     return materialize(pairs.select("left", "right").mapInArrow(verify, schema))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.batches import contents, packed, scramble, slices
+from marketmill.llm.batches import contents, packed, release_memory, scramble, slices
 
 # The signatures in a shard, and those that a task deals at a time; that takes ten times as much.
 SHARD_BYTES = 4 << 20
@@ -47,6 +47,7 @@ def count_shared(rows: DataFrame) -> DataFrame:
             numbers, sizes = np.unique(shard_of[order].astype(np.int64), return_counts=True)
             columns = [numbers, packed(signatures[order], sizes), packed(holders[order], sizes)]
             yield pa.record_batch(columns, ["shard", "signatures", "holders"])
+        release_memory()
 
     def keep_shared(shard: pa.Table) -> pa.Table:
         signatures, holders = (
