@@ -4,8 +4,10 @@ In each pass a vector's key is the row of its sides of 64 random hyperplanes. So
 brings close vectors near each other, so each is compared with a bounded window of predecessors
 only. The verified pairs of all passes are united, and their connected groups are the duplicates.
 
-A window cannot hold all partners of a vector in a group larger than itself. The links of such
-groups are therefore counted again, exactly and without listing them.
+The passes are so many that a close pair is likely to share a key prefix in one of them, whatever
+the other vectors are. Where more vectors share a prefix than a window holds, as in a dense topic,
+that bucket is compared exactly, tile against tile. The links within each group are then counted
+exactly, without listing them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ BLOCK_ROWS, TILE_ROWS = 2048, 512
 
 # Vectors are compared only within these.
 SPACE = ["label", "dimension"]
+BUCKET = ["pass", *SPACE, "prefix"]
 
 
 def near_duplicate_vectors(
@@ -58,26 +61,16 @@ def near_duplicate_vectors(
         points = _distinct_points(rows.where("point IS NOT NULL"))
         largest = points.groupBy(SPACE).count().agg(F.max("count")).first()[0] or 0
         passes = passes_needed(largest, window, min_cosine, recall)
-        links = materialize(_window_links(points, passes, window, min_cosine, seed).distinct())
-        components = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
-        points = points.join(components, "id", "left")
-        points = materialize(points.withColumn("component", F.coalesce("component", "id")))
-
-    groups = points.groupBy("component").agg(
-        F.min("vec_id").alias("component_id"), F.count("*").alias("members")
-    )
-    points = attach(points, groups, ["component"])
-    found = (
-        links.selectExpr("stack(2, a, b_copies, b, a_copies) AS (id, partners)")
-        .groupBy("id")
-        .agg(F.sum("partners").alias("found"))
-    )
-    recounted = _recount(points.where(F.col("members") > window), min_cosine)
-    n_links = F.coalesce("recounted", "found", F.lit(0)) + F.col("copies") - 1
-    per_point = (
-        points.join(found, "id", "left")
-        .join(recounted, "id", "left")
-        .select("point", "component_id", n_links.alias("n_links"))
+        keyed = materialize(_sort_keys(points, passes, seed))
+        links = _window_links(points, keyed, window, min_cosine)
+        points = _unite(points.withColumn("component", F.col("id")), links)
+        crowded = _crowded_buckets(points, keyed, prefix_bits(largest, window), window)
+        points = _unite(points, _bucket_links(crowded, min_cosine))
+
+    recounted = _recount(points.where("members > 1"), min_cosine)
+    n_links = F.coalesce("recounted", F.lit(0)) + F.col("copies") - 1
+    per_point = points.join(recounted, "id", "left").select(
+        "point", "component_id", n_links.alias("n_links")
     )
     return (
         rows.join(per_point, "point", "left")
@@ -90,12 +83,16 @@ def near_duplicate_vectors(
     )
 
 
+def prefix_bits(count: int, window: int) -> int:
+    """The key bits that leave at most half a window of ``count`` evenly spread vectors."""
+    return math.ceil(math.log2(max(2 * count / window, 2)))
+
+
 def passes_needed(count: int, window: int, min_cosine: float, recall: float) -> int:
-    """Two of ``count`` vectors meet if they share the key bits that leave half a window of them."""
+    """Two of ``count`` vectors meet in a pass if they share their first ``prefix_bits``."""
     if not (0 < min_cosine < 1 and 0 < recall < 1 and window > 0):
         raise ValueError("min_cosine and recall must lie between 0 and 1, and window be positive")
-    bits = math.log2(max(2 * count / window, 2))
-    per_pass = (1 - math.acos(min_cosine) / math.pi) ** bits
+    per_pass = (1 - math.acos(min_cosine) / math.pi) ** prefix_bits(count, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - per_pass))
 
 
@@ -115,10 +112,8 @@ def _distinct_points(rows: DataFrame) -> DataFrame:
     )
 
 
-def _window_links(
-    points: DataFrame, passes: int, window: int, min_cosine: float, seed: int
-) -> DataFrame:
-    """The verified pairs of every pass: ids ``a`` < ``b``, with ``a_copies`` and ``b_copies``."""
+def _sort_keys(points: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each point's ``key`` in each ``pass``."""
 
     @F.arrow_udf("array<long>")
     def sort_keys(units: pa.Array) -> pa.Array:
@@ -131,26 +126,94 @@ def _window_links(
                 keys[sizes == size, number] = bits.view(">i8").ravel()
         return pa.ListArray.from_arrays(np.arange(len(units) + 1) * passes, keys.ravel())
 
+    return points.select("id", *SPACE, F.posexplode(sort_keys("unit")).alias("pass", "key"))
+
+
+def _window_links(points: DataFrame, keyed: DataFrame, window: int, min_cosine: float) -> DataFrame:
+    """The ids ``a`` and ``b`` of the verified pairs that lie within a window in some pass."""
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         units = _matrix(block["unit"].combine_chunks())
-        ids, copies, borrowed = (block[name].to_numpy() for name in ("id", "copies", "borrowed"))
+        ids, borrowed = (block[name].to_numpy() for name in ("id", "borrowed"))
         pairs = [np.empty((2, 0), np.int64)]
         for distance in range(1, min(window + 1, len(block))):
             cosines = np.einsum("ij,ij->i", units[:-distance], units[distance:])
             earlier = np.flatnonzero((cosines >= min_cosine) & ~borrowed[distance:])
             pairs.append(np.stack([earlier, earlier + distance]))
-        ends = np.hstack(pairs)
-        a, b = np.where(ids[ends[0]] < ids[ends[1]], ends, ends[::-1])
-        return pa.table({"a": ids[a], "b": ids[b], "a_copies": copies[a], "b_copies": copies[b]})
+        a, b = ids[np.hstack(pairs)]
+        return pa.table({"a": a, "b": b})
 
-    keyed = points.select("id", *SPACE, F.posexplode(sort_keys("unit")).alias("pass", "key"))
     order = [F.col(name) for name in ("pass", *SPACE, "key", "id")]
     return (
         in_sorted_blocks(keyed, order, max(BLOCK_ROWS, window), window)
-        .join(points.select("id", "copies", "unit"), "id")
+        .join(points.select("id", "unit"), "id")
         .groupBy("block", "pass", *SPACE)
-        .applyInArrow(compare, "a long, b long, a_copies long, b_copies long")
+        .applyInArrow(compare, "a long, b long")
+    )
+
+
+def _unite(points: DataFrame, links: DataFrame) -> DataFrame:
+    """Merge linked components, and give each its ``members`` and least id, ``component_id``."""
+    merged = connected_components(links).toDF("component", "merged")
+    points = (
+        attach(points.drop("members", "component_id"), merged, ["component"], "left")
+        .withColumn("component", F.coalesce("merged", "component"))
+        .drop("merged")
+    )
+    groups = points.groupBy("component").agg(
+        F.min("vec_id").alias("component_id"), F.count("*").alias("members")
+    )
+    return materialize(attach(points, groups, ["component"]))
+
+
+def _crowded_buckets(points: DataFrame, keyed: DataFrame, bits: int, window: int) -> DataFrame:
+    """The tiles of all buckets that are larger than the window and hold several components.
+
+    A component larger than a tile is a ``crowd`` with tiles of its own; all others are crowd -1.
+    """
+    crowd = F.when(F.col("members") > TILE_ROWS, F.col("component")).otherwise(-1).alias("crowd")
+    placed = keyed.withColumn("prefix", F.shiftright("key", KEY_BITS - bits)).join(
+        points.select("id", "component", crowd), "id"
+    )
+    is_open = (F.count("*") > window) & (F.min("component") < F.max("component"))
+    buckets = placed.groupBy(BUCKET).agg(is_open.alias("is_open")).where("is_open")
+    sizes = placed.groupBy(*BUCKET, "crowd").count().join(buckets, BUCKET, "semi")
+    tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / TILE_ROWS)).alias("tile")
+    return materialize(
+        attach(placed, sizes, [*BUCKET, "crowd"])
+        .join(points.select("id", "unit"), "id")
+        .groupBy(*BUCKET, "crowd", tile)
+        .agg(F.collect_list(F.struct("component", "unit")).alias("own"))
+    )
+
+
+def _bucket_links(tiles: DataFrame, min_cosine: float) -> DataFrame:
+    """All components ``a`` and ``b`` that a pair within one bucket links.
+
+    Two tiles of the same crowd are connected already, so they need not meet.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = [np.empty((2, 0), np.int64)]
+            for both in zip(*batch.columns):
+                (own, units), (other, others) = (tile.values.flatten() for tile in both)
+                own, other = own.to_numpy(), other.to_numpy()
+                linked = _matrix(units) @ _matrix(others).T >= min_cosine
+                rows, columns = np.nonzero(linked & (own[:, None] != other))
+                pairs.append(np.unique([own[rows], other[columns]], axis=1))
+            yield pa.record_batch(list(np.hstack(pairs)), ["a", "b"])
+
+    tile, other = [*BUCKET, "crowd", "tile"], [*BUCKET, "other_crowd", "other_tile"]
+    return (
+        tiles.select(tile)
+        .join(tiles.select(tile).toDF(*other), BUCKET)
+        .where("crowd < other_crowd OR (crowd = -1 AND other_crowd = -1 AND tile <= other_tile)")
+        .join(tiles.hint("shuffle_hash"), tile)
+        .join(tiles.toDF(*other, "others").hint("shuffle_hash"), other)
+        .select("own", "others")
+        .mapInArrow(compare, "a long, b long")
     )
 
 

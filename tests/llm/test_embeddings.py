@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketmill.llm import embeddings
@@ -36,6 +37,29 @@ def test_recall_against_all_pairs(table, monkeypatch):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+@pytest.mark.parametrize("cosine", [0.8, 0.95])
+def test_pairs_inside_a_dense_cluster_are_found(table, cosine):
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+    draw, planted = np.random.default_rng(6), 2000
+    centre, noise = unit(draw.normal(size=64)), unit(draw.normal(size=(20_000, 64)))
+    cluster = unit(math.sqrt(cosine) * centre + math.sqrt(1 - cosine) * noise)
+    first, aside = cluster[:planted], draw.normal(size=(planted, 64))
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    partners = 0.9801 * first + math.sqrt(1 - 0.9801**2) * aside
+    vectors = np.vstack([cluster, partners]).astype(np.float32)
+    units = unit(vectors.astype(float))
+    true_links = (units[:planted] @ units.T >= 0.98).sum(axis=1) - 1
+
+    rows = [(number, vector.tolist(), 1) for number, vector in enumerate(vectors)]
+    found = near_duplicate_vectors(table(SCHEMA, rows)).toPandas().sort_values("vec_id")
+    groups, links = found.component_id.to_numpy(), found.n_links.to_numpy()[:planted]
+    recalls = (groups[:planted] == groups[-planted:]).mean(), links.sum() / true_links.sum()
+    print(f"cosine {cosine}: recall of planted pairs {recalls[0]:.4f}, of links {recalls[1]:.4f}")
+    assert min(recalls) >= 0.99 and (links <= true_links).all()
+
+
 def test_odd_rows(table):
     one = [1.0, 0.0]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
