@@ -32,7 +32,7 @@ AUDIT = (
     "formatted_chars long, rewrites_history boolean"
 )
 
-# A task renders this many turns at a time, however long their conversation is.
+# With a bounded history, a task renders this many turns at a time, however long a conversation is.
 BLOCK_TURNS = 1024
 
 # The control strings of the built-in template, with any backslashes after their bracket.
@@ -97,15 +97,18 @@ def format_turns(
     turns: DataFrame,
     template: Template = render_tagged,
     loss_roles: Collection[str] = ("assistant",),
-    history: int = 64,
+    history: int | None = None,
 ) -> DataFrame:
     """One row per row of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A conversation's output is its ``piece`` values in the order of ``place``, starting afresh
     wherever a turn ``rewrites_history``. The loss covers ``piece[text_start:text_end]``, in code
-    points, of the rows ``in_loss``. The template sees each turn after at most ``history`` earlier
-    ones, which lets a conversation of any length spread over tasks; raise it for a template
-    whose output for a turn depends on more, such as one that numbers its turns.
+    points, of the rows ``in_loss``.
+
+    The template sees each turn after all earlier ones, so a conversation is rendered in one task,
+    in time quadratic in its turns. Giving ``history`` declares that the template never rewrites
+    its output and that a turn's piece depends on at most so many earlier turns, which lets a
+    conversation spread over tasks. The built-in template is known to render each turn on its own.
 
     A null role or text is empty, and rows without ``conv_id`` form one conversation. Rows go by
     ``turn`` (nulls last), then role, then text; repeated rows stay. Other columns are ignored.
@@ -119,12 +122,16 @@ def format_turns(
             for row in rows:
                 turn = Turn(row["role"], row["text"])
                 if not row["borrowed"]:
-                    located = locate(template, earlier[-history:], turn)
+                    located = locate(template, earlier[-history:] if history else earlier, turn)
+                    if located.rewrites_history and history and len(earlier) >= history:
+                        raise ValueError("a template that rewrites its output needs history=None")
                     found.append(row | located._asdict() | {"in_loss": turn.role in loss_roles})
                 earlier.append(turn)
         return pa.Table.from_pylist(found, schema)
 
-    if history < 1:
+    if history is None and template is render_tagged:
+        history = 1
+    if history is not None and history < 1:
         raise ValueError("history must be at least 1")
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -133,8 +140,9 @@ def format_turns(
         whole_text().alias("text"),
     )
     keys = [F.col("conv_id"), F.asc_nulls_last("turn"), F.col("role"), F.substring("text", 1, 32)]
-    blocks = in_sorted_blocks(rows, keys, max(BLOCK_TURNS, history), history, [F.col("text")])
-    return blocks.groupBy("block").applyInArrow(render, PIECES)
+    overlap = history or 0
+    blocks = in_sorted_blocks(rows, keys, max(BLOCK_TURNS, overlap), overlap, [F.col("text")])
+    return blocks.groupBy("block" if history else "conv_id").applyInArrow(render, PIECES)
 
 
 def audit_tagged(pieces: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import re
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -25,6 +26,11 @@ def forgetful(turns):
     return "BEGIN\n" + "".join(f"{role}: {text.strip()}\n" for role, text in [*earlier, turns[-1]])
 
 
+def numbered(turns):
+    """Numbers the turns, and repeats the first one's role in each."""
+    return "".join(f"{at} {turns[0][0]}/{role}: {text}\n" for at, (role, text) in enumerate(turns))
+
+
 @given(st.lists(st.builds(Turn, TEXTS, TEXTS), min_size=1, max_size=4))
 def test_no_text_can_forge_a_turn_or_move_a_span(turns):
     assert parse_tagged(render_tagged(turns)) == turns
@@ -44,6 +50,23 @@ def test_a_template_that_rewrites_history_is_detected(table):
     assert found[2].piece + found[3].piece == forgetful(turns)
 
 
+@pytest.mark.parametrize("template", [numbered, forgetful])
+def test_a_template_sees_the_whole_of_a_long_conversation(table, template, monkeypatch):
+    monkeypatch.setattr(chat, "BLOCK_TURNS", 50)
+    turns = [Turn("system", "be brief"), *(Turn("user", f"(hmm) step {at}") for at in range(150))]
+    rows = [(conv_id, at, *turn) for conv_id in (None, 1) for at, turn in enumerate(turns)]
+    outputs = {None: "", 1: ""}
+    for row in format_turns(table(SCHEMA, rows), template).orderBy("place").collect():
+        outputs[row.conv_id] = ("" if row.rewrites_history else outputs[row.conv_id]) + row.piece
+    assert set(outputs.values()) == {template(turns)}
+
+
+def test_a_bounded_history_cannot_be_rewritten(table):
+    rows = [(1, at, "user", "(hmm) well") for at in range(10)]
+    with pytest.raises(Exception, match="needs history=None"):
+        format_turns(table(SCHEMA, rows), forgetful, history=4).collect()
+
+
 def test_odd_rows_and_a_conversation_of_many_blocks(table, prose, monkeypatch):
     monkeypatch.setattr(chat, "BLOCK_TURNS", 50)
     conversations = {
