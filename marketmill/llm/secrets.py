@@ -22,20 +22,27 @@ from marketmill.session import materialize, run_folder
 from marketmill.sources.folders import Folder
 
 _ARMOUR = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
+_OPENING = f"-----BEGIN {_ARMOUR}-----"
+
+# An armoured private key, also with header lines or with its line breaks escaped.
+_PRIVATE_KEY = rf"{_OPENING}(?:[\w+/=\s\\:,.()]++|-(?!----))++-----END {_ARMOUR}-----"
+
+# These never start after a small letter. Values and tokens end where a private key opens.
 _SHAPES = "|".join(
     [
-        # An armoured private key, also with header lines or with its line breaks escaped.
-        rf"-----BEGIN {_ARMOUR}-----(?:[\w+/=\s\\:,.()]++|-(?!----))++-----END {_ARMOUR}-----",
         # The password in a URL.
         r"(?<=:)(?<=://[\w.-]{1,32}:)[^\s:/@]{4,}+(?=@)",
         # A value after "=" or ":", which is no URL and does not take a sentence's full stop.
-        r"""(?<=[=: "'])(?<=[=:] ?["']?)[\w!#$%&*+?@^~-][\w!#$%&*+./=?@^~-]{5,}(?<!\.)""",
+        r"""(?<=[=: "'])(?<=[=:] ?["']?)[\w!#$%&*+?@^~-]"""
+        rf"(?:(?!{_OPENING})[\w!#$%&*+./=?@^~-]){{5,}}(?<!\.)",
         # A long token that is not just a word.
-        r"(?<![\w+/-])(?=[\w+/-]{16})(?![A-Z]?[a-z]++(?![\w+/-]))"
-        r"[\w+/-]++(?:\.[\w-]{8,}+){0,2}(?:={1,2}(?![\w\"']))?",
+        r"(?<![\w+/-])(?=[\w+/-]{16})"
+        rf"(?![\w+/-]{{0,15}}{_OPENING})(?![A-Z]?[a-z]++(?:{_OPENING}|(?![\w+/-])))"
+        rf"(?:(?!{_OPENING})[\w+/-])++(?:\.(?:(?!{_OPENING})[\w-]){{8,}}+){{0,2}}"
+        r"(?:={1,2}(?![\w\"']))?",
     ]
 )
-CANDIDATE = f"(?<![a-z])(?:{_SHAPES})"
+CANDIDATE = f"{_PRIVATE_KEY}|(?<![a-z])(?:{_SHAPES})"
 
 # The publicly documented beginnings of access keys, tokens and key files.
 KNOWN_PREFIX = (

@@ -68,6 +68,18 @@ def test_a_private_key_is_redacted_whole(documents, model, label, headers, line_
     assert found == ['{"first": "[SECRET]"} and [SECRET] too', unclosed]
 
 
+def test_a_private_key_is_found_whatever_precedes_it(documents, model):
+    draw, letters = random.Random(6), string.ascii_letters + string.digits + "+/"
+    # Made up for the test: random letters, not a real key.
+    body = ["".join(draw.choices(letters, k=64)) for _ in range(25)]
+    key = r"\n".join(["-----BEGIN PRIVATE KEY-----", *body, "-----END PRIVATE KEY-----"])
+    leads = [r'{"pem": "-----END CERTIFICATE-----\n', r"\r\n", "-----END CERTIFICATE-----"]
+    leads += ["x", "attached", "name=bundle", "blob=" + "a1" * 100_000]
+    docs = documents((0, rf"{lead}{key}\n") for lead in leads)
+    for row in secrets.scan_secrets(docs, model).collect():
+        assert key in found_in(row) and row.redacted.endswith(r"[SECRET]\n"), row.text[:50]
+
+
 def test_odd_rows(documents, model, prose):
     leak, long = "😀 password=9f3c1e7ab2d84c05 ", prose(50_000)
     hidden = "😀 password=[SECRET] "
