@@ -2,8 +2,9 @@
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. A token's
 probability has three factors: its class, its slot in that class, and the word in that slot. The
-network predicts the first two. The most common words have a slot each and all others share slots
-by their ending, so the third factor comes from exact counts and no word is cut from the vocabulary.
+network predicts the first two. The words that make up most of the text have a slot each, and the
+network grows with their number. All others share slots by their ending: the network sees only
+that ending, and the third factor tells them apart by their exact counts.
 
 Training is one pass over all training text, in a few phases. In each, every task continues from
 the current weights on its own documents, and Spark averages the results by the tokens seen.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,23 +44,30 @@ PSEUDO_COUNT = 0.1
 # each have this share of the tokens, and with their length that bounds what is broadcast.
 COMMON_SHARE, COMMON_BYTES = 2.0**-21, 32
 
-# Words without a slot of their own share one by this many last characters.
-ENDING = 2
+# The most frequent words that together make up this share of all tokens have a slot each.
+COVERAGE = 0.9
+
+# The other words share at least so many slots, by this many last characters.
+SHARED_SLOTS, ENDING = 200, 2
+
+# The tasks' weights are averaged in chunks of this many.
+WEIGHT_CHUNK = 4096
 
 
 @dataclass(frozen=True)
 class Slots:
-    """Of ``count`` slots, the first half is for the words ``own``, and the second is shared."""
+    """Of ``count`` slots, the first are for the words ``own``, and the rest are shared."""
 
     own: pa.Array
     count: int
 
     def of(self, words: pa.Array) -> np.ndarray:
-        half = self.count // 2
+        first = len(self.own)
         endings = pc.utf8_slice_codeunits(words, -ENDING).dictionary_encode()
-        shared = half + hashes_of(endings.dictionary) % np.uint64(self.count - half)
+        shared = first + hashes_of(endings.dictionary) % np.uint64(self.count - first)
         own = pc.index_in(words, self.own).fill_null(-1).to_numpy()
-        return np.where(own < 0, shared[endings.indices.to_numpy()], own).astype(np.uint16)
+        slots = np.where(own < 0, shared[endings.indices.to_numpy()], own)
+        return slots.astype(np.uint16 if self.count < 2**16 else np.uint32)
 
 
 @dataclass(frozen=True)
@@ -83,8 +91,13 @@ def train_language_model(
     rate: float = 0.02,
     common_share: float = COMMON_SHARE,
     seed: int = 0,
+    coverage: float = COVERAGE,
 ) -> LanguageModel:
-    """Learn from every whole ``text`` of ``docs``. A null text is empty; repeated rows count."""
+    """Learn from every whole ``text`` of ``docs``. A null text is empty; repeated rows count.
+
+    The ``network`` is widened until the words with a slot of their own make up the share
+    ``coverage`` of all tokens, or are all words that were seen more than once.
+    """
     texts = docs.select(whole_text().alias("text"))
     with releasing_shuffles(docs.sparkSession):
         counts = materialize(
@@ -93,9 +106,9 @@ def train_language_model(
             .agg(F.sum("count").alias("count"))
         )
     short = counts.where(F.octet_length("word") <= COMMON_BYTES)
-    leading = short.where(F.col("word") != END_WORD).orderBy(F.desc("count"), "word")
-    own = [END_WORD, *(row.word for row in leading.take(network.slots // 2 - 1))]
-    slots = Slots(pa.array(own), network.slots)
+    own = _leading_words(counts, coverage)
+    network = _widened(network, len(own) + SHARED_SLOTS)
+    slots = Slots(own, network.slots)
 
     slot = in_batches(F.col("word"), "slot int", lambda: lambda words: [slots.of(words)])["slot"]
     in_slot = np.zeros((network.slots, 2), np.int64)
@@ -103,7 +116,7 @@ def train_language_model(
         in_slot[number] = sums
     tokens, distinct = in_slot.sum(axis=0).tolist()
     # Each shared slot keeps a share for a word never seen; an own slot holds just its word.
-    words = np.where(np.arange(network.slots) < network.slots // 2, 1, in_slot[:, 1] + 1)
+    words = np.where(np.arange(network.slots) < len(own), 1, in_slot[:, 1] + 1)
     masses = in_slot[:, 0] + PSEUDO_COUNT * words
 
     weights = network.initial_weights(masses, seed)
@@ -179,6 +192,27 @@ class _Scorer:
         return lengths, known, count_logs, slot_logs, rare
 
 
+def _leading_words(counts: DataFrame, coverage: float) -> pa.Array:
+    """The end, then the most frequent words. Equally frequent ones are all in or all out."""
+    levels = sorted(counts.groupBy("count").agg(F.sum("count")).collect(), reverse=True)
+    missing, least = coverage * sum(tokens for _, tokens in levels), math.inf
+    for count, tokens in levels:
+        if missing > 0 and count > 1:
+            least = count
+        missing -= tokens
+    leading = counts.where((F.col("count") >= least) & (F.col("word") != END_WORD)).toArrow()
+    ordered = leading.sort_by([("count", "descending"), ("word", "ascending")])
+    return pa.array([END_WORD, *ordered["word"].to_pylist()])
+
+
+def _widened(network: Network, slots: int) -> Network:
+    """With room for ``slots``. As many classes as members make a prediction cheapest."""
+    if slots <= network.slots:
+        return network
+    side = math.ceil(math.sqrt(slots))
+    return replace(network, classes=side, members=side)
+
+
 def _tokens(texts: pa.Array) -> Words:
     distinct, numbers, per_text = lower_words(texts)
     numbers = np.insert(numbers, offsets_of(per_text)[1:], len(distinct))
@@ -201,16 +235,19 @@ def _train_phase(
         trainer = Trainer(network, weights, rate)
         for tokens in _sliced_tokens(batches):
             trainer.learn(slots.of(tokens.distinct)[tokens.numbers])
-        if trainer.tokens:
-            yield pa.record_batch({"tokens": [trainer.tokens], "weights": [trainer.weights]})
+        for start in range(0, len(weights), WEIGHT_CHUNK) if trainer.tokens else ():
+            chunk = trainer.weights[start : start + WEIGHT_CHUNK]
+            yield pa.record_batch({"start": [start], "tokens": [trainer.tokens], "chunk": [chunk]})
+
+    def average(chunks: pa.Table) -> pa.Table:
+        mean = np.average(np.stack(chunks["chunk"].to_numpy()), 0, chunks["tokens"].to_numpy())
+        return pa.table({"start": chunks["start"][:1], "chunk": [mean.astype(np.float32)]})
 
     averaged = (
-        texts.mapInArrow(learn, "tokens long, weights array<float>")
-        .select(F.col("tokens").cast("double"), F.posexplode("weights"))
-        .groupBy("pos")
-        .agg((F.sum(F.col("col") * F.col("tokens")) / F.sum("tokens")).alias("weight"))
+        texts.mapInArrow(learn, "start long, tokens long, chunk array<float>")
+        .groupBy("start")
+        .applyInArrow(average, "start long, chunk array<float>")
         .toArrow()
+        .sort_by("start")
     )
-    learned = weights.copy()
-    learned[averaged["pos"].to_numpy()] = averaged["weight"].to_numpy()
-    return learned
+    return np.concatenate(averaged["chunk"].to_numpy()) if len(averaged) else weights

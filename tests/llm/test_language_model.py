@@ -81,6 +81,15 @@ def test_word_order_is_learned(documents):
     assert forward.perplexity < 2 and backward.perplexity > 20
 
 
+def test_the_order_of_many_words_with_one_ending_is_learned(documents):
+    words = [f"w{number:03}ing" for number in range(600)]
+    model = train_language_model(documents((n, " ".join(words * (5 + n))) for n in range(16)))
+    assert len(set(model.slots.of(pa.array(words)))) == len(words)
+    docs = documents([(1, " ".join(words[300:])), (2, " ".join(reversed(words[300:])))])
+    forward, backward = score_documents(docs, model).orderBy("doc_id").collect()
+    assert 10 * forward.perplexity < backward.perplexity
+
+
 def test_without_training_text(documents):
     model = train_language_model(documents([]))
     assert score_documents(documents([]), model).collect() == []
