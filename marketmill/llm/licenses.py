@@ -4,7 +4,8 @@ Every run of three words is hashed and joined to the places where a notice has t
 votes for its diagonal: its place in the document minus its place in the notice. A copy of a notice
 puts all its votes on one diagonal, and each inserted or dropped word moves the rest of them to a
 neighbouring one. The strongest diagonal of a neighbourhood takes its neighbours' hits, and the
-span that they cover is verified by its word edit distance from the notice.
+span that they cover, widened at both ends as far as that brings it closer to the notice, is
+verified by its word edit distance from the notice.
 
 A-Z are lower-cased. Words are runs of ASCII letters, digits and any non-ASCII characters.
 """
@@ -12,14 +13,14 @@ A-Z are lower-cased. Words are runs of ASCII letters, digits and any non-ASCII c
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketmill.llm.frames import document_key, let, whole_text
+from marketmill.llm.frames import document_key, let, whole_text, with_fields
 from marketmill.llm.license_notices import NOTICES, Notice
 from marketmill.operators.joins import attach
 
@@ -69,7 +70,11 @@ def _index(spark: SparkSession, notices: Sequence[Notice]) -> tuple[DataFrame, D
     names = ["notice", "label", "words", "letters", "edits"]
     templates = spark.createDataFrame(pa.table(list(zip(*rows)), names))
     grams = _grams(templates).select(
-        "gram", "notice", F.col("at").alias("at_in_notice"), "edits", F.size("words").alias("size")
+        *["gram", "notice", "edits"],
+        F.col("at").alias("at_in_notice"),
+        F.size("words").alias("size"),
+        F.get("words", F.col("at") - 1).alias("previous"),
+        F.get("words", F.col("at") + GRAM).alias("next"),
     )
     return grams, templates
 
@@ -85,13 +90,20 @@ def _grams(rows: DataFrame) -> DataFrame:
 def _vote(rows: DataFrame, grams: DataFrame) -> DataFrame:
     """The ``hits`` per text, notice and ``diagonal``.
 
-    A hit carries the words up to where the next may lie, so that no text has to be shuffled.
+    So that no text has to be shuffled, the first hit of an unbroken run carries the words
+    ``before`` it and the last those after it, as far as a copy can go on without another hit.
     """
     lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
-    carried = F.least("edits", F.lit(MAX_DRIFT)).cast("int") * GRAM + GRAM
-    hit = F.struct("at", F.slice("words", F.col("at") + 1, carried).alias("words"))
-    diagonal = (F.col("at") - F.col("at_in_notice")).alias("diagonal")
+    at, reach = F.col("at"), F.col("edits").cast("int") * GRAM
+    back = F.when(F.get("words", at - 1) == F.col("previous"), 0).otherwise(F.least(at, reach))
+    ahead = F.when(F.get("words", at + GRAM) == F.col("next"), 0).otherwise(reach)
+    hit = F.struct(
+        "at",
+        F.slice("words", at + 1, GRAM + ahead).alias("words"),
+        F.slice("words", at + 1 - back, back).alias("before"),
+    )
+    diagonal = (at - F.col("at_in_notice")).alias("diagonal")
     return (
         _grams(rows.select("key", words))
         .join(F.broadcast(grams), "gram")
@@ -117,7 +129,9 @@ def _merge_neighbours(votes: DataFrame) -> DataFrame:
 
 
 def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``span`` from each candidate's first hit to its last, if it is close to its notice."""
+    """The ``span`` around each candidate's hits that is closest to its notice, if close enough."""
+    wording = F.array_join("letters", "")
+    first, last = F.col("hits")[0], F.element_at("hits", -1)
 
     def up_to_next(hit: Column, number: Column) -> Column:
         count = F.coalesce(F.get("hits", number + 1)["at"] - hit["at"], F.lit(GRAM))
@@ -128,10 +142,30 @@ def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
         place = F.array_position("words", word).cast("int")
         return F.coalesce(F.get("letters", place - 1), F.lit("?"))
 
+    def spell(words: Column) -> Column:
+        return F.array_join(F.transform(words, letter), "")
+
+    def closest(found: Column, spare: str, widened: Callable[[Column], Column]) -> Column:
+        """How many ``spare`` words bring ``found`` closest to the notice; the fewest of equals."""
+
+        def tried(count: Column) -> Column:
+            return F.struct(F.levenshtein(widened(count), wording), count.alias("count"))
+
+        # With any more, the excess length alone would cost more edits than adding none.
+        useful = F.col("size") + F.levenshtein(found, wording) - F.length(found)
+        counts = F.sequence(F.lit(0), F.least(F.length(spare), useful))
+        return F.array_min(F.transform(counts, tried))["count"]
+
+    def opened(count: Column) -> Column:
+        return F.concat(F.right("before", count), "covered")
+
+    def closed(count: Column) -> Column:
+        return F.concat(opened(F.col("lead")), F.left("after", count))
+
     def span(found: Column) -> Column:
-        distance = F.levenshtein(found, F.array_join("letters", ""))
+        distance = F.levenshtein(found, wording)
         fields = F.struct(
-            F.col("hits")[0]["at"].cast("long").alias("first_word"),
+            (first["at"] - F.col("lead")).cast("long").alias("first_word"),
             F.length(found).cast("long").alias("n_words"),
             "notice",
             "label",
@@ -139,7 +173,13 @@ def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
         )
         return F.when(distance <= F.col("edits"), F.array(fields))
 
-    spelled = F.array_join(F.transform(F.flatten(F.transform("hits", up_to_next)), letter), "")
-    return candidates.join(F.broadcast(templates), "notice").select(
-        "key", F.explode(let(spelled, span)).alias("span")
-    )
+    rows = candidates.join(F.broadcast(templates), "notice")
+    for step in (
+        spell(F.flatten(F.transform("hits", up_to_next))).alias("covered"),
+        spell(first["before"]).alias("before"),
+        F.substr(spell(last["words"]), F.lit(GRAM + 1)).alias("after"),
+        closest(F.col("covered"), "before", opened).alias("lead"),
+        closest(opened(F.col("lead")), "after", closed).alias("trail"),
+    ):
+        rows = with_fields(rows, F.struct(step))
+    return rows.select("key", F.explode(let(closed(F.col("trail")), span)).alias("span"))

@@ -49,6 +49,22 @@ def test_every_grant_is_found_after_rewording(documents):
         assert any(label == grant.label and 0.8 < share < 1 for *_, label, share in spans)
 
 
+def test_a_change_near_either_end_costs_one_edit(documents, prose):
+    grant = next(grant for grant in GRANTS if grant.label == "gpl")
+    words = re.findall(r"\w+", grant.wording)
+    cases = [
+        ([*words[:2], "was", *words[3:26], "Open", *words[27:]], 2),
+        (["This", "library", *words[2:]], 1),
+        ([*words[:2], "here", *words[2:27], "new", *words[27:]], 2),
+        ([*words[:2], *words[3:26], *words[27:]], 2),
+        (["other" if at in (2, 5, 8, 11, 14) else word for at, word in enumerate(words)], 5),
+    ]
+    for margin in (0, 40):
+        texts = [f"{prose(margin)} {' '.join(some)} {prose(margin)}" for some, _ in cases]
+        expected = [[(margin, len(some), "gpl", 1 - edits / 29)] for some, edits in cases]
+        assert spans_of(documents(enumerate(texts)), [grant]) == expected
+
+
 def test_odd_rows(documents):
     rows = [(None, "cc by nc"), (1, "cc by sa"), (1, "cc by sa"), (1, "nothing to see here")]
     share_alike = [(0, 3, "cc-by-sa", 1)]
