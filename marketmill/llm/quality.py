@@ -106,8 +106,9 @@ def judge(
     A signal fails more than ``reach`` quartile distances beyond the quartiles; a value on the
     threshold passes. Ratios of short texts scatter more, so the reach grows by the square root
     of how much shorter than its group's median a text is. A group of fewer than ``min_documents``
-    borrows its language's merged sketches, and a language that small is held to the base rule
-    only. Null is a language and a source like any other, and repeated rows each count.
+    borrows its language's merged sketches, and a language that small those of all languages. Only
+    a whole corpus that small is held to the base rule alone. Null is a language and a source like
+    any other, and repeated rows each count.
     """
     if sketches is None:
         measured = materialize(measured)
@@ -116,8 +117,10 @@ def judge(
     for name, keys in (("of_group", GROUP), ("of_language", ["lang"])):
         quartiles = _quartiles(sketches, keys, min_documents).withColumnRenamed("quartiles", name)
         judged = attach(judged, materialize(quartiles), keys, "left")
+    overall = materialize(_quartiles(sketches, [], min_documents).toDF("of_corpus"))
+    judged = judged.join(F.broadcast(overall), F.lit(True), "left")
 
-    usual = F.coalesce("of_group", "of_language")
+    usual = F.coalesce("of_group", "of_language", "of_corpus")
     shortness = usual["n_words"][1] / F.greatest("n_words", F.lit(1))
     widened = reach * F.sqrt(F.greatest(shortness, F.lit(1.0)))
     failures = [

@@ -43,7 +43,19 @@ def test_thresholds_follow_the_group(documents, prose):
     docs = documents(rows).withColumns({"kept": F.lit("own"), "row": F.lit(1), "n_words": F.lit(0)})
     kept = quality.drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == {0: 300, 1: 60, 2: 60, 6: 1, None: 1}
+    assert Counter(row.doc_id for row in kept.collect()) == {0: 300, 1: 60, 2: 60, None: 1}
+
+
+def test_a_rare_language_is_judged_by_the_whole_corpus(documents, prose):
+    stutter = " ".join(f"{word} {word}" for word in prose(100).split())
+    junk = {"symbols": prose(200).replace(" ", "# "), "capitals": prose(200).upper()}
+    junk["stutter"] = stutter
+    rows = [(0, prose(200), f"language {number % 10}", "web") for number in range(100)]
+    rows += [(1, text, signal, "web") for signal, text in junk.items()]
+    found = quality.judge(quality.measure(documents(rows))).collect()
+    assert Counter((row.doc_id, row.kept) for row in found) == {(0, True): 100, (1, False): 3}
+    assert all(row.lang in row.failed_signals for row in found if row.doc_id)
+    assert quality.drop_low_quality(documents([])).collect() == []
 
 
 def test_sketches_of_several_runs_merge(documents, prose):
