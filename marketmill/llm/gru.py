@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from types import SimpleNamespace
 
 import numpy as np
 
 from marketmill.llm.batches import offsets_of, owners_of, places_in
+from marketmill.llm.slot_trees import SlotTrees
 
 END = 0
 
@@ -23,12 +24,17 @@ MAX_LANES, MIN_UPDATES = 256, 64
 # The decay rates of Adam's two moments, and the term that keeps its divisor above zero.
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.99, 1e-5
 
+# The parts that grow with the vocabulary. A block of text reads and changes only some of their
+# rows. They lie last among the weights.
+TABLES = ("embedding", "to_turn")
+
 
 @dataclass(frozen=True)
 class Network:
     """The network's sizes. Its weights are one flat vector, which makes them easy to average.
 
-    A slot is predicted as one of ``classes`` and then as one of that class's ``members``.
+    A slot is predicted as one of ``classes`` and then as one of that class's ``members``. Where
+    several slots share such a cell, its tree among ``trees`` predicts which of them it is.
     Gradients flow back through ``window`` steps; the state itself is carried on without limit.
     """
 
@@ -36,10 +42,15 @@ class Network:
     classes: int = 20
     members: int = 20
     window: int = 20
+    trees: SlotTrees | None = None
 
     @property
     def slots(self) -> int:
-        return self.classes * self.members
+        return self.classes * self.members + (self.trees.nodes if self.trees else 0)
+
+    def widened(self, masses: np.ndarray) -> Network:
+        """With a slot for each of ``masses``, which are at least as many as the cells."""
+        return replace(self, trees=SlotTrees.balanced(masses, self.classes * self.members))
 
     def initial_weights(self, masses: np.ndarray, seed: int) -> np.ndarray:
         """Weights with which the network predicts each slot in proportion to its mass."""
@@ -50,6 +61,11 @@ class Network:
             matrix[:] = random.normal(0, self.hidden**-0.5, matrix.shape)
         # The update gates start with memories from one step up to about fifty.
         parts.gate_bias[: self.hidden, 0] = np.linspace(-2, 4, self.hidden)
+        if self.trees:
+            nodes, turns, depths = self.trees.paths(np.arange(self.slots))
+            sides = np.log(np.bincount(2 * nodes + turns, np.repeat(masses, depths)))
+            parts.to_turn[:, -1] = sides[1::2] - sides[::2]
+            masses = np.bincount(self.trees.cells, masses)
         grid = masses.reshape(self.classes, self.members, 1)
         parts.class_bias[:] = np.log(grid.sum(axis=1) / grid.sum())
         parts.member_bias[:] = np.log(grid / grid.sum(axis=1, keepdims=True))
@@ -85,8 +101,29 @@ class Network:
 
         Also gives its gradient, truncated at the block's start, and the state to carry on.
         """
-        gradient, size = np.zeros_like(weights), self.hidden
-        parts, slopes, inputs = self._parts(weights), self._parts(gradient), block[:-1]
+        loss, dense, tables, state = self.sparse_gradient(weights, block, state)
+        gradient = np.zeros_like(weights)
+        gradient[: len(dense)] = dense
+        for table, (rows, slopes) in zip(self.tables(gradient), tables):
+            table[rows] = slopes
+        return loss, gradient, state
+
+    def tables(self, weights: np.ndarray) -> list[np.ndarray]:
+        """The ``TABLES``, as views into ``weights``."""
+        parts = self._parts(weights)
+        return [getattr(parts, name) for name in TABLES]
+
+    def sparse_gradient(self, weights: np.ndarray, block: np.ndarray, state: np.ndarray):
+        """Like ``gradient``, at a cost that follows the block and not the vocabulary.
+
+        Gives the loss, the gradient of the weights before the tables, each table's touched rows
+        with their gradient, and the state.
+        """
+        size, parts, inputs = self.hidden, self._parts(weights), block[:-1]
+        shapes = {name: shape for name, shape in self._shapes().items() if name not in TABLES}
+        dense = np.zeros(sum(map(math.prod, shapes.values())), weights.dtype)
+        slopes = _views(dense, shapes)
+        slopes.to_turn = np.empty(0, np.intp), np.empty((size + 1, 0), weights.dtype)
         states, tape = self._run(parts, inputs, state)
         logs, to_states = self._predict(parts, states, block[1:].ravel(), slopes)
 
@@ -107,10 +144,10 @@ class Network:
         slopes.gate_bias[:, 0] = to_gates.sum(axis=0).sum(axis=1)
         slopes.from_input[:] = (to_gates @ parts.embedding.take(inputs, axis=0)).sum(axis=0)
         to_embedded = (parts.from_input.T @ to_gates).transpose(1, 0, 2).reshape(size, -1)
-        rows = inputs.ravel().astype(np.intp)
-        for feature, values in enumerate(to_embedded):
-            slopes.embedding[:, feature] = np.bincount(rows, values, self.slots)
-        return -float(logs.mean()), gradient / inputs.size, states[-1]
+        slopes.embedding = inputs.ravel(), to_embedded
+        summed = (_sums_by_row(*getattr(slopes, name)) for name in TABLES)
+        tables = [(rows, sums / inputs.size) for rows, sums in summed]
+        return -float(logs.mean()), dense / inputs.size, tables, states[-1]
 
     def _run(self, parts: SimpleNamespace, inputs: np.ndarray, state: np.ndarray):
         """The state after each step, and what backpropagation needs to know about the step."""
@@ -130,8 +167,9 @@ class Network:
 
     def _predict(self, parts, states: np.ndarray, targets: np.ndarray, slopes=None):
         """The log probability of each target; with ``slopes`` to fill, also those of the states."""
-        order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[order], self.members)
+        cells = self.trees.cells.take(targets) if self.trees else targets
+        order = np.argsort(cells, kind="stable")
+        classes, members = np.divmod(cells[order], self.members)
         bounds = np.searchsorted(classes, np.arange(self.classes + 1)).tolist()
         runs = [(c, slice(*bounds[c : c + 2])) for c in range(self.classes)]
         seen = states.transpose(0, 2, 1).reshape(-1, self.hidden).take(order, axis=0)
@@ -143,11 +181,15 @@ class Network:
             np.add(parts.to_member[c] @ seen[run].T, parts.member_bias[c], out=by_member[:, run])
         logs, learning = np.empty(len(order), states.dtype), slopes is not None
         logs[order] = _softmax(by_class, classes, learning) + _softmax(by_member, members, learning)
+        through_turns = 0
+        if self.trees:
+            turn_logs, through_turns = self._descend(parts, seen, targets[order], slopes)
+            logs[order] += turn_logs
         if not learning:
             return logs, None
 
         slopes.to_class[:], slopes.class_bias[:, 0] = by_class @ seen, by_class.sum(axis=1)
-        to_seen = by_class.T @ parts.to_class
+        to_seen = by_class.T @ parts.to_class + through_turns
         for c, run in runs:
             errors = by_member[:, run]
             slopes.to_member[c], slopes.member_bias[c, :, 0] = errors @ seen[run], errors.sum(1)
@@ -157,9 +199,28 @@ class Network:
         to_states = to_seen.take(back, axis=0).reshape(len(states), -1, self.hidden)
         return logs, to_states.transpose(0, 2, 1).copy()
 
+    def _descend(self, parts, seen: np.ndarray, targets: np.ndarray, slopes):
+        """Like ``_predict``, for each target among the slots of its cell."""
+        nodes, turns, depths = self.trees.paths(targets)
+        owners, signs = owners_of(depths), (2 * turns - 1).astype(seen.dtype)
+        # A node's last weight is its bias.
+        features = np.column_stack([seen, np.ones(len(seen), seen.dtype)]).take(owners, axis=0)
+        deciding = parts.to_turn.take(nodes, axis=0)
+        margins = signs * np.einsum("ij,ij->i", features, deciding)
+        turn_logs = np.minimum(margins, 0) - np.log(1 + np.exp(-np.abs(margins)))
+        logs = np.bincount(owners, turn_logs, len(seen))
+        if slopes is None:
+            return logs, None
+
+        errors = signs * (np.exp(turn_logs) - 1)
+        slopes.to_turn = nodes, np.multiply(features.T, errors, order="C")
+        to_seen, deep = np.zeros_like(seen), np.flatnonzero(depths)
+        deciding *= errors[:, None]
+        to_seen[deep] = np.add.reduceat(deciding, offsets_of(depths)[deep])[:, :-1]
+        return logs, to_seen
+
     def _shapes(self) -> dict[str, tuple[int, ...]]:
         return {
-            "embedding": (self.slots, self.hidden),
             "from_input": (3 * self.hidden, self.hidden),
             "from_state": (3 * self.hidden, self.hidden),
             "gate_bias": (3 * self.hidden, 1),
@@ -167,22 +228,28 @@ class Network:
             "class_bias": (self.classes, 1),
             "to_member": (self.classes, self.members, self.hidden),
             "member_bias": (self.classes, self.members, 1),
+            "embedding": (self.slots, self.hidden),
+            "to_turn": (self.slots - self.classes * self.members, self.hidden + 1),
         }
 
     def _parts(self, weights: np.ndarray) -> SimpleNamespace:
         """Named views into a flat vector."""
-        shapes = self._shapes()
-        pieces = np.split(weights, offsets_of(list(map(math.prod, shapes.values())))[1:-1])
-        return SimpleNamespace(**{n: p.reshape(shapes[n]) for n, p in zip(shapes, pieces)})
+        return _views(weights, self._shapes())
 
 
 class Trainer:
-    """Truncated backpropagation through time with Adam, on one task's share of the text."""
+    """Truncated backpropagation through time with Adam, on one task's share of the text.
+
+    A row of a table moves only when a block touches it, so it has no momentum, and one scale.
+    """
 
     def __init__(self, network: Network, weights: np.ndarray, rate: float):
         self.weights, self.tokens = weights.copy(), 0
         self._network, self._rate, self._updates = network, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._tables = network.tables(self.weights)
+        self._row_squares = [np.zeros(len(table), weights.dtype) for table in self._tables]
+        self._dense = self.weights[: -sum(table.size for table in self._tables)]
+        self._mean, self._square = np.zeros_like(self._dense), np.zeros_like(self._dense)
 
     def learn(self, slots: np.ndarray) -> None:
         """Go once through the slots of some whole documents, closed into a ring."""
@@ -194,8 +261,9 @@ class Trainer:
         for first in range(0, steps, window):
             rows = np.arange(first, min(first + window, steps) + 1)
             block = slots.take(starts + rows[:, None], mode="wrap")
-            _, gradient, state = self._network.gradient(self.weights, block, state)
-            self._step(gradient)
+            _, dense, tables, state = self._network.sparse_gradient(self.weights, block, state)
+            self._step(dense)
+            self._step_rows(tables)
         self.tokens += len(slots)
 
     def _step(self, gradient: np.ndarray) -> None:
@@ -203,7 +271,28 @@ class Trainer:
         self._mean += (1 - MOMENTUM) * (gradient - self._mean)
         self._square += (1 - SMOOTHING) * (gradient * gradient - self._square)
         spread = np.sqrt(self._square / (1 - SMOOTHING**self._updates)) + EPSILON
-        self.weights -= self._rate / (1 - MOMENTUM**self._updates) * self._mean / spread
+        self._dense -= self._rate / (1 - MOMENTUM**self._updates) * self._mean / spread
+
+    def _step_rows(self, gradients: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        for table, squares, (rows, slopes) in zip(self._tables, self._row_squares, gradients):
+            square = np.einsum("ij,ij->i", slopes, slopes) / table.shape[1]
+            squares[rows] = square = SMOOTHING * squares.take(rows) + (1 - SMOOTHING) * square
+            spread = np.sqrt(square / (1 - SMOOTHING**self._updates)) + EPSILON
+            table[rows] = table.take(rows, axis=0) - (self._rate / spread)[:, None] * slopes
+
+
+def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> SimpleNamespace:
+    pieces = np.split(flat, offsets_of(list(map(math.prod, shapes.values())))[1:-1])
+    return SimpleNamespace(**{n: p.reshape(shapes[n]) for n, p in zip(shapes, pieces)})
+
+
+def _sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``rows``, and for each the sum of its columns of ``values``."""
+    distinct, numbers = np.unique(rows, return_inverse=True)
+    sums = np.empty((len(values), len(distinct)), values.dtype)
+    for feature, of_feature in enumerate(values):
+        sums[feature] = np.bincount(numbers, of_feature)
+    return distinct, sums.T.copy()
 
 
 def _softmax(logits: np.ndarray, chosen: np.ndarray, learning: bool) -> np.ndarray:

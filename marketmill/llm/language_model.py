@@ -1,10 +1,10 @@
 """Train a recurrent language model on a corpus, and score whole documents with it.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end. A token's
-probability has three factors: its class, its slot in that class, and the word in that slot. The
-network predicts the first two. The words that make up most of the text have a slot each, and the
-network grows with their number. All others share slots by their ending: the network sees only
-that ending, and the third factor tells them apart by their exact counts.
+probability has two factors: its slot, which the network predicts, and the word in that slot. The
+words that make up most of the text have a slot each. The network grows with their number, but its
+work per token only with the logarithm. All others share slots by their ending: the network sees
+only that ending, and the second factor tells them apart by their exact counts.
 
 Training is one pass over all training text, in a few phases. In each, every task continues from
 the current weights on its own documents, and Spark averages the results by the tokens seen.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ COVERAGE = 0.9
 # The other words share at least so many slots, by this many last characters.
 SHARED_SLOTS, ENDING = 200, 2
 
-# The tasks' weights are averaged in chunks of this many.
+# The tasks' changes to the weights travel at half precision, in chunks of this many.
 WEIGHT_CHUNK = 4096
 
 
@@ -107,22 +107,27 @@ def train_language_model(
         )
     short = counts.where(F.octet_length("word") <= COMMON_BYTES)
     own = _leading_words(counts, coverage)
-    network = _widened(network, len(own) + SHARED_SLOTS)
-    slots = Slots(own, network.slots)
+    slots = Slots(own, max(network.slots, len(own) + SHARED_SLOTS))
 
     slot = in_batches(F.col("word"), "slot int", lambda: lambda words: [slots.of(words)])["slot"]
-    in_slot = np.zeros((network.slots, 2), np.int64)
+    in_slot = np.zeros((slots.count, 2), np.int64)
     for number, *sums in counts.groupBy(slot).agg(F.sum("count"), F.count("*")).collect():
         in_slot[number] = sums
     tokens, distinct = in_slot.sum(axis=0).tolist()
     # Each shared slot keeps a share for a word never seen; an own slot holds just its word.
-    words = np.where(np.arange(network.slots) < len(own), 1, in_slot[:, 1] + 1)
+    words = np.where(np.arange(slots.count) < len(own), 1, in_slot[:, 1] + 1)
     masses = in_slot[:, 0] + PSEUDO_COUNT * words
 
+    network = network.widened(masses)
     weights = network.initial_weights(masses, seed)
+    # A task sends a change for every weight, so it takes enough splits for a full split's text.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(texts.rdd.getNumPartitions() // (max(phases, 1) * cores), 1)
     for phase in range(phases):
         share = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), phases) == phase)
-        weights = _train_phase(share, slots, network, weights, rate * (1 - phase / phases))
+        phase_rate = rate * (1 - phase / phases)
+        with releasing_shuffles(docs.sparkSession):
+            weights = _train_phase(share.coalesce(tasks), slots, network, weights, phase_rate)
     common = short.where(F.col("count") >= tokens * common_share).toArrow()
     return LanguageModel(counts, tokens, distinct, common, slots, masses, network, weights)
 
@@ -205,14 +210,6 @@ def _leading_words(counts: DataFrame, coverage: float) -> pa.Array:
     return pa.array([END_WORD, *ordered["word"].to_pylist()])
 
 
-def _widened(network: Network, slots: int) -> Network:
-    """With room for ``slots``. As many classes as members make a prediction cheapest."""
-    if slots <= network.slots:
-        return network
-    side = math.ceil(math.sqrt(slots))
-    return replace(network, classes=side, members=side)
-
-
 def _tokens(texts: pa.Array) -> Words:
     distinct, numbers, per_text = lower_words(texts)
     numbers = np.insert(numbers, offsets_of(per_text)[1:], len(distinct))
@@ -235,19 +232,21 @@ def _train_phase(
         trainer = Trainer(network, weights, rate)
         for tokens in _sliced_tokens(batches):
             trainer.learn(slots.of(tokens.distinct)[tokens.numbers])
+        changes = (trainer.weights - weights).astype(np.float16)
         for start in range(0, len(weights), WEIGHT_CHUNK) if trainer.tokens else ():
-            chunk = trainer.weights[start : start + WEIGHT_CHUNK]
+            chunk = changes[start : start + WEIGHT_CHUNK].tobytes()
             yield pa.record_batch({"start": [start], "tokens": [trainer.tokens], "chunk": [chunk]})
 
     def average(chunks: pa.Table) -> pa.Table:
-        mean = np.average(np.stack(chunks["chunk"].to_numpy()), 0, chunks["tokens"].to_numpy())
+        changes = [np.frombuffer(chunk, np.float16) for chunk in chunks["chunk"].to_pylist()]
+        mean = np.average(np.stack(changes), 0, chunks["tokens"].to_numpy())
         return pa.table({"start": chunks["start"][:1], "chunk": [mean.astype(np.float32)]})
 
     averaged = (
-        texts.mapInArrow(learn, "start long, tokens long, chunk array<float>")
+        texts.mapInArrow(learn, "start long, tokens long, chunk binary")
         .groupBy("start")
         .applyInArrow(average, "start long, chunk array<float>")
         .toArrow()
         .sort_by("start")
     )
-    return np.concatenate(averaged["chunk"].to_numpy()) if len(averaged) else weights
+    return weights + np.concatenate(averaged["chunk"].to_numpy()) if len(averaged) else weights

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmill.llm import queries
-from marketmill.llm.gru import END, Network
+from marketmill.llm.gru import END, Network, Trainer
 from marketmill.llm.language_model import score_documents, train_language_model
 
 SMALL = Network(hidden=3, classes=2, members=2, window=2)
@@ -42,6 +42,37 @@ def test_probabilities_add_up_to_one(weights):
     assert np.exp(logs).sum() == pytest.approx(1)
 
 
+def test_slots_that_share_cells_have_exact_probabilities_and_slopes():
+    draw, masses = np.random.default_rng(3), 1 / np.arange(1, 16) ** 1.5
+    wide, one = SMALL.widened(masses), np.array([1])
+
+    def first_token(weights):
+        return np.exp([wide.log_likelihoods(weights, one * slot, one)[0] for slot in range(15)])
+
+    initial = wide.initial_weights(masses, 0)
+    assert first_token(initial) == pytest.approx(masses / masses.sum(), rel=1e-5)
+    weights = draw.normal(size=len(initial))
+    assert first_token(weights).sum() == pytest.approx(1)
+
+    block, state = draw.integers(0, 15, (7, 5)), draw.normal(size=(3, 5))
+
+    def loss(shift):
+        return wide.gradient(weights + shift, block, state)[0]
+
+    slopes = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    assert wide.gradient(weights, block, state)[1] == pytest.approx(slopes, abs=1e-7)
+
+
+def test_a_token_touches_few_weights_of_a_large_vocabulary():
+    masses = np.ones(200_000)
+    wide = SMALL.widened(masses)
+    weights = wide.initial_weights(masses, 0)
+    trainer = Trainer(wide, weights, 0.02)
+    trainer.learn(np.array([150_000, 70_000, END]))
+    assert wide.slots == len(masses)
+    assert 0 < (trainer.weights != weights).sum() < 300
+
+
 def test_state_is_carried_through_a_document_and_no_further(weights):
     draw = np.random.default_rng(2)
     lengths = np.array([1500, 1, 700, 2, 900, 1400, 30, 800])
