@@ -84,6 +84,52 @@ def list_landing(
     """
     root = Folder(configure(spark), landing)
     keys = [key for key in (root / provider.name).names() if re.fullmatch(KEY, key)]
+    folders = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
+    return _files_of_keys(folders, root, provider, dates)
+
+
+def watch_landing(
+    spark: SparkSession, landing: str, provider: Provider, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like ``list_landing``, as a stream that has every file once it appears, however old it is.
+
+    The executors list the folder anew for each batch, so a file comes again in later ones, and
+    the reader keeps track of what it has seen. With ``files_per_batch``, Spark's file source cuts
+    the files into batches instead; it gathers and remembers all their names on the driver.
+    """
+    root = Folder(configure(spark), landing)
+    folder = root / provider.name
+    folder.create()
+    if files_per_batch is None:
+        return _files_of_keys(_watch_keys(spark, folder.uri), root, provider)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, **_FILE_OPTIONS)
+    files = reader.load(folder.uri, pathGlobFilter=_ANY_DATE).select(
+        F.substr("path", F.lit(len(root.uri) + 2)).alias("file_path"),
+        "length",
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+    return _in_layout(files, root)
+
+
+def _watch_keys(spark: SparkSession, uri: str) -> DataFrame:
+    """A stream whose every batch has each ``key`` in a provider's folder, spread over all cores."""
+
+    def keys_in_folder(ticks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in ticks:
+            system, top = _file_system(uri)
+            listed = system.get_file_info(fs.FileSelector(top, allow_not_found=True))
+            keys = [entry.base_name for entry in listed if re.fullmatch(KEY, entry.base_name)]
+            yield pa.record_batch({"key": pa.array(keys, pa.string())})
+
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    keys = ticks.select("value").mapInArrow(keys_in_folder, "key string")
+    return keys.repartition(spark.sparkContext.defaultParallelism, "key")
+
+
+def _files_of_keys(
+    folders: DataFrame, root: Folder, provider: Provider, dates: Sequence[date] | None = None
+) -> DataFrame:
     root_uri, names = root.uri, None if dates is None else {f"{day}.json" for day in dates}
 
     def files_in(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
@@ -106,28 +152,10 @@ def list_landing(
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_LISTING)
 
-    folders = spark.createDataFrame(pa.table({"key": pa.array(keys, pa.string())}))
     files = folders.mapInArrow(list_keys, "file_path string, length long, modified long")
     return _in_layout(files, root)
 
 
-def watch_landing(
-    spark: SparkSession, landing: str, provider: Provider, files_per_batch: int = 100_000
-) -> DataFrame:
-    """Like ``list_landing``, as a stream of the files as they appear, however old they are."""
-    root = Folder(configure(spark), landing)
-    folder = root / provider.name
-    folder.create()
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE, **_FILE_OPTIONS)
-    files = reader.load(folder.uri, pathGlobFilter=_ANY_DATE).select(
-        F.substr("path", F.lit(len(root.uri) + 2)).alias("file_path"),
-        "length",
-        F.unix_millis("modificationTime").alias("modified"),
-    )
-    return _in_layout(files, root)
-
-
 def opened(files: DataFrame, must_open: bool = False) -> DataFrame:
     """Add each listed file's whole text as ``file_text``.
 

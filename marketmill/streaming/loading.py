@@ -14,6 +14,7 @@ from marketmill.functions.documents import is_valid_json
 from marketmill.functions.times import period_number
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import LANDED_PROVIDERS, PROVIDERS
+from marketmill.session import computed
 from marketmill.sources.landing import watch_landing
 from marketmill.sources.raw import RawTable
 from marketmill.sources.tables import StoredTable
@@ -28,7 +29,7 @@ def load_landing(warehouse: Warehouse, landing: str, interval: str | None = None
     spark, running = warehouse.spark, []
     try:
         for provider in LANDED_PROVIDERS:
-            state = f"{warehouse.root}/streams/{provider.name}"
+            state = f"{warehouse.root}/streams/{provider.name}_landing"
             extend_views = partial(warehouse.extend_views, provider)
             loader = LandingLoader(spark, state, warehouse.raw(provider), extend_views)
             running.append(loader.start(watch_landing(spark, landing, provider), interval))
@@ -41,22 +42,35 @@ def load_landing(warehouse: Warehouse, landing: str, interval: str | None = None
 
 
 class LandingLoader(StreamJob):
-    """Append each file of a ``watch_landing`` stream to its raw table, unless any job did."""
+    """Append each file of a ``watch_landing`` stream to its raw table, unless any job did.
+
+    ``seen`` has the files that this loader has dealt with. It looks at none of them again.
+    """
 
     def __init__(
         self, spark: SparkSession, output: str, raw: RawTable, after_load: Callable = lambda: None
     ):
         super().__init__(spark, output)
         self.raw = raw
+        self.seen = StoredTable(spark, f"{output}/seen")
         self._after_load = after_load
 
     def write(self, batch: DataFrame, label: str) -> None:
-        self.raw.load_arrivals(batch, datetime.now(timezone.utc))
-        self._after_load()
+        if self.seen.batches():
+            batch = batch.join(self.seen.read(), "file_path", "left_anti")
+        with computed(batch.coalesce(self.spark.sparkContext.defaultParallelism)) as arrivals:
+            if not arrivals.isEmpty():
+                # Files count as seen only once they are loaded, so a stop loses none.
+                self.seen.append(arrivals, audit=self._load)
+                self.seen.tidy()
 
     def result(self) -> DataFrame:
         return self.raw.read()
 
+    def _load(self, arrivals: DataFrame) -> None:
+        self.raw.load_arrivals(arrivals, datetime.now(timezone.utc))
+        self._after_load()
+
 
 class LoadRuns(StreamJob):
     """Group raw rows, each with its ``source``, into runs of loading and count the broken ones.
