@@ -19,12 +19,15 @@ from marketmill.staging import quotes
 from marketmill.staging.parsing import with_document
 
 
-def bulk_copy(raw: DataFrame, target: RawTable, csv_folder: str) -> DataFrame:
+def bulk_copy(
+    raw: DataFrame, target: RawTable, csv_folder: str, compression: str | None = "gzip"
+) -> DataFrame:
     """Move a raw table into ``target`` through bulk-copy CSV files, and read it back.
 
-    Nothing is published unless as many rows arrive as left.
+    Nothing is published unless as many rows arrive as left. Without ``compression``, the files are
+    many times as large as the table.
     """
-    write_csv(raw, target.provider, csv_folder)
+    write_csv(raw, target.provider, csv_folder, compression)
     target.adopt(read_csv(raw.sparkSession, target.provider, csv_folder), expected_rows=raw.count())
     return target.read()
 

@@ -4,10 +4,16 @@ That CSV is UTF-8, with double quotes around the fields that need them, inner qu
 backslash escapes. Empty text cannot be told from null and arrives as null. Spark's own CSV source
 cannot split a file whose fields span lines, and it rewrites their line breaks. So files are read as
 lines here, and the quotes before a line tell whether it starts a record or continues one.
+Records stay in the task that read them, but for those that reach across a split of their file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +28,18 @@ SOURCE_NAMES = {"VALUE": "raw_value"}
 _NEEDS_QUOTES = r'[",\r\n]|\A\x{FEFF}'
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 
+# A task hands over the records that it has put together whenever they reach this size.
+_BATCH_BYTES = 4 << 20
+_PIECES = pa.schema(
+    {"part": pa.int64(), "opens": pa.bool_(), "span": pa.int64(), "text": pa.binary()}
+)
+
 
-def write_csv(raw: DataFrame, provider: Provider, path: str) -> None:
+def write_csv(
+    raw: DataFrame, provider: Provider, path: str, compression: str | None = None
+) -> None:
     """Write a raw table as CSV files without a header, into a folder that does not exist yet."""
-    raw.select(csv_line(*provider.raw_columns)).write.text(path)
+    raw.select(csv_line(*provider.raw_columns)).write.text(path, compression=compression)
 
 
 def csv_line(*columns: str) -> Column:
@@ -87,24 +101,72 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     )
     in_file = Window.partitionBy("file").orderBy("block")
     blocks = lines.groupBy("file", "block").agg(
+        F.sum("flip").alias("flips"),
         (F.sum(F.sum("flip")).over(in_file) - F.sum("flip")).alias("flips_before"),
         F.first(F.min_by(F.left(line, F.lit(1000)), "line")).over(in_file).alias("header"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    flips = F.col("flips_before") + F.sum("flip").over(in_block)
-    # The lines of one record lie from an odd flip up to the next, which is even.
-    spanning = F.when((flips % 2 == 1) | (F.col("flip") == 1), F.ceil(flips / 2))
-    placed = lines.join(materialize(blocks), ["file", "block"]).withColumns(
-        {"span": spanning, "is_first": (F.col("block") == 0) & (F.row_number().over(in_block) == 1)}
+    blocks = materialize(
+        blocks.withColumns(
+            {
+                "part": F.monotonically_increasing_id(),
+                "is_cut": (F.col("flips_before") % 2 == 1) | (F.col("flips") % 2 == 1),
+            }
+        )
     )
-    pieces = F.sort_array(F.collect_list(F.struct("line", line)))["value"]
+
+    def pieces(some: DataFrame) -> DataFrame:
+        # One row per split is broadcast, which leaves the lines where they are, and in order.
+        return (
+            lines.join(F.broadcast(some), ["file", "block"])
+            .select("part", "flips_before", "flip", line.cast("binary"))
+            .mapInArrow(_join_lines, "part long, opens boolean, span long, text binary")
+            .join(F.broadcast(some), "part")
+            .withColumn("is_first", (F.col("block") == 0) & F.col("opens"))
+            .withColumn("record", F.col("text").cast("string"))
+        )
+
+    columns, cut = ["file", "header", "is_first", "record"], blocks.where("is_cut")
+    whole = pieces(blocks).where("span IS NULL")[columns]
+    if cut.isEmpty():
+        return whole
+    in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]
     joined = (
-        placed.where("span IS NOT NULL")
+        pieces(cut)
+        .where("span IS NOT NULL")
         .groupBy("file", "header", "span")
-        .agg(F.max("is_first").alias("is_first"), F.array_join(pieces, "\n").alias("record"))
-        .drop("span")
+        .agg(F.max("is_first").alias("is_first"), F.array_join(in_order, "\n").alias("record"))
     )
-    return placed.where("span IS NULL").withColumn("record", line)[joined.columns].union(joined)
+    return whole.union(joined[columns])
+
+
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for row in _pieces(line for batch in batches for line in zip(*batch.to_pydict().values())):
+        rows.append(row)
+        size += len(row[-1]) + 1
+        if size >= _BATCH_BYTES:
+            yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+            rows, size = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
+
+
+def _pieces(lines: Iterable[tuple]) -> Iterator[tuple]:
+    """What each split holds of each record, and whether that piece opens the split.
+
+    The lines of one record lie from an odd flip up to the next, which is even. The pieces of a
+    record that is cut share the number of that pair as their span; a whole record has none.
+    """
+    for (part, flips), of_split in groupby(lines, key=itemgetter(0, 1)):
+        texts, opens, continues = [], True, flips % 2 == 1
+        for _, _, flip, text in of_split:
+            texts.append(text)
+            flips += flip
+            if flips % 2 == 0:
+                yield part, opens, flips // 2 if continues else None, b"\n".join(texts)
+                texts, opens, continues = [], False, False
+        if texts:
+            yield part, opens, (flips + 1) // 2, b"\n".join(texts)
 
 
 def _bare(record: Column) -> Column:

@@ -1,10 +1,12 @@
 """CSV dumps arrive byte for byte, however their files are ended and split."""
 
 import csv
+import gzip
 import random
 
 import pytest
 
+from marketmill.plans.maintenance import bulk_copy
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS
 from marketmill.sources.csv_copy import read_csv, write_csv
@@ -36,6 +38,23 @@ def test_round_trip(spark, raw, tmp_path, rows):
     assert_rows(read_csv(spark, NEWS, f"{tmp_path}/dump"), NEWS.raw_schema, rows)
 
 
+def test_records_within_one_split_are_not_shuffled(spark, raw, tmp_path, rows, capsys):
+    write_csv(raw(NEWS, *rows), NEWS, f"{tmp_path}/dump")
+    read_csv(spark, NEWS, f"{tmp_path}/dump").explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_bulk_copy_goes_through_compressed_csv(spark, raw, tmp_path, rows):
+    target = Warehouse(spark, f"{tmp_path}/warehouse").raw(NEWS)
+    copied = bulk_copy(raw(NEWS, *rows), target, f"{tmp_path}/dump")
+    assert_rows(copied.select(*NEWS.raw_columns), NEWS.raw_schema, rows)
+    written = []
+    for path in (tmp_path / "dump").glob("*.gz"):
+        with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
+            written += [tuple(field or None for field in record) for record in csv.reader(file)]
+    assert sorted(written, key=repr) == sorted(rows, key=repr)
+
+
 @pytest.mark.parametrize("text", ["one\n", "a,b,c\n", '"open,b\n', '"a"x,b\n'])
 def test_a_malformed_record_fails(spark, tmp_path, text):
     (tmp_path / "dump.csv").write_text(text)
