@@ -39,6 +39,15 @@ _SEEN = f"""CASE
     WHEN document IS NOT NULL THEN {_VALUES}
     WHEN {doc.exceeds_parser_limits("raw_value")} THEN array('{PARSER_LIMIT}:$') END"""
 
+# A text with each string value as "0" and each number as 0. Only well-formed values are replaced,
+# and none after the first that is not, so a shape is valid JSON just if its text is. A text that
+# may be too large for the parser is its own shape.
+_UP_TO_VALUE = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"\s*+:)*+)'
+_STRING_VALUE = r'(")(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER_VALUE = r"-?+(?:0|[1-9]\d{0,99}+)(?:\.\d{1,99}+)?+(?:[eE][+-]?\d\d?)?+(?![\d.eE+-])"
+_SHAPE = rf"""IF(octet_length(raw_value) > {doc.MAX_VARIANT_BYTES // 32}, raw_value, regexp_replace(
+    raw_value, r'{_UP_TO_VALUE}(?:{_STRING_VALUE}|{_NUMBER_VALUE})', r'$1$2\0$2'))"""
+
 
 def path_inventory(raw: DataFrame) -> DataFrame:
     """Per path and JSON type: its values, the valid documents holding one, and their load times.
@@ -46,18 +55,32 @@ def path_inventory(raw: DataFrame) -> DataFrame:
     A member that is new has a late ``first_loaded``, one that vanished an early ``last_loaded``,
     and one that changed its type has two rows. Documents that are too large or too deep for the
     parser are counted at the path ``$`` with the type 'parser_limit'.
+
+    Documents that differ only in their strings and numbers have one shape, which is walked once.
     """
+    shapes = (
+        raw.select(F.expr(_SHAPE).alias("raw_value"), load_time().alias("loaded_at"))
+        .groupBy("raw_value")
+        .agg(
+            F.count("*").alias("rows"),
+            F.min("loaded_at").alias("first_loaded"),
+            F.max("loaded_at").alias("last_loaded"),
+        )
+        # Shapes compress so well that Spark would leave the whole walk to a few tasks.
+        .repartition(raw.sparkSession.sparkContext.defaultParallelism)
+    )
+    loads = ["rows", "first_loaded", "last_loaded"]
     return (
-        with_document(raw)
-        .select(load_time().alias("loaded_at"), F.expr(doc.once(_SEEN)).alias("seen"))
+        with_document(shapes)
+        .select(*loads, F.expr(doc.once(_SEEN)).alias("seen"))
         .selectExpr("*", "stack(2, false, seen, true, array_distinct(seen)) AS (once, counted)")
-        .select("loaded_at", "once", F.explode("counted").alias("value"))
+        .select(*loads, "once", F.explode("counted").alias("value"))
         .groupBy("value")
         .agg(
-            F.count_if(~F.col("once")).alias("occurrences"),
-            F.count_if("once").alias("documents"),
-            F.min("loaded_at").alias("first_loaded"),
-            F.max("loaded_at").alias("last_loaded"),
+            F.sum(F.when(~F.col("once"), F.col("rows"))).alias("occurrences"),
+            F.sum(F.when(F.col("once"), F.col("rows"))).alias("documents"),
+            F.min("first_loaded").alias("first_loaded"),
+            F.max("last_loaded").alias("last_loaded"),
         )
         .selectExpr(
             "substr(value, instr(value, ':') + 1) AS path",
