@@ -27,6 +27,9 @@ PENDING = "_pending"
 SCHEMA_NOTE = "_schema.json"
 LABELS_NOTE = "_labels.json"
 
+# JSON documents take about half the room that they need with Spark's default, Snappy.
+COMPRESSION = "zstd"
+
 # Compaction aims at files of this size, and is worth it once they average under a quarter of it.
 FILE_BYTES = 128 << 20
 
@@ -200,7 +203,8 @@ class StoredTable:
         _made.update([generation.uri, f"{generation.uri}/{batch.folder_name}"])
 
     def _write(self, frame: DataFrame, folder: Folder, audit: Audit | None) -> None:
-        frame.write.parquet(folder.uri, partitionBy=self._partition_by or None)
+        partitions = self._partition_by or None
+        frame.write.parquet(folder.uri, partitionBy=partitions, compression=COMPRESSION)
         folder.write_note(SCHEMA_NOTE, frame.schema.json())
         if audit:
             audit(self.spark.read.schema(frame.schema).parquet(folder.uri))

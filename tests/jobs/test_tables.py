@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,13 @@ def test_a_cluster_has_to_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_appended_and_merged_files_are_densely_compressed(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.append(spark.range(0, 2, numPartitions=1))
+    table.append(spark.range(2, 4, numPartitions=1))
+    table.compact()
+    files = [pq.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert [file.row_group(0).column(0).compression for file in files] == ["ZSTD"] * 3
+    assert ids(table) == [0, 1, 2, 3]
