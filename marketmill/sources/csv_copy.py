@@ -97,13 +97,15 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        (quotes % 2).alias("flip"),
+        (quotes % 2).cast("long").alias("flip"),
     )
+    starts = lines.withColumn("value", F.left(line, F.lit(1000)).cast("binary"))
+    stretches = starts.mapInArrow(_summarize_lines, starts.schema)
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = lines.groupBy("file", "block").agg(
+    blocks = stretches.groupBy("file", "block").agg(
         F.sum("flip").alias("flips"),
         (F.sum(F.sum("flip")).over(in_file) - F.sum("flip")).alias("flips_before"),
-        F.first(F.min_by(F.left(line, F.lit(1000)), "line")).over(in_file).alias("header"),
+        F.first(F.min_by(line.cast("string"), "line")).over(in_file).alias("header"),
     )
     blocks = materialize(
         blocks.withColumns(
@@ -139,6 +141,18 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     return whole.union(joined[columns])
 
 
+def _summarize_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first line of each split in a batch, with the flips of all its lines there.
+
+    Spark aggregates text by sorting, so it would hold or spill every line to find the first.
+    """
+    for batch in batches:
+        splits = pa.table(batch).group_by(["file", "block"], use_threads=False)
+        summary = splits.aggregate([("value", "first"), ("line", "min"), ("flip", "sum")])
+        ordered = summary.select(["value_first", "file", "block", "line_min", "flip_sum"])
+        yield from ordered.rename_columns(batch.schema.names).to_batches()
+
+
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for row in _pieces(line for batch in batches for line in zip(*batch.to_pydict().values())):

@@ -9,6 +9,7 @@ import pytest
 from marketmill.plans.maintenance import bulk_copy
 from marketmill.plans.warehouse import Warehouse
 from marketmill.providers import NEWS
+from marketmill.session import materialize
 from marketmill.sources.csv_copy import read_csv, write_csv
 from tests.support.compare import assert_rows
 from tests.support.documents import STAMP
@@ -44,6 +45,45 @@ def test_records_within_one_split_are_not_shuffled(spark, raw, tmp_path, rows, c
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def rows_sorted(frame):
+    """How many rows enter each sort that computes ``frame``."""
+
+    def visit(node, is_sorted):
+        for metric in ("numOutputRows", "pythonNumRowsReceived"):
+            if is_sorted and node.metrics().contains(metric):
+                yield node.metrics().apply(metric).value()
+                is_sorted = False
+        for place in range(node.children().size()):
+            yield from visit(node.children().apply(place), is_sorted or node.nodeName() == "Sort")
+
+    frame.collect()
+    return list(visit(frame._jdf.queryExecution().executedPlan(), False))
+
+
+def test_lines_are_not_sorted_to_find_the_headers(spark, settings, monkeypatch, tmp_path):
+    settings(
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+        }
+    )
+    texts, counts = [f"{number}\nmore" for number in range(2000)], []
+    one = ["VALUE,_loaded_at", *(f'"{text}",{STAMP}' for text in texts)]
+    other = ["_loaded_at,VALUE", *(f'{STAMP},"{text}"' for text in texts)]
+    (tmp_path / "one.csv").write_text("\n".join(one))
+    (tmp_path / "other.csv").write_text("\n".join(other))
+
+    def watched(step):
+        counts.extend(rows_sorted(step))
+        return materialize(step)
+
+    monkeypatch.setattr("marketmill.sources.csv_copy.materialize", watched)
+    loaded = read_csv(spark, NEWS, str(tmp_path), header=True)
+    assert_rows(loaded, NEWS.raw_schema, [(text, STAMP) for text in texts] * 2)
+    assert 0 < max(counts + rows_sorted(loaded)) <= 10
+
+
 def test_a_bulk_copy_goes_through_compressed_csv(spark, raw, tmp_path, rows):
     target = Warehouse(spark, f"{tmp_path}/warehouse").raw(NEWS)
     copied = bulk_copy(raw(NEWS, *rows), target, f"{tmp_path}/dump")
