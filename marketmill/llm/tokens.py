@@ -13,6 +13,7 @@ import struct
 from collections.abc import Callable, Sequence
 from functools import cache, lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from marketmill.llm.batches import contents, strings
+from marketmill.llm.batches import contents, packed, strings
 
 ID_TYPE = np.dtype("<u4")
 
@@ -30,6 +31,9 @@ CHUNKED_BYTES = 4 << 20
 # A task remembers the ids of so many short chunks from one slice to the next.
 CHUNKS_REMEMBERED, LONGEST_REMEMBERED = 1 << 17, 32
 
+# Ends each text of a bulk call. It is beyond the European alphabets, so no such text holds it.
+_SEPARATOR = "\uffff"
+
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = [byte for byte in range(0x100) if byte not in _VISIBLE]
 
@@ -38,6 +42,15 @@ LETTER_OF_BYTE = dict(zip(_VISIBLE + _HIDDEN, _VISIBLE + list(range(0x100, 0x100
 BYTE_OF_LETTER = {letter: byte for byte, letter in LETTER_OF_BYTE.items()}
 
 
+class BulkEncoder(NamedTuple):
+    """An encoder that is fastest when it is given a whole array of texts."""
+
+    encode_all: Callable[[pa.Array], pa.Array]
+
+    def __call__(self, text: str) -> bytes:
+        return self.encode_all(pa.array([text]))[0].as_py()
+
+
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """The JSON definition of a tokenizer, from ``folder`` or else from ``$TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
@@ -54,7 +67,7 @@ def token_bytes(token: str) -> bytes:
 
 
 def encode_by_chunks(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
-    """The packed ids of each text, calling ``encode`` once for each different chunk in the batch.
+    """The packed ids of each text. ``encode`` gets each different chunk in the batch once.
 
     Chunks are words with the white space before them. Texts are cut only where no token can
     span: before white space that follows a visible ASCII character, or a space that precedes one.
@@ -69,15 +82,16 @@ def encode_by_chunks(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Arra
 
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-    ids = pa.array(list(map(encode, strings(chunks.dictionary))), pa.binary())
+    ids = _encode_all(chunks.dictionary, encode)
     per_text = pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), ids.take(chunks.indices))
     return pc.binary_join(per_text, b"")
 
 
-def byte_level_encoder(definition: str) -> Callable[[str], bytes]:
+def byte_level_encoder(definition: str) -> BulkEncoder:
     """The packed ids that the tokenizers library gives a text under a plain byte-level BPE.
 
     Ordinary text goes through tiktoken with the same vocabulary, which is several times faster.
+    It takes all such texts in one call, since a call from Python costs more than encoding a word.
     """
     parsed = json.loads(definition)
     splitting = parsed["pre_tokenizer"] or {}
@@ -86,16 +100,39 @@ def byte_level_encoder(definition: str) -> Callable[[str], bytes]:
     # The split pattern that the ByteLevel pre-tokenizer has built in.
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
     ranks = {token_bytes(token): rank for token, rank in parsed["model"]["vocab"].items()}
-    fast = tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    separator_id = max(ranks.values()) + 1
+    fast = tiktoken.Encoding(
+        "corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={_SEPARATOR: separator_id}
+    )
     library = cache(lambda: Tokenizer.from_str(definition))
     added = [re.escape(token["content"]) for token in parsed["added_tokens"]]
     # Beyond the European alphabets, the two libraries may follow different Unicode versions.
-    unusual = re.compile("|".join([*added, f"[^\\x00-{chr(0x52F)}]"])).search
+    unusual = "|".join([*added, r"[^\x00-\x{52F}]"])
 
     def encode(text: str) -> bytes:
-        if unusual(text):
-            return pack_ids(library().encode(text, add_special_tokens=False).ids)
-        return pack_ids(fast.encode_ordinary(text))
+        return pack_ids(library().encode(text, add_special_tokens=False).ids)
 
     remembered = lru_cache(CHUNKS_REMEMBERED)(encode)
-    return lambda text: remembered(text) if len(text) <= LONGEST_REMEMBERED else encode(text)
+
+    def encode_unusual(text: str) -> bytes:
+        return remembered(text) if len(text) <= LONGEST_REMEMBERED else encode(text)
+
+    def encode_ordinary(texts: pa.Array) -> pa.Array:
+        ids = fast.encode_to_numpy(_SEPARATOR.join([*strings(texts), ""]), allowed_special="all")
+        is_end = ids == separator_id
+        sizes = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
+        return packed(ids[~is_end].astype(ID_TYPE, copy=False), sizes)
+
+    def encode_all(texts: pa.Array) -> pa.Array:
+        is_unusual = pc.match_substring_regex(texts, unusual)
+        ids = encode_ordinary(pc.if_else(is_unusual, "", texts))
+        others = _encode_all(texts.filter(is_unusual), encode_unusual)
+        return pc.replace_with_mask(ids, is_unusual, others)
+
+    return BulkEncoder(encode_all)
+
+
+def _encode_all(texts: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    if isinstance(encode, BulkEncoder):
+        return encode.encode_all(texts)
+    return pa.array(list(map(encode, strings(texts))), pa.binary())

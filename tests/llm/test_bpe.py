@@ -5,6 +5,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -54,6 +55,25 @@ def test_every_character_of_the_fast_paths(name, own):
         assert encoder(name, own)(text) == pack_ids(ids_of(name, text)), hex(ord(character))
 
 
+def test_the_words_of_a_batch_are_encoded_in_one_call(monkeypatch):
+    calls = []
+
+    def counted(method):
+        def call(*arguments, **options):
+            calls.append(method.__name__)
+            return method(*arguments, **options)
+
+        return call
+
+    for name in ("encode", "encode_ordinary", "encode_to_numpy"):
+        monkeypatch.setattr(tiktoken.Encoding, name, counted(getattr(tiktoken.Encoding, name)))
+    texts = [f"w{number} é{number}{TRICKY[number % len(TRICKY)]} " for number in range(2000)]
+    texts += ["", "\uffff", "a \uffff b\uffff  \uffff"]
+    found = encode_by_chunks(pa.array(texts), byte_level_encoder(read_tokenizer(BYTE_TOKENIZER)))
+    assert found.to_pylist() == [pack_ids(ids_of(BYTE_TOKENIZER, text)) for text in texts]
+    assert len(calls) == 1
+
+
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_rows(documents, prose, name):
     texts = [None, "", "".join(TRICKY), "ab" * 50_000, prose(50_000), "twice", "twice"]
